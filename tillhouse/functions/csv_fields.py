@@ -9,20 +9,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.common import ColumnOrName, column
 
-_FIELD = r'(?>"(?:[^"]++|"")*+"|[^",]*+)'
+_QUOTED = r'(?:[^"]++|"")*+'
+_PLAIN = r'[^",]*+'
+_FIELD = f'(?>"{_QUOTED}"|{_PLAIN})'
+_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+_CONTENT = f'"?+((?<="){_QUOTED}|{_PLAIN})"?,'
 
 
 def split_fields(line: ColumnOrName) -> Column:
-    """The fields of a line, still quoted; null if the line has a stray quote."""
-    terminated = F.concat(line, F.lit(","))
-    return F.when(
-        column(line).rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z"),
-        F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),")),
-    )
+    """The fields of a line without their outer quotes; null if the line has a stray quote."""
+    contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT))
+    return F.when(column(line).rlike(_LINE), contents)
 
 
-def unquoted(field: Column) -> Column:
+def field_value(field: Column) -> Column:
     """The value of a field from ``split_fields``; null if it is empty."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    value = F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-    return F.when(~field.isin("", '""'), value)
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))

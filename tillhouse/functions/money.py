@@ -21,6 +21,16 @@ def total(amount: ColumnOrName) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL)
 
 
+def to_cents(amount: ColumnOrName) -> Column:
+    """An amount as a whole number of cents, which sums faster than a wide decimal."""
+    return (column(amount) * 100).cast("bigint")
+
+
+def from_cents(cents: ColumnOrName) -> Column:
+    """A whole number of cents as an amount."""
+    return (column(cents) * CENT).cast(TOTAL)
+
+
 def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """The unrounded quotient; null if ``whole`` is 0."""
     return F.try_divide(column(part).cast("double"), column(whole).cast("double"))

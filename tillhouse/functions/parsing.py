@@ -1,7 +1,7 @@
 """Reading typed values from landed text. Text that is not in an accepted form reads as null.
 
 Each value is matched against its form before it is cast, because Spark's casts accept more (tabs,
-exponents, time zones) and are slow to refuse.
+exponents, time zones).
 """
 
 from pyspark.sql import Column
@@ -12,7 +12,7 @@ from tillhouse.functions.common import ColumnOrName, column
 from tillhouse.schemas import BIGINT, MOMENT, MONEY
 
 _INTEGER = r"^ *+[+-]?\d++ *+\z"
-_NUMBER = r"^[+-]?(?=\.?\d)\d*+\.?\d*+\z"
+_AMOUNT_CHARACTERS = r"^[\d., +-]++\z"
 _CLOCK = r"(?: \d\d:\d\d(?::\d\d)?)?\z"
 _YEAR_FIRST = r"^(?!0000)\d{4}-\d\d-\d\d" + _CLOCK
 _DAY_FIRST = r"^\d\d/\d\d/(?!0000)\d{4}" + _CLOCK
@@ -22,7 +22,9 @@ _TIMESTAMP_WIDTH = len("yyyy-MM-dd HH:mm:ss")
 def parse_integer(text: ColumnOrName) -> Column:
     """An optional sign and digits that fit 64 bits: ``' 007'`` is 7, ``'7.0'`` is null."""
     text = column(text)
-    return F.when(text.rlike(_INTEGER), text.try_cast(BIGINT))
+    value = text.try_cast(BIGINT)
+    # Most values are written plainly, and seeing that is quicker than matching the pattern.
+    return F.when((value.cast("string") == text) | text.rlike(_INTEGER), value)
 
 
 def parse_timestamp(text: ColumnOrName) -> Column:
@@ -41,7 +43,8 @@ def parse_timestamp(text: ColumnOrName) -> Column:
 
 def parse_amount(text: ColumnOrName) -> Column:
     """An amount with a decimal point or comma and any spaces, rounded to cents."""
-    return _parse_number(F.replace(text, F.lit(" ")), MONEY)
+    amount = _parse_number(F.replace(text, F.lit(" ")), MONEY)
+    return F.when(column(text).rlike(_AMOUNT_CHARACTERS), amount)
 
 
 def parse_loose_amount(text: ColumnOrName, kind: DataType = MONEY) -> Column:
@@ -54,8 +57,7 @@ def parse_loose_amount(text: ColumnOrName, kind: DataType = MONEY) -> Column:
 
 
 def _parse_number(text: Column, kind: DataType) -> Column:
-    text = F.replace(text, F.lit(","), F.lit("."))
-    return F.when(text.rlike(_NUMBER), text.try_cast(kind))
+    return F.replace(text, F.lit(","), F.lit(".")).try_cast(kind)
 
 
 def first_unreadable(names: list[str]) -> Column:

@@ -85,7 +85,6 @@ def _missed_baskets(pairs: DataFrame, sitting_out: DataFrame, in_large: DataFram
         .select(*_PAIR, F.explode(F.array_distinct("out")).alias("basket"))
     )
     # Each probe asks about both items. One that is in many pairs makes its question a hot key.
-    held = in_large.select(F.concat_ws(" ", "item", "basket"))
-    asked = probes.withColumns({f"{item}_in": F.concat_ws(" ", item, "basket") for item in _PAIR})
-    answers = {f"{item}_in": held.toDF(f"{item}_in") for item in _PAIR}
-    return lookup(staged(asked), answers, "semi").select(*_PAIR)
+    questions = {f"{item}_in": F.struct(F.col(item).alias("item"), "basket") for item in _PAIR}
+    answers = {name: in_large.select(F.struct("item", "basket").alias(name)) for name in questions}
+    return lookup(staged(probes.withColumns(questions)), answers, "semi").select(*_PAIR)

@@ -7,53 +7,62 @@ from pyspark.sql import functions as F
 
 from tillhouse.session import shuffle_partitions
 
+ALWAYS_BROADCAST_BYTES = 64 * 1024
 MAX_HOT_KEYS = 1000
 
+_SALTS_PER_TASK = 16
+
 
 def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
     """Join ``rows`` to each table, on the column that the table is listed under.
 
-    A table has one row per key. Spark broadcasts it if its size is within the session's limit.
-    Beyond that the join is shuffled, with the hot keys of ``rows``, such as a guest account or
+    A table has one row per key. It is broadcast if its size is within the session's limit for
+    that. Beyond it the join is shuffled, with the hot keys of ``rows``, such as a guest account or
     null, spread over all tasks. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
     """
-    hot = hot_keys(rows, [key for key, table in tables.items() if not _is_broadcast(table)])
+    hot = hot_keys(rows, [key for key, table in tables.items() if not fits_broadcast(table)])
+    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    if any(hot.values()):
+        # The partition number parts equal rows. A retried task computes the same salts again.
+        spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+        rows = rows.withColumn("_spread", spread)
     for key, table in tables.items():
-        if hot.get(key):
-            rows = _salted_join(rows, table, key, how, hot[key])
+        if key not in hot:
+            rows = rows.join(F.broadcast(table), key, how)
+        elif hot[key]:
+            rows = _salted_join(rows, table, key, how, hot[key], salts)
         else:
             rows = rows.join(table, key, how)
-    return rows
+    return rows.drop("_spread")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's size, as Spark knows it from its files, allows a broadcast."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= max(limit, ALWAYS_BROADCAST_BYTES)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, list]:
-    """For each column, the values that alone would fill half a task's share of a shuffle.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
+    """For each column, the hashes of the values that alone would half fill a task of a shuffle.
 
     One pass with a frequent-items sketch of fixed size finds them for all columns.
     """
     if not keys:
         return {}
     limit = f"greatest(1, count(*) / {2 * shuffle_partitions(rows.sparkSession)})"
-    found = rows.selectExpr(
-        *[f"filter(approx_top_k({key}, {MAX_HOT_KEYS}), k -> k.count > {limit}).item" for key in keys]
-    ).first()
-    return dict(zip(keys, found))
-
-
-def _is_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    sketches = [f"approx_top_k(xxhash64({key}), {MAX_HOT_KEYS})" for key in keys]
+    found = rows.selectExpr(*[f"filter({top}, k -> k.count > {limit}).item" for top in sketches])
+    return dict(zip(keys, found.first()))
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: list) -> DataFrame:
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-    is_hot = F.col(key).isin(hot)
-    # The partition number parts equal rows. Neither it nor the hash changes when a task is retried.
-    spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-    salt = F.when(is_hot | F.isnull(key), spread).otherwise(0)
+def _salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str, hot: list[int], salts: int
+) -> DataFrame:
+    is_hot = F.xxhash64(key).isin(hot)
     each_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
-        rows.withColumn("_salt", salt)
+        rows.withColumn("_salt", F.when(is_hot, F.col("_spread")).otherwise(0))
         .join(table.withColumn("_salt", each_salt), [key, "_salt"], how)
         .drop("_salt")
     )

@@ -30,34 +30,29 @@ def count_below(
     quantiles = rows.agg(
         *[F.percentile_approx(value, fractions, 8 * ranges) for value in measures.values()]
     ).first()
-    slots = [
-        _slot(value, sorted(set(cuts or [0]))) for value, cuts in zip(measures.values(), quantiles)
-    ]
+    slots = [f"_slot_{name}" for name in measures]
+    for slot, value, cuts in zip(slots, measures.values(), quantiles):
+        rows = _with_slot(rows, slot, value, sorted(set(cuts or [0])))
     counted = rows.select(F.posexplode(F.array(*slots))).groupBy("pos", "col").count()
-    sizes = {(measure, slot): size for measure, slot, size in counted.collect()}
+    sizes = {(slots[position], number): size for position, number, size in counted.collect()}
 
-    for measure, (name, value) in enumerate(measures.items()):
-        starts = accumulate((sizes.get((measure, slot), 0) for slot in range(2 * ranges)), initial=0)
-        spread = F.when(F.col("_slot") % 2 == 1, F.pmod(F.hash(key), F.lit(ranges))).otherwise(0)
-        rows = rows.withColumn("_slot", slots[measure]).withColumn("_spread", spread)
+    for slot, (name, value) in zip(slots, measures.items()):
+        starts = accumulate((sizes.get((slot, number), 0) for number in range(2 * ranges)), initial=0)
+        on_cut = F.col(slot) % 2 == 1
+        rows = rows.withColumn("_spread", F.when(on_cut, F.pmod(F.hash(key), F.lit(ranges))))
         if in_order:
-            rows = rows.repartitionByRange("_slot", "_spread")
-        rank = F.rank().over(Window.partitionBy("_slot", "_spread").orderBy(value))
-        start = F.get(F.lit(list(starts)), "_slot").cast("bigint")
-        rows = rows.withColumn(name, start + rank - 1).drop("_slot", "_spread")
-    return rows
-
-
-def _slot(value: Column, cuts: list) -> Column:
-    """2i for a value between cuts i - 1 and i, and 2i + 1 for one equal to cut i."""
-    sorted_cuts = F.lit(cuts)
-    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        ahead = passed + stride
-        return F.when(F.get(sorted_cuts, ahead - 1) < value, ahead).otherwise(passed)
-
-    def finish(passed: Column) -> Column:
-        return passed * 2 + F.get(sorted_cuts, passed).eqNullSafe(value).cast("int")
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance, finish)
+            rows = rows.repartitionByRange(slot, "_spread")
+        rank = F.rank().over(Window.partitionBy(slot, "_spread").orderBy(value))
+        rows = rows.withColumn(name, F.get(F.lit(list(starts)), slot).cast("bigint") + rank - 1)
+    return rows.drop(*slots, "_spread")
+
+
+def _with_slot(rows: DataFrame, slot: str, value: Column, cuts: list) -> DataFrame:
+    """Find by binary search 2i for a value between cuts i - 1 and i, or 2i + 1 if it is cut i."""
+    sorted_cuts, passed = F.lit(cuts), F.col(slot)
+    rows = rows.withColumn(slot, F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        ahead = passed + (1 << bit)
+        step = F.when(F.get(sorted_cuts, ahead - 1) < value, ahead).otherwise(passed)
+        rows = rows.withColumn(slot, step)
+    return rows.withColumn(slot, passed * 2 + F.get(sorted_cuts, passed).eqNullSafe(value).cast("int"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse import defaults, schemas
 from tillhouse.functions.dates import clock_text, month_start
 from tillhouse.functions.money import TOTAL, total
+from tillhouse.functions.parsing import parse_integer
 from tillhouse.operators.dedup import last_per_key
 from tillhouse.operators.figures import stacked
 from tillhouse.operators.merge import upsert
@@ -26,7 +27,12 @@ from tillhouse.sources.scratch import staged
 from tillhouse.sources.tables import Source, read_table
 from tillhouse.sources.warehouse import Warehouse, by_id_range, by_month
 
-CURRENT_FACTS = schemas.columns(
+FACTS = "current/fact_sales"
+SALES_BY_MONTH = "current/sales_by_month"
+SUMMARY = "summary/daily_sales"
+SUMMARIZED_SALES = "summary/summarized_sales"
+
+_FACT_COLUMNS = schemas.columns(
     sale_id=BIGINT,
     date_key=DATE,
     time_key=TEXT,
@@ -39,18 +45,21 @@ CURRENT_FACTS = schemas.columns(
     load_date=DATE,
     sale_key=BIGINT,
 )
-MONTHLY_FACTS = schemas.with_columns(schemas.SALES, quantity=BIGINT, row_no=BIGINT, load_date=DATE)
-DAILY_SUMMARY = schemas.columns(
+_SALE_COLUMNS = schemas.with_columns(schemas.SALES, quantity=BIGINT, row_no=BIGINT, load_date=DATE)
+_SUMMARY_COLUMNS = schemas.columns(
     sale_date=DATE, product_id=BIGINT, sales_count=BIGINT, total_quantity=BIGINT, revenue=TOTAL
 )
 
 
-def upsert_sales(warehouse: Warehouse, raw_sales: DataFrame, source: Source) -> DataFrame:
-    """Merge a batch of raw sales into the current facts, keeping their keys; return the table."""
+def upsert_sales(warehouse: Warehouse, raw_sales: DataFrame, source: Source) -> None:
+    """Merge a batch of raw sales into the current facts. A stored sale keeps its key."""
     clients, products, regions, payments = (
         read_table(warehouse.spark, source, name)
         for name in ("ops_clients", "ops_products", "ops_regions", "ops_payments")
     )
+    # A night's sales span a narrow range of ids, and the scan can skip the payments outside it.
+    ids = raw_sales.select(parse_integer("sale_id").alias("id"))
+    payments = payments.where(F.col("sale_id").between(*ids.agg(F.min("id"), F.max("id")).first()))
     loadable = with_known_region(loadable_sales(judge_sales(raw_sales, clients, products)), regions)
     facts = (
         last_per_key(loadable, ["sale_id"], ["row_no"])
@@ -59,15 +68,14 @@ def upsert_sales(warehouse: Warehouse, raw_sales: DataFrame, source: Source) ->
         .withColumn("time_key", clock_text("sale_date_time"))
         .drop("row_no", "sale_date_time")
     )
-    table = warehouse.create("current/fact_sales", CURRENT_FACTS, by_id_range("sale_id"))
+    table = warehouse.create(FACTS, _FACT_COLUMNS, by_id_range("sale_id"))
     upsert(table, facts, ["sale_id"], surrogate="sale_key")
-    return table.read()
 
 
 def reload_months(
     warehouse: Warehouse,
     raw_sales: DataFrame,
-    name: str = "current/sales_by_month",
+    name: str = SALES_BY_MONTH,
     before_commit: Callable[[DataFrame, set[str]], None] | None = None,
 ) -> set[str]:
     """Merge a batch of raw sales into sales kept by month, and return the rewritten months.
@@ -76,7 +84,7 @@ def reload_months(
     that is no newer than the stored one changes nothing. ``before_commit`` is given the new
     content of those months and their names.
     """
-    table = warehouse.create(name, MONTHLY_FACTS, by_month("sale_date_time"))
+    table = warehouse.create(name, _SALE_COLUMNS, by_month("sale_date_time"))
     arrival = F.struct("load_date", "row_no")
     stored = table.read().select(
         "sale_id", arrival.alias("stored_arrival"), F.col("sale_date_time").alias("stored_time")
@@ -90,27 +98,26 @@ def reload_months(
     months = table.partitions_of(changes.select(F.explode(both_times).alias("sale_date_time")))
     if months:
         unchanged = table.read(months).join(changes.select("sale_id"), "sale_id", "anti")
-        content = unchanged.unionByName(changes.select(*MONTHLY_FACTS.names))
+        content = unchanged.unionByName(changes.select(*_SALE_COLUMNS.names))
         if before_commit:
             before_commit(content, months)
         table.replace(table.clustered(content, months), months)
     return months
 
 
-def refresh_daily_summary(warehouse: Warehouse, raw_sales: DataFrame) -> DataFrame:
-    """Bring the summary per day and product up to date with a batch, and return the summary.
+def refresh_daily_summary(warehouse: Warehouse, raw_sales: DataFrame) -> None:
+    """Bring the summary per day and product up to date with a batch of raw sales.
 
     Only the months that the batch touches are summed again. The summary is committed before the
     sales behind it, so a run that stops in between finds the same months again.
     """
-    summary = warehouse.create("summary/daily_sales", DAILY_SUMMARY, by_month("sale_date"))
+    summary = warehouse.create(SUMMARY, _SUMMARY_COLUMNS, by_month("sale_date"))
 
     def summarize(sales: DataFrame, months: set[str]) -> None:
         totals = totals_by(sales, F.to_date("sale_date_time").alias("sale_date"), "product_id")
         summary.replace(summary.clustered(totals, months), months)
 
-    reload_months(warehouse, raw_sales, "summary/counted_sales", before_commit=summarize)
-    return summary.read()
+    reload_months(warehouse, raw_sales, SUMMARIZED_SALES, before_commit=summarize)
 
 
 def fact_sales_upsert(
@@ -118,26 +125,27 @@ def fact_sales_upsert(
     source: Source,
     run: Run | None = None,
     *,
-    cutoff: date = defaults.YEAR_START,
+    since: date = defaults.YEAR_START,
 ) -> DataFrame:
-    """Load the sales that landed before ``cutoff``, then merge in the new and corrected ones.
+    """Merge the new and corrected sales that landed ``since`` a day into the stored facts.
 
-    Shows each fact with what the merge did to it, and with the key it had before.
+    An empty table is first filled with the earlier sales. Shows each fact with what the merge did
+    to it, and with the key it had before.
     """
     warehouse = (run or Run.start(spark)).warehouse
     raw_sales = read_table(spark, source, "raw_sales")
-    before = upsert_sales(warehouse, landed_before(raw_sales, cutoff), source)
-    after = upsert_sales(warehouse, landed_since(raw_sales, cutoff), source)
-    earlier_keys = before.select("sale_id", F.col("sale_key").alias("earlier_key"))
+    if warehouse.table(FACTS).is_empty():
+        upsert_sales(warehouse, landed_before(raw_sales, since), source)
+    earlier_keys = warehouse.read(FACTS).select("sale_id", F.col("sale_key").alias("earlier_key"))
+    upsert_sales(warehouse, landed_since(raw_sales, since), source)
     action = (
         F.when(F.isnull("earlier_key"), "inserted")
-        .when(F.col("load_date") >= cutoff, "updated")
+        .when(F.col("load_date") >= since, "updated")
         .otherwise("kept")
     )
-    values = [name for name in CURRENT_FACTS.names if name not in ("load_date", "sale_key")]
-    return after.join(earlier_keys, "sale_id", "left").select(
-        *values, action.alias("action"), "sale_key", "earlier_key"
-    )
+    values = [name for name in _FACT_COLUMNS.names if name not in ("load_date", "sale_key")]
+    facts = warehouse.read(FACTS).join(earlier_keys, "sale_id", "left")
+    return facts.select(*values, action.alias("action"), "sale_key", "earlier_key")
 
 
 def fact_month_reload(
@@ -145,18 +153,20 @@ def fact_month_reload(
     source: Source,
     run: Run | None = None,
     *,
-    cutoff: date = defaults.LAST_MONTH_START,
+    since: date = defaults.LAST_MONTH_START,
 ) -> DataFrame:
-    """Store sales by month, then rewrite only the months that rows landed since ``cutoff`` touch.
+    """Rewrite only those months of the stored sales that rows landed ``since`` a day touch.
 
-    Shows each month's sales and revenue before and after.
+    An empty table is first filled with the earlier sales. Shows each month's sales and revenue
+    before and after.
     """
     warehouse = (run or Run.start(spark)).warehouse
     raw_sales = read_table(spark, source, "raw_sales")
-    reload_months(warehouse, landed_before(raw_sales, cutoff))
-    before = warehouse.read("current/sales_by_month")
-    rewritten = reload_months(warehouse, landed_since(raw_sales, cutoff))
-    after = warehouse.read("current/sales_by_month")
+    if warehouse.table(SALES_BY_MONTH).is_empty():
+        reload_months(warehouse, landed_before(raw_sales, since))
+    before = warehouse.read(SALES_BY_MONTH)
+    rewritten = reload_months(warehouse, landed_since(raw_sales, since))
+    after = warehouse.read(SALES_BY_MONTH)
     month = month_start("sale_date_time").alias("month")
     amounts = stacked(
         rows.select(month, F.col("total_amount").alias(side))
@@ -176,16 +186,20 @@ def daily_summary_refresh(
     source: Source,
     run: Run | None = None,
     *,
-    cutoff: date = defaults.LAST_MONTH_START,
+    since: date = defaults.LAST_MONTH_START,
 ) -> DataFrame:
-    """Summarize sales per day and product, then refresh with the rows landed since ``cutoff``.
+    """Refresh the stored summary per day and product with the rows landed ``since`` a day.
 
-    Shows the refreshed summary, and whether each row is new, changed or the same.
+    An empty summary is first filled from the earlier sales. Shows the refreshed summary, and
+    whether each row is new, changed or the same.
     """
     warehouse = (run or Run.start(spark)).warehouse
     raw_sales = read_table(spark, source, "raw_sales")
-    before = refresh_daily_summary(warehouse, landed_before(raw_sales, cutoff))
-    after = refresh_daily_summary(warehouse, landed_since(raw_sales, cutoff))
+    if warehouse.table(SUMMARIZED_SALES).is_empty():
+        refresh_daily_summary(warehouse, landed_before(raw_sales, since))
+    before = warehouse.read(SUMMARY)
+    refresh_daily_summary(warehouse, landed_since(raw_sales, since))
+    after = warehouse.read(SUMMARY)
     key = ["sale_date", "product_id"]
     figures = F.struct(*MEASURES)
     state = (

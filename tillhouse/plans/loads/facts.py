@@ -1,4 +1,4 @@
-"""Turning raw sales into facts. Every raw row either becomes a fact or is set aside."""
+"""Turning raw sales into facts. A row that cannot load is set aside with the reason."""
 
 from functools import partial
 
@@ -25,15 +25,17 @@ def judge_sales(raw_sales: DataFrame, customers: DataFrame, products: DataFrame)
     """Raw sales, typed, with their customer and product keys and a ``reason`` if they cannot load.
 
     ``customers`` and ``products`` have one row per id. Where they have no surrogate key, the id
-    serves as one. The text as it landed stays in ``original``.
+    serves as one. Only unreadable rows take their text along, which keeps the joins narrow.
     """
     keys = {
         "client_id": _keys(customers, "client_id", "customer_key"),
         "product_id": _keys(products, "product_id", "product_key"),
     }
-    sales = parsed(raw_sales.withColumn("original", F.struct(*schemas.SALES.names)), schemas.SALES)
+    unreadable = first_unreadable(SALE_ESSENTIALS)
+    sales = parsed(raw_sales.withColumn("text", F.struct(*schemas.SALES.names)), schemas.SALES)
+    sales = sales.withColumn("text", F.when(unreadable.isNotNull(), F.col("text")))
     reason = F.coalesce(
-        first_unreadable(SALE_ESSENTIALS),
+        unreadable,
         F.when(F.isnull("customer_key"), "unknown_client"),
         F.when(F.isnull("product_key"), "unknown_product"),
     )
@@ -47,34 +49,16 @@ def _keys(members: DataFrame, natural: str, surrogate: str) -> DataFrame:
 
 def loadable_sales(judged: DataFrame) -> DataFrame:
     """The judged rows that can load. A sale may have several."""
-    return where_parsed(judged, F.isnull("reason")).drop("original", "reason")
+    return where_parsed(judged, F.isnull("reason")).drop("text", "reason")
 
 
-def rejected_sales(judged: DataFrame) -> DataFrame:
-    """The rows that do not become a fact, as they landed, with ``reason`` and ``copies``.
-
-    Those are the rows that cannot load, and the loadable rows of a sale after its first.
-    """
-    loadable = judged.where(F.isnull("reason"))
-    repeated = (
-        loadable.groupBy("sale_id")
-        .agg(F.min("row_no").alias("first_row"), F.max("row_no").alias("last_row"))
-        .where("first_row < last_row")
-    )
-    kept = ["row_no", "load_date", "original"]
-    repeats = (
-        lookup(loadable.select("sale_id", *kept), {"sale_id": repeated}, "inner")
-        .where("row_no > first_row")
-        .select(*kept, F.lit("repeated_sale").alias("reason"))
-    )
-    return (
-        judged.where(F.isnotnull("reason"))
-        .select(*kept, "reason")
-        .unionByName(repeats)
-        .groupBy(*kept, "reason")
-        .agg(F.count("*").alias("copies"))
-        .select("row_no", "load_date", "original.*", "reason", "copies")
-    )
+def refused_sales(judged: DataFrame) -> DataFrame:
+    """The judged rows that cannot load, as text, with their place in the raw table and the reason."""
+    fields = [
+        F.coalesce(f"text.{name}", F.col(name).cast("string")).alias(name)
+        for name in schemas.SALES.names
+    ]
+    return judged.where(F.isnotnull("reason")).select("row_no", "load_date", *fields, "reason")
 
 
 def first_payment_methods(payments: DataFrame, methods: DataFrame | None = None) -> DataFrame:
@@ -131,15 +115,16 @@ def load_facts(
         warehouse.spark,
         [
             partial(insert_absent, table, facts, ["sale_id"], surrogate="sale_key", scope=judged),
-            lambda: warehouse.save(f"quarantine/{model.layer}_fact_sales", rejected_sales(judged)),
+            partial(warehouse.save, f"quarantine/{model.layer}_fact_sales", refused_sales(judged)),
         ],
     )
 
 
 def fact_sales_rejects(spark: SparkSession, source: Source, run: Run | None = None) -> DataFrame:
-    """Quarantine each raw sales row that cannot become a fact, with the first reason that applies.
+    """Account for each raw sales row that gives no fact, exactly as it landed, with the reason.
 
-    Clients and products are taken straight from the raw layer, so no star is needed.
+    Beyond the rows that cannot load, these are the loadable rows of a sale after its first. Clients
+    and products are taken straight from the raw layer, so no star is needed.
     """
     warehouse = (run or Run.start(spark)).warehouse
 
@@ -148,11 +133,28 @@ def fact_sales_rejects(spark: SparkSession, source: Source, run: Run | None = No
         return readable(ids, schemas.SALES, [key]).distinct()
 
     judged = judge_sales(
-        read_table(spark, source, "raw_sales"),
+        read_table(spark, source, "raw_sales").withColumn("landed", F.struct("*")),
         landed_ids("raw_clients", "client_id"),
         landed_ids("raw_products", "product_id"),
     )
-    rejects = warehouse.save("quarantine/star_fact_sales", rejected_sales(staged(judged)))
-    return rejects.select(
+    judged = staged(judged.select("sale_id", "landed", "reason"))
+    rejects = (
+        judged.where(F.isnotnull("reason"))
+        .unionByName(_repeats(judged.where(F.isnull("reason"))))
+        .select("landed.*", "reason")
+    )
+    counted = rejects.groupBy(*rejects.columns).agg(F.count("*").alias("copies"))
+    return warehouse.save("quarantine/raw_sales", counted).select(
         "row_no", "load_date", F.col("sale_id").alias("sale_id_text"), "reason", "copies"
     )
+
+
+def _repeats(loadable: DataFrame) -> DataFrame:
+    row_no = F.col("landed.row_no")
+    repeated = (
+        loadable.groupBy("sale_id")
+        .agg(F.min(row_no).alias("first_row"), F.max(row_no).alias("last_row"))
+        .where("first_row < last_row")
+    )
+    later = lookup(loadable, {"sale_id": repeated}, "inner").where(row_no > F.col("first_row"))
+    return later.select("sale_id", "landed", F.lit("repeated_sale").alias("reason"))

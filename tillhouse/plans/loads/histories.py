@@ -16,13 +16,15 @@ from tillhouse.run import Run
 from tillhouse.sources.tables import Source, read_table
 from tillhouse.sources.warehouse import Warehouse
 
+PRICES = "history/product_price"
+
 
 def record_prices(warehouse: Warehouse, prices: DataFrame, day: date) -> DataFrame:
     """Enter one day's price per product in the stored history, and return the history.
 
     A changed price closes the open version and opens another, both in the same write.
     """
-    table = warehouse.create("history/product_price", schemas.PRICE_HISTORY)
+    table = warehouse.create(PRICES, schemas.PRICE_HISTORY)
     history = table.read()
     states = prices.select("product_id", "price", price_tier("price").alias("price_tier"))
     changed = apply_changes(history, states, "product_id", day)
@@ -39,10 +41,14 @@ def price_history_merge(
     first_day: date = defaults.FIRST_LANDING,
     today: date = defaults.TODAY,
 ) -> DataFrame:
-    """Start the price history from each product's first landed price, then apply today's prices."""
+    """Apply today's prices to the price history.
+
+    An empty history is first started, as of ``first_day``, with each product's first landed price.
+    """
     warehouse = (run or Run.start(spark)).warehouse
-    landed = landed_prices(read_table(spark, source, "raw_products"))
-    record_prices(warehouse, first_per_key(landed, ["product_id"], ["row_no"]), first_day)
+    if warehouse.table(PRICES).is_empty():
+        landed = landed_prices(read_table(spark, source, "raw_products"))
+        record_prices(warehouse, first_per_key(landed, ["product_id"], ["row_no"]), first_day)
     return record_prices(warehouse, read_table(spark, source, "ops_products"), today)
 
 

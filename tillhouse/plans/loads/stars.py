@@ -108,16 +108,18 @@ def star_incremental_load(
     source: Source,
     run: Run | None = None,
     *,
-    cutoff: date = defaults.YEAR_START,
+    first_load: date = defaults.YEAR_START,
 ) -> DataFrame:
-    """Load the star with what had landed before ``cutoff``, then top it up with everything.
+    """Top the star up with the members and sales that it lacks. Stored facts never change.
 
-    Stored facts and keys never change. Shows each fact with the load (1 or 2) that added it.
+    An empty star is first loaded with what had landed before ``first_load``. Shows each fact with
+    ``loaded_in_run``: 1 if it was there before the top-up, else 2.
     """
     warehouse = (run or Run.start(spark)).warehouse
     tables = read_tables(spark, source, INPUTS)
-    early = {name: landed_before(tables[name], cutoff) for name in LANDINGS}
-    load_star(warehouse, STAR, tables | early)
+    if warehouse.table("star/fact_sales").is_empty():
+        early = {name: landed_before(tables[name], first_load) for name in LANDINGS}
+        load_star(warehouse, STAR, tables | early)
     earlier = highest_key(warehouse.read("star/fact_sales"), "sale_key")
     load_star(warehouse, STAR, tables)
     facts = facts_with(warehouse, STAR, dim_customer=["client_id"], dim_product=["product_id"])

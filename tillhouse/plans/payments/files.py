@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.functions.csv_fields import split_fields, unquoted
+from tillhouse.functions.csv_fields import field_value, split_fields
 from tillhouse.functions.dates import timestamp_text
 from tillhouse.functions.parsing import first_unreadable, parse_loose_amount
 from tillhouse.functions.text import is_blank
@@ -55,13 +55,13 @@ def split_lines(lines: DataFrame) -> DataFrame:
         .select(
             *lines.columns,
             outcome.alias("outcome"),
-            *[unquoted(F.get("fields", f"{name}_at")).alias(name) for name in FIELDS],
+            *[field_value(F.get("fields", f"{name}_at")).alias(name) for name in FIELDS],
         )
     )
 
 
 def _header_names(line: str) -> Column:
-    return F.coalesce(F.transform(split_fields(line), unquoted), F.array())
+    return F.coalesce(F.transform(split_fields(line), field_value), F.array())
 
 
 def _missing_fields(names: Column | str) -> Column:

@@ -1,15 +1,12 @@
 """Loading delivered files into the payment table, and the backups taken before each load."""
 
 import logging
-from datetime import date, datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse import defaults
 from tillhouse.errors import QualityError
-from tillhouse.functions.dates import moment_literal
 from tillhouse.functions.money import total
 from tillhouse.operators.dedup import last_per_key
 from tillhouse.operators.figures import stacked
@@ -83,8 +80,19 @@ def _accept_delivery(run: Run, inputs: dict[str, DataFrame]) -> DataFrame:
     return delivered
 
 
+def payment_backup(spark: SparkSession, source: Source, run: Run | None = None) -> DataFrame:
+    """Back up the payment table under the run's time, and keep only the seven newest backups.
+
+    Shows the size, sum and newest payment of each kept backup, as read from the backup itself.
+    """
+    run = run or Run.start(spark)
+    backups = Backups(run.warehouse, PAYMENTS)
+    backups.take(read_table(spark, source, PAYMENTS), run.time)
+    return backup_summary(backups)
+
+
 def backup_summary(backups: Backups) -> DataFrame:
-    """The size, sum and newest payment of each kept backup, read from the backup itself."""
+    """One row for each kept backup of the payment table."""
     return stacked(
         payments.agg(
             F.lit(stamp).alias("snapshot_id"),
@@ -94,23 +102,3 @@ def backup_summary(backups: Backups) -> DataFrame:
         )
         for stamp, payments in backups.copies().items()
     )
-
-
-def payment_snapshot_retention(
-    spark: SparkSession,
-    source: Source,
-    run: Run | None = None,
-    *,
-    today: date = defaults.TODAY,
-    days: int = 9,
-) -> DataFrame:
-    """Take the midnight backups of the payment table for the last ``days`` days; seven are kept.
-
-    Each holds the payments made before its midnight. Shows what the kept backups hold.
-    """
-    backups = Backups((run or Run.start(spark)).warehouse, PAYMENTS)
-    payments = read_table(spark, source, PAYMENTS)
-    for days_ago in reversed(range(days)):
-        midnight = datetime.combine(today - timedelta(days=days_ago), time())
-        backups.take(payments.where(F.col("payment_date") < moment_literal(midnight)), midnight)
-    return backup_summary(backups)

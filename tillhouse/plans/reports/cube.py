@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
-from tillhouse.functions.money import total
+from tillhouse.functions.money import from_cents, to_cents
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.loads.facts import first_payment_methods
-from tillhouse.plans.reports.totals import MEASURES, rolled_up, totals_by
+from tillhouse.plans.reports.totals import MEASURES
 from tillhouse.run import Run
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.tables import Source, read_table
@@ -31,26 +31,22 @@ def sales_cube(spark: SparkSession, source: Source, run: Run | None = None) -> D
         .join(methods, "sale_id", "left")
         .withColumn("month", month_start("sale_date_time"))
     )
-    cells = totals_by(sales, "client_id", *COORDINATES)
+    cells = sales.groupBy("client_id", *COORDINATES).agg(
+        F.count("*").alias("sales_count"),
+        F.sum("quantity").alias("total_quantity"),
+        F.sum(to_cents("total_amount")).alias("revenue"),
+    )
     levels = F.sequence(F.lit(0), F.lit(sum(COORDINATES.values())))
-    at_each_level = (
+    kept = [f"if(level & {bit} = 0, {name}, NULL) AS {name}" for name, bit in COORDINATES.items()]
+    sums = [F.sum(name).alias(name) for name in MEASURES]
+    cube = (
         cells.repartition(shuffle_partitions(spark), "client_id")
         .withColumn("level", F.explode(levels))
-        .selectExpr(
-            "client_id",
-            "level",
-            *[f"if(level & {bit} = 0, {name}, NULL) AS {name}" for name, bit in COORDINATES.items()],
-            *MEASURES,
-        )
-    )
-    cube = (
-        rolled_up(at_each_level, "client_id", "level", *COORDINATES)
+        .selectExpr("client_id", "level", *kept, *MEASURES)
+        .groupBy("client_id", "level", *COORDINATES)
+        .agg(*sums)
         .groupBy("level", *COORDINATES)
-        .agg(
-            F.sum("sales_count").alias("sales_count"),
-            F.sum("total_quantity").alias("total_quantity"),
-            total("revenue").alias("revenue"),
-            F.count("*").alias("customers"),
-        )
+        .agg(*sums, F.count("*").alias("customers"))
+        .withColumn("revenue", from_cents("revenue"))
     )
     return warehouse.save("summary/sales_cube", cube)

@@ -1,13 +1,13 @@
 """Crediting revenue to promotions through the weighted product-promotion bridge."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import TOTAL, rounded_ratio, total
-from tillhouse.plans.reports.totals import totals_by
+from tillhouse.functions.money import from_cents, to_cents
 from tillhouse.sources.tables import Source, read_table
 
-WHOLE = 100
+# Claims are counted in hundredths of a percent.
+WHOLE = 10_000
 
 
 def promotion_revenue(spark: SparkSession, source: Source) -> DataFrame:
@@ -23,36 +23,46 @@ def promotion_revenue(spark: SparkSession, source: Source) -> DataFrame:
         .where("allocation_pct > 0")
         .join(promotions.select("promotion_key", "start_date", "end_date"), "promotion_key")
         .withColumnRenamed("product_id", "promoted_id")
+        .withColumn("claim", (F.col("allocation_pct") * 100).cast("int"))
+    )
+    daily = (
+        read_table(spark, source, "ops_sales")
+        .groupBy("product_id", F.to_date("sale_date_time").alias("day"))
+        .agg(F.sum(to_cents("total_amount")).alias("cents"))
     )
-    sales = read_table(spark, source, "ops_sales")
-    daily = totals_by(sales, "product_id", F.to_date("sale_date_time").alias("day"))
     running = F.expr("product_id = promoted_id AND day BETWEEN start_date AND nvl(end_date, day)")
     credited = _credits(daily.join(claims, running, "left"))
     return (
         credited.groupBy("product_id", "promotion_key")
         .agg(F.sum("credit").alias("credit"))
         .groupBy("promotion_key")
-        .agg(F.count("*").alias("products_sold"), total("credit").alias("allocated_revenue"))
+        .agg(
+            F.count("*").alias("products_sold"),
+            from_cents(F.sum("credit")).alias("allocated_revenue"),
+        )
         .join(promotions, "promotion_key", "left")
         .select("promotion_id", "promotion_name", "products_sold", "allocated_revenue")
     )
 
 
 def _credits(claimed: DataFrame) -> DataFrame:
-    """Cut each day's revenue at the running total of the claims, so no cent is lost to rounding."""
+    """Cut each day's cents at the running total of the claims, so that rounding loses none."""
     same_day = Window.partitionBy("product_id", "day")
-    claim = F.coalesce("allocation_pct", F.lit(0))
+    claim = F.coalesce("claim", F.lit(0))
     placed = claimed.withColumns(
         {
             "through": F.sum(claim).over(same_day.orderBy("promotion_key")),
             "claimed": F.sum(claim).over(same_day),
         }
     )
-    revenue, through, whole = F.col("revenue"), F.col("through"), F.greatest("claimed", F.lit(WHOLE))
-    start = rounded_ratio(revenue * (through - claim), whole, TOTAL)
-    end = rounded_ratio(revenue * through, whole, TOTAL)
-    own = F.struct("promotion_key", (end - start).alias("credit"))
-    rest = F.struct(F.lit(None).alias("promotion_key"), (revenue - end).alias("credit"))
-    leaves_rest = (through == F.col("claimed")) & (through < WHOLE)
-    credits = F.array(F.when(F.isnotnull("promotion_key"), own), F.when(leaves_rest, rest))
+
+    def cut_at(share: str) -> Column:
+        return F.expr(f"cents * ({share}) div greatest(claimed, {WHOLE})")
+
+    own = F.struct("promotion_key", (cut_at("through") - cut_at("through - claim")).alias("credit"))
+    rest = F.struct(
+        F.lit(None).alias("promotion_key"), (F.col("cents") - cut_at("through")).alias("credit")
+    )
+    leaves_rest = F.expr(f"through = claimed AND claimed < {WHOLE}")
+    credits = F.array(own, F.when(leaves_rest, rest))
     return placed.select("product_id", F.inline(credits)).where(F.isnotnull("credit"))

@@ -62,6 +62,10 @@ class Table:
         """Whether the table was created and has not been retired."""
         return self._latest().schema is not None
 
+    def is_empty(self) -> bool:
+        """Whether the table has no rows, or does not exist."""
+        return not self._latest().folders or self.read().isEmpty()
+
     def create(self, schema: StructType, partition_by: str | None = None) -> "Table":
         """Create the table empty, unless it exists."""
         latest = self._latest()

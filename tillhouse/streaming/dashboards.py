@@ -22,6 +22,8 @@ LANDED_ROWS = "live/landed_rows"
 # A sale is expected to land in the night after it.
 DAYS_TO_LAND = 1
 
+_ARRIVAL = ["load_date", "row_no"]
+
 
 def track_hourly_sales(
     sales: DataFrame, regions: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -59,30 +61,28 @@ def monitor_landing_quality(
 ) -> StreamingQuery:
     """Keep ``live/landing_quality`` up to date: each night's repeats, bad fields and late sales.
 
-    The findings on every row are logged by month of arrival. The nights in a batch are then counted
+    The findings on every row are logged by month of arrival. The months in a batch are then counted
     again from that log, so a repeat is recognized in any later batch.
     """
     findings = _findings()
-    inspected = parsed(raw_sales, schemas.SALES).select(
-        "load_date", "row_no", *[finding.alias(name) for name, finding in findings.items()]
-    )
-    log = warehouse.create(LANDED_ROWS, inspected.schema, by_month("load_date"))
+
+    def inspected(rows: DataFrame) -> DataFrame:
+        return parsed(rows, schemas.SALES).withColumns(findings).select(*_ARRIVAL, *findings)
 
     def per_night(rows: DataFrame) -> DataFrame:
-        distinct = rows.groupBy(*inspected.columns).agg(F.count("*").alias("copies"))
+        distinct = rows.groupBy(*_ARRIVAL, *findings).agg(F.count("*").alias("copies"))
         return distinct.groupBy("load_date").agg(
             F.sum("copies").alias("received_rows"),
             F.count("*").alias("distinct_rows"),
             *[F.count_if(name).alias(name) for name in findings],
         )
 
+    log = warehouse.create(LANDED_ROWS, inspected(raw_sales).schema, by_month("load_date"))
     quality = warehouse.create(LANDING_QUALITY, per_night(log.read()).schema)
 
     def count(batch: DataFrame, number: int) -> None:
-        batch = parsed(batch, schemas.SALES)
         months = log.partitions_of(batch)
-        log.append(log.clustered(batch.withColumns(findings), months), ("landing_quality", number))
-        nights = batch.select("load_date").distinct()
-        upsert(quality, per_night(log.read(months)).join(nights, "load_date", "semi"), ["load_date"])
+        log.append(log.clustered(inspected(batch), months), batch=("landing_quality", number))
+        upsert(quality, per_night(log.read(months)), ["load_date"])
 
     return for_each_batch(raw_sales, count, warehouse, "landing_quality", every)

@@ -11,7 +11,12 @@ from tillhouse.functions.dates import date_key, time_key
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.merge import insert_absent
 from tillhouse.plans.loads.dimensions import load_calendar
-from tillhouse.plans.loads.facts import judge_sales, loadable_sales, with_known_region
+from tillhouse.plans.loads.facts import (
+    judge_sales,
+    loadable_sales,
+    refused_sales,
+    with_known_region,
+)
 from tillhouse.plans.loads.models import STAR
 from tillhouse.schemas import BIGINT, INT, MONEY, columns
 from tillhouse.session import concurrently
@@ -56,9 +61,7 @@ def append_facts(
         with cached(judge_sales(batch, clients, products)) as judged:
             loadable = loadable_sales(judged)
             moments = loadable.select(F.col("sale_date_time").alias("moment"))
-            refused = judged.where(F.isnotnull("reason")).select(
-                "row_no", "load_date", "original.*", "reason"
-            )
+            refused = refused_sales(judged)
             rejects = warehouse.create(REJECTS, refused.schema)
             concurrently(
                 spark,

@@ -11,8 +11,9 @@ from tillhouse import schemas
 from tillhouse.functions.money import amounts_differ
 from tillhouse.operators.figures import stacked
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.merge import insert_absent, upsert, upsert_newest
+from tillhouse.operators.merge import insert_absent, upsert_newest
 from tillhouse.plans.payments import files
+from tillhouse.schemas import BIGINT, MONEY, TEXT
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import cached
 from tillhouse.sources.warehouse import Table, Warehouse, by_id_range
@@ -20,13 +21,20 @@ from tillhouse.streaming.batches import for_each_batch
 
 PAYMENTS = "live/payments"
 REFUSED_LINES = "quarantine/live_payment_file_lines"
+ARRIVALS = "live/sales_and_payments"
 MATCHES = "live/sale_payment_matches"
 
 PAYMENT_DEADLINE = timedelta(hours=24)
 
+_SALE = ["sale_id", "sale_date_time", "total_amount"]
+_PAYMENT = ["sale_id", "payment_id", "payment_date", "amount"]
+_OUTCOMES = schemas.columns(
+    sale_id=BIGINT, payment_id=BIGINT, sale_amount=MONEY, payment_amount=MONEY, outcome=TEXT
+)
+
 
 def _payment_table(warehouse: Warehouse) -> Table:
-    schema = schemas.with_columns(schemas.PAYMENTS, file_id=schemas.BIGINT, line_no=schemas.BIGINT)
+    schema = schemas.with_columns(schemas.PAYMENTS, file_id=BIGINT, line_no=BIGINT)
     return warehouse.create(PAYMENTS, schema, by_id_range("payment_id"))
 
 
@@ -63,6 +71,7 @@ def upsert_payment_files(
 
 def payment_outcomes(sales: DataFrame, payments: DataFrame) -> DataFrame:
     """A row for each payment made within a day of its sale, and for each sale without one."""
+    sales, payments = sales.select(*_SALE), payments.select(*_PAYMENT)
     sold_at = F.col("sale_date_time")
     in_time = F.col("payment_date").between(sold_at, sold_at + PAYMENT_DEADLINE)
     pairs = lookup(payments, {"sale_id": sales}, "inner").where(in_time)
@@ -88,31 +97,20 @@ def match_payments(
 
     A join of two streams would report an unpaid sale only after a watermark, and lose a payment
     that arrives behind it. Instead both sides are logged by range of sale id, and each batch works
-    out again the outcomes of just the sales it mentions.
+    out again the outcomes in just the ranges that it mentions.
     """
-    sides = {
-        "sales": sales.select("sale_id", "sale_date_time", "total_amount"),
-        "payments": payments.select("sale_id", "payment_id", "payment_date", "amount"),
-    }
-    layout = by_id_range("sale_id")
-    logs = {
-        side: warehouse.create(f"live/arrived_{side}", rows.schema, layout)
-        for side, rows in sides.items()
-    }
-    schema = payment_outcomes(*[log.read(partitions=[]) for log in logs.values()]).schema
-    matches = warehouse.create(MATCHES, schema, layout)
+    arrivals = stacked([sales.select(*_SALE), payments.select(*_PAYMENT)])
+    log = warehouse.create(ARRIVALS, arrivals.schema, by_id_range("sale_id"))
 
-    def match(batch: DataFrame, number: int) -> None:
-        with cached(batch.select("sale_id").distinct()) as mentioned:
-            partitions = matches.partitions_of(mentioned)
+    def outcomes(logged: DataFrame) -> DataFrame:
+        is_sale = F.isnull("payment_id")
+        return payment_outcomes(logged.where(is_sale), logged.where(~is_sale))
 
-            def logged(side: str) -> DataFrame:
-                arrived = logs[side].clustered(batch.where(F.col("side") == side), partitions)
-                logs[side].append(arrived, batch=("payment_matches", number))
-                return lookup(logs[side].read(partitions), {"sale_id": mentioned}, "semi")
+    matches = warehouse.create(MATCHES, _OUTCOMES, by_id_range("sale_id"))
 
-            both = concurrently(warehouse.spark, [partial(logged, side) for side in sides])
-            upsert(matches, payment_outcomes(*both), ["sale_id"])
+    def match(batch: DataFrame, number: int) -> None:
+        ranges = log.partitions_of(batch)
+        log.append(log.clustered(batch, ranges), batch=("payment_matches", number))
+        matches.replace(matches.clustered(outcomes(log.read(ranges)), ranges), ranges)
 
-    arrivals = stacked(rows.withColumn("side", F.lit(side)) for side, rows in sides.items())
     return for_each_batch(arrivals, match, warehouse, "payment_matches", every)
