@@ -68,6 +68,14 @@ def _salted_join(
     )
 
 
+def within_range_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key lies between the lowest and the highest of ``others``.
+
+    No other row can match. Unlike a join, the range lets the scan of ``rows`` skip whole files.
+    """
+    return rows.where(F.col(key).between(*others.agg(F.min(key), F.max(key)).first()))
+
+
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``. A null equals a null."""
     taken = others.select(*[F.col(name).alias(f"_{name}") for name in key])

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tillhouse import defaults, schemas
 from tillhouse.functions.dates import clock_text, month_start
 from tillhouse.functions.money import TOTAL, total
-from tillhouse.functions.parsing import parse_integer
+from tillhouse.operators.columns import parsed
 from tillhouse.operators.dedup import last_per_key
 from tillhouse.operators.figures import stacked
+from tillhouse.operators.joins import within_range_of
 from tillhouse.operators.merge import upsert
 from tillhouse.plans.loads.facts import (
     first_payment_methods,
@@ -57,9 +58,7 @@ def upsert_sales(warehouse: Warehouse, raw_sales: DataFrame, source: Source) ->
         read_table(warehouse.spark, source, name)
         for name in ("ops_clients", "ops_products", "ops_regions", "ops_payments")
     )
-    # A night's sales span a narrow range of ids, and the scan can skip the payments outside it.
-    ids = raw_sales.select(parse_integer("sale_id").alias("id"))
-    payments = payments.where(F.col("sale_id").between(*ids.agg(F.min("id"), F.max("id")).first()))
+    payments = within_range_of(payments, parsed(raw_sales, schemas.SALES), "sale_id")
     loadable = with_known_region(loadable_sales(judge_sales(raw_sales, clients, products)), regions)
     facts = (
         last_per_key(loadable, ["sale_id"], ["row_no"])

@@ -40,3 +40,4 @@ class Model:
 
 STAR = Model("star", schemas.STAR, date_key, time_key, complete_members=False)
 OLAP = Model("olap", schemas.OLAP, F.to_date, clock_text, complete_members=True)
+MODELS = {model.layer: model for model in (STAR, OLAP)}

@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse import defaults
+from tillhouse import defaults, schemas
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import highest_key
+from tillhouse.plans.loads.conform import with_native_keys
 from tillhouse.plans.loads.dimensions import load_dimensions
 from tillhouse.plans.loads.facts import load_facts
 from tillhouse.plans.loads.models import OLAP, STAR, Model
@@ -37,6 +38,33 @@ def facts_with(warehouse: Warehouse, model: Model, **attributes: list[str]) -> D
     return lookup(warehouse.read(f"{model.layer}/fact_sales"), dimensions)
 
 
+def star_as_source(warehouse: Warehouse, model: Model) -> dict[str, DataFrame]:
+    """A stored star in the shape of the shop's tables, so that the sales reports can run on it."""
+    tables = warehouse.read_layer(model.layer)
+    ids = {"dim_customer": ["client_id"], "dim_product": ["product_id"], "dim_region": ["region_id"]}
+    facts = facts_with(warehouse, model, **ids)
+    if model is STAR:
+        facts = with_native_keys(facts)
+    sold_at = F.concat_ws(" ", "date_key", "time_key").cast(schemas.MOMENT)
+    # Names were joined by a single space, and any single space parts them so that they join again.
+    names = F.split("full_name", "(?<! ) (?! )", 2)
+    clients = tables["dim_customer"].withColumns(
+        {
+            "first_name": F.get(names, 0),
+            "last_name": F.get(names, 1),
+            "created_at": F.col("signup_date").cast(schemas.MOMENT),
+        }
+    )
+    categories = tables["dim_product"].select("category_id", F.col("category_name").alias("name"))
+    return {
+        "ops_sales": facts.withColumn("sale_date_time", sold_at),
+        "ops_clients": clients,
+        "ops_products": tables["dim_product"].withColumnRenamed("product_name", "name"),
+        "ops_categories": categories.dropna().distinct(),
+        "ops_regions": tables["dim_region"].withColumn("created_at", F.lit(None)),
+    }
+
+
 def star_warehouse_load(spark: SparkSession, source: Source, run: Run | None = None) -> DataFrame:
     """Load and validate the integer-keyed star, and show each fact with its dimensions' names."""
     run = run or Run.start(spark)

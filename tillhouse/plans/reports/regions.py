@@ -74,6 +74,13 @@ def region_sales_report(spark: SparkSession, source: Source, run: Run | None = N
     return (run or Run.start(spark)).report("region_sales", report)
 
 
+def region_sales_by_id(spark: SparkSession, source: Source) -> DataFrame:
+    """Every region id in order, as stored, to check a region change: also unused and unknown ids."""
+    totals = totals_by(read_table(spark, source, "ops_sales"), "region_id")
+    listing = read_table(spark, source, "ops_regions").join(totals, "region_id", "full")
+    return listing.select(*LABELS, "sales_count", "revenue").fillna(0).orderBy("region_id")
+
+
 def region_scorecard(spark: SparkSession, source: Source, run: Run | None = None) -> DataFrame:
     """Rank the regions, and class each by its share of revenue and by its mean basket."""
     totals = (

@@ -8,7 +8,7 @@ from tillhouse.functions.parsing import parse_integer
 from tillhouse.sources.scratch import staged
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
+def read_lines(spark: SparkSession, location: str | list[str]) -> DataFrame:
     """The files at ``location`` as ``file_id``, ``line_no`` and ``line`` (null unless UTF-8).
 
     The digits in a file's name are its id, as in ``payments_20250701_002.csv``; later files must

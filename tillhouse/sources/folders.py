@@ -53,6 +53,10 @@ class Folder:
         self._files.mkdirs(target._path.getParent())
         return self._files.rename(self._child(name), target._path)
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when Spark ends. Only for one that this process has just made."""
+        self._files.deleteOnExit(self._path)
+
     @cached_property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.location)

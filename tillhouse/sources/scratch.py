@@ -9,6 +9,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.folders import Folder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
@@ -37,9 +39,11 @@ def staged(rows: DataFrame) -> DataFrame:
     """``rows`` written to the shared folder and read back.
 
     This cuts the lineage like a checkpoint, and lets each later reader scan only its own columns.
+    The copy lasts until Spark ends.
     """
     location = fresh_location(rows.sparkSession, "staging")
     rows.write.parquet(location)
+    Folder(rows.sparkSession, location).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
 from tillhouse.errors import MissingTableError
+from tillhouse.sources.folders import Folder
 
 # A folder with one ``<table>.parquet`` per table, or DataFrames by table name.
 Source = str | Mapping[str, DataFrame]
@@ -30,3 +31,9 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, source: Source, names: Iterable[str]) -> dict[str, DataFrame]:
     """Several input tables by name. Fails before any work is done if one is missing."""
     return {name: read_table(spark, source, name) for name in names}
+
+
+def read_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """All the input tables that a folder has."""
+    present = Folder(spark, folder).names()
+    return read_tables(spark, folder, [name for name in schemas.INPUTS if f"{name}.parquet" in present])

@@ -8,13 +8,24 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse import schemas
 from tillhouse.sources.warehouse import Warehouse
 
+# By default Spark ignores a file that was written a week before the newest one.
+_ANY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def follow(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The Parquet files that appear under ``inbox``, as a stream with the table's declared columns.
+    """The Parquet files that appear under ``<inbox>/<table>``, with the table's declared columns.
 
     Move a delivery into the inbox as one file or folder, so that it appears whole.
     """
-    return spark.readStream.schema(schemas.INPUTS[table]).parquet(inbox, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schemas.INPUTS[table]).options(**_ANY_FILE)
+    return reader.parquet(f"{inbox}/{table}")
+
+
+def follow_paths(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The ``path`` of each file that appears under ``folder``. The files are not opened."""
+    reader = spark.readStream.format("binaryFile").schema(_FILE_COLUMNS).options(**_ANY_FILE)
+    return reader.option("maxFilesPerTrigger", files_per_batch).load(folder).select("path")
 
 
 def for_each_batch(

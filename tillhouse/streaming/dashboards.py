@@ -8,6 +8,7 @@ from tillhouse import schemas
 from tillhouse.functions.dates import hour_start
 from tillhouse.functions.parsing import first_unreadable
 from tillhouse.operators.columns import parsed
+from tillhouse.operators.joins import within_range_of
 from tillhouse.operators.merge import upsert
 from tillhouse.plans.raw_rows import SALE_ESSENTIALS
 from tillhouse.plans.reports.regions import with_region_labels
@@ -61,7 +62,7 @@ def monitor_landing_quality(
 ) -> StreamingQuery:
     """Keep ``live/landing_quality`` up to date: each night's repeats, bad fields and late sales.
 
-    The findings on every row are logged by month of arrival. The months in a batch are then counted
+    The findings on every row are logged by month of arrival. The nights in a batch are then counted
     again from that log, so a repeat is recognized in any later batch.
     """
     findings = _findings()
@@ -83,6 +84,7 @@ def monitor_landing_quality(
     def count(batch: DataFrame, number: int) -> None:
         months = log.partitions_of(batch)
         log.append(log.clustered(inspected(batch), months), batch=("landing_quality", number))
-        upsert(quality, per_night(log.read(months)), ["load_date"])
+        nights = within_range_of(log.read(months), batch, "load_date")
+        upsert(quality, per_night(nights), ["load_date"])
 
     return for_each_batch(raw_sales, count, warehouse, "landing_quality", every)

@@ -15,9 +15,10 @@ from tillhouse.operators.merge import insert_absent, upsert_newest
 from tillhouse.plans.payments import files
 from tillhouse.schemas import BIGINT, MONEY, TEXT
 from tillhouse.session import concurrently
+from tillhouse.sources.csv_files import read_lines
 from tillhouse.sources.scratch import cached
 from tillhouse.sources.warehouse import Table, Warehouse, by_id_range
-from tillhouse.streaming.batches import for_each_batch
+from tillhouse.streaming.batches import follow_paths, for_each_batch
 
 PAYMENTS = "live/payments"
 REFUSED_LINES = "quarantine/live_payment_file_lines"
@@ -39,12 +40,14 @@ def _payment_table(warehouse: Warehouse) -> Table:
 
 
 def seed_payments(warehouse: Warehouse, payments: DataFrame) -> None:
-    """Start ``live/payments`` from stored payments. Any delivered record outranks them."""
-    from_no_file = payments.withColumns(dict.fromkeys(files.POSITION, F.lit(None)))
-    insert_absent(_payment_table(warehouse), from_no_file, ["payment_id"])
+    """Start an empty ``live/payments`` from stored payments. Any delivered record outranks them."""
+    table = _payment_table(warehouse)
+    if table.is_empty():
+        from_no_file = payments.withColumns(dict.fromkeys(files.POSITION, F.lit(None)))
+        insert_absent(table, from_no_file, ["payment_id"])
 
 
-def upsert_payment_files(
+def upsert_payment_lines(
     lines: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Check, clean and upsert payment files into ``live/payments``. Each file must arrive whole.
@@ -52,21 +55,33 @@ def upsert_payment_files(
     A payment remembers the file and line it came from, and only a later one replaces it. So the
     order in which files arrive, or arrive again, does not matter.
     """
-    table = _payment_table(warehouse)
+    name = "payment_lines"
+    return for_each_batch(lines, partial(_load_lines, warehouse, name), warehouse, name, every)
+
+
+def upsert_csv_files(folder: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """``upsert_payment_lines`` for the CSV files themselves, as they appear under ``folder``."""
+    spark, name = warehouse.spark, "payment_files"
 
     def load(batch: DataFrame, number: int) -> None:
-        with cached(files.for_loading(files.clean_lines(batch))) as checked:
-            delivered, refused = files.records(checked), files.refused_lines(checked)
-            quarantine = warehouse.create(REFUSED_LINES, refused.schema)
-            concurrently(
-                warehouse.spark,
-                [
-                    partial(upsert_newest, table, delivered, ["payment_id"], files.POSITION),
-                    partial(quarantine.append, refused, batch=("payment_files", number)),
-                ],
-            )
-
-    return for_each_batch(lines, load, warehouse, "payment_files", every)
+        paths = [file.path for file in batch.collect()]
+        if paths:
+            _load_lines(warehouse, name, read_lines(spark, paths), number)
+
+    return for_each_batch(follow_paths(spark, folder), load, warehouse, name, every)
+
+
+def _load_lines(warehouse: Warehouse, stream: str, lines: DataFrame, number: int) -> None:
+    with cached(files.for_loading(files.clean_lines(lines))) as checked:
+        delivered, refused = files.records(checked), files.refused_lines(checked)
+        table, quarantine = _payment_table(warehouse), warehouse.create(REFUSED_LINES, refused.schema)
+        concurrently(
+            warehouse.spark,
+            [
+                partial(upsert_newest, table, delivered, ["payment_id"], files.POSITION),
+                partial(quarantine.append, refused, batch=(stream, number)),
+            ],
+        )
 
 
 def payment_outcomes(sales: DataFrame, payments: DataFrame) -> DataFrame:
