@@ -1,6 +1,6 @@
 """The cleaning rules as SQL functions, for queries that are written in SQL."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import dates, money, parsing, text
 
@@ -24,4 +24,10 @@ def register_functions(spark: SparkSession) -> None:
     """Define each function in the session under its own name. Spark inlines them into queries."""
     for function, kind in _FUNCTIONS.items():
         head = f"CREATE OR REPLACE TEMPORARY FUNCTION {function.__name__}(value {kind})"
-        spark.sql(f"{head} RETURN {function('value')._jc.toString()}")
+        call = spark.sql(f"SELECT CAST(NULL AS {kind}) AS value").select(function("value"))
+        spark.sql(f"{head} RETURN {_expression_text(call)}")
+
+
+def _expression_text(call: DataFrame) -> str:
+    """The SQL for a DataFrame's only column, so that each rule is written down just once."""
+    return call._jdf.queryExecution().analyzed().projectList().head().child().sql()

@@ -6,6 +6,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.columns import aligned
+
 
 def versions(states: DataFrame, key: str, day: str, tracked: Sequence[str]) -> DataFrame:
     """Open a version on each day on which a tracked value differs from the state before.
@@ -37,7 +39,9 @@ def apply_changes(history: DataFrame, states: DataFrame, key: str, day: date) ->
     corrected in place, and one that opened later is left alone.
     """
     tracked = [name for name in states.columns if name != key]
-    new = states.select(key, F.lit(True).alias("current_flag"), F.struct(*tracked).alias("_new"))
+    new = aligned(states, history.select(*states.columns).schema).select(
+        key, F.lit(True).alias("current_flag"), F.struct(*tracked).alias("_new")
+    )
     differs = F.col("_new").isNotNull() & (F.col("_new") != F.struct(*tracked))
     closes = differs & (F.col("start_date") < day)
     corrects = differs & (F.col("start_date") == day)

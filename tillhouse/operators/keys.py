@@ -21,8 +21,8 @@ def with_keys(
     """Give a distinct key greater than ``above`` to each row that has none yet.
 
     The natural key, which must be unique, hashes each row into one of n lanes, and lane i hands
-    out i + 1, i + 1 + n, i + 1 + 2n and so on. Lanes fill evenly, so the keys have few gaps. It
-    takes one pass, and a retried task hands out the same keys again.
+    out i + 1, i + 1 + n, i + 1 + 2n and so on. Gaps remain only at the top, where lanes end
+    unevenly. It takes one pass, and a retried task hands out the same keys again.
     """
     lanes = _LANES_PER_TASK * shuffle_partitions(rows.sparkSession)
     present = F.col(surrogate) if surrogate in rows.columns else F.lit(None)

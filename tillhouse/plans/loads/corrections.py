@@ -1,6 +1,5 @@
 """Tables that follow corrections: a sale that lands again replaces its earlier version."""
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +25,11 @@ from tillhouse.run import Run
 from tillhouse.schemas import BIGINT, DATE, MONEY, TEXT
 from tillhouse.sources.scratch import staged
 from tillhouse.sources.tables import Source, read_table
-from tillhouse.sources.warehouse import Warehouse, by_id_range, by_month
+from tillhouse.sources.warehouse import Batch, Warehouse, by_id_range, by_month
 
 FACTS = "current/fact_sales"
 SALES_BY_MONTH = "current/sales_by_month"
 SUMMARY = "summary/daily_sales"
-SUMMARIZED_SALES = "summary/summarized_sales"
 
 _FACT_COLUMNS = schemas.columns(
     sale_id=BIGINT,
@@ -71,19 +69,13 @@ def upsert_sales(warehouse: Warehouse, raw_sales: DataFrame, source: Source) ->
     upsert(table, facts, ["sale_id"], surrogate="sale_key")
 
 
-def reload_months(
-    warehouse: Warehouse,
-    raw_sales: DataFrame,
-    name: str = SALES_BY_MONTH,
-    before_commit: Callable[[DataFrame, set[str]], None] | None = None,
-) -> set[str]:
-    """Merge a batch of raw sales into sales kept by month, and return the rewritten months.
+def reload_months(warehouse: Warehouse, raw_sales: DataFrame) -> set[str]:
+    """Merge a batch of raw sales into the sales kept by month, and return the rewritten months.
 
     A month is rewritten if it holds the stored or the new version of a sale in the batch. A row
-    that is no newer than the stored one changes nothing. ``before_commit`` is given the new
-    content of those months and their names.
+    that is no newer than the stored one changes nothing.
     """
-    table = warehouse.create(name, _SALE_COLUMNS, by_month("sale_date_time"))
+    table = warehouse.create(SALES_BY_MONTH, _SALE_COLUMNS, by_month("sale_date_time"))
     arrival = F.struct("load_date", "row_no")
     stored = table.read().select(
         "sale_id", arrival.alias("stored_arrival"), F.col("sale_date_time").alias("stored_time")
@@ -98,25 +90,24 @@ def reload_months(
     if months:
         unchanged = table.read(months).join(changes.select("sale_id"), "sale_id", "anti")
         content = unchanged.unionByName(changes.select(*_SALE_COLUMNS.names))
-        if before_commit:
-            before_commit(content, months)
         table.replace(table.clustered(content, months), months)
     return months
 
 
-def refresh_daily_summary(warehouse: Warehouse, raw_sales: DataFrame) -> None:
-    """Bring the summary per day and product up to date with a batch of raw sales.
+def refresh_daily_summary(warehouse: Warehouse) -> DataFrame:
+    """Bring the summary per day and product up to the sales kept by month, and return it.
 
-    Only the months that the batch touches are summed again. The summary is committed before the
-    sales behind it, so a run that stops in between finds the same months again.
+    The summary records the version of the sales that it shows, and sums again only the months that
+    were rewritten since. So it also catches up with a merge that stopped before refreshing it.
     """
     summary = warehouse.create(SUMMARY, _SUMMARY_COLUMNS, by_month("sale_date"))
-
-    def summarize(sales: DataFrame, months: set[str]) -> None:
-        totals = totals_by(sales, F.to_date("sale_date_time").alias("sale_date"), "product_id")
-        summary.replace(summary.clustered(totals, months), months)
-
-    reload_months(warehouse, raw_sales, SUMMARIZED_SALES, before_commit=summarize)
+    sales = warehouse.table(SALES_BY_MONTH)
+    version, months = sales.changes_since(summary.last_batch(SALES_BY_MONTH))
+    if months:
+        day = F.to_date("sale_date_time").alias("sale_date")
+        totals = totals_by(sales.read(months), day, "product_id")
+        summary.replace(summary.clustered(totals, months), months, Batch(SALES_BY_MONTH, version))
+    return summary.read()
 
 
 def fact_sales_upsert(
@@ -194,11 +185,11 @@ def daily_summary_refresh(
     """
     warehouse = (run or Run.start(spark)).warehouse
     raw_sales = read_table(spark, source, "raw_sales")
-    if warehouse.table(SUMMARIZED_SALES).is_empty():
-        refresh_daily_summary(warehouse, landed_before(raw_sales, since))
-    before = warehouse.read(SUMMARY)
-    refresh_daily_summary(warehouse, landed_since(raw_sales, since))
-    after = warehouse.read(SUMMARY)
+    if warehouse.table(SALES_BY_MONTH).is_empty():
+        reload_months(warehouse, landed_before(raw_sales, since))
+    before = refresh_daily_summary(warehouse)
+    reload_months(warehouse, landed_since(raw_sales, since))
+    after = refresh_daily_summary(warehouse)
     key = ["sale_date", "product_id"]
     figures = F.struct(*MEASURES)
     state = (

@@ -9,6 +9,7 @@ Nothing is ever deleted here: ``Table.unused_folders`` tells what may be expired
 import json
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +37,13 @@ def by_id_range(column: str, width: int = IDS_PER_PARTITION) -> str:
     return f"pmod({column} div {width}, {MAX_ID_PARTITIONS})"
 
 
+class Batch(NamedTuple):
+    """A numbered step of a feed, such as a stream. It is recorded together with its rows."""
+
+    feed: str
+    number: int
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
@@ -45,6 +53,10 @@ class _Version:
     batches: dict[str, int] = field(default_factory=dict)
 
 
+def _file_name(version_number: int) -> str:
+    return f"{version_number:010d}.json"
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition(f"/{_PARTITION}=")[2]
 
@@ -97,23 +109,32 @@ class Table:
         labelled = rows.withColumn(_PARTITION, self._partition(version))
         return labelled.hint("rebalance", _PARTITION).drop(_PARTITION)
 
-    def append(self, rows: DataFrame, batch: tuple[str, int] | None = None) -> DataFrame:
+    def changes_since(self, number: int | None) -> tuple[int, set[str]]:
+        """The current version's number, and the partitions that differ from an earlier version."""
+        current = self._current()
+        earlier = _Version() if number is None else self._version(_file_name(number))
+        differing = set(current.folders) ^ set(earlier.folders)
+        return current.number, {_partition_of(folder) for folder in differing}
+
+    def last_batch(self, feed: str) -> int | None:
+        """The number of the last batch of a feed that the table has taken in."""
+        return self._current().batches.get(feed)
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add ``rows``, limited to the table's columns, and return them as stored.
 
-        ``batch`` names a stream and one of its batches. A batch that comes again adds nothing.
+        A batch that the table has taken in before adds nothing.
         """
         version = self._current()
-        batches = dict(version.batches)
-        if batch is not None:
-            stream, number = batch
-            if number <= batches.get(stream, -1):
-                return self._scan(version, [])
-            batches[stream] = number
+        if batch and batch.number <= version.batches.get(batch.feed, -1):
+            return self._scan(version, [])
         written = self._write(version, rows)
-        self._publish(version, folders=version.folders + written, batches=batches)
+        self._publish(version, batch, folders=version.folders + written)
         return self._scan(version, written)
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, batch: Batch | None = None
+    ) -> None:
         """Make ``rows`` the content of the table, or of the given partitions only.
 
         A given partition without rows becomes empty. The files of the others are not touched.
@@ -122,7 +143,7 @@ class Table:
         kept = []
         if partitions is not None:
             kept = [folder for folder in version.folders if _partition_of(folder) not in partitions]
-        self._publish(version, folders=kept + self._write(version, rows))
+        self._publish(version, batch, folders=kept + self._write(version, rows))
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Create or redefine the table as ``rows``, in one step, and return them as stored."""
@@ -184,7 +205,10 @@ class Table:
 
     def _latest(self) -> _Version:
         names = self._versions.names()
-        return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else _Version()
+        return self._version(names[-1]) if names else _Version()
+
+    def _version(self, file_name: str) -> _Version:
+        return _Version(**json.loads(self._versions.read_text(file_name)))
 
     def _current(self) -> _Version:
         version = self._latest()
@@ -192,10 +216,10 @@ class Table:
             raise MissingTableError(f"There is no table at {self.location}")
         return version
 
-    def _publish(self, base: _Version, **changes) -> None:
-        version = replace(base, number=base.number + 1, **changes)
-        name = f"{version.number:010d}.json"
-        if not self._versions.publish_text(name, json.dumps(asdict(version))):
+    def _publish(self, base: _Version, batch: Batch | None = None, **changes) -> None:
+        batches = base.batches | ({batch.feed: batch.number} if batch else {})
+        version = replace(base, number=base.number + 1, batches=batches, **changes)
+        if not self._versions.publish_text(_file_name(version.number), json.dumps(asdict(version))):
             raise ConcurrentWriteError(f"{self.location} changed while it was being written")
 
 

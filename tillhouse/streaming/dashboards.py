@@ -13,7 +13,7 @@ from tillhouse.operators.merge import upsert
 from tillhouse.plans.raw_rows import SALE_ESSENTIALS
 from tillhouse.plans.reports.regions import with_region_labels
 from tillhouse.plans.reports.totals import totals_by
-from tillhouse.sources.warehouse import Warehouse, by_month
+from tillhouse.sources.warehouse import Batch, Warehouse, by_month
 from tillhouse.streaming.batches import for_each_batch
 
 HOURLY_SALES = "live/region_hourly_sales"
@@ -83,7 +83,7 @@ def monitor_landing_quality(
 
     def count(batch: DataFrame, number: int) -> None:
         months = log.partitions_of(batch)
-        log.append(log.clustered(inspected(batch), months), batch=("landing_quality", number))
+        log.append(log.clustered(inspected(batch), months), Batch("landing_quality", number))
         nights = within_range_of(log.read(months), batch, "load_date")
         upsert(quality, per_night(nights), ["load_date"])
 

@@ -22,7 +22,7 @@ from tillhouse.schemas import BIGINT, INT, MONEY, columns
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import cached
 from tillhouse.sources.tables import Source, read_table
-from tillhouse.sources.warehouse import Warehouse, by_id_range
+from tillhouse.sources.warehouse import Batch, Warehouse, by_id_range
 from tillhouse.streaming.batches import for_each_batch
 
 FACTS = "live/fact_sales"
@@ -67,7 +67,7 @@ def append_facts(
                 spark,
                 [
                     partial(load_calendar, warehouse, _LIVE_STAR, moments),
-                    partial(rejects.append, refused, batch=(_STREAM, number)),
+                    partial(rejects.append, refused, Batch(_STREAM, number)),
                 ],
             )
             keyed = with_known_region(loadable, regions).withColumns(

@@ -17,7 +17,7 @@ from tillhouse.schemas import BIGINT, MONEY, TEXT
 from tillhouse.session import concurrently
 from tillhouse.sources.csv_files import read_lines
 from tillhouse.sources.scratch import cached
-from tillhouse.sources.warehouse import Table, Warehouse, by_id_range
+from tillhouse.sources.warehouse import Batch, Table, Warehouse, by_id_range
 from tillhouse.streaming.batches import follow_paths, for_each_batch
 
 PAYMENTS = "live/payments"
@@ -79,7 +79,7 @@ def _load_lines(warehouse: Warehouse, stream: str, lines: DataFrame, number: int
             warehouse.spark,
             [
                 partial(upsert_newest, table, delivered, ["payment_id"], files.POSITION),
-                partial(quarantine.append, refused, batch=(stream, number)),
+                partial(quarantine.append, refused, Batch(stream, number)),
             ],
         )
 
@@ -125,7 +125,7 @@ def match_payments(
 
     def match(batch: DataFrame, number: int) -> None:
         ranges = log.partitions_of(batch)
-        log.append(log.clustered(batch, ranges), batch=("payment_matches", number))
+        log.append(log.clustered(batch, ranges), Batch("payment_matches", number))
         matches.replace(matches.clustered(outcomes(log.read(ranges)), ranges), ranges)
 
     return for_each_batch(arrivals, match, warehouse, "payment_matches", every)
