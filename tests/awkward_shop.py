@@ -28,10 +28,11 @@ ODD_AMOUNTS = [
 ]
 NAMES = ["Zoé", " zoé ", "ZOE", "", " ", 'a,b "c"', "tab\t", "\xa0x", "ミロ", "𠀋" * 20, "￮"]
 METHODS = ["card", " CARD", "Card ", "chèque", "CHEQUE", "", "  ", "cash\t"]
-STATUSES = ["completed", " Completed ", "COMPLETED", "failed", " pending", "refunded", "", "failed\t"]
+STATUSES = ["completed", " Completed ", "COMPLETED", "failed", " pending"]
+STATUSES += ["refunded", "", "failed\t"]
 AMOUNTS = [Decimal(text) for text in "0 0.01 19.99 20 20.01 99.99 100 -20 -0.05 33.33".split()]
-DAYS = [date(2024, 1, 2), date(2024, 3, 31), date(2024, 12, 31), date(2025, 1, 1)]
-DAYS += [date(2025, 3, 30), date(2025, 5, 31), date(2025, 6, 1), date(2025, 6, 27), date(2025, 7, 3)]
+DAYS = [date(2024, *day) for day in [(1, 2), (3, 31), (12, 31)]]
+DAYS += [date(2025, *day) for day in [(1, 1), (3, 30), (5, 31), (6, 1), (6, 27), (7, 3)]]
 CLOCKS = [0, 2.5 * 3600, 6 * 3600 - 0.5, 6 * 3600, 12 * 3600, 23 * 3600 - 1, 86399.999999]
 
 CLIENT_IDS = [-2, 0, *range(1, 25), LARGEST]
@@ -56,7 +57,8 @@ def tables(seed=1):
         "ops_categories": [(id_, pick(NAMES)) for id_ in (1, 2, 3, 4, 7)],
         "ops_products": products,
         "ops_inventory": [
-            (id_, pick([-1, 0, 5, 6]), pick([0, 5]), pick(stamps)) for id_ in [*PRODUCT_IDS[5:], 500]
+            (id_, pick([-1, 0, 5, 6]), pick([0, 5]), pick(stamps))
+            for id_ in [*PRODUCT_IDS[5:], 500]
         ],
         "ops_clients": clients,
         "ops_sales": sales,
@@ -76,7 +78,8 @@ def _moment(random):
 
 def _sales(random):
     pick = random.choice
-    ids = [-LARGEST - 1, -2, 0, *range(1, 400), *range(10**9, 10**12, 9 * 10**10), LARGEST - 1, LARGEST]
+    ids = [-LARGEST - 1, -2, 0, *range(1, 400), *range(10**9, 10**12, 9 * 10**10)]
+    ids += [LARGEST - 1, LARGEST]
     sales = [
         (
             id_,
@@ -89,9 +92,10 @@ def _sales(random):
         )
         for id_ in ids
     ]
+    bulk_day = datetime(2024, 6, 1)
     for client in (2, 3, 4):
         for product in random.sample(PRODUCT_IDS, 70):
-            sales.append((10**6 + len(sales), client, product, datetime(2024, 6, 1), 1, AMOUNTS[2], 1))
+            sales.append((10**6 + len(sales), client, product, bulk_day, 1, AMOUNTS[2], 1))
     return sales
 
 
@@ -125,7 +129,7 @@ def _as_typed(random, value):
 def _landings(random, rows, count):
     """Row numbers do not follow the load dates, and one row is copied many times."""
     landed = [
-        (3 * n - 9, random.choice(DAYS), *[_as_typed(random, value) for value in random.choice(rows)])
+        (3 * n - 9, random.choice(DAYS), *[_as_typed(random, v) for v in random.choice(rows)])
         for n in range(count)
     ]
     landed += random.sample(landed, count // 10) + [landed[5]] * (count // 2)
@@ -138,7 +142,8 @@ def _payment_files(random, payments):
     layouts = [names, names[::-1], ["note", *names, "amount"], names, [*names, ""]]
     damaged = [None, "", "  ", "\t", HEADER, ",,,,,,", '"","","","","","",""', "1,2,3"]
     damaged += ['1,1,1,2024-01-05,5,ca"rd,ok', '1,1,1,2024-01-05,5,"card" ,ok', '1,1,1,1,1,1,"open']
-    damaged += ['1,1,1,2024-01-05,5,"a""b","""', '9,1,1,2024-01-05,5,"a""b,",""""', "1,1,1,1,1,1,1,1,1,1"]
+    damaged += ['1,1,1,2024-01-05,5,"a""b","""', '9,1,1,2024-01-05,5,"a""b,",""""']
+    damaged += ["1,1,1,1,1,1,1,1,1,1"]
 
     def field(text):
         if text and (random.random() < 0.1 or "," in text or '"' in text):
@@ -169,7 +174,8 @@ def _payment_files(random, payments):
 def _archive(random):
     dates = [20230105, 20230228, 20230229, 20231301, 20230100, 1230105, 120230105, -20230105, 0]
     times = [0, 5, 235959, 240000, 126000, 120060, -1, -10000, 2**31 - 1, -(2**31)]
-    pools = [range(200), range(150), dates, times, [1, 2, 404], [1, 3, 404], [1, -1], AMOUNTS, [1, 2]]
+    pools = [range(200), range(150), dates, times, [1, 2, 404], [1, 3, 404]]
+    pools += [[1, -1], AMOUNTS, [1, 2]]
     rows = [tuple(random.choice([*pool, None]) for pool in pools) for _ in range(200)]
     rows = [(*row, random.choice([1, 3, 4, 404, None])) for row in rows + rows[:40]]
     return rows + rows[:20] + [rows[50]] * 100 + [(None,) * 10, (1, None, *rows[0][2:])]

@@ -4,9 +4,10 @@ from pathlib import Path
 import pytest
 
 from tests import awkward_shop
-from tests.support import session_setting, write_tables
+from tests.support import write_tables
 from tillhouse import Run, build_session
 from tillhouse.operators import joins
+from tillhouse.session import session_setting
 
 
 @pytest.fixture(scope="session")

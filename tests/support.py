@@ -78,16 +78,6 @@ def assert_matches_sql(frame, folder, sql):
         assert all(map(same, got, wanted)), f"{got} != {wanted}"
 
 
-@contextmanager
-def session_setting(spark, name, value):
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
-
-
 @contextmanager
 def stopping_before_commit(table_name):
     """Expect a job to stop after it has written files for the table, but before they count."""

@@ -27,9 +27,9 @@ def test_on_empty_tables(spark, empty, name):
 
 @pytest.mark.parametrize(
     "change",
-    ["* REPLACE (sales_count + 1 AS sales_count)", "* REPLACE (mean_basket * 1.00001 AS mean_basket)"],
+    ["sales_count + 1 AS sales_count", "mean_basket * 1.00001 AS mean_basket"],
 )
 def test_the_comparison_notices_a_wrong_figure(spark, sample, change):
-    wrong = f"SELECT {change} FROM ({sql.statement('weekday_sales')})"
+    wrong = f"SELECT * REPLACE ({change}) FROM ({sql.statement('weekday_sales')})"
     with pytest.raises(AssertionError):
         assert_matches_sql(JOBS["weekday_sales"](spark, sample), sample, wrong)

@@ -2,7 +2,7 @@
 
 import csv
 import re
-from datetime import date, datetime
+from datetime import date, datetime, time
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 from fractions import Fraction
 from itertools import product
@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tests.awkward_shop import ODD_AMOUNTS, ODD_INTEGERS, ODD_TIMES
-from tests.support import rows_of, session_setting
+from tests.support import rows_of
 from tillhouse import schemas
 from tillhouse.functions import dates, money, parsing, text
 from tillhouse.functions.csv_fields import field_value, split_fields
 from tillhouse.functions.in_sql import register_functions
 from tillhouse.operators.columns import as_text, parsed
+from tillhouse.session import session_setting
 
 
 def applied(spark, function, values, kind="string"):
@@ -28,7 +29,7 @@ def applied(spark, function, values, kind="string"):
 
 
 def every_text(alphabet, longest):
-    return ["".join(chars) for size in range(longest + 1) for chars in product(alphabet, repeat=size)]
+    return ["".join(chars) for n in range(longest + 1) for chars in product(alphabet, repeat=n)]
 
 
 def in_cents(digits):
@@ -127,8 +128,15 @@ def test_times_in_a_clock_change_are_not_shifted(spark):
         assert applied(spark, function, skipped, "timestamp_ntz") == [result]
 
 
+def test_the_native_time_type(spark):
+    moments = [datetime(2025, 4, 1, 9, 45, 1, 500)]
+    with session_setting(spark, "spark.sql.timeType.enabled", "true"):
+        assert applied(spark, dates.time_of_day, moments, "timestamp_ntz") == [time(9, 45, 1)]
+
+
 def test_keys_that_spell_no_date_or_time(spark):
-    days = applied(spark, dates.date_from_key, [20240229, 20230229, 9990101, -20240101, None], "int")
+    keys = [20240229, 20230229, 9990101, -20240101, None]
+    days = applied(spark, dates.date_from_key, keys, "int")
     assert days == [date(2024, 2, 29), None, None, None, None]
     clocks = applied(spark, dates.clock_from_key, [5, 235959, 240000, 6000, -1, None], "int")
     assert clocks == ["00:00:05", "23:59:59"] + ["00:00:00"] * 4

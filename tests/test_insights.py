@@ -92,7 +92,8 @@ def test_return_scores_beat_recency_on_the_held_out_quarter(spark, tables):
 
 def test_return_scores_do_not_look_ahead(spark, tables):
     scores = sorted(rows_of(customer_return_scores(spark, tables)))
-    facts = """SELECT client_id, DATE '2025-04-01' - max(day) FILTER (day < '2025-04-01') AS recency,
+    facts = """SELECT client_id,
+                      DATE '2025-04-01' - max(day) FILTER (day < '2025-04-01') AS recency,
                       bool_or(day BETWEEN '2025-04-01' AND '2025-06-30')
                FROM (SELECT client_id, CAST(sale_date_time AS DATE) AS day FROM ops_sales)
                GROUP BY client_id HAVING recency IS NOT NULL ORDER BY client_id"""
@@ -122,7 +123,8 @@ def test_recommendations_hit_held_out_checkouts(spark, tables):
         companions[product].append(other)
 
     recommended = sorted(rows_of(product_recommendations(spark, tables)))
-    assert [row[:2] for row in recommended] == [(p, n) for p in sorted(catalogue) for n in range(1, 6)]
+    places = [(product, position) for product in sorted(catalogue) for position in range(1, 6)]
+    assert [row[:2] for row in recommended] == places
     offers = {(product, other) for product, _, other, _ in recommended}
     assert len(offers) == len(recommended)
     assert all(other in catalogue and other != product for product, other in offers)
@@ -145,10 +147,10 @@ def test_the_forecast_equals_a_general_least_squares_fit(spark, sample):
         origin = date(2025, 1, 1)
         return np.array([[*np.eye(7)[day.weekday()], (day - origin).days] for day in days])
 
-    series = sql.with_views("SELECT region_id, list(sale_date), list(revenue) FROM region_days GROUP BY 1")
+    series = "SELECT region_id, list(sale_date), list(revenue) FROM region_days GROUP BY 1"
     fits = {
         region: np.linalg.lstsq(design(days), np.array(revenues, dtype=float))[0]
-        for region, days, revenues in tuples(query(sample, series))
+        for region, days, revenues in tuples(query(sample, sql.with_views(series)))
     }
     forecast = rows_of(region_revenue_forecast(spark, sample))
     assert len(forecast) == 28 * len(fits)
@@ -165,6 +167,6 @@ def test_a_forecast_needs_two_weeks(spark, tmp_path, span, rows):
 
 def test_one_cent_after_four_equal_weeks_is_an_anomaly(spark, tmp_path):
     amounts = ["99999999.97"] * 29 + ["99999999.98"]
-    sales = [(1, 1, HELD_OUT_FROM + timedelta(days=day), amount) for day, amount in enumerate(amounts)]
+    sales = [(1, 1, HELD_OUT_FROM + timedelta(days=n), amount) for n, amount in enumerate(amounts)]
     found = daily_revenue_anomalies(spark, shop_with(tmp_path, sales)).orderBy("sale_date")
     assert rows_of(found, "baseline_stddev", "is_anomaly") == [(0, False), (0, True)]

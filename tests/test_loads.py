@@ -1,7 +1,7 @@
 """What loads leave in the warehouse when they are repeated, stopped and resumed."""
 
 from collections import Counter
-from datetime import date, datetime
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -11,7 +11,6 @@ from tests.support import (
     bag,
     query,
     rows_of,
-    session_setting,
     stopping_before_commit,
     tuples,
 )
@@ -20,6 +19,7 @@ from tillhouse.jobs import all_jobs
 from tillhouse.plans.loads import corrections, nightly
 from tillhouse.plans.loads.models import MODELS
 from tillhouse.plans.loads.stars import star_as_source
+from tillhouse.session import session_setting
 from tillhouse.sources.tables import read_folder
 
 JOBS = all_jobs()
@@ -215,8 +215,7 @@ def test_checks_mark_the_run(spark, request, run, name, tables, failures):
     assert run.failures() == failures
 
 
-def test_daily_upkeep_writes_its_lists(spark, small_sample, tmp_path):
-    run = Run.start(spark, str(tmp_path), time=datetime(2025, 7, 1, 2))
+def test_daily_upkeep_writes_its_lists(spark, small_sample, run):
     JOBS["source_daily_sync"](spark, small_sample, run)
     lists = run.warehouse.read_layer("worklists")
     assert len(lists) == 4

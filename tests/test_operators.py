@@ -9,7 +9,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import bag, rows_of, session_setting
+from tests.support import bag, rows_of
 from tillhouse.operators.baskets import frequent_pairs
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.constraints import Key, key_figures
@@ -17,6 +17,7 @@ from tillhouse.operators.history import apply_changes
 from tillhouse.operators.joins import as_of, fits_broadcast, lookup
 from tillhouse.operators.keys import with_keys
 from tillhouse.operators.ranking import count_below
+from tillhouse.session import session_setting
 from tillhouse.sources.scratch import staged
 
 
@@ -88,7 +89,9 @@ def test_retried_tasks_give_the_same_rows_and_keys(spark, no_broadcast, warehous
     assert load(lambda rows: rows.mapInArrow(fail_once, rows.schema)) == load(lambda rows: rows)
 
 
-@pytest.mark.parametrize("pool", [[7], [0] * 300 + list(range(-300, 300)), range(2**62, 2**62 + 900)])
+@pytest.mark.parametrize(
+    "pool", [[7], [0] * 300 + list(range(-300, 300)), range(2**62, 2**62 + 900)]
+)
 def test_count_below_equals_counting(spark, pool):
     values = Random(3).choices(pool, k=1500)
     rows = spark.createDataFrame(list(enumerate(values)), "id long, value long")
@@ -109,7 +112,8 @@ def test_count_below_spreads_a_value_that_many_share(spark, fixed_partitions):
 @pytest.mark.parametrize("tile", [4, 64])
 def test_frequent_pairs_equal_listing_all_pairs(spark, no_broadcast, min_baskets, tile):
     random = Random(4)
-    baskets = [random.sample(range(-5, 45), size) for size in [1, 2, 3, 4, 5] * 12 + [20, 20, 30, 50]]
+    sizes = [1, 2, 3, 4, 5] * 12 + [20, 20, 30, 50]
+    baskets = [random.sample(range(-5, 45), size) for size in sizes]
     contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     found = frequent_pairs(

@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_shop import HEADER
-from tests.support import bag, query, rows_of, session_setting
+from tests.support import bag, query, rows_of
 from tillhouse import QualityError, Run
 from tillhouse.plans.payments import files
 from tillhouse.plans.payments.load import payment_backup, payment_file_load
+from tillhouse.session import session_setting
 from tillhouse.sources.backups import Backups
 from tillhouse.sources.csv_files import read_lines
 from tillhouse.sources.tables import read_folder
@@ -50,7 +51,8 @@ def test_every_line_is_a_header_a_record_or_quarantined(spark, awkward, run):
     kept = files.payment_file_clean(spark, awkward, run).count()
     headers = files.payment_file_header_check(spark, awkward).where("valid").count()
     quarantined = run.warehouse.read(files.QUARANTINE)
-    assert headers + kept + quarantined.count() == query(awkward, "FROM payment_file_lines").num_rows
+    delivered = query(awkward, "FROM payment_file_lines").num_rows
+    assert headers + kept + quarantined.count() == delivered
     reasons = {reason for (reason,) in rows_of(quarantined, "reason")}
     assert {"invalid_file", "malformed_line", "blank_line", "bad_amount"} <= reasons
 

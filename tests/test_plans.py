@@ -31,7 +31,11 @@ def test_no_cross_join_forced_broadcast_or_python(plan_of, name):
         ("payment_status_totals", 1, {"status", "amount"}),
         ("approx_basket_quantiles", 1, {"region_id", "total_amount"}),
         ("unpaid_sales", 2, {"sale_id", "client_id", "sale_date_time", "total_amount"}),
-        ("sale_settlement_balance", 2, {"sale_id", "total_amount", "payment_date", "amount", "status"}),
+        (
+            "sale_settlement_balance",
+            2,
+            {"sale_id", "total_amount", "payment_date", "amount", "status"},
+        ),
         ("signup_cohort_revenue", 3, {"client_id", "total_amount", "created_at"}),
         ("customer_purchase_frequency", 3, {"client_id", "sale_date_time"}),
     ],

@@ -39,7 +39,9 @@ def test_claims_below_and_above_the_whole(spark, tmp_path):
 
 def test_random_claims_against_sharing_each_sale(spark, tmp_path):
     random = Random(6)
-    bridge = [(p, key, Decimal(random.randrange(1, 7000)) / 100) for p in range(6) for key in (1, 2, 3)]
+    bridge = [
+        (p, key, Decimal(random.randrange(1, 7000)) / 100) for p in range(6) for key in (1, 2, 3)
+    ]
     sales = [
         (random.randrange(8), random.randrange(4), Decimal(random.randrange(-999, 99999)) / 100)
         for _ in range(500)

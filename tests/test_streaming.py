@@ -72,8 +72,9 @@ def test_each_sale_becomes_one_fact(warehouse, deliver, drain, stop_at):
     assert sorted(rows_of(stored, "sale_id", "row_no", "total_amount")) == [(1, 1, 5), (2, 4, 6)]
     rejects = rows_of(warehouse.read(facts.REJECTS), "sale_id", "reason")
     assert sorted(rejects) == [("2", "unknown_client"), ("x", "bad_sale_id")]
-    assert sorted(rows_of(warehouse.read("live/dim_date"), "date_key")) == [(20200101,), (20250531,)]
-    assert sorted(rows_of(warehouse.read("live/dim_time"), "time_key")) == [(0,), (100000,)]
+    live = warehouse.read_layer("live")
+    assert sorted(rows_of(live["dim_date"], "date_key")) == [(20200101,), (20250531,)]
+    assert sorted(rows_of(live["dim_time"], "time_key")) == [(0,), (100000,)]
 
 
 def test_a_very_late_sale_updates_its_own_hour(deliver, drain):
@@ -89,7 +90,7 @@ def test_a_very_late_sale_updates_its_own_hour(deliver, drain):
     ]
 
 
-def test_a_running_stream_updates_its_table_after_each_batch(spark, shop, warehouse, inbox, deliver):
+def test_a_running_stream_stores_each_batch(spark, shop, warehouse, inbox, deliver):
     sales, regions = follow(spark, str(inbox), "ops_sales"), read_table(spark, shop, "ops_regions")
     stream = dashboards.track_hourly_sales(sales, regions, warehouse, every="100 milliseconds")
     try:
@@ -120,10 +121,12 @@ def test_a_repeat_is_recognized_in_a_later_batch(deliver, drain, stop_at):
 @pytest.mark.parametrize("stop_at", [payments.MATCHES, payments.ARRIVALS])
 def test_either_side_of_a_match_may_come_first(deliver, drain, stop_at):
     def payment(id_, sale_id, seconds, amount="10.01"):
-        return (id_, sale_id, 1, NOON + timedelta(seconds=seconds), Decimal(amount), "card", "failed")
+        paid_at = NOON + timedelta(seconds=seconds)
+        return (id_, sale_id, 1, paid_at, Decimal(amount), "card", "failed")
 
     def outcomes():
-        return set(rows_of(drain(jobs.stream_sale_payment_match), "sale_id", "payment_id", "outcome"))
+        matches = drain(jobs.stream_sale_payment_match)
+        return set(rows_of(matches, "sale_id", "payment_id", "outcome"))
 
     far = 10**9
     deliver("ops_sales", sale(1), sale(3), sale(far))
@@ -145,7 +148,8 @@ def test_an_older_file_never_replaces_a_newer_one(warehouse, inbox, deliver, dra
 
     deliver_file(9, HEADER, "1,1,1,2025-06-01,8,card,failed", '1,1,1,2025-06-01,"9,995",card,paid')
     drain(job)
-    deliver_file(4, HEADER, "1,1,1,2025-06-01,4,card,old", "3,1,1,2025-06-01,3,card,new", "cut,short")
+    older = ["1,1,1,2025-06-01,4,card,old", "3,1,1,2025-06-01,3,card,new", "cut,short"]
+    deliver_file(4, HEADER, *older)
     deliver_file(5, "wrong header")
     with stopping_before_commit(payments.PAYMENTS):
         drain(job)

@@ -8,10 +8,11 @@ from decimal import Decimal
 
 import pytest
 
+from tests.awkward_shop import HEADER
 from tests.support import bag, rows_of, stopping_before_commit, write_tables
 from tillhouse import MissingTableError, Run
 from tillhouse.plans.loads.nightly import nightly_run
-from tillhouse.plans.loads.regions import rename_regions, roll_out_regions
+from tillhouse.plans.loads.regions import region_rename_reload, roll_out_regions
 from tillhouse.plans.loads.source import source_tables_init
 from tillhouse.plans.payments.files import payment_file_clean
 from tillhouse.plans.payments.load import payment_file_load
@@ -43,7 +44,7 @@ REGION_TOTALS = [(1, 4, Decimal("244.87")), (2, 4, Decimal("214.85")), (3, 2, De
 def shop(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("ten_sales")
     opened, counted = datetime(2025, 4, 26, 7, 43, 45), datetime(2025, 4, 10, 7, 55)
-    sales, payments, lines = [], [], ["payment_id,sale_id,client_id,payment_date,amount,method,status"]
+    sales, payments, lines = [], [], [HEADER]
     for id_, (client, item, time, quantity, amount, region, method, spelled) in enumerate(SALES, 1):
         sold_at = datetime.fromisoformat(time)
         paid_at = sold_at + timedelta(minutes=5)
@@ -77,7 +78,8 @@ def test_the_analytical_star(loaded):
     sizes = [report[f"{name}_rows"] for name in "customer date method product time fact".split()]
     assert sizes == [6, 8, 3, 6, 27, 10]
     assert (report.revenue, report.mean_amount) == (Decimal("609.72"), pytest.approx(60.972))
-    assert (report.date_range, report.time_range) == ("2025-04-01 - 2025-04-06", "09:45:00 - 17:10:00")
+    assert report.date_range == "2025-04-01 - 2025-04-06"
+    assert report.time_range == "09:45:00 - 17:10:00"
     assert report.passed and loaded.failures() == []
 
 
@@ -117,6 +119,10 @@ def test_misplaced_decimal_marks_load_as_written_and_are_then_found(spark, shop)
 
 def test_regions_are_rolled_out_and_then_renamed(spark, shop, loaded, run):
     warehouse = run.warehouse
+
+    def rename():
+        return region_rename_reload(spark, warehouse.read_layer("source"), run)
+
     source_tables_init(spark, shop, run)
     warehouse.save("source/ops_sales", warehouse.read("source/ops_sales").drop("region_id"))
     for layer in ("star", "olap"):
@@ -124,7 +130,7 @@ def test_regions_are_rolled_out_and_then_renamed(spark, shop, loaded, run):
             if name != "dim_region":
                 warehouse.save(f"{layer}/{name}", rows.drop("region_key"))
     with pytest.raises(MissingTableError, match="ops_regions"):
-        rename_regions(run)
+        rename()
 
     outside_default = shop["ops_sales"].where("region_id <> 1")
     first = bag(roll_out_regions(run, outside_default, shop["ops_regions"]))
@@ -137,9 +143,9 @@ def test_regions_are_rolled_out_and_then_renamed(spark, shop, loaded, run):
     assert bag(warehouse.read("olap/fact_sales")) == facts
 
     with stopping_before_commit("star/fact_sales"):
-        rename_regions(run)
+        rename()
     assert validate_layer(run, "star").first().passed
-    renamed = rename_regions(run).orderBy("region_id")
+    renamed = rename().orderBy("region_id")
     assert rows_of(renamed, "region_id", "sales_count", "revenue") == [*REGION_TOTALS, (4, 0, 0)]
     for table in ("source/ops_regions", "raw/ops_regions", "star/dim_region", "olap/dim_region"):
         names = rows_of(warehouse.read(table).orderBy("region_id"), "region_name")

@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import bag, rows_of, session_setting, stopping_before_commit
+from tests.support import bag, rows_of, stopping_before_commit
 from tillhouse import MissingTableError, QualityError, Run, Warehouse, schemas
 from tillhouse.errors import ConcurrentWriteError
 from tillhouse.operators.merge import append_missing, insert_absent, upsert, upsert_newest
+from tillhouse.session import session_setting
 from tillhouse.sources.backups import Backups
 from tillhouse.sources.scratch import shared_folder, staged
 from tillhouse.sources.warehouse import Batch, Table, by_id_range
@@ -133,9 +134,11 @@ def test_reports_pile_up_under_their_run_times(spark, tmp_path, rows):
     times = [datetime(2024, 3, 31, 2, 30), datetime(2024, 4, 1)]
     for number, time in enumerate(times):
         run = Run.start(spark, str(tmp_path), time=time)
-        assert rows_of(run.report("r", rows((number, "x")), failed=F.col("id") > 0)) == [(number, "x")]
+        report = run.report("r", rows((number, "x")), failed=F.col("id") > 0)
+        assert rows_of(report) == [(number, "x")]
         assert run.failures() == ["r"] * number
-    assert sorted(rows_of(run.warehouse.read("reports/r"), "id", "run_time")) == list(enumerate(times))
+    reports = run.warehouse.read("reports/r")
+    assert sorted(rows_of(reports, "id", "run_time")) == list(enumerate(times))
 
 
 def test_a_strict_run_stores_the_report_before_it_raises(spark, tmp_path, rows):

@@ -63,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     add("job", nargs="?", help="the job to run; without one, all jobs are listed")
     add("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting of the job")
 
-    add = parser.add_argument_group("input; a later kind replaces tables of an earlier").add_argument
+    add = parser.add_argument_group("input (later kinds override earlier ones)").add_argument
     add("--source", metavar="FOLDER", help="a folder with one <table>.parquet per table")
     add("--layer", choices=["source", *MODELS], help="a layer of the warehouse")
     add("--database", metavar="FILE", type=Path, help="JSON with Spark's JDBC options and the url")
@@ -99,9 +99,12 @@ def _chosen_job(args: argparse.Namespace, jobs: Mapping[str, Job]) -> tuple[Job,
         if name not in known:
             raise ValueError(f"{args.job} has no setting {name}")
         settings[name] = _FROM_TEXT.get(known[name].annotation, str)(text)
-    for name, parameter in known.items():
-        if parameter.default is parameter.empty and name not in settings:
+    for name in sorted(known.keys() - settings.keys()):
+        default = known[name].default
+        if default is inspect.Parameter.empty:
             raise ValueError(f"{args.job} needs --set {name}=...")
+        if isinstance(default, date):
+            print(f"{args.job}: {name} is not set and defaults to {default}", file=sys.stderr)
     return job, settings
 
 

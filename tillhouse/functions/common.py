@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def task_group() -> Column:
+    """A number that 64 tasks share.
+
+    Every task of a scan yields a sketch, and a large scan has too many for one task to merge.
+    Grouping by this first merges them in two steps.
+    """
+    return (F.spark_partition_id() / 64).cast("int")

@@ -66,6 +66,11 @@ def clock_text(moment: ColumnOrName) -> Column:
     return F.substring_index(timestamp_text(moment), " ", -1)
 
 
+def time_of_day(moment: ColumnOrName) -> Column:
+    """The whole second as Spark's TIME type, which needs ``spark.sql.timeType.enabled``."""
+    return F.make_time(F.hour(moment), F.minute(moment), F.second(moment))
+
+
 def date_key(day: ColumnOrName) -> Column:
     """The date as the integer yyyyMMdd."""
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)

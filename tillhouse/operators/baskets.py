@@ -43,12 +43,11 @@ def _count_pairs(contents: DataFrame) -> DataFrame:
     def tile_of(item: str) -> Column:
         return F.pmod(F.hash(item), F.col("tiles"))
 
-    own, other = tile_of("item"), F.col("other")
+    meeting = tile_of("item"), F.col("other")
+    low, high = F.least(*meeting).alias("low"), F.greatest(*meeting).alias("high")
     groups = (
         contents.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .groupBy(
-            "basket", "tiles", F.least(own, other).alias("low"), F.greatest(own, other).alias("high")
-        )
+        .groupBy("basket", "tiles", low, high)
         .agg(F.collect_list("item").alias("items"))
     )
     # A pair within one tile also turns up wherever that tile meets another; it counts only once.

@@ -5,7 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.common import task_group
 from tillhouse.session import shuffle_partitions
+from tillhouse.sources.scratch import staged
 
 ALWAYS_BROADCAST_BYTES = 64 * 1024
 MAX_HOT_KEYS = 1000
@@ -43,17 +45,36 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= max(limit, ALWAYS_BROADCAST_BYTES)
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """A table that is likely small, stored if need be so that its true size is known.
+
+    Spark takes a filtered or joined table to be at least as large as its inputs.
+    """
+    return table if fits_broadcast(table) else staged(table)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
     """For each column, the hashes of the values that alone would half fill a task of a shuffle.
 
-    One pass with a frequent-items sketch of fixed size finds them for all columns.
+    One pass with frequent-items sketches of fixed size finds them for all columns.
     """
     if not keys:
         return {}
-    limit = f"greatest(1, count(*) / {2 * shuffle_partitions(rows.sparkSession)})"
-    sketches = [f"approx_top_k(xxhash64({key}), {MAX_HOT_KEYS})" for key in keys]
-    found = rows.selectExpr(*[f"filter({top}, k -> k.count > {limit}).item" for top in sketches])
-    return dict(zip(keys, found.first()))
+    share = 0.5 / shuffle_partitions(rows.sparkSession)
+    sketches = [F.expr(f"approx_top_k(xxhash64({key}), {MAX_HOT_KEYS})") for key in keys]
+    all_rows = F.expr("array(struct(0L AS item, count(*) AS count))")
+    found = (
+        rows.groupBy(task_group())
+        .agg(F.array(*sketches, all_rows).alias("sketches"))
+        .select(F.posexplode("sketches"))
+        .select("pos", F.inline("col"))
+        .groupBy("pos", "item")
+        .agg(F.sum("count").alias("size"))
+        .orderBy(F.desc("size"))
+        .take(1 + MAX_HOT_KEYS * len(keys))
+    )
+    hot = [row for row in found if row.size > max(1, share * found[0].size)]
+    return {key: [row.item for row in hot if row.pos == pos] for pos, key in enumerate(keys)}
 
 
 def _salted_join(

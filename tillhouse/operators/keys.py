@@ -10,11 +10,6 @@ from tillhouse.session import shuffle_partitions
 _LANES_PER_TASK = 16
 
 
-def highest_key(stored: DataFrame, surrogate: str) -> Column:
-    """The highest key in use, or 0."""
-    return stored.agg(F.coalesce(F.max(surrogate), F.lit(0))).scalar()
-
-
 def with_keys(
     rows: DataFrame, surrogate: str, natural: Sequence[str], above: Column | int = 0
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tillhouse.operators.columns import aligned
 from tillhouse.operators.dedup import last_per_key
 from tillhouse.operators.joins import without_keys
-from tillhouse.operators.keys import highest_key, with_keys
+from tillhouse.operators.keys import with_keys
 from tillhouse.sources.scratch import cached
 from tillhouse.sources.warehouse import Table
 
@@ -32,7 +32,7 @@ def insert_absent(
     partitions = table.partitions_of(rows if scope is None else scope)
     absent = rows.join(table.read(partitions).select(*key), list(key), "anti")
     if surrogate:
-        absent = with_keys(absent, surrogate, key, highest_key(table.read(), surrogate))
+        absent = with_keys(absent, surrogate, key, table.highest_key(surrogate))
     table.append(table.clustered(absent, partitions))
 
 
@@ -58,7 +58,7 @@ def upsert(
         incoming = rows
         if surrogate:
             incoming = rows.join(stored.select(*key, surrogate), list(key), "left")
-            incoming = with_keys(incoming, surrogate, key, highest_key(table.read(), surrogate))
+            incoming = with_keys(incoming, surrogate, key, table.highest_key(surrogate))
         merged = without_keys(stored, rows, key).unionByName(aligned(incoming, stored.schema))
         table.replace(table.clustered(merged, partitions), partitions)
 

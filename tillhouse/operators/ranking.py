@@ -1,58 +1,76 @@
 """Exact ranks over a whole table, without sorting it in one task."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.session import shuffle_partitions
 
+MIN_ROWS_PER_TASK = 500
+
 _RANGES_PER_TASK = 4
-_MAX_RANGES = 8192
+_PROBES_PER_RANGE = 100
 
 
-def count_below(
-    rows: DataFrame, key: str, measures: Mapping[str, Column], *, in_order: bool = False
-) -> DataFrame:
+def count_below(rows: DataFrame, key: str, measures: Mapping[str, Column]) -> DataFrame:
     """Add, under the name of each measure, the number of rows with a strictly lower value of it.
 
     Measures are numbers and never null, and ``key`` is unique. Quantiles cut the values into
     ranges that are ranked in parallel and shifted by the size of the ranges below. A value that
-    many rows share is always a cut; its rows all have the same rank, so they are spread by key.
-    The cuts only balance the work and never change the result.
+    many rows share becomes a cut; its rows all have the same rank, so they are spread by key. The
+    cuts only balance the work and never change the result.
 
-    ``rows`` is read three times, so pass a stored table. With ``in_order`` the result comes sorted
-    by the last measure, without a further shuffle.
+    ``rows`` is read several times, so pass a stored table. Each measure takes one shuffle, and the
+    result comes sorted by the last.
     """
-    ranges = min(_RANGES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_RANGES)
-    fractions = [step / ranges for step in range(1, ranges)]
-    quantiles = rows.agg(
-        *[F.percentile_approx(value, fractions, 8 * ranges) for value in measures.values()]
-    ).first()
+    total = max(rows.count(), 1)
+    tasks = min(shuffle_partitions(rows.sparkSession), ceil(total / MIN_ROWS_PER_TASK))
+    ranges = _RANGES_PER_TASK * tasks
     slots = [f"_slot_{name}" for name in measures]
-    for slot, value, cuts in zip(slots, measures.values(), quantiles):
-        rows = _with_slot(rows, slot, value, sorted(set(cuts or [0])))
+    values = list(measures.values())
+    for slot, value, cuts in zip(slots, values, _cuts(rows, values, ranges, total)):
+        rows = _with_slot(rows, slot, value, cuts)
     counted = rows.select(F.posexplode(F.array(*slots))).groupBy("pos", "col").count()
     sizes = {(slots[position], number): size for position, number, size in counted.collect()}
 
     for slot, (name, value) in zip(slots, measures.items()):
-        starts = accumulate((sizes.get((slot, number), 0) for number in range(2 * ranges)), initial=0)
-        on_cut = F.col(slot) % 2 == 1
-        rows = rows.withColumn("_spread", F.when(on_cut, F.pmod(F.hash(key), F.lit(ranges))))
-        if in_order:
-            rows = rows.repartitionByRange(slot, "_spread")
-        rank = F.rank().over(Window.partitionBy(slot, "_spread").orderBy(value))
-        rows = rows.withColumn(name, F.get(F.lit(list(starts)), slot).cast("bigint") + rank - 1)
-    return rows.drop(*slots, "_spread")
+        slot_sizes = (sizes.get((slot, number), 0) for number in range(2 * ranges))
+        starts = _array(accumulate(slot_sizes, initial=0), "bigint")
+        start, end = F.get(starts, slot), F.get(starts, F.col(slot) + 1)
+        spread = F.when(F.col(slot) % 2 == 1, F.pmod(F.xxhash64(key), end - start)).otherwise(0)
+        rank = F.rank().over(Window.partitionBy("_task", slot).orderBy(value))
+        rows = (
+            rows.withColumn("_task", ((start + spread) / total * tasks).cast("int"))
+            .repartitionById(tasks, "_task")
+            .withColumn(name, start + rank - 1)
+        )
+    return rows.drop(*slots, "_task")
+
+
+def _cuts(rows: DataFrame, values: list[Column], ranges: int, total: int) -> list[list]:
+    """Rough quantiles of each value, from a fixed number of probes as in a range partitioning."""
+    probes = rows.sample(min(1.0, _PROBES_PER_RANGE * ranges / total), seed=0)
+    fractions = _array((step / ranges for step in range(1, ranges)), "double")
+    found = probes.agg(*[F.percentile_approx(value, fractions, 10 * ranges) for value in values])
+    return [sorted(set(cuts or [0])) for cuts in found.first()]
 
 
 def _with_slot(rows: DataFrame, slot: str, value: Column, cuts: list) -> DataFrame:
     """Find by binary search 2i for a value between cuts i - 1 and i, or 2i + 1 if it is cut i."""
-    sorted_cuts, passed = F.lit(cuts), F.col(slot)
+    ((_, kind),) = rows.select(value).dtypes
+    sorted_cuts, passed = _array(cuts, kind), F.col(slot)
     rows = rows.withColumn(slot, F.lit(0))
     for bit in reversed(range(len(cuts).bit_length())):
         ahead = passed + (1 << bit)
         step = F.when(F.get(sorted_cuts, ahead - 1) < value, ahead).otherwise(passed)
         rows = rows.withColumn(slot, step)
-    return rows.withColumn(slot, passed * 2 + F.get(sorted_cuts, passed).eqNullSafe(value).cast("int"))
+    on_cut = F.get(sorted_cuts, passed).eqNullSafe(value)
+    return rows.withColumn(slot, passed * 2 + on_cut.cast("int"))
+
+
+def _array(numbers: Iterable, kind: str) -> Column:
+    """A constant array as a single literal, which keeps a long one quick to plan."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{kind}>")

@@ -31,7 +31,7 @@ def _popularity(contents: DataFrame) -> DataFrame:
 def cross_sell_product_pairs(
     spark: SparkSession, source: Source, *, min_checkouts: int = 2
 ) -> DataFrame:
-    """The pairs of products that share checkouts, with the confidence in each direction and lift."""
+    """The pairs of products that share checkouts, with confidence in each direction and lift."""
     contents = _checkout_contents(read_table(spark, source, "ops_sales"))
     pairs, popularity, checkouts = concurrently(
         spark,

@@ -39,8 +39,8 @@ def customer_segments(
     moments = activity.agg(*[F.array(F.avg(x), F.stddev_pop(x)) for x in features]).first()
     if not any(deviation for _, deviation in moments):
         return activity.withColumn("segment", F.lit(0))
-    standardized = [(x - mean) / (deviation or 1) for x, (mean, deviation) in zip(features, moments)]
-    points = activity.withColumn("features", array_to_vector(F.array(*standardized)))
+    scaled = [(x - mean) / (deviation or 1) for x, (mean, deviation) in zip(features, moments)]
+    points = activity.withColumn("features", array_to_vector(F.array(*scaled)))
 
     trials = [
         KMeans(k=segments, seed=seed, initSteps=4, maxIter=100, tol=0.01, predictionCol="segment")
@@ -63,7 +63,7 @@ def customer_return_scores(
     as_of: date = defaults.LAST_QUARTER_START,
     days: int = QUARTER_DAYS,
 ) -> DataFrame:
-    """How likely each customer was, on ``as_of``, to buy again within ``days``, and whether they did.
+    """How likely each customer was, on ``as_of``, to buy again within ``days``, and who did.
 
     A logistic regression learns from the period just before ``as_of``: who had bought how recently
     and how often at its start, and who came back during it. No later sale influences the score.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import TOTAL, ratio
 from tillhouse.plans.reports.totals import totals_by
+from tillhouse.sources.scratch import staged
 from tillhouse.sources.tables import Source, read_table
 
 WEEK = 7
@@ -17,11 +18,12 @@ MIN_TRAINING_DAYS = 2 * WEEK
 def daily_series(sales: DataFrame) -> DataFrame:
     """Revenue per region on every day from the first sale to the last; 0 on days without sales."""
     daily = totals_by(sales, "region_id", F.to_date("sale_date_time").alias("sale_date"))
-    first, last = (F.to_date(end("sale_date_time")) for end in (F.min, F.max))
+    daily = staged(daily.select("region_id", "sale_date", "revenue"))
+    span = daily.agg(F.sequence(F.min("sale_date"), F.max("sale_date")))
     every_day = (
-        sales.select("region_id")
+        daily.select("region_id")
         .distinct()
-        .withColumn("days", sales.agg(F.sequence(first, last)).scalar())
+        .withColumn("days", span.scalar())
         .select("region_id", F.explode("days").alias("sale_date"))
     )
     return every_day.join(daily, ["region_id", "sale_date"], "left").select(
@@ -76,12 +78,12 @@ def region_revenue_forecast(spark: SparkSession, source: Source, *, weeks: int =
         F.regr_sxx(revenue, day).alias("variation"),
     )
     region = Window.partitionBy("region_id")
-    fitted = weekdays.withColumns(
-        {
-            "daily_trend": ratio(F.sum("covariation").over(region), F.sum("variation").over(region)),
-            "training_days": F.sum("days").over(region).cast("int"),
-        }
-    ).where(F.col("training_days") >= MIN_TRAINING_DAYS)
+    slope = ratio(F.sum("covariation").over(region), F.sum("variation").over(region))
+    fitted = (
+        weekdays.withColumn("daily_trend", slope)
+        .withColumn("training_days", F.sum("days").over(region).cast("int"))
+        .where(F.col("training_days") >= MIN_TRAINING_DAYS)
+    )
     coming = F.array(*[F.date_add("last_date", WEEK * week) for week in range(1, weeks + 1)])
     ahead = F.unix_date("forecast_date") - F.col("mean_day")
     return fitted.withColumn("forecast_date", F.explode(coming)).select(

@@ -15,7 +15,7 @@ from tillhouse.operators.joins import within_range_of
 from tillhouse.operators.merge import upsert
 from tillhouse.plans.loads.facts import (
     first_payment_methods,
-    judge_sales,
+    screen_sales,
     loadable_sales,
     with_known_region,
 )
@@ -24,7 +24,7 @@ from tillhouse.plans.reports.totals import MEASURES, totals_by
 from tillhouse.run import Run
 from tillhouse.schemas import BIGINT, DATE, MONEY, TEXT
 from tillhouse.sources.scratch import staged
-from tillhouse.sources.tables import Source, read_table
+from tillhouse.sources.tables import Source, read_table, read_tables
 from tillhouse.sources.warehouse import Batch, Warehouse, by_id_range, by_month
 
 FACTS = "current/fact_sales"
@@ -52,14 +52,12 @@ _SUMMARY_COLUMNS = schemas.columns(
 
 def upsert_sales(warehouse: Warehouse, raw_sales: DataFrame, source: Source) -> None:
     """Merge a batch of raw sales into the current facts. A stored sale keeps its key."""
-    clients, products, regions, payments = (
-        read_table(warehouse.spark, source, name)
-        for name in ("ops_clients", "ops_products", "ops_regions", "ops_payments")
-    )
+    names = ["ops_clients", "ops_products", "ops_regions", "ops_payments"]
+    clients, products, regions, payments = read_tables(warehouse.spark, source, names).values()
     payments = within_range_of(payments, parsed(raw_sales, schemas.SALES), "sale_id")
-    loadable = with_known_region(loadable_sales(judge_sales(raw_sales, clients, products)), regions)
+    loadable = loadable_sales(screen_sales(raw_sales, clients, products))
     facts = (
-        last_per_key(loadable, ["sale_id"], ["row_no"])
+        last_per_key(with_known_region(loadable, regions), ["sale_id"], ["row_no"])
         .join(first_payment_methods(payments), "sale_id", "left")
         .withColumn("date_key", F.to_date("sale_date_time"))
         .withColumn("time_key", clock_text("sale_date_time"))

@@ -14,7 +14,6 @@ from tillhouse.operators.columns import parsed, readable, where_parsed
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.figures import stacked
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.keys import highest_key
 from tillhouse.operators.merge import insert_absent, upsert
 from tillhouse.plans.loads.models import STAR, Model
 from tillhouse.plans.payments import files
@@ -226,7 +225,7 @@ def dim_payment_method_load(
     """Load the methods of stored payments (run 1), then those new in delivered files (run 2)."""
     warehouse = (run or Run.start(spark)).warehouse
     load_methods(warehouse, STAR, read_table(spark, source, "ops_payments"))
-    earlier = highest_key(warehouse.read("star/dim_payment_method"), "payment_method_key")
+    earlier = warehouse.table("star/dim_payment_method").highest_key("payment_method_key")
     delivered = files.split_lines(read_table(spark, source, "payment_file_lines"))
     load_methods(warehouse, STAR, files.records(delivered))
     return warehouse.read("star/dim_payment_method").select(

@@ -21,7 +21,7 @@ from tillhouse.sources.tables import Source, read_table
 from tillhouse.sources.warehouse import Warehouse
 
 
-def judge_sales(raw_sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def screen_sales(raw_sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Raw sales, typed, with their customer and product keys and a ``reason`` if they cannot load.
 
     ``customers`` and ``products`` have one row per id. Where they have no surrogate key, the id
@@ -47,18 +47,18 @@ def _keys(members: DataFrame, natural: str, surrogate: str) -> DataFrame:
     return members.select(natural, F.col(key).alias(surrogate))
 
 
-def loadable_sales(judged: DataFrame) -> DataFrame:
-    """The judged rows that can load. A sale may have several."""
-    return where_parsed(judged, F.isnull("reason")).drop("text", "reason")
+def loadable_sales(screened: DataFrame) -> DataFrame:
+    """The screened rows that can load. A sale may have several."""
+    return where_parsed(screened, F.isnull("reason")).drop("text", "reason")
 
 
-def refused_sales(judged: DataFrame) -> DataFrame:
-    """The judged rows that cannot load, as text, with their place in the raw table and the reason."""
+def refused_sales(screened: DataFrame) -> DataFrame:
+    """The screened rows that cannot load, as text, with their row number and the reason."""
     fields = [
         F.coalesce(f"text.{name}", F.col(name).cast("string")).alias(name)
         for name in schemas.SALES.names
     ]
-    return judged.where(F.isnotnull("reason")).select("row_no", "load_date", *fields, "reason")
+    return screened.where(F.isnotnull("reason")).select("row_no", "load_date", *fields, "reason")
 
 
 def first_payment_methods(payments: DataFrame, methods: DataFrame | None = None) -> DataFrame:
@@ -66,8 +66,9 @@ def first_payment_methods(payments: DataFrame, methods: DataFrame | None = None)
 
     That is ``payment_method``, or ``payment_method_key`` if the dimension is given.
     """
-    payments = payments.select("payment_id", "sale_id", normalized_or_null("method").alias("method"))
-    payments = readable(payments, schemas.PAYMENTS, ["payment_id", "sale_id"])
+    ids = ["payment_id", "sale_id"]
+    payments = payments.select(*ids, normalized_or_null("method").alias("method"))
+    payments = readable(payments, schemas.PAYMENTS, ids)
     if methods is None:
         first = F.min_by("method", "payment_id").alias("payment_method")
     else:
@@ -95,9 +96,9 @@ def load_facts(
     def dimension(name: str) -> DataFrame:
         return model.table(warehouse, name).read()
 
-    judged = staged(judge_sales(raw_sales, dimension("dim_customer"), dimension("dim_product")))
+    screened = staged(screen_sales(raw_sales, dimension("dim_customer"), dimension("dim_product")))
     regions = dimension("dim_region").select("region_id", "region_key")
-    keyed = lookup(loadable_sales(judged), {"region_id": regions}).select(
+    keyed = lookup(loadable_sales(screened), {"region_id": regions}).select(
         "sale_id",
         "row_no",
         model.date_key("sale_date_time").alias("date_key"),
@@ -111,13 +112,9 @@ def load_facts(
     methods = first_payment_methods(payments, dimension("dim_payment_method"))
     facts = first_per_key(keyed, ["sale_id"], ["row_no"]).join(methods, "sale_id", "left")
     table = model.table(warehouse, "fact_sales")
-    concurrently(
-        warehouse.spark,
-        [
-            partial(insert_absent, table, facts, ["sale_id"], surrogate="sale_key", scope=judged),
-            partial(warehouse.save, f"quarantine/{model.layer}_fact_sales", refused_sales(judged)),
-        ],
-    )
+    append = partial(insert_absent, table, facts, ["sale_id"], surrogate="sale_key", scope=screened)
+    quarantine = warehouse.table(f"quarantine/{model.layer}_fact_sales")
+    concurrently(warehouse.spark, [append, partial(quarantine.save, refused_sales(screened))])
 
 
 def fact_sales_rejects(spark: SparkSession, source: Source, run: Run | None = None) -> DataFrame:
@@ -132,15 +129,15 @@ def fact_sales_rejects(spark: SparkSession, source: Source, run: Run | None = No
         ids = read_table(spark, source, table).select(key)
         return readable(ids, schemas.SALES, [key]).distinct()
 
-    judged = judge_sales(
+    screened = screen_sales(
         read_table(spark, source, "raw_sales").withColumn("landed", F.struct("*")),
         landed_ids("raw_clients", "client_id"),
         landed_ids("raw_products", "product_id"),
     )
-    judged = staged(judged.select("sale_id", "landed", "reason"))
+    screened = staged(screened.select("sale_id", "landed", "reason"))
     rejects = (
-        judged.where(F.isnotnull("reason"))
-        .unionByName(_repeats(judged.where(F.isnull("reason"))))
+        screened.where(F.isnotnull("reason"))
+        .unionByName(_repeats(screened.where(F.isnull("reason"))))
         .select("landed.*", "reason")
     )
     counted = rejects.groupBy(*rejects.columns).agg(F.count("*").alias("copies"))

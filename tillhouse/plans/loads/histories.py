@@ -10,7 +10,7 @@ from tillhouse.functions.text import full_name, normalized
 from tillhouse.operators.columns import readable
 from tillhouse.operators.dedup import first_per_key, last_per_key
 from tillhouse.operators.history import apply_changes, versions
-from tillhouse.operators.keys import highest_key, with_keys
+from tillhouse.operators.keys import with_keys
 from tillhouse.plans.raw_rows import daily_prices, landed_prices
 from tillhouse.run import Run
 from tillhouse.sources.tables import Source, read_table
@@ -28,7 +28,7 @@ def record_prices(warehouse: Warehouse, prices: DataFrame, day: date) -> DataFra
     history = table.read()
     states = prices.select("product_id", "price", price_tier("price").alias("price_tier"))
     changed = apply_changes(history, states, "product_id", day)
-    above = highest_key(history, "price_key")
+    above = table.highest_key("price_key")
     table.replace(with_keys(changed, "price_key", ["product_id", "start_date"], above))
     return table.read()
 

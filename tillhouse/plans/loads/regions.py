@@ -3,14 +3,14 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions.text import normalized
 from tillhouse.operators.columns import readable
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.keys import highest_key, with_keys
+from tillhouse.operators.joins import lookup, measured
+from tillhouse.operators.keys import with_keys
 from tillhouse.plans.loads.dimensions import load_regions, region_members
 from tillhouse.plans.loads.landing import land
 from tillhouse.plans.loads.models import OLAP, STAR, Model
@@ -19,6 +19,7 @@ from tillhouse.plans.reports.totals import totals_by
 from tillhouse.run import Run
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import staged
+from tillhouse.sources.tables import Source, read_table
 from tillhouse.sources.warehouse import Warehouse
 
 DEFAULT_REGION = 1
@@ -47,8 +48,8 @@ def roll_out_regions(
     sales = warehouse.table("source/ops_sales")
     sales.add_column("region_id", schemas.BIGINT)
     mapping = sale_regions.select("sale_id", F.col("region_id").alias("mapped"))
-    filled = sales.read().join(mapping, "sale_id", "left")
-    filled = staged(filled.withColumn("region_id", F.coalesce("mapped", "region_id", F.lit(default))))
+    region = F.coalesce("mapped", "region_id", F.lit(default))
+    filled = staged(sales.read().join(mapping, "sale_id", "left").withColumn("region_id", region))
 
     def fill_source() -> None:
         sales.replace(sales.clustered(filled, sales.partitions_of(filled)))
@@ -82,7 +83,20 @@ def _link_facts(warehouse: Warehouse, model: Model, sales: DataFrame, regions: D
     facts.replace(facts.clustered(linked, facts.partitions_of(stored)))
 
 
-def rename_regions(run: Run, names: Mapping[int, tuple[str, str]] = OFFICIAL_NAMES) -> DataFrame:
+def region_column_rollout(
+    spark: SparkSession, source: Source, run: Run, *, default: int = DEFAULT_REGION
+) -> DataFrame:
+    """Add regions to a warehouse that was filled without them, from the regions that landed."""
+    mapping = landed_sale_regions(read_table(spark, source, "raw_sales"))
+    return roll_out_regions(run, mapping, read_table(spark, source, "ops_regions"), default)
+
+
+def region_rename_reload(spark: SparkSession, source: Source, run: Run) -> DataFrame:
+    """Give the source's regions their official names throughout a filled warehouse."""
+    return rename_regions(run, read_table(spark, source, "ops_regions"), OFFICIAL_NAMES)
+
+
+def rename_regions(run: Run, regions: DataFrame, names: Mapping[int, tuple[str, str]]) -> DataFrame:
     """Give regions a new name and code in every layer, and check that no revenue went astray.
 
     Both region dimensions are rebuilt with new keys, and the facts follow. Returns each region
@@ -94,7 +108,7 @@ def rename_regions(run: Run, names: Mapping[int, tuple[str, str]] = OFFICIAL_NAM
         new = [F.when(F.col("region_id") == id_, pair[position]) for id_, pair in names.items()]
         return normalized(F.coalesce(*new, F.col(column)))
 
-    regions = warehouse.read("source/ops_regions").withColumns(
+    regions = regions.withColumns(
         {"region_name": renamed("region_name", 0), "region_code": renamed("region_code", 1)}
     )
     concurrently(
@@ -127,9 +141,10 @@ def _rebuild_dimension(warehouse: Warehouse, model: Model, regions: DataFrame) -
     dimension = model.table(warehouse, "dim_region")
     facts = model.table(warehouse, "fact_sales")
     old = dimension.read()
-    above = highest_key(old, "region_key")
+    above = dimension.highest_key("region_key")
     new = dimension.append(with_keys(region_members(regions), "region_key", ["region_id"], above))
-    successors = old.join(new.select("region_id", F.col("region_key").alias("new_key")), "region_id")
-    moved = lookup(facts.read(), {"region_key": staged(successors.select("region_key", "new_key"))})
+    new_keys = new.select("region_id", F.col("region_key").alias("new_key"))
+    successors = old.join(new_keys, "region_id").select("region_key", "new_key")
+    moved = lookup(facts.read(), {"region_key": measured(successors)})
     facts.replace(moved.withColumn("region_key", F.col("new_key")))
     dimension.replace(new)

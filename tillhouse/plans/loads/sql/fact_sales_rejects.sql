@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH screened AS (
     SELECT row_no, load_date, sale_id_text, sale_id, count(*) AS copies,
            CASE WHEN sale_id IS NULL THEN 'bad_sale_id'
                 WHEN s.client_id IS NULL THEN 'bad_client_id'
@@ -14,5 +14,5 @@ WITH judged AS (
     GROUP BY ALL
 )
 SELECT row_no, load_date, sale_id_text, coalesce(fault, 'repeated_sale') AS reason, copies
-FROM judged
+FROM screened
 QUALIFY fault IS NOT NULL OR row_no > min(row_no) OVER (PARTITION BY sale_id, fault)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tillhouse import defaults, schemas
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.keys import highest_key
 from tillhouse.plans.loads.conform import with_native_keys
 from tillhouse.plans.loads.dimensions import load_dimensions
 from tillhouse.plans.loads.facts import load_facts
@@ -41,8 +40,13 @@ def facts_with(warehouse: Warehouse, model: Model, **attributes: list[str]) -> D
 def star_as_source(warehouse: Warehouse, model: Model) -> dict[str, DataFrame]:
     """A stored star in the shape of the shop's tables, so that the sales reports can run on it."""
     tables = warehouse.read_layer(model.layer)
-    ids = {"dim_customer": ["client_id"], "dim_product": ["product_id"], "dim_region": ["region_id"]}
-    facts = facts_with(warehouse, model, **ids)
+    facts = facts_with(
+        warehouse,
+        model,
+        dim_customer=["client_id"],
+        dim_product=["product_id"],
+        dim_region=["region_id"],
+    )
     if model is STAR:
         facts = with_native_keys(facts)
     sold_at = F.concat_ws(" ", "date_key", "time_key").cast(schemas.MOMENT)
@@ -148,7 +152,7 @@ def star_incremental_load(
     if warehouse.table("star/fact_sales").is_empty():
         early = {name: landed_before(tables[name], first_load) for name in LANDINGS}
         load_star(warehouse, STAR, tables | early)
-    earlier = highest_key(warehouse.read("star/fact_sales"), "sale_key")
+    earlier = warehouse.table("star/fact_sales").highest_key("sale_key")
     load_star(warehouse, STAR, tables)
     facts = facts_with(warehouse, STAR, dim_customer=["client_id"], dim_product=["product_id"])
     return facts.select(

@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tillhouse import schemas
 from tillhouse.functions.csv_fields import field_value, split_fields
@@ -16,7 +17,7 @@ from tillhouse.functions.dates import timestamp_text
 from tillhouse.functions.parsing import first_unreadable, parse_loose_amount
 from tillhouse.functions.text import is_blank
 from tillhouse.operators.columns import parsed, where_parsed
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, measured
 from tillhouse.run import Run
 from tillhouse.session import concurrently
 from tillhouse.sources.csv_files import write_csv
@@ -50,7 +51,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
         .otherwise(MALFORMED_LINE)
     )
     return (
-        lookup(lines, {"file_id": layouts})
+        lookup(lines, {"file_id": measured(layouts)})
         .withColumn("fields", split_fields("line"))
         .select(
             *lines.columns,
@@ -71,16 +72,20 @@ def _missing_fields(names: Column | str) -> Column:
 def clean_lines(lines: DataFrame) -> DataFrame:
     """``split_lines`` with ids, date and amount typed. A record lacking one is set aside.
 
-    ``amount`` is as delivered. ``cents`` is that amount rounded, or null if it is too large.
+    ``amount`` is as delivered. ``rounded_amount`` has whole cents, or is null if it is too large.
     """
-    amounts = {"amount": parse_loose_amount("amount", "double"), "cents": parse_loose_amount("amount")}
+    amounts = {
+        "amount": parse_loose_amount("amount", DoubleType()),
+        "rounded_amount": parse_loose_amount("amount"),
+    }
     typed = parsed(split_lines(lines).withColumns(amounts), schemas.PAYMENTS)
     return _requiring(typed, ["payment_id", "sale_id", "client_id", "payment_date", "amount"])
 
 
 def for_loading(cleaned: DataFrame) -> DataFrame:
     """``clean_lines`` by the payment table's rules: an amount in cents, a method and a status."""
-    return _requiring(cleaned.withColumn("amount", F.col("cents")), ["amount", "method", "status"])
+    rounded = cleaned.withColumn("amount", F.col("rounded_amount"))
+    return _requiring(rounded, ["amount", "method", "status"])
 
 
 def _requiring(lines: DataFrame, fields: list[str]) -> DataFrame:
@@ -154,7 +159,8 @@ def payment_file_header_check(spark: SparkSession, source: Source) -> DataFrame:
 def payment_file_clean(spark: SparkSession, source: Source, run: Run | None = None) -> DataFrame:
     """Clean the ids, dates and amounts of delivered files into CSV, and quarantine the rest."""
     run = run or Run.start(spark)
-    cleaned = staged(clean_lines(read_table(spark, source, "payment_file_lines")).drop("cents"))
+    lines = read_table(spark, source, "payment_file_lines")
+    cleaned = staged(clean_lines(lines).drop("rounded_amount"))
     set_aside = partial(run.warehouse.save, QUARANTINE, refused_lines(cleaned))
     return concurrently(spark, [partial(export_cleaned, run, cleaned), set_aside])[0]
 

@@ -32,7 +32,8 @@ def payment_file_load(spark: SparkSession, source: Source, run: Run | None = Non
     ``QualityError`` if no record can load. Returns the table with each payment's ``origin``.
     """
     run = run or Run.start(spark)
-    inputs = read_tables(spark, source, ["payment_file_lines", PAYMENTS, "ops_sales", "ops_clients"])
+    names = ["payment_file_lines", PAYMENTS, "ops_sales", "ops_clients"]
+    inputs = read_tables(spark, source, names)
     table = source_table(run.warehouse, PAYMENTS)
 
     def back_up() -> DataFrame:

@@ -1,12 +1,13 @@
 """Health, consistency and headline figures of the shop's own tables."""
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse import schemas
+from tillhouse import defaults, schemas
 from tillhouse.functions.money import total
 from tillhouse.functions.text import normalized
 from tillhouse.operators.constraints import Key, key_figures
@@ -57,7 +58,13 @@ def source_consistency_checks(
     return run.report("source_consistency", report, failed=F.col("severity") == "error")
 
 
-def source_daily_sync(spark: SparkSession, source: Source, run: Run | None = None) -> DataFrame:
+def source_daily_sync(
+    spark: SparkSession,
+    source: Source,
+    run: Run | None = None,
+    *,
+    now: datetime = defaults.NIGHTLY_TIME,
+) -> DataFrame:
     """Daily upkeep of the source: write the work lists, refresh the inventory, report quality.
 
     The lists, in the layer ``worklists``, hold unpaid sales, payments that are off their sale,
@@ -70,7 +77,7 @@ def source_daily_sync(spark: SparkSession, source: Source, run: Run | None = Non
         return run.warehouse.save(f"worklists/{query.__name__}", query(spark, tables))
 
     queries = [unpaid_sales, payment_amount_mismatches, payment_status_totals, low_stock_products]
-    refresh = partial(inventory_stale_refresh, spark, tables, run, now=run.time)
+    refresh = partial(inventory_stale_refresh, spark, tables, run, now=now)
     unpaid, mismatches, statuses, *_ = concurrently(
         spark, [*[partial(write_list, query) for query in queries], refresh]
     )

@@ -193,4 +193,5 @@ def facts_without_region(spark: SparkSession, source: Source) -> DataFrame:
         "sale_key", "sale_id", "date_key", "total_amount", "region_key"
     )
     cause = F.when(F.isnull("region_key"), "missing").otherwise("unknown")
-    return lookup(facts, {"region_key": regions}, "anti").select(*facts.columns, cause.alias("cause"))
+    unplaced = lookup(facts, {"region_key": regions}, "anti")
+    return unplaced.select(*facts.columns, cause.alias("cause"))

@@ -52,7 +52,9 @@ def customer_rfm_scores(
         "m_score": F.col("monetary"),
     }
     customers = max(activity.count(), 1)
-    scores = {name: F.expr(f"int(1 + {SCORE_LEVELS} * {name} div {customers})") for name in measures}
+    scores = {
+        name: F.expr(f"int(1 + {SCORE_LEVELS} * {name} div {customers})") for name in measures
+    }
     return count_below(activity, "client_id", measures).withColumns(scores)
 
 
@@ -113,7 +115,8 @@ def _gap_counts(sales: DataFrame) -> DataFrame:
     earlier = (
         Window.partitionBy("client_id").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     )
-    return counted.withColumn("gap", F.coalesce("gap", F.col("first") - F.max("last").over(earlier)))
+    overnight = F.col("first") - F.max("last").over(earlier)
+    return counted.withColumn("gap", F.coalesce("gap", overnight))
 
 
 def _seconds(interval: Column) -> Column:

@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.common import task_group
 from tillhouse.functions.dates import month_start
+from tillhouse.functions.money import from_cents, to_cents
+from tillhouse.schemas import MONEY
 from tillhouse.sources.tables import Source, read_table
 
 # 2^14 registers: a standard error of 0.8%, and all but exact for small groups.
 HLL_BITS = 14
 
 PERCENTILES = [25, 50, 75, 90, 99]
-QUANTILE_ACCURACY = 2000
+
+# A KLL sketch of this size misses a rank by about 0.1% of the rows at most.
+QUANTILE_SKETCH_SIZE = 3200
 
 BEST_SELLER_SHARE = 0.01
 TRACKED_PRODUCTS = 3000
@@ -33,16 +38,25 @@ def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_basket_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Quartiles and upper tail of sale amounts per region, within 0.05% of the sales in rank."""
-    fractions = [percentile / 100 for percentile in PERCENTILES]
-    amounts = F.percentile_approx("total_amount", fractions, QUANTILE_ACCURACY)
-    return (
+    """Quartiles and upper tail of sale amounts per region, each an amount that occurs there."""
+    sketched = (
         read_table(spark, source, "ops_sales")
+        .groupBy("region_id", task_group())
+        .agg(F.kll_sketch_agg_bigint(to_cents("total_amount"), QUANTILE_SKETCH_SIZE).alias("cents"))
         .groupBy("region_id")
-        .agg(F.count("*").alias("sales_count"), amounts.alias("amounts"))
-        .select("region_id", "sales_count", F.posexplode("amounts").alias("index", "amount"))
-        .withColumn("percentile", F.get(F.lit(PERCENTILES), "index"))
-        .select("region_id", "percentile", "sales_count", "amount")
+        .agg(F.kll_merge_agg_bigint("cents").alias("cents"))
+    )
+    fractions = F.lit([percentile / 100 for percentile in PERCENTILES])
+    quantiles = sketched.select(
+        "region_id",
+        F.kll_sketch_get_n_bigint("cents").alias("sales_count"),
+        F.posexplode(F.kll_sketch_get_quantile_bigint("cents", fractions)).alias("index", "amount"),
+    )
+    return quantiles.select(
+        "region_id",
+        F.get(F.lit(PERCENTILES), "index").alias("percentile"),
+        "sales_count",
+        from_cents("amount").cast(MONEY).alias("amount"),
     )
 
 

@@ -132,7 +132,8 @@ def sales_by_price_tier(spark: SparkSession, source: Source) -> DataFrame:
     sales = read_table(spark, source, "ops_sales")
     daily = totals_by(sales, "product_id", F.to_date("sale_date_time").alias("day"))
     prices = daily_prices(read_table(spark, source, "raw_products"))
-    priced = as_of(daily, prices.withColumnRenamed("load_date", "day"), "product_id", "day", "price")
+    changes = prices.withColumnRenamed("load_date", "day")
+    priced = as_of(daily, changes, "product_id", "day", "price")
     tier = F.coalesce(price_tier("price"), F.lit(NO_PRICE_TIER))
     list_value = F.sum(F.col("total_quantity") * F.col("price")).cast(DecimalType(31, 2))
     return priced.groupBy(month_start("day").alias("month"), tier.alias("price_tier")).agg(

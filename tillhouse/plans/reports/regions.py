@@ -75,7 +75,7 @@ def region_sales_report(spark: SparkSession, source: Source, run: Run | None = N
 
 
 def region_sales_by_id(spark: SparkSession, source: Source) -> DataFrame:
-    """Every region id in order, as stored, to check a region change: also unused and unknown ids."""
+    """Sales by region id in order, with unused and unknown ids too, to check a region change."""
     totals = totals_by(read_table(spark, source, "ops_sales"), "region_id")
     listing = read_table(spark, source, "ops_regions").join(totals, "region_id", "full")
     return listing.select(*LABELS, "sales_count", "revenue").fillna(0).orderBy("region_id")
@@ -193,7 +193,7 @@ def sale_region_listing(spark: SparkSession, source: Source, run: Run | None = N
     sales = read_table(spark, source, "ops_sales").select("sale_id", "region_id", "total_amount")
     regions = read_table(spark, source, "ops_regions").select("region_id", "region_name")
     named = lookup(sales, {"region_id": regions})
-    listing = count_below(named, "sale_id", {"earlier": F.col("sale_id")}, in_order=True).select(
+    listing = count_below(named, "sale_id", {"earlier": F.col("sale_id")}).select(
         "sale_id",
         (F.col("earlier") + 1).alias("position"),
         "region_id",

@@ -55,11 +55,12 @@ class Run:
 
         The run fails if ``failed`` is true for any of the rows.
         """
-        stamped = rows.withColumns({"run_id": F.lit(self.id), "run_time": moment_literal(self.time)})
+        stamp = {"run_id": F.lit(self.id), "run_time": moment_literal(self.time)}
+        stamped = rows.withColumns(stamp)
         stored = self.warehouse.create(f"reports/{name}", stamped.schema).append(stamped)
         if failed is not None:
             self.check(name, passed=stored.where(failed).isEmpty())
-        return stored.drop("run_id", "run_time")
+        return stored.drop(*stamp)
 
     def check(self, name: str, passed: bool) -> None:
         """Record the outcome of a check."""

@@ -3,14 +3,19 @@
 import atexit
 import shutil
 import tempfile
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import session_setting
 from tillhouse.sources.folders import Folder
 
+_ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_PERSISTING = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
@@ -50,7 +55,9 @@ def staged(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the actions in a block. Lost parts are recomputed."""
-    rows.persist()
+    # Without this a cached table keeps all its shuffle partitions, however small or skewed.
+    with _PERSISTING, session_setting(rows.sparkSession, _ADAPT_CACHED_PLANS, "true"):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -36,4 +36,5 @@ def read_tables(spark: SparkSession, source: Source, names: Iterable[str]) -> di
 def read_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """All the input tables that a folder has."""
     present = Folder(spark, folder).names()
-    return read_tables(spark, folder, [name for name in schemas.INPUTS if f"{name}.parquet" in present])
+    names = [name for name in schemas.INPUTS if f"{name}.parquet" in present]
+    return read_tables(spark, folder, names)

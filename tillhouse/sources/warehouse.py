@@ -93,6 +93,12 @@ class Table:
             folders = [folder for folder in folders if _partition_of(folder) in partitions]
         return self._scan(version, folders)
 
+    def highest_key(self, surrogate: str) -> Column:
+        """The highest value that a key column has now, or 0, for use in any query."""
+        if not self._current().folders:
+            return F.lit(0)
+        return self.read().agg(F.coalesce(F.max(surrogate), F.lit(0))).scalar()
+
     def partitions_of(self, rows: DataFrame) -> set[str] | None:
         """The partitions that ``rows`` belong to; None if the table has no partitions."""
         version = self._current()

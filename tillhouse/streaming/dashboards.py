@@ -13,6 +13,7 @@ from tillhouse.operators.merge import upsert
 from tillhouse.plans.raw_rows import SALE_ESSENTIALS
 from tillhouse.plans.reports.regions import with_region_labels
 from tillhouse.plans.reports.totals import totals_by
+from tillhouse.session import session_setting
 from tillhouse.sources.warehouse import Batch, Warehouse, by_month
 from tillhouse.streaming.batches import for_each_batch
 
@@ -20,6 +21,8 @@ HOURLY_SALES = "live/region_hourly_sales"
 LANDING_QUALITY = "live/landing_quality"
 LANDED_ROWS = "live/landed_rows"
 
+STATE_STORES = 4
+
 # A sale is expected to land in the night after it.
 DAYS_TO_LAND = 1
 
@@ -43,7 +46,9 @@ def track_hourly_sales(
     def store(changed: DataFrame, _number: int) -> None:
         upsert(table, changed, keys)
 
-    return for_each_batch(hourly, store, warehouse, "hourly_sales", every, output_mode="update")
+    # A stream keeps for good as many state stores as there are shuffle partitions when it starts.
+    with session_setting(warehouse.spark, "spark.sql.shuffle.partitions", str(STATE_STORES)):
+        return for_each_batch(hourly, store, warehouse, "hourly_sales", every, output_mode="update")
 
 
 def _findings() -> dict[str, Column]:

@@ -12,7 +12,7 @@ from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.merge import insert_absent
 from tillhouse.plans.loads.dimensions import load_calendar
 from tillhouse.plans.loads.facts import (
-    judge_sales,
+    screen_sales,
     loadable_sales,
     refused_sales,
     with_known_region,
@@ -21,7 +21,7 @@ from tillhouse.plans.loads.models import STAR
 from tillhouse.schemas import BIGINT, INT, MONEY, columns
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import cached
-from tillhouse.sources.tables import Source, read_table
+from tillhouse.sources.tables import Source, read_tables
 from tillhouse.sources.warehouse import Batch, Warehouse, by_id_range
 from tillhouse.streaming.batches import for_each_batch
 
@@ -55,13 +55,12 @@ def append_facts(
     facts = warehouse.create(FACTS, _SCHEMA, by_id_range("sale_id"))
 
     def append(batch: DataFrame, number: int) -> None:
-        clients, products, regions = (
-            read_table(spark, source, name) for name in ("ops_clients", "ops_products", "ops_regions")
-        )
-        with cached(judge_sales(batch, clients, products)) as judged:
-            loadable = loadable_sales(judged)
+        names = ["ops_clients", "ops_products", "ops_regions"]
+        clients, products, regions = read_tables(spark, source, names).values()
+        with cached(screen_sales(batch, clients, products)) as screened:
+            loadable = loadable_sales(screened)
             moments = loadable.select(F.col("sale_date_time").alias("moment"))
-            refused = refused_sales(judged)
+            refused = refused_sales(screened)
             rejects = warehouse.create(REJECTS, refused.schema)
             concurrently(
                 spark,
