@@ -20,7 +20,7 @@ from tillhouse.sources.tables import read_folder
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     lines = [f"line {number}" * (number % 4) for number in range(1, 20_002)]
     (tmp_path / "payments_20250701_002.csv").write_text("\n".join(lines))
-    (tmp_path / "payments_7.csv").write_bytes(b"\xef\xbb\xbfheader\r\n\xff\xfe\r\n\r\nlast\r\n")
+    (tmp_path / "payments 7.csv").write_bytes(b"\xef\xbb\xbfheader\r\n\xff\xfe\r\n\r\nlast\r\n")
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "20000"):
         found = rows_of(read_lines(spark, str(tmp_path)).orderBy("file_id", "line_no"))
     assert found[:4] == [(7, 1, "header"), (7, 2, None), (7, 3, ""), (7, 4, "last")]
@@ -28,11 +28,13 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
 
 
 @pytest.mark.parametrize("names", [["payments.csv"], ["card_1.csv", "cash_01.csv"]])
-def test_each_file_needs_a_number_of_its_own(spark, tmp_path, names):
-    for name in names:
-        (tmp_path / name).write_text(HEADER)
-    with pytest.raises(QualityError, match=names[0]):
-        read_lines(spark, str(tmp_path))
+def test_a_file_without_a_number_of_its_own_is_refused(spark, tmp_path, names, caplog):
+    for name in [*names, "payments_5.csv"]:
+        (tmp_path / name).write_text(f"{HEADER}\n1,1,1,2025-01-01,5,card,completed")
+    cleaned = files.clean_lines(read_lines(spark, str(tmp_path)))
+    assert rows_of(files.records(cleaned), "file_id") == [(5,)]
+    assert bag(files.refused_lines(cleaned), "reason") == {("invalid_file",): 2 * len(names)}
+    assert any(name in caplog.text for name in names)
 
 
 def test_the_cleaned_csv_reads_back_exactly(spark, awkward, run):

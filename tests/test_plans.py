@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from tillhouse.jobs import all_jobs, writes
+from tillhouse.jobs import all_jobs, uses_warehouse
 
 JOBS = all_jobs()
-REPORTS = [name for name, job in JOBS.items() if not writes(job)]
+REPORTS = [name for name, job in JOBS.items() if not uses_warehouse(job)]
 
 
 @pytest.fixture
@@ -29,7 +29,8 @@ def test_no_cross_join_forced_broadcast_or_python(plan_of, name):
     [
         ("weekly_sales", 1, {"sale_date_time", "total_amount"}),
         ("payment_status_totals", 1, {"status", "amount"}),
-        ("approx_basket_quantiles", 1, {"region_id", "total_amount"}),
+        # Sketches are merged in two steps, and only they are shuffled.
+        ("approx_basket_quantiles", 2, {"region_id", "total_amount"}),
         ("unpaid_sales", 2, {"sale_id", "client_id", "sale_date_time", "total_amount"}),
         (
             "sale_settlement_balance",

@@ -9,6 +9,7 @@ import pytest
 
 from tests.awkward_shop import HEADER
 from tests.support import arrow_table, rows_of, stopping_before_commit, write_tables
+from tillhouse.jobs import call
 from tillhouse.sources.tables import read_table
 from tillhouse.streaming import dashboards, facts, jobs, payments
 from tillhouse.streaming.batches import follow
@@ -48,7 +49,7 @@ def deliver(inbox):
 
 @pytest.fixture
 def drain(spark, shop, run, inbox):
-    return lambda job: job(spark, shop, run, inbox=str(inbox))
+    return lambda job: call(job, spark, shop, run, inbox=str(inbox))
 
 
 def raw_sale(row_no, sale_id, client="1", time="31/05/2025 10:00", amount="5", night=1):
@@ -143,7 +144,7 @@ def test_either_side_of_a_match_may_come_first(deliver, drain, stop_at):
 @pytest.mark.parametrize("job", [jobs.stream_payment_file_upsert, jobs.stream_payment_csv_upsert])
 def test_an_older_file_never_replaces_a_newer_one(warehouse, inbox, deliver, drain, job):
     def deliver_file(file_id, *lines):
-        (inbox / "payment_files" / f"payments_{file_id}.csv").write_text("\n".join(lines))
+        (inbox / "payment_files" / f"payments [{file_id}].csv").write_text("\n".join(lines))
         deliver("payment_file_lines", *[(file_id, n, line) for n, line in enumerate(lines, 1)])
 
     deliver_file(9, HEADER, "1,1,1,2025-06-01,8,card,failed", '1,1,1,2025-06-01,"9,995",card,paid')

@@ -11,13 +11,15 @@ import pytest
 from tests.awkward_shop import HEADER
 from tests.support import bag, rows_of, stopping_before_commit, write_tables
 from tillhouse import MissingTableError, Run
+from tillhouse.plans.loads.landing import landing_as_source, raw_landing_with_payment_files
 from tillhouse.plans.loads.nightly import nightly_run
 from tillhouse.plans.loads.regions import region_rename_reload, roll_out_regions
 from tillhouse.plans.loads.source import source_tables_init
+from tillhouse.plans.loads.stars import olap_warehouse_load
 from tillhouse.plans.payments.files import payment_file_clean
 from tillhouse.plans.payments.load import payment_file_load
 from tillhouse.plans.payments.reconciliation import payment_amount_mismatches
-from tillhouse.plans.quality.stars import validate_layer
+from tillhouse.plans.quality.stars import stored_star_validation
 from tillhouse.plans.reports.periods import daily_sales_trend
 from tillhouse.plans.reports.regions import region_scorecard
 from tillhouse.sources.csv_files import read_lines
@@ -83,6 +85,14 @@ def test_the_analytical_star(loaded):
     assert report.passed and loaded.failures() == []
 
 
+def test_the_same_star_loads_from_a_landing_of_the_payment_file(spark, shop, loaded, run):
+    raw_landing_with_payment_files(spark, shop, run)
+    olap_warehouse_load(spark, landing_as_source(run), run)
+    for name, rows in loaded.warehouse.read_layer("olap").items():
+        expected = {} if name == "dim_region" else bag(rows.drop("region_key"))
+        assert bag(run.warehouse.read(f"olap/{name}").drop("region_key")) == expected
+
+
 def test_the_star_answers_sql(spark, loaded):
     loaded.warehouse.register_views("star", prefix="shop_")
     best_day = spark.sql(
@@ -144,10 +154,10 @@ def test_regions_are_rolled_out_and_then_renamed(spark, shop, loaded, run):
 
     with stopping_before_commit("star/fact_sales"):
         rename()
-    assert validate_layer(run, "star").first().passed
+    assert stored_star_validation(run, layer="star").first().passed
     renamed = rename().orderBy("region_id")
     assert rows_of(renamed, "region_id", "sales_count", "revenue") == [*REGION_TOTALS, (4, 0, 0)]
     for table in ("source/ops_regions", "raw/ops_regions", "star/dim_region", "olap/dim_region"):
         names = rows_of(warehouse.read(table).orderBy("region_id"), "region_name")
         assert names == [("ANALAMANGA",), ("ALAOTRA MANGORO",), ("BOENY",), ("AREA 4",)]
-    assert validate_layer(run, "olap").first().passed and run.failures() == []
+    assert stored_star_validation(run, layer="olap").first().passed and run.failures() == []

@@ -64,6 +64,16 @@ def test_a_batch_is_appended_once(warehouse, rows):
     assert sorted(rows_of(table.read())) == [(0, "a"), (0, "b"), (1, "a")]
 
 
+@pytest.mark.parametrize("partition_by", [None, by_id_range("id")])
+def test_many_appends_are_merged_into_few_folders(warehouse, rows, monkeypatch, partition_by):
+    monkeypatch.setattr("tillhouse.sources.warehouse.MAX_FOLDERS_PER_PARTITION", 3)
+    table = warehouse.create("test/t", COLUMNS, partition_by)
+    for number in range(12):
+        assert rows_of(table.append(rows((number, "a")))) == [(number, "a")]
+    assert sorted(rows_of(table.read())) == [(number, "a") for number in range(12)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+
+
 def test_a_column_is_added_once_and_reads_as_null(warehouse, rows):
     warehouse.save("test/t", rows((1, "a")))
     for _ in range(2):

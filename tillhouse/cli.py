@@ -9,18 +9,18 @@ from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tillhouse.errors import MissingTableError, QualityError
-from tillhouse.jobs import Job, all_jobs, settings_of, writes
+from tillhouse.jobs import Job, all_jobs, call, settings_of, uses_warehouse
+from tillhouse.plans.loads.landing import landing_as_source
 from tillhouse.plans.loads.models import MODELS
 from tillhouse.plans.loads.stars import star_as_source
 from tillhouse.run import Run
 from tillhouse.session import build_session
 from tillhouse.sources.csv_files import read_lines
 from tillhouse.sources.database import read_database
-from tillhouse.sources.tables import read_folder
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.tables import Source, read_folder
 
 _FROM_TEXT = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int}
 
@@ -38,12 +38,13 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(str(error))
 
     spark = SparkSession.getActiveSession() or build_session()
-    if writes(job):
-        settings["run"] = Run.start(
+    run = None
+    if args.warehouse:
+        run = Run.start(
             spark, args.warehouse, run_id=args.run_id, time=args.run_time, strict=args.strict
         )
     try:
-        result = job(spark, _source(spark, args), **settings)
+        result = call(job, spark, _source(spark, args, run), run, **settings)
     except (MissingTableError, QualityError) as error:
         print(f"{args.job}: {error}", file=sys.stderr)
         return 1
@@ -51,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=60)
-    failures = settings["run"].failures() if writes(job) else []
+    failures = run.failures() if run else []
     if failures:
         print(f"{args.job}: failed {', '.join(failures)}", file=sys.stderr)
     return 1 if failures else 0
@@ -65,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = parser.add_argument_group("input (later kinds override earlier ones)").add_argument
     add("--source", metavar="FOLDER", help="a folder with one <table>.parquet per table")
-    add("--layer", choices=["source", *MODELS], help="a layer of the warehouse")
+    add("--layer", choices=["source", "raw", *MODELS], help="a layer of the warehouse")
     add("--database", metavar="FILE", type=Path, help="JSON with Spark's JDBC options and the url")
     add("--payment-files", metavar="FOLDER", help="a folder of delivered CSV files")
 
@@ -92,8 +93,8 @@ def _chosen_job(args: argparse.Namespace, jobs: Mapping[str, Job]) -> tuple[Job,
     if args.job not in jobs:
         raise ValueError(f"there is no job {args.job}; run without arguments to list them")
     job = jobs[args.job]
-    if (writes(job) or args.layer) and not args.warehouse:
-        raise ValueError("--warehouse is needed to write, and to read a --layer")
+    if (uses_warehouse(job) or args.layer) and not args.warehouse:
+        raise ValueError("--warehouse is needed for this job or this input")
     known, settings = settings_of(job), {}
     for name, _, text in (assignment.partition("=") for assignment in args.set):
         if name not in known:
@@ -108,14 +109,16 @@ def _chosen_job(args: argparse.Namespace, jobs: Mapping[str, Job]) -> tuple[Job,
     return job, settings
 
 
-def _source(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:
+def _source(spark: SparkSession, args: argparse.Namespace, run: Run | None) -> Source:
     parts = []
     if args.source:
         parts.append(read_folder(spark, args.source))
     if args.layer == "source":
-        parts.append(Warehouse(spark, args.warehouse).read_layer(args.layer))
+        parts.append(run.warehouse.read_layer(args.layer))
+    elif args.layer == "raw":
+        parts.append(landing_as_source(run))
     elif args.layer:
-        parts.append(star_as_source(Warehouse(spark, args.warehouse), MODELS[args.layer]))
+        parts.append(star_as_source(run.warehouse, MODELS[args.layer]))
     if args.database:
         options = json.loads(args.database.read_text(encoding="utf-8"))
         parts.append(read_database(spark, options.pop("url"), options))

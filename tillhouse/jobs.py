@@ -1,36 +1,56 @@
-"""The library's jobs by name: the public functions that take a session and a source."""
+"""The library's jobs by name.
+
+A job is a public function that returns a DataFrame and needs nothing but some of a session, a
+source and a run. Its keyword-only parameters are its settings.
+"""
 
 import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import plans, streaming
+from tillhouse.run import Run
+from tillhouse.sources.tables import Source
 
 Job = Callable[..., DataFrame]
 
+_CONTEXT = ("spark", "source", "run")
+
 
 def all_jobs() -> dict[str, Job]:
     """Every job, in the order of its module and name."""
-    jobs = {}
-    for package in (plans, streaming):
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                parameters = list(inspect.signature(function).parameters)
-                is_own = function.__module__ == found.name and not name.startswith("_")
-                if is_own and parameters[:2] == ["spark", "source"]:
-                    jobs[name] = function
-    return jobs
+    return {
+        name: function
+        for package in (plans, streaming)
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
+        if function.__module__ == module.name and _is_job(function)
+    }
+
+
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    needs = signature.parameters.keys() - settings_of(function).keys()
+    is_public = not function.__name__.startswith("_")
+    return is_public and signature.return_annotation is DataFrame and needs <= set(_CONTEXT)
 
 
 def settings_of(job: Job) -> dict[str, inspect.Parameter]:
-    """A job's own settings, which are its keyword-only parameters."""
+    """A job's settings by name."""
     parameters = inspect.signature(job).parameters
     return {name: value for name, value in parameters.items() if value.kind == value.KEYWORD_ONLY}
 
 
-def writes(job: Job) -> bool:
-    """Whether a job writes to a warehouse."""
+def uses_warehouse(job: Job) -> bool:
+    """Whether a job takes a run."""
     return "run" in inspect.signature(job).parameters
+
+
+def call(job: Job, spark: SparkSession, source: Source, run: Run | None, **settings) -> DataFrame:
+    """Run a job, passing it as much of the session, the source and the run as it takes."""
+    taken = inspect.signature(job).parameters
+    context = {name: value for name, value in zip(_CONTEXT, (spark, source, run)) if name in taken}
+    return job(**context, **settings)

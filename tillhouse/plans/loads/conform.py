@@ -10,10 +10,11 @@ from tillhouse import schemas
 from tillhouse.functions.dates import clock_from_key, date_from_key
 from tillhouse.operators.merge import append_missing
 from tillhouse.plans.loads.models import OLAP, STAR
+from tillhouse.plans.quality.stars import stored_star_validation
 from tillhouse.run import Run
 from tillhouse.session import concurrently
 from tillhouse.sources.tables import Source, read_table
-from tillhouse.sources.warehouse import Warehouse, by_id_range
+from tillhouse.sources.warehouse import by_id_range
 
 # The analytical copy of archived facts is older than regions and has no column for them.
 ARCHIVE = schemas.with_columns(
@@ -35,8 +36,9 @@ def distinct_facts(facts: DataFrame) -> DataFrame:
     return facts.where(F.isnotnull("sale_id")).distinct()
 
 
-def copy_star_to_olap(warehouse: Warehouse) -> None:
-    """Make the analytical star a copy of the integer-keyed one. No row is shuffled."""
+def star_to_olap_copy(run: Run) -> DataFrame:
+    """Make the analytical star a copy of the stored star, without a shuffle, and validate it."""
+    warehouse = run.warehouse
 
     def copy(name: str) -> None:
         rows = warehouse.read(f"{STAR.layer}/{name}")
@@ -45,6 +47,7 @@ def copy_star_to_olap(warehouse: Warehouse) -> None:
     *dimensions, facts = OLAP.schemas
     concurrently(warehouse.spark, [partial(copy, name) for name in dimensions])
     copy(facts)
+    return stored_star_validation(run, layer=OLAP.layer)
 
 
 def star_to_olap_conform(spark: SparkSession, source: Source, run: Run | None = None) -> DataFrame:

@@ -4,17 +4,15 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.errors import MissingTableError, QualityError
-from tillhouse.functions.parsing import parse_integer
-from tillhouse.plans.loads.conform import copy_star_to_olap
+from tillhouse.plans.loads.conform import star_to_olap_copy
 from tillhouse.plans.loads.dimensions import load_dimensions
 from tillhouse.plans.loads.facts import load_facts
-from tillhouse.plans.loads.landing import land_source
-from tillhouse.plans.loads.models import OLAP, STAR
-from tillhouse.plans.quality.layers import table_sizes
-from tillhouse.plans.quality.stars import validate_layer
+from tillhouse.plans.loads.landing import land_source, landing_as_source
+from tillhouse.plans.loads.models import STAR
+from tillhouse.plans.quality.layers import warehouse_table_sizes
+from tillhouse.plans.quality.stars import stored_star_validation
 from tillhouse.run import FAILED, PASSED, Run
 from tillhouse.sources.tables import Source
 
@@ -32,12 +30,11 @@ def nightly_run(
     safe to repeat, and one that fails is tried twice more.
     """
     run = run or Run.start(spark)
-    warehouse = run.warehouse
     stages = {
         "landing": lambda: land_source(run, source),
-        "star_dimensions": lambda: load_dimensions(warehouse, STAR, _landed_inputs(run)),
+        "star_dimensions": lambda: load_dimensions(run.warehouse, STAR, landing_as_source(run)),
         "star_facts": lambda: _load_star_facts(run),
-        "olap": lambda: _load_olap(run),
+        "olap": lambda: star_to_olap_copy(run),
     }
     if stop_after is not None and stop_after not in stages:
         raise ValueError(f"stop_after must be one of {', '.join(stages)}")
@@ -47,7 +44,7 @@ def nightly_run(
             _run_stage(run, name, stage)
         if name == stop_after:
             break
-    return table_sizes(warehouse, ["raw", STAR.layer, OLAP.layer])
+    return warehouse_table_sizes(run)
 
 
 def nightly_run_resume(spark: SparkSession, source: Source, run: Run | None = None) -> DataFrame:
@@ -71,22 +68,7 @@ def _run_stage(run: Run, name: str, stage: Callable[[], object]) -> None:
             return
 
 
-def _landed_inputs(run: Run) -> dict[str, DataFrame]:
-    """The raw layer as the star load reads it. A full landing has each id once, in id order."""
-    landed = run.warehouse.read_layer("raw")
-    for entity in ("sales", "clients", "products"):
-        rows = landed[f"ops_{entity}"]
-        arrival = {"row_no": parse_integer(rows.columns[0]), "load_date": F.lit(run.time.date())}
-        landed[f"raw_{entity}"] = rows.withColumns(arrival)
-    return landed
-
-
 def _load_star_facts(run: Run) -> None:
-    landed = _landed_inputs(run)
+    landed = landing_as_source(run)
     load_facts(run.warehouse, STAR, landed["raw_sales"], landed["ops_payments"])
-    validate_layer(run, STAR.layer)
-
-
-def _load_olap(run: Run) -> None:
-    copy_star_to_olap(run.warehouse)
-    validate_layer(run, OLAP.layer)
+    stored_star_validation(run, layer=STAR.layer)

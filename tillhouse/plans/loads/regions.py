@@ -14,7 +14,7 @@ from tillhouse.operators.keys import with_keys
 from tillhouse.plans.loads.dimensions import load_regions, region_members
 from tillhouse.plans.loads.landing import land
 from tillhouse.plans.loads.models import OLAP, STAR, Model
-from tillhouse.plans.quality.layers import check_layer_revenue, region_totals_by_layer
+from tillhouse.plans.quality.layers import layer_revenue_check, region_totals_by_layer
 from tillhouse.plans.reports.totals import totals_by
 from tillhouse.run import Run
 from tillhouse.session import concurrently
@@ -63,7 +63,7 @@ def roll_out_regions(
             *[partial(_link_facts, warehouse, model, filled, regions) for model in (STAR, OLAP)],
         ],
     )
-    run.report("region_totals_by_layer", region_totals_by_layer(warehouse))
+    region_totals_by_layer(run)
     assigned = filled.select(
         "sale_id", "total_amount", "region_id", F.isnull("mapped").alias("defaulted")
     )
@@ -119,7 +119,7 @@ def rename_regions(run: Run, regions: DataFrame, names: Mapping[int, tuple[str,
             *[partial(_rebuild_dimension, warehouse, model, regions) for model in (STAR, OLAP)],
         ],
     )
-    check_layer_revenue(run)
+    layer_revenue_check(run)
     totals = totals_by(warehouse.read("star/fact_sales"), "region_key")
     return (
         warehouse.read("star/dim_region")

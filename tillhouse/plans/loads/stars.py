@@ -12,7 +12,7 @@ from tillhouse.plans.loads.conform import with_native_keys
 from tillhouse.plans.loads.dimensions import load_dimensions
 from tillhouse.plans.loads.facts import load_facts
 from tillhouse.plans.loads.models import OLAP, STAR, Model
-from tillhouse.plans.quality.stars import validate_layer
+from tillhouse.plans.quality.stars import stored_star_validation
 from tillhouse.plans.raw_rows import landed_before
 from tillhouse.run import Run
 from tillhouse.sources.tables import Source, read_tables
@@ -73,7 +73,7 @@ def star_warehouse_load(spark: SparkSession, source: Source, run: Run | None = N
     """Load and validate the integer-keyed star, and show each fact with its dimensions' names."""
     run = run or Run.start(spark)
     load_star(run.warehouse, STAR, read_tables(spark, source, INPUTS))
-    validate_layer(run, STAR.layer)
+    stored_star_validation(run, layer=STAR.layer)
     facts = facts_with(
         run.warehouse,
         STAR,
@@ -108,7 +108,7 @@ def olap_warehouse_load(spark: SparkSession, source: Source, run: Run | None = N
     tables = read_tables(spark, source, INPUTS)
     OLAP.empty(run.warehouse)
     load_star(run.warehouse, OLAP, tables)
-    validate_layer(run, OLAP.layer)
+    stored_star_validation(run, layer=OLAP.layer)
     facts = facts_with(
         run.warehouse,
         OLAP,

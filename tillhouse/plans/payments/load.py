@@ -59,7 +59,7 @@ def payment_file_load(spark: SparkSession, source: Source, run: Run | None = Non
 
 def _accept_delivery(run: Run, inputs: dict[str, DataFrame]) -> DataFrame:
     """Clean the files, account for every line, and return the records that can load."""
-    spark = run.warehouse.spark
+    spark = run.spark
     cleaned = staged(files.clean_lines(inputs["payment_file_lines"]))
     checked = files.for_loading(cleaned)
     delivered = files.records(checked)

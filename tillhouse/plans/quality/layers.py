@@ -1,11 +1,10 @@
 """Comparing layers with each other, to show where sales were lost or have drifted."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
+from tillhouse.errors import MissingTableError
 from tillhouse.functions.money import TOTAL, total, totals_agree
 from tillhouse.operators.columns import parsed
 from tillhouse.operators.figures import side_by_side, stacked
@@ -14,36 +13,37 @@ from tillhouse.plans.reports.regions import with_region_labels
 from tillhouse.plans.reports.totals import totals_by
 from tillhouse.run import Run
 from tillhouse.sources.tables import Source, read_table
-from tillhouse.sources.warehouse import Warehouse
 
 STAR_LAYERS = ["star", "olap"]
 
 
-def table_sizes(warehouse: Warehouse, layers: Iterable[str]) -> DataFrame:
-    """The row count of each table in the layers, and the revenue of those that hold sales."""
-    parts, labels = [], []
-    for layer in layers:
-        for name, rows in warehouse.read_layer(layer).items():
-            amounts = [column for column in rows.columns if column == "total_amount"]
-            label = [f"'{layer}' AS layer", f"'{name}' AS table_name"]
-            parts.append(parsed(rows.selectExpr(*label, "1 AS present", *amounts), schemas.SALES))
-            labels.append(f"('{layer}', '{name}', {0 if amounts else 'NULL'})")
-    # A row for each table, so that an empty one is listed too.
-    every_table = warehouse.spark.sql(
-        f"VALUES {', '.join(labels)} AS tables(layer, table_name, total_amount)"
-    )
+def warehouse_table_sizes(run: Run) -> DataFrame:
+    """The rows in each table of the raw layer and both stars, and the revenue of their sales."""
+    tables = {
+        (layer, name): rows
+        for layer in ["raw", *STAR_LAYERS]
+        for name, rows in run.warehouse.read_layer(layer).items()
+    }
+    if not tables:
+        raise MissingTableError(f"Nothing has been loaded into {run.warehouse.root.location}")
+    counted, blanks = [], []
+    for (layer, name), rows in tables.items():
+        label = [f"'{layer}' AS layer", f"'{name}' AS table_name"]
+        amount = ["total_amount"] if "total_amount" in rows.columns else []
+        counted.append(parsed(rows.selectExpr(*label, "1 AS size", *amount), schemas.SALES))
+        blanks.append(f"('{layer}', '{name}', 0, {0 if amount else 'NULL'})")
+    # One row for each table that adds nothing, so that an empty table is listed too.
+    listed = f"VALUES {', '.join(blanks)} AS blanks(layer, table_name, size, total_amount)"
     return (
-        stacked([every_table, *parts])
+        stacked([run.spark.sql(listed), *counted])
         .groupBy("layer", "table_name")
-        .agg(
-            F.count("present").alias("row_count"),
-            F.sum("total_amount").cast(TOTAL).alias("revenue"),
-        )
+        .agg(F.sum("size").alias("row_count"), F.sum("total_amount").cast(TOTAL).alias("revenue"))
     )
 
 
-def region_totals_by_layer(warehouse: Warehouse) -> DataFrame:
-    """Sales and revenue per region id in the source, the raw layer and both stars."""
+def region_totals_by_layer(run: Run) -> DataFrame:
+    """Report sales and revenue per region in the stored source, the raw layer and both stars."""
+    warehouse = run.warehouse
     totals = {
         layer: totals_by(parsed(warehouse.read(f"{layer}/ops_sales"), schemas.SALES), "region_id")
         for layer in ("source", "raw")
@@ -51,13 +51,14 @@ def region_totals_by_layer(warehouse: Warehouse) -> DataFrame:
     for layer in STAR_LAYERS:
         by_key = totals_by(warehouse.read(f"{layer}/fact_sales"), "region_key")
         totals[layer] = by_key.join(warehouse.read(f"{layer}/dim_region"), "region_key", "left")
-    return stacked(
+    report = stacked(
         rows.select(F.lit(layer).alias("layer"), "region_id", "sales_count", "revenue")
         for layer, rows in totals.items()
     )
+    return run.report("region_totals_by_layer", report)
 
 
-def check_layer_revenue(run: Run) -> DataFrame:
+def layer_revenue_check(run: Run) -> DataFrame:
     """Report whether both stars hold the stored source's revenue to the cent."""
     tables = {"source": "ops_sales"} | dict.fromkeys(STAR_LAYERS, "fact_sales")
     revenues = [

@@ -70,11 +70,11 @@ def _range(key: str) -> Column:
     return F.concat(F.min(key).cast("string"), F.lit(" - "), F.max(key).cast("string"))
 
 
-def validate_layer(run: Run, layer: str) -> DataFrame:
+def stored_star_validation(run: Run, *, layer: str = "star") -> DataFrame:
     """Report on a stored star. The run fails if it is empty or has orphan facts."""
-    tables = run.warehouse.read_layer(layer)
-    dimensions = {name: tables[table] for name, table in DIMENSIONS.items()}
-    return _report(run, layer, star_figures(tables["fact_sales"], dimensions))
+    read = run.warehouse.read
+    dimensions = {name: read(f"{layer}/{table}") for name, table in DIMENSIONS.items()}
+    return _report(run, layer, star_figures(read(f"{layer}/fact_sales"), dimensions))
 
 
 def _report(run: Run, subject: str, figures: DataFrame) -> DataFrame:

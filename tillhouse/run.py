@@ -50,6 +50,11 @@ class Run:
         warehouse = Warehouse(spark, location or fresh_location(spark, "warehouse"))
         return cls(warehouse, run_id, time, strict)
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the run works in."""
+        return self.warehouse.spark
+
     def report(self, name: str, rows: DataFrame, failed: Column | None = None) -> DataFrame:
         """Add ``rows`` to the table ``reports/<name>``, stamped with this run, and return them.
 

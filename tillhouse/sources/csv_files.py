@@ -1,53 +1,51 @@
 """Delivered CSV files as numbered lines, and cleaned rows as CSV."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.errors import QualityError
 from tillhouse.functions.parsing import parse_integer
 from tillhouse.sources.scratch import staged
 
+log = logging.getLogger(__name__)
+
 
 def read_lines(spark: SparkSession, location: str | list[str]) -> DataFrame:
     """The files at ``location`` as ``file_id``, ``line_no`` and ``line`` (null unless UTF-8).
 
     The digits in a file's name are its id, as in ``payments_20250701_002.csv``; later files must
-    have higher ones. A large file is read in blocks by many tasks, and its lines are numbered from
-    the sizes of the blocks before.
+    have higher ones. A file without a number of its own gets a null id, and loads refuse it. A
+    large file is read in blocks by many tasks, and numbered from the sizes of the blocks before.
     """
     lines = staged(
         spark.read.text(location).select(
-            "_metadata.file_path",
-            parse_integer(F.regexp_replace("_metadata.file_name", r"\D+", "")).alias("file_id"),
+            F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
             F.try_validate_utf8("value").alias("line"),
         )
     )
-    _require_distinct_ids(lines)
-    earlier = Window.partitionBy("file_id").orderBy("block")
-    shifts = (
-        lines.groupBy("file_id", "block")
+    blocks = staged(_blocks(lines))
+    unnumbered = blocks.where(F.isnull("file_id")).first()
+    if unnumbered:
+        log.warning("Not every file has a number of its own, for example %s", unnumbered.path)
+    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
+    return lines.join(blocks, ["path", "block"]).select("file_id", line_no, "line")
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """For each block, the id of its file and what turns its serial numbers into line numbers."""
+    name = F.substring_index("path", "/", -1)
+    number = parse_integer(F.regexp_replace(name, r"%\p{XDigit}{2}|\D", ""))
+    namesakes = Window.partitionBy(number)
+    is_own = F.min("path").over(namesakes) == F.max("path").over(namesakes)
+    through = F.sum("size").over(Window.partitionBy(number, "path").orderBy("block"))
+    return (
+        lines.groupBy("path", "block")
         .agg(F.count("*").alias("size"), F.max("serial").alias("last"))
-        .select("file_id", "block", (F.sum("size").over(earlier) - F.col("last")).alias("shift"))
-    )
-    line_no = F.col("serial") + F.col("shift")
-    return lines.join(shifts, ["file_id", "block"]).select(
-        "file_id", line_no.alias("line_no"), "line"
-    )
-
-
-def _require_distinct_ids(lines: DataFrame) -> None:
-    clash = (
-        lines.select("file_id", "file_path")
-        .distinct()
-        .groupBy("file_id")
-        .agg(F.count("*").alias("files"), F.min("file_path").alias("path"))
-        .where(F.isnull("file_id") | (F.col("files") > 1))
-        .first()
+        .withColumns({"file_id": F.when(is_own, number), "shift": through - F.col("last")})
     )
-    if clash:
-        raise QualityError(f"The name of {clash.path} has no number of its own")
 
 
 def write_csv(rows: DataFrame, location: str) -> None:

@@ -7,6 +7,7 @@ Nothing is ever deleted here: ``Table.unused_folders`` tells what may be expired
 """
 
 import json
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
@@ -22,6 +23,7 @@ from tillhouse.sources.folders import Folder
 
 IDS_PER_PARTITION = 50_000_000
 MAX_ID_PARTITIONS = 4096
+MAX_FOLDERS_PER_PARTITION = 64
 
 _PARTITION = "part"
 _FILES_PER_TASK = 8
@@ -135,7 +137,7 @@ class Table:
         if batch and batch.number <= version.batches.get(batch.feed, -1):
             return self._scan(version, [])
         written = self._write(version, rows)
-        self._publish(version, batch, folders=version.folders + written)
+        self._publish(version, batch, folders=self._compacted(version) + written)
         return self._scan(version, written)
 
     def replace(
@@ -187,6 +189,15 @@ class Table:
                 found.append(write)
         return [(self._data / folder).location for folder in found if folder not in current]
 
+    def _compacted(self, version: _Version) -> list[str]:
+        """The version's folders, after merging those of partitions that many appends have split."""
+        pieces = Counter(map(_partition_of, version.folders))
+        split = {name for name, count in pieces.items() if count >= MAX_FOLDERS_PER_PARTITION}
+        if not split:
+            return version.folders
+        kept = [folder for folder in version.folders if _partition_of(folder) not in split]
+        return kept + self._write(version, self.clustered(self.read(split), split))
+
     def _write(self, version: _Version, rows: DataFrame) -> list[str]:
         rows = aligned(rows, StructType.fromJson(version.schema))
         write = uuid4().hex
@@ -210,8 +221,8 @@ class Table:
         return F.expr(f"coalesce(cast({version.partition_by} AS string), 'none')")
 
     def _latest(self) -> _Version:
-        names = self._versions.names()
-        return self._version(names[-1]) if names else _Version()
+        name = self._versions.last_name("*.json")
+        return self._version(name) if name else _Version()
 
     def _version(self, file_name: str) -> _Version:
         return _Version(**json.loads(self._versions.read_text(file_name)))

@@ -30,20 +30,16 @@ def stream_region_hourly_revenue(
     return run.warehouse.read(dashboards.HOURLY_SALES)
 
 
-def stream_raw_quality_monitor(
-    spark: SparkSession, source: Source, run: Run, *, inbox: str, every: str | None = None
-) -> DataFrame:
+def stream_raw_quality_monitor(run: Run, *, inbox: str, every: str | None = None) -> DataFrame:
     """Track each night's repeats, unreadable fields and late sales as raw rows arrive."""
-    raw_sales = follow(spark, inbox, "raw_sales")
+    raw_sales = follow(run.spark, inbox, "raw_sales")
     dashboards.monitor_landing_quality(raw_sales, run.warehouse, every).awaitTermination()
     return run.warehouse.read(dashboards.LANDING_QUALITY)
 
 
-def stream_sale_payment_match(
-    spark: SparkSession, source: Source, run: Run, *, inbox: str, every: str | None = None
-) -> DataFrame:
+def stream_sale_payment_match(run: Run, *, inbox: str, every: str | None = None) -> DataFrame:
     """Match sales with their payments as both arrive, and show those unpaid within a day."""
-    sales, paid = (follow(spark, inbox, table) for table in ("ops_sales", "ops_payments"))
+    sales, paid = (follow(run.spark, inbox, table) for table in ("ops_sales", "ops_payments"))
     payments.match_payments(sales, paid, run.warehouse, every).awaitTermination()
     return run.warehouse.read(payments.MATCHES)
 

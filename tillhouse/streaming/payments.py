@@ -1,5 +1,6 @@
 """Loading payment files as they arrive, and matching payments with their sales."""
 
+import re
 from datetime import timedelta
 from functools import partial
 
@@ -64,7 +65,8 @@ def upsert_csv_files(folder: str, warehouse: Warehouse, every: str | None = None
     spark, name = warehouse.spark, "payment_files"
 
     def load(batch: DataFrame, number: int) -> None:
-        paths = [file.path for file in batch.collect()]
+        # Spark takes a path for a pattern, so brackets and the like in a name are escaped.
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file.path) for file in batch.collect()]
         if paths:
             _load_lines(warehouse, name, read_lines(spark, paths), number)
 
