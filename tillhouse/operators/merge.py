@@ -7,10 +7,11 @@ must follow from the key.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import aligned
 from tillhouse.operators.dedup import last_per_key
-from tillhouse.operators.joins import without_keys
+from tillhouse.operators.joins import fits_broadcast, without_keys
 from tillhouse.operators.keys import with_keys
 from tillhouse.sources.scratch import cached
 from tillhouse.sources.warehouse import Table
@@ -64,11 +65,16 @@ def upsert(
 
 
 def upsert_newest(table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
-    """Keep for each key the row, stored or new, that is last in ``order``.
+    """Keep for each key the row, stored or new, that is last in ``order``. No key is null.
 
-    The outcome does not depend on the order in which batches arrive.
+    The outcome does not depend on the order in which batches arrive. With a batch that is small
+    enough to broadcast, the stored rows of other keys are copied without a shuffle.
     """
     partitions = table.partitions_of(rows)
-    stored = table.read(partitions)
-    merged = last_per_key(stored.unionByName(aligned(rows, stored.schema)), key, order)
-    table.replace(table.clustered(merged, partitions), partitions)
+    stored, keys = table.read(partitions), rows.select(*key)
+    contested, untouched = stored, stored.limit(0)
+    if fits_broadcast(keys):
+        contested = stored.join(F.broadcast(keys), list(key), "semi")
+        untouched = stored.join(F.broadcast(keys), list(key), "anti")
+    newest = last_per_key(contested.unionByName(aligned(rows, stored.schema)), key, order)
+    table.replace(table.clustered(untouched.unionByName(newest), partitions), partitions)

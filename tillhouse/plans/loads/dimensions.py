@@ -171,6 +171,12 @@ def load_regions(warehouse: Warehouse, model: Model, regions: DataFrame) -> None
     upsert(table, region_members(regions), ["region_id"], surrogate="region_key")
 
 
+def region_keys(warehouse: Warehouse, model: Model) -> DataFrame:
+    """The key of each region id. While the dimension is being rebuilt, that is its newest."""
+    members = model.table(warehouse, "dim_region").read()
+    return members.groupBy("region_id").agg(F.max("region_key").alias("region_key"))
+
+
 def load_dimensions(warehouse: Warehouse, model: Model, tables: Mapping[str, DataFrame]) -> None:
     """Load all six dimensions side by side."""
     inputs = {

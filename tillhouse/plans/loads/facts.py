@@ -12,6 +12,7 @@ from tillhouse.operators.columns import parsed, readable, where_parsed
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import insert_absent
+from tillhouse.plans.loads.dimensions import region_keys
 from tillhouse.plans.loads.models import Model
 from tillhouse.plans.raw_rows import SALE_ESSENTIALS
 from tillhouse.run import Run
@@ -97,7 +98,7 @@ def load_facts(
         return model.table(warehouse, name).read()
 
     screened = staged(screen_sales(raw_sales, dimension("dim_customer"), dimension("dim_product")))
-    regions = dimension("dim_region").select("region_id", "region_key")
+    regions = region_keys(warehouse, model)
     keyed = lookup(loadable_sales(screened), {"region_id": regions}).select(
         "sale_id",
         "row_no",

@@ -11,7 +11,7 @@ from tillhouse.functions.text import normalized
 from tillhouse.operators.columns import readable
 from tillhouse.operators.joins import lookup, measured
 from tillhouse.operators.keys import with_keys
-from tillhouse.plans.loads.dimensions import load_regions, region_members
+from tillhouse.plans.loads.dimensions import load_regions, region_keys, region_members
 from tillhouse.plans.loads.landing import land
 from tillhouse.plans.loads.models import OLAP, STAR, Model
 from tillhouse.plans.quality.layers import layer_revenue_check, region_totals_by_layer
@@ -42,7 +42,7 @@ def roll_out_regions(
 
     ``sale_regions`` has one ``region_id`` per ``sale_id``. A sale that it lacks keeps the region
     it has, or gets ``default``. Columns are added only where missing, so this can be repeated.
-    Returns each sale with its region, and whether that was ``defaulted``.
+    Returns each sale with its region, with ``defaulted`` true if ``sale_regions`` lacks it.
     """
     warehouse = run.warehouse
     sales = warehouse.table("source/ops_sales")
@@ -74,7 +74,7 @@ def roll_out_regions(
 
 def _link_facts(warehouse: Warehouse, model: Model, sales: DataFrame, regions: DataFrame) -> None:
     load_regions(warehouse, model, regions)
-    members = model.table(warehouse, "dim_region").read().select("region_id", "region_key")
+    members = region_keys(warehouse, model)
     keys = lookup(sales.select("sale_id", "region_id"), {"region_id": members})
     facts = model.table(warehouse, "fact_sales")
     facts.add_column("region_key", schemas.BIGINT)

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.session import session_setting
 from tillhouse.sources.folders import Folder
 
+# Staged columns are mostly ids, for which building dictionaries costs time and saves no space.
+_QUICK_ENCODING = {"parquet.enable.dictionary": "false", "parquet.writer.version": "v2"}
+
 _ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _PERSISTING = threading.Lock()
 
@@ -47,7 +50,7 @@ def staged(rows: DataFrame) -> DataFrame:
     The copy lasts until Spark ends.
     """
     location = fresh_location(rows.sparkSession, "staging")
-    rows.write.parquet(location)
+    rows.write.options(**_QUICK_ENCODING).parquet(location)
     Folder(rows.sparkSession, location).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 

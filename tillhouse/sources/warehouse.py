@@ -21,8 +21,8 @@ from tillhouse.errors import ConcurrentWriteError, MissingTableError
 from tillhouse.operators.columns import aligned
 from tillhouse.sources.folders import Folder
 
-IDS_PER_PARTITION = 50_000_000
-MAX_ID_PARTITIONS = 4096
+IDS_PER_PARTITION = 500_000_000
+MAX_ID_PARTITIONS = 256
 MAX_FOLDERS_PER_PARTITION = 64
 
 _PARTITION = "part"
@@ -35,7 +35,10 @@ def by_month(column: str) -> str:
 
 
 def by_id_range(column: str, width: int = IDS_PER_PARTITION) -> str:
-    """Partition a table by ranges of an id, so that a batch of recent ids touches few of them."""
+    """Partition a table by ranges of an id, so that a batch of recent ids touches few of them.
+
+    The ranges wrap around, which bounds the number of partitions however scattered the ids are.
+    """
     return f"pmod({column} div {width}, {MAX_ID_PARTITIONS})"
 
 
@@ -178,7 +181,7 @@ class Table:
         self._publish(_Version(self._current().number))
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced versions and stopped writes, which the table no longer needs."""
+        """Folders of replaced versions and stopped writes. Ask while nothing is writing."""
         current = set(self._latest().folders)
         partly_used = {folder.partition("/")[0] for folder in current} - current
         found = []

@@ -14,6 +14,7 @@ from tillhouse.plans.raw_rows import SALE_ESSENTIALS
 from tillhouse.plans.reports.regions import with_region_labels
 from tillhouse.plans.reports.totals import totals_by
 from tillhouse.session import session_setting
+from tillhouse.sources.scratch import cached
 from tillhouse.sources.warehouse import Batch, Warehouse, by_month
 from tillhouse.streaming.batches import for_each_batch
 
@@ -87,9 +88,10 @@ def monitor_landing_quality(
     quality = warehouse.create(LANDING_QUALITY, per_night(log.read()).schema)
 
     def count(batch: DataFrame, number: int) -> None:
-        months = log.partitions_of(batch)
-        log.append(log.clustered(inspected(batch), months), Batch("landing_quality", number))
-        nights = within_range_of(log.read(months), batch, "load_date")
-        upsert(quality, per_night(nights), ["load_date"])
+        with cached(batch.select("load_date").distinct()) as nights:
+            months = log.partitions_of(nights)
+            log.append(log.clustered(inspected(batch), months), Batch("landing_quality", number))
+            logged = within_range_of(log.read(months), nights, "load_date")
+        upsert(quality, per_night(logged), ["load_date"])
 
     return for_each_batch(raw_sales, count, warehouse, "landing_quality", every)
