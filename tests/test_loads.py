@@ -5,6 +5,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     assert_matches_sql,
@@ -125,6 +126,13 @@ def test_the_summary_is_right_after_a_stop_between_its_two_writes(spark, warehou
     assert set(december) < set(summary.inputFiles())
 
 
+def test_absurd_quantities_blank_only_their_own_total(spark, warehouse):
+    sales = raw_sales(spark, *[(n, n, f"2025-01-0{min(n, 2)}", "5") for n in (1, 2, 3)])
+    corrections.reload_months(warehouse, sales.withColumn("quantity", F.lit(str(2**63 - 1))))
+    summary = corrections.refresh_daily_summary(warehouse).orderBy("sale_date")
+    assert rows_of(summary, "total_quantity", "revenue") == [(2**63 - 1, 5), (None, 10)]
+
+
 def test_a_price_change_keeps_the_stored_keys(spark, small_sample, run):
     first = JOBS["price_history_merge"](spark, small_sample, run)
     products = read_folder(spark, small_sample)["ops_products"]
@@ -198,6 +206,14 @@ def test_reports_give_the_same_from_either_star_as_from_the_source(spark, awkwar
             assert bag(JOBS[name](spark, star_as_source(run.warehouse, model))) == expected
 
 
+def test_a_report_on_the_star_joins_only_what_it_uses(spark, awkward, no_broadcast, run, capsys):
+    JOBS["star_region_sales"](spark, awkward, run)
+    star = star_as_source(run.warehouse, MODELS["star"])
+    for name, joins in {"weekly_sales": 0, "customer_purchase_frequency": 1}.items():
+        JOBS[name](spark, star).explain()
+        assert capsys.readouterr().out.count("Join") == joins
+
+
 @pytest.mark.parametrize(
     ("name", "tables", "failures"),
     [

@@ -89,6 +89,20 @@ def test_retried_tasks_give_the_same_rows_and_keys(spark, no_broadcast, warehous
     assert load(lambda rows: rows.mapInArrow(fail_once, rows.schema)) == load(lambda rows: rows)
 
 
+def test_shuffle_output_lost_halfway_is_computed_again_alike(spark, no_broadcast, fixed_partitions):
+    context = spark.sparkContext
+    environment = context._jsc.sc().env()
+    sales = spark.range(4000).selectExpr("id", "if(id % 2 = 0, 1, id) AS client").distinct()
+    joined = lookup(sales, {"client": spark.range(4000).toDF("client")}, "semi")
+    keyed = with_keys(joined, "key", ["id"])
+
+    first_half = context.runJob(keyed.rdd, list, [0, 1, 2, 3])
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    second_half = context.runJob(keyed.rdd, list, [4, 5, 6, 7])
+    assert sorted(row.id for row in first_half + second_half) == list(range(4000))
+    assert len({row.key for row in first_half + second_half}) == 4000
+
+
 @pytest.mark.parametrize(
     "pool", [[7], [0] * 300 + list(range(-300, 300)), range(2**62, 2**62 + 900)]
 )

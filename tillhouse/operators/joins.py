@@ -15,12 +15,17 @@ MAX_HOT_KEYS = 1000
 _SALTS_PER_TASK = 16
 
 
-def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left", *, optional: bool = False
+) -> DataFrame:
     """Join ``rows`` to each table, on the column that the table is listed under.
 
     A table has one row per key. It is broadcast if its size is within the session's limit for
     that. Beyond it the join is shuffled, with the hot keys of ``rows``, such as a guest account or
     null, spread over all tasks. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+
+    With ``optional``, each table is also made unique in the plan. Spark then leaves out a left join
+    whose columns a query does not use.
     """
     hot = hot_keys(rows, [key for key, table in tables.items() if not fits_broadcast(table)])
     salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
@@ -29,12 +34,16 @@ def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left")
         spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
         rows = rows.withColumn("_spread", spread)
     for key, table in tables.items():
-        if key not in hot:
-            rows = rows.join(F.broadcast(table), key, how)
-        elif hot[key]:
-            rows = _salted_join(rows, table, key, how, hot[key], salts)
-        else:
-            rows = rows.join(table, key, how)
+        on = [key]
+        if hot.get(key):
+            is_hot = F.xxhash64(key).isin(hot[key])
+            each_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+            rows = rows.withColumn("_salt", F.when(is_hot, F.col("_spread")).otherwise(0))
+            table = table.withColumn("_salt", F.explode(each_salt))
+            on.append("_salt")
+        if optional:
+            table = table.dropDuplicates(on)
+        rows = rows.join(table if key in hot else F.broadcast(table), on, how).drop("_salt")
     return rows.drop("_spread")
 
 
@@ -77,18 +86,6 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
     return {key: [row.item for row in hot if row.pos == pos] for pos, key in enumerate(keys)}
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str, hot: list[int], salts: int
-) -> DataFrame:
-    is_hot = F.xxhash64(key).isin(hot)
-    each_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return (
-        rows.withColumn("_salt", F.when(is_hot, F.col("_spread")).otherwise(0))
-        .join(table.withColumn("_salt", each_salt), [key, "_salt"], how)
-        .drop("_salt")
-    )
-
-
 def within_range_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key lies between the lowest and the highest of ``others``.
 

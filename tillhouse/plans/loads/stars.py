@@ -14,6 +14,7 @@ from tillhouse.plans.loads.facts import load_facts
 from tillhouse.plans.loads.models import OLAP, STAR, Model
 from tillhouse.plans.quality.stars import stored_star_validation
 from tillhouse.plans.raw_rows import landed_before
+from tillhouse.plans.reports.regions import region_sales_report
 from tillhouse.run import Run
 from tillhouse.sources.tables import Source, read_tables
 from tillhouse.sources.warehouse import Warehouse
@@ -28,21 +29,27 @@ def load_star(warehouse: Warehouse, model: Model, tables: Mapping[str, DataFrame
     load_facts(warehouse, model, tables["raw_sales"], tables["ops_payments"])
 
 
-def facts_with(warehouse: Warehouse, model: Model, **attributes: list[str]) -> DataFrame:
+def facts_with(
+    warehouse: Warehouse, model: Model, *, optional: bool = False, **attributes: list[str]
+) -> DataFrame:
     """The stored facts with attributes of their dimensions, as in ``dim_product=["price"]``."""
     dimensions = {}
     for name, columns in attributes.items():
         key = model.schemas[name].names[0]
         dimensions[key] = warehouse.read(f"{model.layer}/{name}").select(key, *columns)
-    return lookup(warehouse.read(f"{model.layer}/fact_sales"), dimensions)
+    return lookup(warehouse.read(f"{model.layer}/fact_sales"), dimensions, optional=optional)
 
 
 def star_as_source(warehouse: Warehouse, model: Model) -> dict[str, DataFrame]:
-    """A stored star in the shape of the shop's tables, so that the sales reports can run on it."""
+    """A stored star in the shape of the shop's tables, so that the sales reports can run on it.
+
+    A report joins the facts only to those dimensions whose ids it uses.
+    """
     tables = warehouse.read_layer(model.layer)
     facts = facts_with(
         warehouse,
         model,
+        optional=True,
         dim_customer=["client_id"],
         dim_product=["product_id"],
         dim_region=["region_id"],
@@ -165,3 +172,10 @@ def star_incremental_load(
         F.when(F.col("sale_key") <= earlier, 1).otherwise(2).alias("loaded_in_run"),
         "sale_key",
     )
+
+
+def star_region_sales(spark: SparkSession, source: Source, run: Run | None = None) -> DataFrame:
+    """Top the star up from the landings, then report sales by region from the star itself."""
+    run = run or Run.start(spark)
+    load_star(run.warehouse, STAR, read_tables(spark, source, INPUTS))
+    return region_sales_report(spark, star_as_source(run.warehouse, STAR), run)

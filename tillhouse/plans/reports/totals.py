@@ -1,19 +1,21 @@
 """The measures that all sales reports share. Returns count as sales and keep their sign."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.common import ColumnOrName
 from tillhouse.functions.money import ratio, total
+from tillhouse.schemas import BIGINT
 
 MEASURES = ["sales_count", "total_quantity", "revenue"]
 
 
 def totals_by(sales: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """The measures and ``mean_basket`` per key. Spark skips those that a report does not select."""
+    is_wide = sales.schema["quantity"].dataType == BIGINT
     totals = sales.groupBy(*keys).agg(
         F.count("*").alias("sales_count"),
-        F.sum("quantity").alias("total_quantity"),
+        (_wide_sum if is_wide else F.sum)("quantity").alias("total_quantity"),
         F.sum("total_amount").alias("revenue"),
     )
     return totals.withColumn("mean_basket", ratio("revenue", "sales_count"))
@@ -23,7 +25,13 @@ def rolled_up(totals: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """The result of ``totals_by`` added up to coarser keys."""
     totals = totals.groupBy(*keys).agg(
         F.sum("sales_count").alias("sales_count"),
-        F.sum("total_quantity").alias("total_quantity"),
+        _wide_sum("total_quantity").alias("total_quantity"),
         total("revenue").alias("revenue"),
     )
     return totals.withColumn("mean_basket", ratio("revenue", "sales_count"))
+
+
+def _wide_sum(quantity: str) -> Column:
+    """Null if the sum or a part of it exceeds 64 bits, so that one absurd row stops no job."""
+    exact = F.sum(F.col(quantity).cast("decimal(20,0)"))
+    return F.when(F.bool_and(F.isnotnull(quantity)), exact.try_cast(BIGINT))
