@@ -4,10 +4,8 @@ from pathlib import Path
 import pytest
 
 from tests import awkward_shop
-from tests.support import write_tables
+from tests.support import shuffled_joins, write_tables
 from tillhouse import Run, build_session
-from tillhouse.operators import joins
-from tillhouse.session import session_setting
 
 
 @pytest.fixture(scope="session")
@@ -60,8 +58,6 @@ def warehouse(run):
 
 
 @pytest.fixture
-def no_broadcast(spark, monkeypatch):
-    """Every join is shuffled, as it is when the dimensions are large."""
-    monkeypatch.setattr(joins, "ALWAYS_BROADCAST_BYTES", -1)
-    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+def no_broadcast(spark):
+    with shuffled_joins(spark):
         yield

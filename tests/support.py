@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse import schemas
+from tillhouse.session import session_setting
 from tillhouse.sources.warehouse import Table
 
 
@@ -50,9 +51,10 @@ def query(folder, sql):
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(frame, folder, sql):
+def assert_matches_sql(result, folder, sql):
     """Same types and rows. Columns that the SQL leaves out must be valid surrogate keys."""
-    actual, expected = frame.toArrow(), query(folder, sql)
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
+    expected = query(folder, sql)
     for name in set(actual.column_names) - set(expected.column_names):
         keys = actual[name].to_pylist()
         if name == "earlier_key":
@@ -78,6 +80,15 @@ def assert_matches_sql(frame, folder, sql):
         assert all(map(same, got, wanted)), f"{got} != {wanted}"
 
 
+@contextmanager
+def shuffled_joins(spark):
+    """Every join is shuffled, as it is when the dimensions are large."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tillhouse.operators.joins.ALWAYS_BROADCAST_BYTES", -1)
+        with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            yield
+
+
 @contextmanager
 def stopping_before_commit(table_name):
     """Expect a job to stop after it has written files for the table, but before they count."""

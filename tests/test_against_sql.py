@@ -1,33 +1,62 @@
 """Every job that has a SQL statement returns exactly what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql
-from tillhouse import sql
+from tests.support import assert_matches_sql, shuffled_joins
+from tillhouse import QualityError, sql
 from tillhouse.jobs import all_jobs
 
 JOBS = all_jobs()
-STATED = sql.statement_names()
+
+each_stated_job = pytest.mark.parametrize("name", sql.statement_names())
+
+
+def results(request, spark, folder):
+    """The selected jobs' results. They run side by side, as each alone leaves most cores idle."""
+    selected = {item.name for item in request.session.items if item.module is request.module}
+    names = [n for n in sql.statement_names() if any(s.endswith(f"[{n}]") for s in selected)]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {n: pool.submit(lambda job: job(spark, folder).toArrow(), JOBS[n]) for n in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample):
+    return results(request, spark, sample)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward):
+    with shuffled_joins(spark):
+        return results(request, spark, awkward)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty):
+    return results(request, spark, empty)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample(spark, sample, name):
-    assert_matches_sql(JOBS[name](spark, sample), sample, sql.statement(name))
+@each_stated_job
+def test_on_the_sample(on_sample, sample, name):
+    assert_matches_sql(on_sample[name].result(), sample, sql.statement(name))
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_with_shuffled_joins(spark, awkward, no_broadcast, name):
-    assert_matches_sql(JOBS[name](spark, awkward), awkward, sql.statement(name))
+@each_stated_job
+def test_on_awkward_rows_with_shuffled_joins(on_awkward, awkward, name):
+    assert_matches_sql(on_awkward[name].result(), awkward, sql.statement(name))
 
 
-@pytest.mark.parametrize("name", [name for name in STATED if name != "payment_file_load"])
-def test_on_empty_tables(spark, empty, name):
-    assert_matches_sql(JOBS[name](spark, empty), empty, sql.statement(name))
+@each_stated_job
+def test_on_empty_tables(on_empty, empty, name):
+    if name == "payment_file_load":
+        assert isinstance(on_empty[name].exception(), QualityError)
+    else:
+        assert_matches_sql(on_empty[name].result(), empty, sql.statement(name))
 
 
 @pytest.mark.parametrize(
-    "change",
-    ["sales_count + 1 AS sales_count", "mean_basket * 1.00001 AS mean_basket"],
+    "change", ["sales_count + 1 AS sales_count", "mean_basket * 1.00001 AS mean_basket"]
 )
 def test_the_comparison_notices_a_wrong_figure(spark, sample, change):
     wrong = f"SELECT * REPLACE ({change}) FROM ({sql.statement('weekday_sales')})"

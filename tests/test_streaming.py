@@ -1,4 +1,7 @@
-"""Streams across late rows, repeats, restarts and stops in the middle of a batch."""
+"""Streams across late rows, repeats, restarts and stops in the middle of a batch.
+
+The damaged rows and files are made up for the tests.
+"""
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal

@@ -51,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(args.show, truncate=60)
+        result.orderBy(*result.columns).show(args.show, truncate=60)
     failures = run.failures() if run else []
     if failures:
         print(f"{args.job}: failed {', '.join(failures)}", file=sys.stderr)
@@ -78,7 +78,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = parser.add_argument_group("result").add_argument
     add("--output", metavar="FOLDER", help="write the whole result to this new Parquet folder")
-    add("--show", metavar="ROWS", type=int, default=25, help="else print this many rows")
+    add("--show", metavar="ROWS", type=int, default=25, help="else print this many, sorted")
     return parser
 
 

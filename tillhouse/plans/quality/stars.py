@@ -81,28 +81,24 @@ def _report(run: Run, subject: str, figures: DataFrame) -> DataFrame:
     return run.report(f"{subject}_validation", figures, failed=~F.col("passed"))
 
 
-def _archive_dimensions(spark: SparkSession, source: Source, names: list[str]) -> dict:
-    """The keys that archived facts may use: source ids, and dates and times that exist."""
-    facts = read_table(spark, source, "archive_facts")
+def _ids_as(key: str, table: DataFrame) -> DataFrame:
+    """A source table as the dimension of facts that use its ids for keys."""
+    return table.select(F.col(table.columns[0]).alias(key))
 
-    def ids(table: str, key: str) -> DataFrame:
-        rows = read_table(spark, source, table)
-        return rows.select(F.col(rows.columns[0]).alias(key))
 
-    keys = {
-        "date": lambda: facts.select("date_key").where(date_from_key("date_key").isNotNull()),
-        "time": lambda: facts.select("time_key").where(is_time_key("time_key")),
-        "customer": lambda: ids("ops_clients", "customer_key"),
-        "product": lambda: ids("ops_products", "product_key"),
-        "region": lambda: ids("ops_regions", "region_key"),
+def _archive_dimensions(spark: SparkSession, source: Source, facts: DataFrame) -> dict:
+    """The archive has no dimensions. Its keys are source ids, and any date that exists."""
+    return {
+        "date": facts.select("date_key").where(date_from_key("date_key").isNotNull()),
+        "customer": _ids_as("customer_key", read_table(spark, source, "ops_clients")),
+        "product": _ids_as("product_key", read_table(spark, source, "ops_products")),
     }
-    return {name: keys[name]() for name in names}
 
 
 def star_fact_validation(spark: SparkSession, source: Source, run: Run | None = None) -> DataFrame:
     """Validate the archived facts: their size, orphan keys, revenue and distinct buyers."""
-    dimensions = _archive_dimensions(spark, source, ["date", "customer", "product"])
-    figures = star_figures(read_table(spark, source, "archive_facts"), dimensions).select(
+    facts = read_table(spark, source, "archive_facts")
+    figures = star_figures(facts, _archive_dimensions(spark, source, facts)).select(
         "fact_rows",
         "customer_rows",
         "product_rows",
@@ -124,8 +120,8 @@ def olap_warehouse_validation(
     """Validate the analytical star that the source gives, without touching the stored one."""
     names = ["ops_sales", "ops_clients", "ops_products", "ops_payments", "ops_inventory"]
     tables = read_tables(spark, source, names)
-    customers = tables["ops_clients"].select(F.col("client_id").alias("customer_key"))
-    products = tables["ops_products"].select(F.col("product_id").alias("product_key"))
+    customers = _ids_as("customer_key", tables["ops_clients"])
+    products = _ids_as("product_key", tables["ops_products"])
     sales = tables["ops_sales"].select(
         OLAP.date_key("sale_date_time").alias("date_key"),
         OLAP.time_key("sale_date_time").alias("time_key"),
@@ -167,10 +163,14 @@ def olap_warehouse_validation(
 def fact_constraint_check(spark: SparkSession, source: Source) -> DataFrame:
     """Count the archived facts that break each rule of the analytical fact table."""
     facts = read_table(spark, source, "archive_facts")
-    parents = _archive_dimensions(spark, source, ["date", "time", "customer", "product", "region"])
+    parents = [
+        *_archive_dimensions(spark, source, facts).values(),
+        facts.select("time_key").where(is_time_key("time_key")),
+        _ids_as("region_key", read_table(spark, source, "ops_regions")),
+    ]
     required = [name for name in facts.columns if name != "region_key"]
     unique = {name: Key(facts, name) for name in ("sale_key", "sale_id")}
-    foreign = {rows.columns[0]: Key(facts, rows.columns[0], rows) for rows in parents.values()}
+    foreign = {rows.columns[0]: Key(facts, rows.columns[0], rows) for rows in parents}
     nulls = facts.agg(*[F.count_if(F.isnull(name)).alias(f"{name}_absent") for name in required])
     rules = {
         "not_null": (required, "absent"),
@@ -188,7 +188,7 @@ def fact_constraint_check(spark: SparkSession, source: Source) -> DataFrame:
 
 def facts_without_region(spark: SparkSession, source: Source) -> DataFrame:
     """The archived facts that no region report can place, with the cause, for a backfill."""
-    regions = _archive_dimensions(spark, source, ["region"])["region"]
+    regions = _ids_as("region_key", read_table(spark, source, "ops_regions"))
     facts = read_table(spark, source, "archive_facts").select(
         "sale_key", "sale_id", "date_key", "total_amount", "region_key"
     )

@@ -55,6 +55,10 @@ def _all_region_totals(spark: SparkSession, source: Source) -> DataFrame:
     return rolled_up(with_region_labels(totals, read_table(spark, source, "ops_regions")), *LABELS)
 
 
+def _best_first(regions: DataFrame) -> DataFrame:
+    return regions.orderBy(F.desc("revenue"), F.asc_nulls_last("region_id"))
+
+
 def _overall(measure: str) -> Column:
     return F.sum(measure).over(Window.partitionBy())
 
@@ -71,7 +75,7 @@ def region_sales_report(spark: SparkSession, source: Source, run: Run | None = N
     report = _all_region_totals(spark, source).select(
         *LABELS, "sales_count", "revenue", "mean_basket", "total_quantity", *_shares()
     )
-    return (run or Run.start(spark)).report("region_sales", report)
+    return (run or Run.start(spark)).report("region_sales", _best_first(report))
 
 
 def region_sales_by_id(spark: SparkSession, source: Source) -> DataFrame:
@@ -134,7 +138,7 @@ def region_revenue_share(spark: SparkSession, source: Source) -> DataFrame:
         rounded_ratio("revenue", "sales_count", MONEY).alias("mean_basket"),
         share.alias("revenue_pct"),
     )
-    return shares.where(F.isnotnull("region_id"))
+    return _best_first(shares.where(F.isnotnull("region_id")))
 
 
 def region_best_worst_gap(spark: SparkSession, source: Source) -> DataFrame:
@@ -155,16 +159,13 @@ def region_best_worst_gap(spark: SparkSession, source: Source) -> DataFrame:
 def region_revenue_bars(spark: SparkSession, source: Source) -> DataFrame:
     """The rows of a text bar chart of revenue by region, scaled to the best region."""
     length = F.expr(f"CASE WHEN revenue > 0 THEN int({BAR_WIDTH} * revenue div best) ELSE 0 END")
-    return (
-        _known_region_totals(spark, source)
-        .withColumn("best", F.max("revenue").over(Window.partitionBy()))
-        .select(
-            "region_id",
-            fixed_width("region_name", LABEL_WIDTH).alias("label"),
-            "revenue",
-            length.alias("bar_length"),
-            F.repeat(F.lit(BAR), length).alias("bar"),
-        )
+    best = F.max("revenue").over(Window.partitionBy())
+    return _best_first(_known_region_totals(spark, source).withColumn("best", best)).select(
+        "region_id",
+        fixed_width("region_name", LABEL_WIDTH).alias("label"),
+        "revenue",
+        length.alias("bar_length"),
+        F.repeat(F.lit(BAR), length).alias("bar"),
     )
 
 
@@ -175,9 +176,8 @@ def region_daily_sales(spark: SparkSession, source: Source, run: Run | None = No
     daily = totals_by(sales, F.to_date("sale_date_time").alias("sale_date"), "region_id")
     keys = ["sale_date", "region_id", "region_name"]
     series = rolled_up(with_region_labels(daily, read_table(spark, source, "ops_regions")), *keys)
-    series = run.warehouse.save(
-        "summary/region_daily_sales", series.select(*keys, "sales_count", "revenue")
-    )
+    series = series.select(*keys, "sales_count", "revenue").orderBy("sale_date", "region_name")
+    series = run.warehouse.save("summary/region_daily_sales", series)
     coverage = series.agg(
         F.min("sale_date").alias("first_date"),
         F.max("sale_date").alias("last_date"),
