@@ -114,6 +114,15 @@ def test_inserting_never_changes_a_stored_row(warehouse, rows):
     assert rows_of(table.read().orderBy("key"), "id", "value") == [(1, "first"), (30, "new")]
 
 
+def test_numbering_a_load_over_many_partitions_leaves_few_files(spark, warehouse):
+    table = warehouse.create("test/t", KEYED, by_id_range("id", width=100))
+    offered = spark.range(6400).withColumn("value", F.lit("a")).repartition(8)
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        insert_absent(table, offered, ["id"], surrogate="key")
+    assert len(set(rows_of(table.read(), "key"))) == 6400
+    assert len(table.read().inputFiles()) <= 2 * 64
+
+
 def test_appending_what_is_missing_keeps_equal_rows(warehouse, rows):
     table = warehouse.create("test/t", COLUMNS, by_id_range("id"))
     offered = rows((1, "a"), (1, "a"), (1, "a"), (2, None))

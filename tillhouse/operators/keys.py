@@ -1,6 +1,7 @@
 """Surrogate keys without a central counter."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,17 +12,29 @@ _LANES_PER_TASK = 16
 
 
 def with_keys(
-    rows: DataFrame, surrogate: str, natural: Sequence[str], above: Column | int = 0
+    rows: DataFrame,
+    surrogate: str,
+    natural: Sequence[str],
+    above: Column | int = 0,
+    *,
+    group: Column | None = None,
+    groups: int = 1,
 ) -> DataFrame:
     """Give a distinct key greater than ``above`` to each row that has none yet.
 
     The natural key, which must be unique, hashes each row into one of n lanes, and lane i hands
-    out i + 1, i + 1 + n, i + 1 + 2n and so on. Gaps remain only at the top, where lanes end
-    unevenly. It takes one pass, and a retried task hands out the same keys again.
+    out i + 1, i + 1 + n, i + 1 + 2n and so on. Gaps remain where lanes end unevenly. It takes one
+    pass, and a retried task hands out the same keys again.
+
+    If ``group`` takes ``groups`` different values, each keeps to its own share of the lanes. A task
+    then holds few groups, so the same shuffle prepares a write that is partitioned by them.
     """
     lanes = _LANES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    lane = F.pmod(F.xxhash64(*natural), F.lit(ceil(lanes / groups)))
+    if group is not None:
+        lane = F.pmod(F.pmod(F.xxhash64(group), F.lit(lanes)) + lane, F.lit(lanes))
     present = F.col(surrogate) if surrogate in rows.columns else F.lit(None)
-    lane = F.pmod(F.xxhash64(*natural), F.lit(lanes))
-    before = Window.partitionBy(lane).orderBy(*natural).rowsBetween(Window.unboundedPreceding, -1)
-    turn = F.count_if(present.isNull()).over(before)
-    return rows.withColumn(surrogate, F.coalesce(present, turn * lanes + lane + 1 + above))
+    before = Window.partitionBy("_lane").orderBy(*natural)
+    turn = F.count_if(present.isNull()).over(before.rowsBetween(Window.unboundedPreceding, -1))
+    key = F.coalesce(present, turn * lanes + F.col("_lane") + 1 + above)
+    return rows.withColumn("_lane", lane).withColumn(surrogate, key).drop("_lane")

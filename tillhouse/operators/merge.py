@@ -33,8 +33,10 @@ def insert_absent(
     partitions = table.partitions_of(rows if scope is None else scope)
     absent = rows.join(table.read(partitions).select(*key), list(key), "anti")
     if surrogate:
-        absent = with_keys(absent, surrogate, key, table.highest_key(surrogate))
-    table.append(table.clustered(absent, partitions))
+        layout = {"group": table.partition(), "groups": len(partitions)} if partitions else {}
+        table.append(with_keys(absent, surrogate, key, table.highest_key(surrogate), **layout))
+    else:
+        table.append(table.clustered(absent, partitions))
 
 
 def append_missing(table: Table, rows: DataFrame, *, scope: DataFrame | None = None) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.functions.parsing import first_unreadable
+from tillhouse.functions.parsing import first_unreadable, parse_integer
 from tillhouse.functions.text import normalized_or_null
 from tillhouse.operators.columns import parsed, readable, where_parsed
 from tillhouse.operators.dedup import first_per_key
@@ -90,16 +90,18 @@ def load_facts(
 ) -> None:
     """Append a fact for each sale that is not stored yet, from its first loadable row.
 
-    The dimensions must be loaded. A sale whose client or product has not arrived waits in the
-    quarantine, and loads in the first run that finds them.
+    The dimensions must be loaded. The quarantine is replaced by the rows that this load refused. A
+    sale whose client or product has not arrived waits there, until a later load finds them.
     """
 
     def dimension(name: str) -> DataFrame:
         return model.table(warehouse, name).read()
 
+    table = model.table(warehouse, "fact_sales")
+    if not table.is_empty():
+        raw_sales = staged(_without_stored_sales(raw_sales, table.read()))
     screened = staged(screen_sales(raw_sales, dimension("dim_customer"), dimension("dim_product")))
-    regions = region_keys(warehouse, model)
-    keyed = lookup(loadable_sales(screened), {"region_id": regions}).select(
+    keyed = lookup(loadable_sales(screened), {"region_id": region_keys(warehouse, model)}).select(
         "sale_id",
         "row_no",
         model.date_key("sale_date_time").alias("date_key"),
@@ -112,12 +114,17 @@ def load_facts(
     )
     methods = first_payment_methods(payments, dimension("dim_payment_method"))
     facts = first_per_key(keyed, ["sale_id"], ["row_no"]).join(methods, "sale_id", "left")
-    table = model.table(warehouse, "fact_sales")
     append = partial(insert_absent, table, facts, ["sale_id"], surrogate="sale_key", scope=screened)
     quarantine = warehouse.table(f"quarantine/{model.layer}_fact_sales")
     concurrently(warehouse.spark, [append, partial(quarantine.save, refused_sales(screened))])
 
 
+def _without_stored_sales(raw_sales: DataFrame, facts: DataFrame) -> DataFrame:
+    """Most rows that a top-up sees are stored already. Dropping them first spares the rest."""
+    identified = raw_sales.withColumn("id", parse_integer("sale_id"))
+    return lookup(identified, {"id": facts.select(F.col("sale_id").alias("id"))}, "anti").drop("id")
+
+
 def fact_sales_rejects(spark: SparkSession, source: Source, run: Run | None = None) -> DataFrame:
     """Account for each raw sales row that gives no fact, exactly as it landed, with the reason.
 

@@ -57,6 +57,11 @@ class _Version:
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
+    def partition(self) -> Column | None:
+        if self.partition_by is None:
+            return None
+        return F.expr(f"coalesce(cast({self.partition_by} AS string), 'none')")
+
 
 def _file_name(version_number: int) -> str:
     return f"{version_number:010d}.json"
@@ -104,20 +109,22 @@ class Table:
             return F.lit(0)
         return self.read().agg(F.coalesce(F.max(surrogate), F.lit(0))).scalar()
 
+    def partition(self) -> Column | None:
+        """The name of the partition that a row belongs to; None if the table has no partitions."""
+        return self._current().partition()
+
     def partitions_of(self, rows: DataFrame) -> set[str] | None:
         """The partitions that ``rows`` belong to; None if the table has no partitions."""
-        version = self._current()
-        if version.partition_by is None:
+        partition = self.partition()
+        if partition is None:
             return None
-        return {row[0] for row in rows.select(self._partition(version)).distinct().collect()}
+        return {name for (name,) in rows.select(partition).distinct().collect()}
 
-    def clustered(self, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+    def clustered(self, rows: DataFrame, partitions: Collection[str] | None) -> DataFrame:
         """``rows`` regrouped by partition if each task would otherwise write many small files."""
-        version = self._current()
-        few = partitions is not None and len(partitions) <= _FILES_PER_TASK
-        if version.partition_by is None or few:
+        if partitions is None or len(partitions) <= _FILES_PER_TASK:
             return rows
-        labelled = rows.withColumn(_PARTITION, self._partition(version))
+        labelled = rows.withColumn(_PARTITION, self.partition())
         return labelled.hint("rebalance", _PARTITION).drop(_PARTITION)
 
     def changes_since(self, number: int | None) -> tuple[int, set[str]]:
@@ -208,7 +215,7 @@ class Table:
         if version.partition_by is None:
             rows.write.parquet(target.location)
             return [write]
-        labelled = rows.withColumn(_PARTITION, self._partition(version))
+        labelled = rows.withColumn(_PARTITION, version.partition())
         labelled.write.partitionBy(_PARTITION).parquet(target.location)
         return [f"{write}/{name}" for name in target.names()]
 
@@ -219,10 +226,6 @@ class Table:
         locations = [(self._data / folder).location for folder in folders]
         return self.spark.read.schema(schema).parquet(*locations)
 
-    @staticmethod
-    def _partition(version: _Version) -> Column:
-        return F.expr(f"coalesce(cast({version.partition_by} AS string), 'none')")
-
     def _latest(self) -> _Version:
         name = self._versions.last_name("*.json")
         return self._version(name) if name else _Version()
