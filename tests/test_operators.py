@@ -44,6 +44,13 @@ def test_a_salted_lookup_equals_a_plain_join(spark, no_broadcast, how):
     assert bag(lookup(rows, {"a": first, "b": second}, how), *expected.columns) == bag(expected)
 
 
+@pytest.mark.parametrize("types", [("int", "bigint"), ("bigint", "int")])
+def test_a_hot_key_matches_across_integer_types(spark, no_broadcast, types):
+    rows = spark.range(900).selectExpr(f"{types[0]}(id % 3) AS client")
+    clients = spark.range(3).selectExpr(f"{types[1]}(id) AS client")
+    assert lookup(rows, {"client": clients}, "inner").count() == 900
+
+
 @pytest.mark.parametrize("hot", ["1", "NULL"])
 def test_a_lookup_spreads_a_hot_key(spark, no_broadcast, fixed_partitions, hot):
     rows = spark.range(60_000).selectExpr("id", f"if(id % 2 = 0, {hot}, id) AS client")

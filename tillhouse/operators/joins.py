@@ -1,9 +1,11 @@
 """Joins of many rows to one, where a few keys may hold most of the rows."""
 
 from collections.abc import Mapping, Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tillhouse.functions.common import task_group
 from tillhouse.session import shuffle_partitions
@@ -12,7 +14,7 @@ from tillhouse.sources.scratch import staged
 ALWAYS_BROADCAST_BYTES = 64 * 1024
 MAX_HOT_KEYS = 1000
 
-_SALTS_PER_TASK = 16
+_PARTS_PER_TASK = 64
 
 
 def lookup(
@@ -22,24 +24,21 @@ def lookup(
 
     A table has one row per key. It is broadcast if its size is within the session's limit for
     that. Beyond it the join is shuffled, with the hot keys of ``rows``, such as a guest account or
-    null, spread over all tasks. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+    null, split by their size. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
 
     With ``optional``, each table is also made unique in the plan. Spark then leaves out a left join
     whose columns a query does not use.
     """
     hot = hot_keys(rows, [key for key, table in tables.items() if not fits_broadcast(table)])
-    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     if any(hot.values()):
         # The partition number parts equal rows. A retried task computes the same salts again.
-        spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-        rows = rows.withColumn("_spread", spread)
+        rows = rows.withColumn("_spread", F.hash(F.spark_partition_id(), *rows.columns))
     for key, table in tables.items():
         on = [key]
         if hot.get(key):
-            is_hot = F.xxhash64(key).isin(hot[key])
-            each_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-            rows = rows.withColumn("_salt", F.when(is_hot, F.col("_spread")).otherwise(0))
-            table = table.withColumn("_salt", F.explode(each_salt))
+            salts = _salt_count(rows.schema[key], hot[key])
+            rows = rows.withColumn("_salt", F.pmod("_spread", salts))
+            table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
             on.append("_salt")
         if optional:
             table = table.dropDuplicates(on)
@@ -62,14 +61,14 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else staged(table)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
-    """For each column, the hashes of the values that alone would half fill a task of a shuffle.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, dict[int, int]]:
+    """For each column, the values that alone would half fill a task of a shuffle.
 
-    One pass with frequent-items sketches of fixed size finds them for all columns.
+    Each is given by its hash, with the number of parts that its share of the rows calls for. One
+    pass with frequent-items sketches of fixed size finds them for all columns.
     """
     if not keys:
         return {}
-    share = 0.5 / shuffle_partitions(rows.sparkSession)
     sketches = [F.expr(f"approx_top_k(xxhash64({key}), {MAX_HOT_KEYS})") for key in keys]
     all_rows = F.expr("array(struct(0L AS item, count(*) AS count))")
     found = (
@@ -82,8 +81,21 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
         .orderBy(F.desc("size"))
         .take(1 + MAX_HOT_KEYS * len(keys))
     )
-    hot = [row for row in found if row.size > max(1, share * found[0].size)]
-    return {key: [row.item for row in hot if row.pos == pos] for pos, key in enumerate(keys)}
+    per_task = max((row.size for row in found), default=0) / shuffle_partitions(rows.sparkSession)
+    per_part = max(1, per_task / _PARTS_PER_TASK)
+    hot = {key: {} for key in keys}
+    for position, hashed, size in found:
+        if position < len(keys) and size > max(1, per_task / 2):
+            hot[keys[position]][hashed] = ceil(size / per_part)
+    return hot
+
+
+def _salt_count(key: StructField, parts: Mapping[int, int]) -> Column:
+    # Equal values of different types have different hashes, so both sides hash the same type.
+    own = f"xxhash64(try_cast({key.name} AS {key.dataType.simpleString()}))"
+    hashes = ", ".join(f"{hashed}L" for hashed in parts)
+    counts = f"map_from_arrays(array({hashes}), array({', '.join(map(str, parts.values()))}))"
+    return F.expr(f"if({own} IN ({hashes}), {counts}[{own}], 1)")
 
 
 def within_range_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

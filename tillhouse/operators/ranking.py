@@ -2,15 +2,13 @@
 
 from collections.abc import Iterable, Mapping
 from itertools import accumulate
-from math import ceil
+from math import ceil, sqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.session import shuffle_partitions
 
-MIN_ROWS_PER_TASK = 500
-
 _RANGES_PER_TASK = 4
 _PROBES_PER_RANGE = 100
 
@@ -27,7 +25,8 @@ def count_below(rows: DataFrame, key: str, measures: Mapping[str, Column]) -> Da
     result comes sorted by the last.
     """
     total = max(rows.count(), 1)
-    tasks = min(shuffle_partitions(rows.sparkSession), ceil(total / MIN_ROWS_PER_TASK))
+    # Every task carries all the cuts, so a small table is better off with few tasks.
+    tasks = min(shuffle_partitions(rows.sparkSession), ceil(sqrt(total) / 16))
     ranges = _RANGES_PER_TASK * tasks
     slots = [f"_slot_{name}" for name in measures]
     values = list(measures.values())
