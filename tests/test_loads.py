@@ -212,6 +212,8 @@ def test_a_report_on_the_star_joins_only_what_it_uses(spark, awkward, no_broadca
     for name, joins in {"weekly_sales": 0, "customer_purchase_frequency": 1}.items():
         JOBS[name](spark, star).explain()
         assert capsys.readouterr().out.count("Join") == joins
+    years = {sold_at.year for (sold_at,) in rows_of(star["ops_sales"], "sale_date_time")}
+    assert {2024, 2025} < years
 
 
 @pytest.mark.parametrize(

@@ -9,6 +9,7 @@ from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward_shop import HEADER
 from tests.support import arrow_table, rows_of, stopping_before_commit, write_tables
@@ -94,6 +95,15 @@ def test_a_very_late_sale_updates_its_own_hour(deliver, drain):
     ]
 
 
+def test_an_hour_keeps_its_total_when_its_region_is_renamed(spark, shop, run, inbox, deliver):
+    regions = read_table(spark, shop, "ops_regions")
+    for number, name in enumerate(["old", "new"]):
+        deliver("ops_sales", sale(number))
+        source = {"ops_regions": regions.withColumn("region_name", F.lit(name))}
+        hourly = jobs.stream_region_hourly_revenue(spark, source, run, inbox=str(inbox))
+    assert rows_of(hourly) == [(NOON, 3, "NEW", 2, 4, 20)]
+
+
 def test_a_running_stream_stores_each_batch(spark, shop, warehouse, inbox, deliver):
     sales, regions = follow(spark, str(inbox), "ops_sales"), read_table(spark, shop, "ops_regions")
     stream = dashboards.track_hourly_sales(sales, regions, warehouse, every="100 milliseconds")

@@ -10,7 +10,7 @@ from tillhouse.functions.parsing import first_unreadable, parse_integer
 from tillhouse.functions.text import normalized_or_null
 from tillhouse.operators.columns import parsed, readable, where_parsed
 from tillhouse.operators.dedup import first_per_key
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, within_range_of
 from tillhouse.operators.merge import insert_absent
 from tillhouse.plans.loads.dimensions import region_keys
 from tillhouse.plans.loads.models import Model
@@ -98,10 +98,14 @@ def load_facts(
         return model.table(warehouse, name).read()
 
     table = model.table(warehouse, "fact_sales")
-    if not table.is_empty():
+    is_top_up = not table.is_empty()
+    if is_top_up:
         raw_sales = staged(_without_stored_sales(raw_sales, table.read()))
     screened = staged(screen_sales(raw_sales, dimension("dim_customer"), dimension("dim_product")))
-    keyed = lookup(loadable_sales(screened), {"region_id": region_keys(warehouse, model)}).select(
+    loadable = loadable_sales(screened)
+    if is_top_up:
+        payments = within_range_of(payments, loadable, "sale_id")
+    keyed = lookup(loadable, {"region_id": region_keys(warehouse, model)}).select(
         "sale_id",
         "row_no",
         model.date_key("sale_date_time").alias("date_key"),
@@ -114,7 +118,7 @@ def load_facts(
     )
     methods = first_payment_methods(payments, dimension("dim_payment_method"))
     facts = first_per_key(keyed, ["sale_id"], ["row_no"]).join(methods, "sale_id", "left")
-    append = partial(insert_absent, table, facts, ["sale_id"], surrogate="sale_key", scope=screened)
+    append = partial(insert_absent, table, facts, ["sale_id"], surrogate="sale_key", scope=loadable)
     quarantine = warehouse.table(f"quarantine/{model.layer}_fact_sales")
     concurrently(warehouse.spark, [append, partial(quarantine.save, refused_sales(screened))])
 

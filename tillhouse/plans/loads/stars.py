@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import defaults, schemas
+from tillhouse.functions.dates import key_parts
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.loads.conform import with_native_keys
 from tillhouse.plans.loads.dimensions import load_dimensions
 from tillhouse.plans.loads.facts import load_facts
 from tillhouse.plans.loads.models import OLAP, STAR, Model
@@ -55,8 +55,9 @@ def star_as_source(warehouse: Warehouse, model: Model) -> dict[str, DataFrame]:
         dim_region=["region_id"],
     )
     if model is STAR:
-        facts = with_native_keys(facts)
-    sold_at = F.concat_ws(" ", "date_key", "time_key").cast(schemas.MOMENT)
+        sold_at = F.make_timestamp_ntz(*key_parts("date_key"), *key_parts("time_key"))
+    else:
+        sold_at = F.concat_ws(" ", "date_key", "time_key").try_cast(schemas.MOMENT)
     # Names were joined by a single space, and any single space parts them so that they join again.
     names = F.split("full_name", "(?<! ) (?! )", 2)
     clients = tables["dim_customer"].withColumns(

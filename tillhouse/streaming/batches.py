@@ -8,17 +8,22 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse import schemas
 from tillhouse.sources.warehouse import Warehouse
 
+MAX_BATCH_BYTES = 256 * 1024**3
+
 # By default Spark ignores a file that was written a week before the newest one.
 _ANY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def follow(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+def follow(spark: SparkSession, inbox: str, table: str, *, divisible: bool = True) -> DataFrame:
     """The Parquet files that appear under ``<inbox>/<table>``, with the table's declared columns.
 
-    Move a delivery into the inbox as one file or folder, so that it appears whole.
+    Move a delivery into the inbox as one file or folder, so that it appears whole. A large backlog
+    is cut into several batches, unless its deliveries are not ``divisible``.
     """
     reader = spark.readStream.schema(schemas.INPUTS[table]).options(**_ANY_FILE)
+    if divisible:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     return reader.parquet(f"{inbox}/{table}")
 
 

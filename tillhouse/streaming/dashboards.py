@@ -1,5 +1,7 @@
 """Live figures on sales and on the quality of what lands."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +14,7 @@ from tillhouse.operators.joins import within_range_of
 from tillhouse.operators.merge import upsert
 from tillhouse.plans.raw_rows import SALE_ESSENTIALS
 from tillhouse.plans.reports.regions import with_region_labels
-from tillhouse.plans.reports.totals import totals_by
+from tillhouse.plans.reports.totals import MEASURES, totals_by
 from tillhouse.session import session_setting
 from tillhouse.sources.scratch import cached
 from tillhouse.sources.warehouse import Batch, Warehouse, by_month
@@ -22,7 +24,7 @@ HOURLY_SALES = "live/region_hourly_sales"
 LANDING_QUALITY = "live/landing_quality"
 LANDED_ROWS = "live/landed_rows"
 
-STATE_STORES = 4
+MAX_STATE_STORES = 64
 
 # A sale is expected to land in the night after it.
 DAYS_TO_LAND = 1
@@ -36,19 +38,23 @@ def track_hourly_sales(
     """Keep ``live/region_hourly_sales`` up to date. A late sale updates its own hour.
 
     The state holds one row per hour and region, so it grows with the calendar and not the sales.
+    Names stay out of it, so a region keeps its totals when it is renamed.
     """
-    keys = ["hour_start", "region_id"]
-    labelled = with_region_labels(sales, regions).withColumn(
-        "hour_start", hour_start("sale_date_time")
-    )
-    hourly = totals_by(labelled, *keys, "region_name").drop("mean_basket")
-    table = warehouse.create(HOURLY_SALES, hourly.schema, partition_by="year(hour_start)")
+    spark, keys = warehouse.spark, ["hour_start", "region_id"]
+    hour = hour_start("sale_date_time").alias("hour_start")
+    hourly = totals_by(with_region_labels(sales, regions), hour, "region_id")
+
+    def named(totals: DataFrame) -> DataFrame:
+        return with_region_labels(totals, regions).select(*keys, "region_name", *MEASURES)
+
+    table = warehouse.create(HOURLY_SALES, named(hourly).schema, partition_by="year(hour_start)")
 
     def store(changed: DataFrame, _number: int) -> None:
-        upsert(table, changed, keys)
+        upsert(table, named(changed), keys)
 
     # A stream keeps for good as many state stores as there are shuffle partitions when it starts.
-    with session_setting(warehouse.spark, "spark.sql.shuffle.partitions", str(STATE_STORES)):
+    stores = min(ceil(spark.sparkContext.defaultParallelism / 2), MAX_STATE_STORES)
+    with session_setting(spark, "spark.sql.shuffle.partitions", str(stores)):
         return for_each_batch(hourly, store, warehouse, "hourly_sales", every, output_mode="update")
 
 
