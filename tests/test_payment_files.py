@@ -8,7 +8,7 @@ import pytest
 
 from tests.awkward_shop import HEADER
 from tests.support import bag, query, rows_of
-from tillhouse import QualityError, Run
+from tillhouse import QualityError, Run, schemas
 from tillhouse.plans.payments import files
 from tillhouse.plans.payments.load import payment_backup, payment_file_load
 from tillhouse.session import session_setting
@@ -59,6 +59,13 @@ def test_every_line_is_a_header_a_record_or_quarantined(spark, awkward, run):
     assert {"invalid_file", "malformed_line", "blank_line", "bad_amount"} <= reasons
 
 
+def test_the_quarantine_keeps_a_file_until_it_is_delivered_again(spark, run):
+    for delivery in ([(1, 1, "bad"), (2, 1, "worse")], [(2, 1, HEADER), (3, 1, "worst")]):
+        lines = spark.createDataFrame(delivery, schemas.INPUTS["payment_file_lines"])
+        files.payment_file_clean(spark, {"payment_file_lines": lines}, run)
+    assert sorted(rows_of(run.warehouse.read(files.QUARANTINE), "line")) == [("bad",), ("worst",)]
+
+
 def test_a_load_backs_up_before_and_checks_after(spark, awkward, run, caplog):
     loaded = payment_file_load(spark, awkward, run)
     (backup,) = Backups(run.warehouse, "ops_payments").copies().values()

@@ -174,9 +174,20 @@ def test_staging_goes_to_the_folder_that_the_session_names(spark, tmp_path, rows
             assert Run.start(spark).warehouse.root.location.startswith(str(tmp_path))
 
 
-def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+@pytest.fixture
+def no_shared_folder(spark, monkeypatch):
+    folders = [None]
     monkeypatch.setattr(type(spark.conf), "get", lambda _conf, _name, default: default)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", folders.append)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: folders[-1])
+
+
+def test_a_local_session_gets_one_temporary_folder(spark, no_shared_folder):
+    folder = shared_folder(spark)
+    assert Path(folder).is_dir() and shared_folder(spark) == folder
+
+
+def test_a_cluster_must_name_its_shared_folder(spark, no_shared_folder, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(spark)

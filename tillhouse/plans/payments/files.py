@@ -17,12 +17,13 @@ from tillhouse.functions.dates import timestamp_text
 from tillhouse.functions.parsing import first_unreadable, parse_loose_amount
 from tillhouse.functions.text import is_blank
 from tillhouse.operators.columns import parsed, where_parsed
-from tillhouse.operators.joins import lookup, measured
+from tillhouse.operators.joins import lookup, measured, without_keys
 from tillhouse.run import Run
 from tillhouse.session import concurrently
 from tillhouse.sources.csv_files import write_csv
 from tillhouse.sources.scratch import staged
 from tillhouse.sources.tables import Source, read_table
+from tillhouse.sources.warehouse import Warehouse
 
 FIELDS = schemas.PAYMENTS.names
 POSITION = ["file_id", "line_no"]
@@ -104,6 +105,14 @@ def refused_lines(lines: DataFrame) -> DataFrame:
     return refused.select(*POSITION, "line", F.col("outcome").alias("reason"))
 
 
+def quarantine(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Store the refused lines of a delivery, in place of those of the same files and no others."""
+    refused = refused_lines(lines)
+    table = warehouse.create(QUARANTINE, refused.schema)
+    others = without_keys(table.read(), lines.select("file_id").distinct(), ["file_id"])
+    table.replace(others.unionByName(refused))
+
+
 def export_cleaned(run: Run, cleaned: DataFrame) -> DataFrame:
     """Write the cleaned records as CSV to a new folder under ``exports``, and return them."""
     rows = records(cleaned).withColumn("payment_date", timestamp_text("payment_date"))
@@ -161,7 +170,7 @@ def payment_file_clean(spark: SparkSession, source: Source, run: Run | None = No
     run = run or Run.start(spark)
     lines = read_table(spark, source, "payment_file_lines")
     cleaned = staged(clean_lines(lines).drop("rounded_amount"))
-    set_aside = partial(run.warehouse.save, QUARANTINE, refused_lines(cleaned))
+    set_aside = partial(quarantine, run.warehouse, cleaned)
     return concurrently(spark, [partial(export_cleaned, run, cleaned), set_aside])[0]
 
 

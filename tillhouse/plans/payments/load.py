@@ -68,7 +68,7 @@ def _accept_delivery(run: Run, inputs: dict[str, DataFrame]) -> DataFrame:
         [
             delivered.agg(F.count("*"), F.count_distinct("payment_id")).first,
             partial(files.export_cleaned, run, cleaned),
-            partial(run.warehouse.save, files.QUARANTINE, files.refused_lines(checked)),
+            partial(files.quarantine, run.warehouse, checked),
             partial(run.report, "payment_headers", files.payment_file_header_check(spark, inputs)),
             partial(run.report, "payment_files", files.file_verdicts(cleaned)),
         ],

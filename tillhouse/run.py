@@ -47,8 +47,10 @@ class Run:
         """A run on the warehouse at ``location``, or on a new one in the shared folder."""
         time = time or datetime.now(timezone.utc).replace(tzinfo=None)
         run_id = run_id or f"{time:%Y%m%d_%H%M%S}_{uuid4().hex[:8]}"
-        warehouse = Warehouse(spark, location or fresh_location(spark, "warehouse"))
-        return cls(warehouse, run_id, time, strict)
+        if location is None:
+            location = fresh_location(spark, "warehouse")
+            log.info("Run %s writes to a new warehouse at %s", run_id, location)
+        return cls(Warehouse(spark, location), run_id, time, strict)
 
     @property
     def spark(self) -> SparkSession:
