@@ -201,6 +201,8 @@ def _word_cuts(data: np.ndarray, kinds: np.ndarray, edges: np.ndarray) -> np.nda
     cuts = edges.copy()
     cuts[1:-1] |= kinds[1:] != kinds[:-1]
     leading = np.flatnonzero((kinds == _SPACE) & cuts[1:] & ~edges[1:])
+    while (is_continuation := data[leading] & 0xC0 == 0x80).any():
+        leading -= is_continuation
     cuts[leading] = True
     cuts[leading[data[leading] == ord(" ")] + 1] = False
 
