@@ -26,16 +26,22 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, tile: int = TILE) -> D
 
     ``contents`` is a stored table of distinct ``basket`` and ``item``.
     """
-    large = staged(_sizes(contents).where(F.col("size") > tile))
+    large = staged(basket_sizes(contents).where(F.col("size") > tile))
     if large.isEmpty():
-        counts = _count_pairs(contents.withColumn("tiles", F.lit(1)))
+        counts = small_basket_pairs(contents)
     else:
         sized = staged(lookup(contents, {"basket": large}))
         counts = _count_with_large_baskets(sized, min_baskets, tile)
     return counts.where(F.col("pair_count") >= min_baskets)
 
 
-def _sizes(contents: DataFrame) -> DataFrame:
+def small_basket_pairs(contents: DataFrame) -> DataFrame:
+    """All pairs with their ``pair_count``, for baskets that are known to fit one tile."""
+    return _count_pairs(contents.withColumn("tiles", F.lit(1)))
+
+
+def basket_sizes(contents: DataFrame) -> DataFrame:
+    """The ``size`` of each basket."""
     return contents.groupBy("basket").agg(F.count("*").alias("size"))
 
 
@@ -68,7 +74,7 @@ def _count_with_large_baskets(sized: DataFrame, min_baskets: int, tile: int) ->
         top_per_key(in_large, ["item"], [F.desc("size"), "basket"], min_baskets - 1)
     )
     remaining = staged(in_large.drop("size").join(sitting_out, ["basket", "item"], "anti"))
-    paired = lookup(remaining, {"basket": _sizes(remaining)}).unionByName(in_small)
+    paired = lookup(remaining, {"basket": basket_sizes(remaining)}).unionByName(in_small)
     tiles = F.coalesce(F.ceil(F.col("size") / tile).cast("int"), F.lit(1))
     found = staged(_count_pairs(paired.withColumn("tiles", tiles)))
     missed = _missed_baskets(found, sitting_out, in_large).withColumn("pair_count", F.lit(1))

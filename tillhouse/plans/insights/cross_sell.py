@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse import defaults
 from tillhouse.functions.money import ratio
 from tillhouse.operators.baskets import frequent_pairs
+from tillhouse.operators.companions import closest_companions, connecting_pairs
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.joins import lookup
@@ -59,7 +60,7 @@ def cross_sell_product_groups(
 ) -> DataFrame:
     """Group the products that are linked, directly or through others, by shared checkouts."""
     contents = _checkout_contents(read_table(spark, source, "ops_sales"))
-    links = frequent_pairs(contents, min_checkouts).select("item_a", "item_b")
+    links = connecting_pairs(contents, min_checkouts)
     linked = connected_components(links).toDF("product_id", "component")
     groups = linked.groupBy("component").agg(
         F.min("product_id").alias("group_id"), F.count("*").alias("group_size")
@@ -82,29 +83,22 @@ def product_recommendations(
     *,
     before: date = defaults.LAST_QUARTER_START,
     count: int = 5,
-    min_checkouts: int = 2,
 ) -> DataFrame:
     """For each product, others to offer beside it, learned from the sales before a date.
 
     The score is the number of shared checkouts plus a fraction that grows with the popularity of
-    the offer. Sharing a single checkout is taken as chance. Best sellers fill the places left.
+    the offer. Best sellers fill the places left.
     """
     sales = read_table(spark, source, "ops_sales")
     contents = _checkout_contents(sales.where(F.col("sale_date_time") < F.lit(before).cast(MOMENT)))
-    pairs, popularity = concurrently(
-        spark,
-        [
-            lambda: staged(frequent_pairs(contents, min_checkouts)),
-            lambda: staged(_popularity(contents)),
-        ],
-    )
+    popularity = staged(_popularity(contents))
+    pairs = staged(closest_companions(contents, popularity.toDF("item", "weight"), count))
     appeal = popularity.select(
         F.col("product_id").alias("recommended_id"),
         ratio("checkouts", F.col("checkouts") + 1).alias("score"),
     )
-    both_ways = pairs.union(pairs.select("item_b", "item_a", "pair_count"))
     companions = lookup(
-        both_ways.toDF("product_id", "recommended_id", "pair_count"), {"recommended_id": appeal}
+        pairs.toDF("product_id", "recommended_id", "pair_count"), {"recommended_id": appeal}
     ).selectExpr("product_id", "recommended_id", "pair_count + score AS score")
     best_sellers = appeal.orderBy(F.desc("score"), "recommended_id").limit(count + 1)
     fillers = popularity.withColumn(
