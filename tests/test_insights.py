@@ -10,7 +10,7 @@ import pytest
 
 from tests.support import query, rows_of, tuples, write_tables
 from tillhouse import sql
-from tillhouse.plans.insights.cross_sell import product_recommendations
+from tillhouse.plans.insights.cross_sell import cross_sell_product_groups, product_recommendations
 from tillhouse.plans.insights.customer_models import customer_return_scores, customer_segments
 from tillhouse.plans.insights.daily_revenue import daily_revenue_anomalies, region_revenue_forecast
 from tillhouse.sources.tables import read_table
@@ -90,6 +90,15 @@ def test_return_scores_beat_recency_on_the_held_out_quarter(spark, tables):
     assert score.mean() == pytest.approx(returned.mean(), abs=0.1)
 
 
+@pytest.mark.parametrize("opened", ["2024-10-01", "2024-12-01", "2025-01-01", "2025-03-01"])
+def test_return_scores_hold_on_a_short_history(spark, large_sample, opened):
+    sales = read_table(spark, large_sample, "ops_sales").where(f"sale_date_time >= '{opened}'")
+    scores = rows_of(customer_return_scores(spark, {"ops_sales": sales}))
+    _, recency, returned, score = np.array(scores, float).T
+    assert area_under_curve(score, returned > 0) >= area_under_curve(-recency, returned > 0)
+    assert score.mean() == pytest.approx(returned.mean(), abs=0.05)
+
+
 def test_return_scores_do_not_look_ahead(spark, tables):
     scores = sorted(rows_of(customer_return_scores(spark, tables)))
     facts = """SELECT client_id,
@@ -135,6 +144,25 @@ def test_recommendations_hit_held_out_checkouts(spark, tables):
     assert sorted(rows_of(blind)) == recommended
 
 
+def test_a_pair_that_was_bought_once_is_recommended(spark, tmp_path):
+    shop = shop_with(tmp_path, [(n // 2, n, datetime(2025, 1, 1), 5) for n in range(600)])
+    firsts = product_recommendations(spark, shop).where("position = 1")
+    assert dict(rows_of(firsts, "product_id", "recommended_id")) == {n: n ^ 1 for n in range(600)}
+
+
+@pytest.mark.parametrize(("checkouts", "size"), [(1, 50_000), (3, 20_000)])
+def test_giant_checkouts_are_exact_without_their_pairs(spark, tmp_path, checkouts, size):
+    day = datetime(2025, 1, 1)
+    sales = [(client, product, day, 5) for client in range(checkouts) for product in range(size)]
+    shop = shop_with(tmp_path, [*sales, (9, 700, day, 5), (9, 900, day, 5)])
+    offers = product_recommendations(spark, shop).orderBy("product_id", "position")
+    offered = np.array(rows_of(offers, "recommended_id")).reshape(size, 5).tolist()
+    assert offered[0] == [700, 900, 1, 2, 3] and offered[900] == [700, 0, 1, 2, 3]
+    assert offered.count([700, 900, 0, 1, 2]) == size - 5
+    sizes = Counter(rows_of(cross_sell_product_groups(spark, shop), "group_size"))
+    assert sizes == {(size if checkouts == 3 else 1,): size}
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_a_small_catalogue_recommends_all_others(spark, tmp_path, size):
     shop = shop_with(tmp_path, [(n, n, datetime(2025, 1, 1), 5) for n in range(size)])

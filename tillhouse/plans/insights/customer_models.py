@@ -1,5 +1,6 @@
 """Models of customers, fitted with Spark ML on one row per customer."""
 
+import logging
 from datetime import date, timedelta
 from functools import partial
 
@@ -15,6 +16,8 @@ from tillhouse.session import concurrently
 from tillhouse.sources.scratch import cached, staged
 from tillhouse.sources.tables import Source, read_table
 
+log = logging.getLogger(__name__)
+
 QUARTER_DAYS = 91
 
 
@@ -65,48 +68,55 @@ def customer_return_scores(
 ) -> DataFrame:
     """How likely each customer was, on ``as_of``, to buy again within ``days``, and who did.
 
-    A logistic regression learns from the period just before ``as_of``: who had bought how recently
-    and how often at its start, and who came back during it. No later sale influences the score.
+    A logistic regression learns from a trial period just before ``as_of``: who had bought how
+    recently and how often at its start, and who came back during it. It looks equally far back
+    when it learns and when it scores. The trial takes at most a third of the history; if that is
+    less than ``days``, the odds grow in proportion. No later sale influences the score.
     """
     sales = read_table(spark, source, "ops_sales")
-    period = timedelta(days=days)
-    visits = sales.select("client_id", F.to_date("sale_date_time").alias("day")).distinct()
-    customers = staged(
-        visits.groupBy("client_id").agg(
-            _standing(as_of - period, period).alias("past"), _standing(as_of, period).alias("now")
-        )
-    )
-    training = _with_features(customers.select("past.*"))
-    scoring = _with_features(customers.select("client_id", "now.*"))
+    visits = sales.select("client_id", F.to_date("sale_date_time").alias("day"))
+    (history,) = visits.agg(F.zeroifnull(F.date_diff(F.lit(as_of), F.min("day")))).first()
+    trial = max(1, min(days, history // 3))
+    look_back = max(1, history - trial)
+    standing = partial(_standing, look_back=look_back, recent=trial)
+    past, now = standing(as_of - timedelta(days=trial), trial), standing(as_of, days)
+    customers = visits.distinct().groupBy("client_id").agg(past.alias("past"), now.alias("now"))
+    customers = staged(customers)
+    training = _with_features(customers.select("past.*"), look_back)
+    scoring = _with_features(customers.select("client_id", "now.*"), look_back)
 
     seen, returned = training.agg(F.count("*"), F.count_if("bought_again")).first()
     if 0 < returned < seen:
         labelled = training.withColumn("label", F.col("bought_again").cast("double"))
-        model = LogisticRegression(regParam=0.001, tol=1e-4).fit(labelled)
-        scored = model.transform(scoring).withColumn("score", vector_to_array("probability")[1])
+        scoring = LogisticRegression(regParam=0.001, tol=1e-4).fit(labelled).transform(scoring)
+        # The trial had nobody who was away for longer than it looked back. Their odds keep fading.
+        fading = F.greatest(F.col("recency_days") / look_back, F.lit(1))
+        odds = F.exp(vector_to_array("rawPrediction")[1]) / fading
     else:
-        # With one outcome or none there is nothing to fit, so recency tilts the observed odds.
-        odds = (returned + 1) / (seen - returned + 1) * days / (F.col("recency_days") + days / 2)
-        scored = scoring.withColumn("score", odds / (odds + 1))
-    return scored.select(
-        "client_id", "recency_days", "bought_again", F.col("score").alias("probability")
+        log.warning("%d of %d customers came back, so scores follow recency alone", returned, seen)
+        odds = (returned + 1) / (seen - returned + 1) * trial / (F.col("recency_days") + trial / 2)
+    probability = 1 - 1 / (1 + odds * days / trial)
+    return scoring.select(
+        "client_id", "recency_days", "bought_again", probability.alias("probability")
     )
 
 
-def _standing(on: date, period: timedelta) -> Column:
-    """A client's visits before a date, and whether one followed within the period."""
-    day = F.col("day")
-    earlier = F.when(day < on, day)
+def _standing(on: date, ahead: int, look_back: int, recent: int) -> Column:
+    """A client's visits in the days before a date, and whether one followed in those ``ahead``."""
+    ago = F.date_diff(F.lit(on), "day")
+    in_view = F.when(ago.between(1, look_back), ago)
     return F.struct(
-        F.date_diff(F.lit(on), F.max(earlier)).alias("recency_days"),
-        F.date_diff(F.lit(on), F.min(earlier)).alias("tenure_days"),
-        F.count(earlier).alias("visits"),
-        F.count_if(earlier >= on - period).alias("recent_visits"),
-        F.bool_or((day >= on) & (day < on + period)).alias("bought_again"),
+        F.min(F.when(ago > 0, ago)).alias("recency_days"),
+        F.coalesce(F.max(in_view), F.lit(look_back)).alias("tenure_days"),
+        F.greatest(F.count(in_view), F.lit(1)).alias("visits"),
+        F.count_if(in_view <= recent).alias("recent_visits"),
+        F.bool_or(ago.between(1 - ahead, 0)).alias("bought_again"),
     )
 
 
-def _with_features(standings: DataFrame) -> DataFrame:
-    logs = [F.log1p(name) for name in ("recency_days", "tenure_days", "visits", "recent_visits")]
-    features = array_to_vector(F.array(F.sqrt("recency_days"), *logs))
-    return standings.where("visits > 0").withColumn("features", features)
+def _with_features(standings: DataFrame, look_back: int) -> DataFrame:
+    """A client whose last visit is out of view counts as having come once, at the edge of it."""
+    recency = F.least("recency_days", F.lit(look_back))
+    logs = map(F.log1p, [recency, "tenure_days", "visits", "recent_visits"])
+    features = array_to_vector(F.array(F.sqrt(recency), *logs))
+    return standings.where(F.isnotnull("recency_days")).withColumn("features", features)
