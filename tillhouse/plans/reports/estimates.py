@@ -1,11 +1,12 @@
 """Dashboard figures from sketches, which shuffle a fixed amount per group instead of the sales."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.common import task_group
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import from_cents, to_cents
+from tillhouse.operators.dedup import top_per_key
 from tillhouse.schemas import MONEY
 from tillhouse.sources.tables import Source, read_table
 
@@ -19,17 +20,20 @@ QUANTILE_SKETCH_SIZE = 3200
 
 BEST_SELLER_SHARE = 0.01
 TRACKED_PRODUCTS = 3000
+LISTED_PRODUCTS = 1500
 
 
 def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated distinct buyers per month and region, per month, and overall.
 
-    Sales are sketched once; the totals merge those sketches.
+    Sales are sketched once, by groups of tasks; the totals merge those sketches.
     """
     cells = (
         read_table(spark, source, "ops_sales")
-        .groupBy(month_start("sale_date_time").alias("month"), "region_id")
+        .groupBy(month_start("sale_date_time").alias("month"), "region_id", task_group())
         .agg(F.count("*").alias("sales"), F.hll_sketch_agg("client_id", HLL_BITS).alias("buyers"))
+        .groupBy("month", "region_id")
+        .agg(F.sum("sales").alias("sales"), F.hll_union_agg("buyers").alias("buyers"))
     )
     return cells.rollup("month", "region_id").agg(
         F.sum("sales").alias("sales_count"),
@@ -63,16 +67,26 @@ def approx_basket_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 def approx_best_sellers(spark: SparkSession, source: Source) -> DataFrame:
     """Every product with over 1% of a month's sales, and none with under 0.5%.
 
-    The sketch's counts are off by less than 0.1% of the month's sales, so cutting halfway between
-    the two shares meets both bounds.
+    Each group of tasks merges its own sketches, and their counts are then added up by product. A
+    sketch is off by less than 0.1% of its sales, and what it leaves out has less than that. So the
+    sums are off by less than 0.2%, and cutting halfway between the two shares meets both bounds.
     """
-    cut = 0.75 * BEST_SELLER_SHARE
-    sketch = F.expr(f"approx_top_k(product_id, {int(2 / BEST_SELLER_SHARE)}, {TRACKED_PRODUCTS})")
-    return (
+    sketch = F.expr(f"approx_top_k(product_id, {LISTED_PRODUCTS}, {TRACKED_PRODUCTS})")
+    all_sales = F.expr("array(struct(bigint(NULL) AS item, count(*) AS count))")
+    counts = (
         read_table(spark, source, "ops_sales")
-        .groupBy(month_start("sale_date_time").alias("month"))
-        .agg(F.count("*").alias("month_sales"), sketch.alias("best"))
-        .select("month", "month_sales", F.inline("best").alias("product_id", "approx_sales"))
-        .where(F.col("approx_sales") > F.col("month_sales") * cut)
+        .groupBy(month_start("sale_date_time").alias("month"), task_group())
+        .agg(F.concat(sketch, all_sales).alias("counts"))
+        .select("month", F.inline("counts").alias("product_id", "count"))
+        .groupBy("month", "product_id")
+        .agg(F.sum("count").alias("approx_sales"))
+    )
+    # The row without a product has the month's total, and so is among the first.
+    leading = top_per_key(counts, ["month"], [F.desc("approx_sales")], int(2 / BEST_SELLER_SHARE))
+    of_month = F.max(F.when(F.isnull("product_id"), F.col("approx_sales")))
+    return (
+        leading.withColumn("month_sales", of_month.over(Window.partitionBy("month")))
+        .where(F.isnotnull("product_id"))
+        .where(F.col("approx_sales") > F.col("month_sales") * 0.75 * BEST_SELLER_SHARE)
         .select("month", "product_id", "month_sales", "approx_sales")
     )
