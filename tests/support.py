@@ -61,7 +61,8 @@ def assert_matches_sql(result, folder, sql):
             assert all(old in (None, new) for old, new in zip(keys, actual["sale_key"].to_pylist()))
         else:
             assert name.endswith("_key")
-            assert len(set(keys)) == len(keys) and all(key > 0 for key in keys)
+            assert all(key > 0 for key in keys)
+            _assert_one_to_one(actual, name)
 
     actual = actual.select(expected.column_names)
     assert actual.schema.types == expected.schema.types
@@ -80,6 +81,34 @@ def assert_matches_sql(result, folder, sql):
         assert all(map(same, got, wanted)), f"{got} != {wanted}"
 
 
+def _assert_one_to_one(rows, key):
+    """Within a model a key is unique, except in a bridge, where it stands for its id."""
+    scope = ["model"] if "model" in rows.column_names else []
+    distinct = len(set(tuples(rows.select([*scope, key]))))
+    if {"product_key", "promotion_key"} <= set(rows.column_names):
+        natural = key.replace("_key", "_id")
+        pairs = set(tuples(rows.select([natural, key])))
+        assert distinct == len(rows[natural].unique()) == len(pairs)
+    else:
+        assert distinct == rows.num_rows
+
+
+@contextmanager
+def counting_written_rows():
+    """Counts, by table, the rows that are written to the warehouse within a block."""
+    write, counts = Table._write, Counter()
+
+    def write_and_count(table, version, rows):
+        folders = write(table, version, rows)
+        name = "/".join(table.location.split("/")[-2:])
+        counts[name] += table._scan(version, folders).count()
+        return folders
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_write", write_and_count)
+        yield counts
+
+
 @contextmanager
 def shuffled_joins(spark):
     """Every join is shuffled, as it is when the dimensions are large."""

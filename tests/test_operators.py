@@ -2,7 +2,7 @@
 
 from collections import Counter
 from datetime import date
-from itertools import combinations
+from itertools import combinations, permutations
 from random import Random
 
 import pytest
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, rows_of
 from tillhouse.operators.baskets import frequent_pairs
+from tillhouse.operators.companions import closest_companions, connecting_pairs
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.constraints import Key, key_figures
 from tillhouse.operators.history import apply_changes
@@ -59,6 +60,15 @@ def test_a_lookup_spreads_a_hot_key(spark, no_broadcast, fixed_partitions, hot):
     assert largest_task_share(lookup(rows, {"client": clients})) < 0.2
 
 
+def test_filters_and_columns_are_pushed_through_a_salted_lookup(spark, no_broadcast, capsys):
+    sales = spark.range(9000).selectExpr("id", "id % 2 * id AS client", "id AS a", "0 AS b")
+    joined = lookup(staged(sales), {"client": spark.range(9000).toDF("client")}, row_id="id")
+    joined.where("a > 5").select("client").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "_salt" in plan and "GreaterThan(a,5)" in plan
+    assert "ReadSchema: struct<id:bigint,client:bigint,a:bigint>" in plan
+
+
 def test_only_small_tables_are_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))
@@ -75,6 +85,16 @@ def test_keys_are_distinct_nearly_dense_and_independent_of_row_order(spark):
     assert dict(rows_of(with_keys(ids.repartition(5), "key", ["id"], above=1000))) == keys
 
 
+def test_a_large_group_gets_lanes_by_its_size(spark):
+    ids = spark.range(200_000).union(spark.range(10**6, 256 * 10**6, 10**6))
+    sizes = {0: 200_000} | dict.fromkeys(range(1, 256), 1)
+    layout = {"group": F.expr("int(id div 1000000)"), "group_sizes": sizes}
+    keys = dict(rows_of(with_keys(ids, "key", ["id"], **layout)))
+    assert len(set(keys.values())) == 200_255 and min(keys.values()) > 0
+    assert max(Counter(key % 128 for key in keys.values()).values()) < 0.01 * len(keys)
+    assert dict(rows_of(with_keys(ids.repartition(5), "key", ["id"], **layout))) == keys
+
+
 def test_keys_that_rows_have_are_kept(spark):
     rows = spark.range(100).selectExpr("id", "if(id < 10, 10 - id, NULL) AS key")
     keys = dict(rows_of(with_keys(rows, "key", ["id"], above=10)))
@@ -152,19 +172,53 @@ def test_a_basket_with_billions_of_pairs_counts_in_full(spark):
     assert sorted(rows_of(found)) == [(5, 6, 3), (5, 7, 2), (6, 7, 2)]
 
 
-def test_components_of_a_long_chain_a_star_and_random_links(spark):
-    random = Random(5)
-    edges = [(n, n + 1) for n in range(600)] + [(2000, leaf) for leaf in range(1000, 1500)]
-    edges += [tuple(random.sample(range(-400, -1), 2)) for _ in range(220)] + [(3, 2), (9000, 9000)]
+@pytest.fixture
+def overlapping(spark):
+    """Small baskets, and large ones that repeat and overlap, with the counts of all their pairs."""
+    random = Random(8)
+    bulk = [random.sample(range(90), 25) for _ in range(4)]
+    baskets = [*bulk, *bulk[:2], bulk[0], bulk[1][:15], bulk[2][5:], range(200, 230)]
+    baskets += [random.sample(range(100), random.randint(1, 4)) for _ in range(150)]
+    contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    counts = Counter(pair for basket in baskets for pair in permutations(basket, 2))
+    return staged(spark.createDataFrame(contents, "basket long, item long")), counts
+
+
+def groups_of(edges):
     groups = {vertex: {vertex} for edge in edges for vertex in edge}
     for left, right in edges:
         merged = groups[left] | groups[right]
         groups.update(dict.fromkeys(merged, merged))
+    return {tuple(sorted(group)) for group in groups.values() if len(group) > 1}
 
+
+@pytest.mark.parametrize("min_baskets", [2, 3, 4])
+def test_connecting_pairs_connect_what_all_pairs_do(overlapping, min_baskets):
+    contents, counts = overlapping
+    links = rows_of(connecting_pairs(contents, min_baskets, tile=4))
+    assert groups_of(links) == groups_of([pair for pair in counts if counts[pair] >= min_baskets])
+
+
+def test_closest_companions_equal_those_among_all_pairs(overlapping, no_broadcast):
+    contents, counts = overlapping
+    popularity = contents.groupBy("item").agg(F.count("*").alias("weight"))
+    weights, found = dict(rows_of(popularity)), Counter()
+    for item, other, count in rows_of(closest_companions(contents, popularity, 3, tile=4)):
+        found[item, other] = max(found[item, other], count)
+
+    def best(pairs, item):
+        return sorted((-n, -weights[b], b) for (a, b), n in pairs.items() if a == item)[:3]
+
+    assert all(best(found, item) == best(counts, item) for item in weights)
+
+
+def test_components_of_a_long_chain_a_star_and_random_links(spark):
+    random = Random(5)
+    edges = [(n, n + 1) for n in range(600)] + [(2000, leaf) for leaf in range(1000, 1500)]
+    edges += [tuple(random.sample(range(-400, -1), 2)) for _ in range(220)] + [(3, 2), (9000, 9000)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long"))
     members = rows_of(found.groupBy("component").agg(F.collect_list("vertex").alias("all")), "all")
-    expected = {tuple(sorted(group)) for group in groups.values() if len(group) > 1}
-    assert {tuple(sorted(group)) for (group,) in members} == expected
+    assert {tuple(sorted(group)) for (group,) in members} == groups_of(edges)
 
 
 def test_as_of_takes_the_change_of_the_same_day(spark):

@@ -3,6 +3,7 @@
 The damaged rows and files are made up for the tests.
 """
 
+import shutil
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import count
@@ -12,7 +13,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_shop import HEADER
-from tests.support import arrow_table, rows_of, stopping_before_commit, write_tables
+from tests.support import (
+    arrow_table,
+    counting_written_rows,
+    rows_of,
+    stopping_before_commit,
+    write_tables,
+)
 from tillhouse.jobs import call
 from tillhouse.sources.tables import read_table
 from tillhouse.streaming import dashboards, facts, jobs, payments
@@ -174,3 +181,52 @@ def test_an_older_file_never_replaces_a_newer_one(warehouse, inbox, deliver, dra
     ]
     refused = rows_of(warehouse.read(payments.REFUSED_LINES), "line", "reason")
     assert sorted(refused) == [("cut,short", "malformed_line"), ("wrong header", "invalid_file")]
+
+
+@pytest.fixture
+def one_file_per_batch(monkeypatch):
+    monkeypatch.setattr("tillhouse.streaming.batches.MAX_BATCH_BYTES", 1)
+
+
+def test_a_backlog_of_sales_may_be_cut_anywhere(warehouse, deliver, drain, one_file_per_batch):
+    deliver("raw_sales", raw_sale(5, "1", amount="9"), raw_sale(2, "2"))
+    deliver("raw_sales", raw_sale(1, "1"), raw_sale(6, "2", amount="9"))
+    stored = drain(jobs.stream_fact_append)
+    assert sorted(rows_of(stored, "sale_id", "row_no", "total_amount")) == [(1, 1, 5), (2, 2, 5)]
+    assert warehouse.table(facts.REJECTS).last_batch("facts") == 1
+
+
+def test_a_backlog_of_lines_may_part_a_file(warehouse, deliver, drain, one_file_per_batch):
+    deliver("payment_file_lines", (1, 2, "1,1,1,2025-06-01,8,card,paid"), (2, 2, "no header"))
+    deliver("payment_file_lines", (1, 1, HEADER))
+    deliver("payment_file_lines", (1, 3, "2,1,1,2025-06-01,9,card,paid"))
+    stored = drain(jobs.stream_payment_file_upsert)
+    assert sorted(rows_of(stored, "payment_id", "amount")) == [(1, 8), (2, 9)]
+    assert rows_of(warehouse.read(payments.REFUSED_LINES), "line") == [("no header",)]
+    assert warehouse.table(payments.REFUSED_LINES).last_batch("payment_lines") == 2
+
+
+@pytest.mark.parametrize(
+    ("job", "history", "rows"),
+    [
+        (jobs.stream_fact_append, ["raw_sales"], [raw_sale(10**9, "9000000")]),
+        (
+            jobs.stream_sale_payment_match,
+            ["ops_payments", "ops_sales"],
+            [(10**9, 5, 1, NOON, TEN, "card", "paid")],
+        ),
+        (
+            jobs.stream_payment_file_upsert,
+            ["payment_file_lines"],
+            [(10**9, 1, HEADER), (10**9, 2, "5,1,1,2025-06-01,8,card,paid")],
+        ),
+    ],
+)
+def test_one_row_writes_only_a_few(spark, large_sample, run, inbox, deliver, job, history, rows):
+    for table in history:
+        shutil.copy(f"{large_sample}/{table}.parquet", inbox / table)
+    assert call(job, spark, large_sample, run, inbox=str(inbox)).count() > 100_000
+    deliver(history[0], *rows)
+    with counting_written_rows() as written:
+        call(job, spark, large_sample, run, inbox=str(inbox))
+    assert 1 <= written.total() <= 3

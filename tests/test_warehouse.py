@@ -7,13 +7,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import bag, rows_of, stopping_before_commit
+from tests.support import bag, counting_written_rows, rows_of, stopping_before_commit
 from tillhouse import MissingTableError, QualityError, Run, Warehouse, schemas
 from tillhouse.errors import ConcurrentWriteError
-from tillhouse.operators.merge import append_missing, insert_absent, upsert, upsert_newest
-from tillhouse.session import session_setting
+from tillhouse.operators.merge import append_missing, insert_absent, reach, upsert, upsert_newest
+from tillhouse.session import concurrently, session_setting
 from tillhouse.sources.backups import Backups
-from tillhouse.sources.scratch import shared_folder, staged
+from tillhouse.sources.scratch import shared_folder, staged, staging_scope
 from tillhouse.sources.warehouse import Batch, Table, by_id_range
 
 COLUMNS = schemas.columns(id=schemas.BIGINT, value=schemas.TEXT)
@@ -87,7 +87,8 @@ def test_a_missing_table_is_named(warehouse):
         warehouse.read("test/absent")
 
 
-def test_an_upsert_keeps_keys_and_rewrites_only_its_partitions(warehouse, rows):
+def test_a_large_upsert_keeps_keys_and_rewrites_only_its_partitions(warehouse, rows, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.warehouse.MAX_AMENDED_ROWS", 1)
     table = warehouse.create("test/t", KEYED, by_id_range("id", width=10))
     upsert(table, rows((1, "a"), (11, "b"), (12, "c")), ["id"], surrogate="key")
     before, untouched = dict(rows_of(table.read(), "id", "key")), table.read({"0"}).inputFiles()
@@ -100,6 +101,42 @@ def test_an_upsert_keeps_keys_and_rewrites_only_its_partitions(warehouse, rows):
     assert [Path(folder).name for folder in table.unused_folders()] == ["part=1"]
 
 
+def test_small_upserts_write_only_themselves_up_to_a_limit(spark, warehouse, rows, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.warehouse.MAX_AMENDED_ROWS", 12)
+    monkeypatch.setattr("tillhouse.sources.warehouse.MAX_FOLDERS_PER_PARTITION", 3)
+    table = warehouse.create("test/t", KEYED, by_id_range("id", width=100))
+    upsert(table, spark.range(950).withColumn("value", F.lit("first")), ["id"], surrogate="key")
+    expected, keys = dict(rows_of(table.read(), "id", "value")), bag(table.read(), "id", "key")
+    written = []
+    for step in range(8):
+        batch = dict.fromkeys([7, 100 + step, 948 + step], f"step {step}")
+        with counting_written_rows() as counts:
+            upsert(table, rows(*batch.items()), ["id"], surrogate="key")
+        written.append(counts["test/t"])
+        expected |= batch
+        assert sorted(rows_of(table.read(), "id", "value")) == sorted(expected.items())
+    # The amendments are merged once, and later settled into their three partitions.
+    assert written == [3, 3, 3, 9, 3, 254, 3, 3]
+    assert keys < bag(table.read(), "id", "key") and len(bag(table.read(), "key")) == len(expected)
+
+
+def test_merging_appends_leaves_the_large_folders_alone(spark, warehouse, rows, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.warehouse.MAX_FOLDERS_PER_PARTITION", 4)
+    table = warehouse.create("test/t", COLUMNS, by_id_range("id"))
+    bulk = table.append(spark.range(5000).withColumn("value", F.lit("a"))).inputFiles()
+    for number in range(8):
+        table.append(rows((number, "b")))
+    assert set(bulk) < set(table.read().inputFiles()) and table.read().count() == 5008
+
+
+def test_a_merge_scans_only_the_ids_near_its_batch(spark, warehouse, rows):
+    table = warehouse.create("test/t", COLUMNS, by_id_range("id", width=100))
+    table.append(spark.range(1000).withColumn("value", F.lit("a")))
+    sizes, stored = reach(table, rows((3, "late"), (990, "new"), (992, "new")), "id")
+    assert sizes == {"0": 1, "9": 2}
+    assert sorted(rows_of(stored, "id")) == [(3,), (990,), (991,), (992,)]
+
+
 def test_an_upsert_matches_null_keys(warehouse, rows):
     table = warehouse.create("test/t", COLUMNS, by_id_range("id"))
     for value in "ab":
@@ -174,6 +211,17 @@ def test_staging_goes_to_the_folder_that_the_session_names(spark, tmp_path, rows
             assert Run.start(spark).warehouse.root.location.startswith(str(tmp_path))
 
 
+def test_a_scope_removes_only_what_was_staged_in_it(spark, rows):
+    def is_stored(frame):
+        return Path(frame.inputFiles()[0].removeprefix("file:")).exists()
+
+    outside = staged(rows((1, "a")))
+    with staging_scope():
+        inside = [staged(outside), *concurrently(spark, [lambda: staged(outside)])]
+        assert all(map(is_stored, inside))
+    assert is_stored(outside) and not any(map(is_stored, inside))
+
+
 @pytest.fixture
 def no_shared_folder(spark, monkeypatch):
     folders = [None]

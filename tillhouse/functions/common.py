@@ -1,5 +1,7 @@
 """What the other function modules share."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def constant_array(numbers: Iterable, kind: str) -> Column:
+    """A constant array as a single literal, which keeps a long one quick to plan."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{kind}>")
+
+
 def task_group() -> Column:
     """A number that 64 tasks share.
 

@@ -1,7 +1,9 @@
 """Joins of many rows to one, where a few keys may hold most of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from math import ceil
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,12 +15,18 @@ from tillhouse.sources.scratch import staged
 
 ALWAYS_BROADCAST_BYTES = 64 * 1024
 MAX_HOT_KEYS = 1000
+MAX_RANGES = 32
 
 _PARTS_PER_TASK = 64
 
 
 def lookup(
-    rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left", *, optional: bool = False
+    rows: DataFrame,
+    tables: Mapping[str, DataFrame],
+    how: str = "left",
+    *,
+    row_id: str | None = None,
+    optional: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to each table, on the column that the table is listed under.
 
@@ -26,13 +34,17 @@ def lookup(
     that. Beyond it the join is shuffled, with the hot keys of ``rows``, such as a guest account or
     null, split by their size. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
 
+    A hot key is split by ``row_id``, a column that few rows share. Spark can then still push
+    filters and column choices through the join. Without one, all columns have to be read.
+
     With ``optional``, each table is also made unique in the plan. Spark then leaves out a left join
     whose columns a query does not use.
     """
     hot = hot_keys(rows, [key for key, table in tables.items() if not fits_broadcast(table)])
     if any(hot.values()):
         # The partition number parts equal rows. A retried task computes the same salts again.
-        rows = rows.withColumn("_spread", F.hash(F.spark_partition_id(), *rows.columns))
+        identity = [row_id] if row_id else [F.spark_partition_id(), *rows.columns]
+        rows = rows.withColumn("_spread", F.hash(*identity))
     for key, table in tables.items():
         on = [key]
         if hot.get(key):
@@ -106,6 +118,17 @@ def within_range_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col(key).between(*others.agg(F.min(key), F.max(key)).first()))
 
 
+def in_ranges(key: str, ranges: Iterable[tuple]) -> Column:
+    """A filter that a scan can use, and that passes at least the keys in the closed ranges."""
+    ranges = sorted(bounds for bounds in ranges if None not in bounds)
+    step = max(1, ceil(len(ranges) / MAX_RANGES))
+    tests = (
+        F.col(key).between(ranges[at][0], max(high for _, high in ranges[at : at + step]))
+        for at in range(0, len(ranges), step)
+    )
+    return reduce(or_, tests, F.lit(False))
+
+
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``. A null equals a null."""
     taken = others.select(*[F.col(name).alias(f"_{name}") for name in key])

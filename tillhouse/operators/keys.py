@@ -1,11 +1,12 @@
 """Surrogate keys without a central counter."""
 
-from collections.abc import Sequence
-from math import ceil
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.common import constant_array
 from tillhouse.session import shuffle_partitions
 
 _LANES_PER_TASK = 16
@@ -18,7 +19,7 @@ def with_keys(
     above: Column | int = 0,
     *,
     group: Column | None = None,
-    groups: int = 1,
+    group_sizes: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Give a distinct key greater than ``above`` to each row that has none yet.
 
@@ -26,13 +27,17 @@ def with_keys(
     out i + 1, i + 1 + n, i + 1 + 2n and so on. Gaps remain where lanes end unevenly. It takes one
     pass, and a retried task hands out the same keys again.
 
-    If ``group`` takes ``groups`` different values, each keeps to its own share of the lanes. A task
-    then holds few groups, so the same shuffle prepares a write that is partitioned by them.
+    ``group`` is a small number, and ``group_sizes`` has about how many rows there are of each. A
+    group keeps to a share of the lanes that matches its size. A task then holds few groups, so the
+    same shuffle prepares a write that is partitioned by them.
     """
     lanes = _LANES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    lane = F.pmod(F.xxhash64(*natural), F.lit(ceil(lanes / groups)))
-    if group is not None:
-        lane = F.pmod(F.pmod(F.xxhash64(group), F.lit(lanes)) + lane, F.lit(lanes))
+    lane = F.pmod(F.xxhash64(*natural), F.lit(lanes))
+    if len(group_sizes or ()) > 1:
+        sizes = [group_sizes.get(number, 0) for number in range(max(group_sizes) + 1)]
+        starts = constant_array(accumulate(sizes, initial=0), "bigint")
+        start, end = F.get(starts, group), F.get(starts, group + 1)
+        lane = F.floor((start + F.pmod(F.xxhash64(*natural), end - start)) * lanes / sum(sizes))
     present = F.col(surrogate) if surrogate in rows.columns else F.lit(None)
     before = Window.partitionBy("_lane").orderBy(*natural)
     turn = F.count_if(present.isNull()).over(before.rowsBetween(Window.unboundedPreceding, -1))

@@ -1,22 +1,48 @@
-"""Loads into stored tables that can be repeated without harm.
+"""Loads into stored tables that can be repeated without harm, and cost about what the batch does.
 
-Each reads and rewrites only the partitions that its rows belong to, so the table's partitioning
-must follow from the key.
+Each reads only the stored rows near its keys, so the table's partitioning must follow from the key.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import aligned
 from tillhouse.operators.dedup import last_per_key
-from tillhouse.operators.joins import fits_broadcast, without_keys
+from tillhouse.operators.joins import in_ranges, without_keys
 from tillhouse.operators.keys import with_keys
+from tillhouse.schemas import BIGINT
 from tillhouse.sources.scratch import cached
 from tillhouse.sources.warehouse import Table
 
 
+class Reach(NamedTuple):
+    """The rows of a batch by partition, and the stored rows that can have one of its keys."""
+
+    sizes: dict[str, int] | None
+    stored: DataFrame
+
+
+def reach(table: Table, rows: DataFrame, key: str) -> Reach:
+    """What ``rows`` touch. In each partition, the scan skips the files outside their ids."""
+    partition = table.partition()
+    if partition is None:
+        return Reach(None, table.read())
+    spans = rows.groupBy(partition).agg(F.count("*"), F.min(key), F.max(key)).collect()
+    sizes = {name: size for name, size, _, _ in spans}
+    stored = table.read(sizes)
+    if stored.schema[key].dataType == BIGINT:
+        stored = stored.where(in_ranges(key, [span[2:] for span in spans]))
+    return Reach(sizes, stored)
+
+
+def stored_rows_of(table: Table, rows: DataFrame, key: str) -> DataFrame:
+    """The stored rows that have the key of one of ``rows``."""
+    return reach(table, rows, key).stored.join(rows.select(key).distinct(), key, "semi")
+
+
 def insert_absent(
     table: Table,
     rows: DataFrame,
@@ -30,13 +56,12 @@ def insert_absent(
     New rows get a key above all stored ones in the column ``surrogate``. Where ``rows`` is costly
     to compute, ``scope`` is a cheaper table with the same keys or more, to find the partitions.
     """
-    partitions = table.partitions_of(rows if scope is None else scope)
-    absent = rows.join(table.read(partitions).select(*key), list(key), "anti")
+    sizes, stored = reach(table, rows if scope is None else scope, key[0])
+    absent = rows.join(stored.select(*key), list(key), "anti")
     if surrogate:
-        layout = {"group": table.partition(), "groups": len(partitions)} if partitions else {}
-        table.append(with_keys(absent, surrogate, key, table.highest_key(surrogate), **layout))
+        table.append(_numbered(table, absent, key, surrogate, sizes))
     else:
-        table.append(table.clustered(absent, partitions))
+        table.append(table.clustered(absent, sizes))
 
 
 def append_missing(table: Table, rows: DataFrame, *, scope: DataFrame | None = None) -> None:
@@ -53,30 +78,45 @@ def upsert(
 ) -> None:
     """Put ``rows`` in the place of all stored rows with the same key, and add the others.
 
-    Replaced rows keep their value in the column ``surrogate``; added rows get a new one.
+    Replaced rows keep their value in the column ``surrogate``; added rows get a new one. If
+    ``rows`` has that column already, it is taken to hold the stored values.
     """
     with cached(rows):
-        partitions = table.partitions_of(rows)
-        stored = table.read(partitions)
+        sizes, stored = reach(table, rows, key[0])
         incoming = rows
-        if surrogate:
+        if surrogate and surrogate not in rows.columns:
             incoming = rows.join(stored.select(*key, surrogate), list(key), "left")
-            incoming = with_keys(incoming, surrogate, key, table.highest_key(surrogate))
-        merged = without_keys(stored, rows, key).unionByName(aligned(incoming, stored.schema))
-        table.replace(table.clustered(merged, partitions), partitions)
+        if surrogate:
+            incoming = _numbered(table, incoming, key, surrogate, sizes)
+        _put(table, incoming, rows.select(*key), sizes)
 
 
 def upsert_newest(table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
     """Keep for each key the row, stored or new, that is last in ``order``. No key is null.
 
-    The outcome does not depend on the order in which batches arrive. With a batch that is small
-    enough to broadcast, the stored rows of other keys are copied without a shuffle.
+    The outcome does not depend on the order in which batches arrive.
     """
-    partitions = table.partitions_of(rows)
-    stored, keys = table.read(partitions), rows.select(*key)
-    contested, untouched = stored, stored.limit(0)
-    if fits_broadcast(keys):
-        contested = stored.join(F.broadcast(keys), list(key), "semi")
-        untouched = stored.join(F.broadcast(keys), list(key), "anti")
-    newest = last_per_key(contested.unionByName(aligned(rows, stored.schema)), key, order)
-    table.replace(table.clustered(untouched.unionByName(newest), partitions), partitions)
+    sizes, stored = reach(table, rows, key[0])
+    keys = rows.select(*key).distinct()
+    contested = stored.join(keys, list(key), "semi").unionByName(aligned(rows, stored.schema))
+    _put(table, last_per_key(contested, key, order), keys, sizes)
+
+
+def _put(table: Table, rows: DataFrame, keys: DataFrame, sizes: dict[str, int] | None) -> None:
+    """Amend the table if it allows. Else rewrite the partitions, those amended before included."""
+    if sizes is not None and (not sizes or table.amend(rows, keys.columns, sizes)):
+        return
+    partitions = sizes and sizes.keys() | table.amended_partitions()
+    stored = table.read(partitions)
+    merged = without_keys(stored, keys, keys.columns).union(aligned(rows, stored.schema))
+    table.replace(table.clustered(merged, partitions), partitions)
+
+
+def _numbered(
+    table: Table, rows: DataFrame, key: Sequence[str], surrogate: str, sizes: dict[str, int] | None
+) -> DataFrame:
+    layout = {}
+    if sizes and all(map(str.isdigit, sizes)):
+        by_number = {int(name): size for name, size in sizes.items()}
+        layout = {"group": table.partition().cast("int"), "group_sizes": by_number}
+    return with_keys(rows, surrogate, key, table.highest_key(surrogate), **layout)

@@ -1,12 +1,13 @@
 """Exact ranks over a whole table, without sorting it in one task."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from itertools import accumulate
 from math import ceil, sqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.common import constant_array
 from tillhouse.session import shuffle_partitions
 
 _RANGES_PER_TASK = 4
@@ -37,7 +38,7 @@ def count_below(rows: DataFrame, key: str, measures: Mapping[str, Column]) -> Da
 
     for slot, (name, value) in zip(slots, measures.items()):
         slot_sizes = (sizes.get((slot, number), 0) for number in range(2 * ranges))
-        starts = _array(accumulate(slot_sizes, initial=0), "bigint")
+        starts = constant_array(accumulate(slot_sizes, initial=0), "bigint")
         start, end = F.get(starts, slot), F.get(starts, F.col(slot) + 1)
         spread = F.when(F.col(slot) % 2 == 1, F.pmod(F.xxhash64(key), end - start)).otherwise(0)
         rank = F.rank().over(Window.partitionBy("_task", slot).orderBy(value))
@@ -52,7 +53,7 @@ def count_below(rows: DataFrame, key: str, measures: Mapping[str, Column]) -> Da
 def _cuts(rows: DataFrame, values: list[Column], ranges: int, total: int) -> list[list]:
     """Rough quantiles of each value, from a fixed number of probes as in a range partitioning."""
     probes = rows.sample(min(1.0, _PROBES_PER_RANGE * ranges / total), seed=0)
-    fractions = _array((step / ranges for step in range(1, ranges)), "double")
+    fractions = constant_array((step / ranges for step in range(1, ranges)), "double")
     found = probes.agg(*[F.percentile_approx(value, fractions, 10 * ranges) for value in values])
     return [sorted(set(cuts or [0])) for cuts in found.first()]
 
@@ -60,7 +61,7 @@ def _cuts(rows: DataFrame, values: list[Column], ranges: int, total: int) -> lis
 def _with_slot(rows: DataFrame, slot: str, value: Column, cuts: list) -> DataFrame:
     """Find by binary search 2i for a value between cuts i - 1 and i, or 2i + 1 if it is cut i."""
     ((_, kind),) = rows.select(value).dtypes
-    sorted_cuts, passed = _array(cuts, kind), F.col(slot)
+    sorted_cuts, passed = constant_array(cuts, kind), F.col(slot)
     rows = rows.withColumn(slot, F.lit(0))
     for bit in reversed(range(len(cuts).bit_length())):
         ahead = passed + (1 << bit)
@@ -68,8 +69,3 @@ def _with_slot(rows: DataFrame, slot: str, value: Column, cuts: list) -> DataFra
         rows = rows.withColumn(slot, step)
     on_cut = F.get(sorted_cuts, passed).eqNullSafe(value)
     return rows.withColumn(slot, passed * 2 + on_cut.cast("int"))
-
-
-def _array(numbers: Iterable, kind: str) -> Column:
-    """A constant array as a single literal, which keeps a long one quick to plan."""
-    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{kind}>")

@@ -15,12 +15,12 @@ from tillhouse.operators.joins import within_range_of
 from tillhouse.operators.merge import upsert
 from tillhouse.plans.loads.facts import (
     first_payment_methods,
-    screen_sales,
     loadable_sales,
+    screen_sales,
     with_known_region,
 )
 from tillhouse.plans.raw_rows import current_sales, landed_before, landed_since
-from tillhouse.plans.reports.totals import MEASURES, totals_by
+from tillhouse.plans.reports.totals import MEASURES, quantity_overflows, totals_by
 from tillhouse.run import Run
 from tillhouse.schemas import BIGINT, DATE, MONEY, TEXT
 from tillhouse.sources.scratch import staged
@@ -75,7 +75,7 @@ def reload_months(warehouse: Warehouse, raw_sales: DataFrame) -> set[str]:
     """
     table = warehouse.create(SALES_BY_MONTH, _SALE_COLUMNS, by_month("sale_date_time"))
     arrival = F.struct("load_date", "row_no")
-    stored = table.read().select(
+    stored = within_range_of(table.read(), parsed(raw_sales, schemas.SALES), "sale_id").select(
         "sale_id", arrival.alias("stored_arrival"), F.col("sale_date_time").alias("stored_time")
     )
     changes = staged(
@@ -89,7 +89,7 @@ def reload_months(warehouse: Warehouse, raw_sales: DataFrame) -> set[str]:
         unchanged = table.read(months).join(changes.select("sale_id"), "sale_id", "anti")
         content = unchanged.unionByName(changes.select(*_SALE_COLUMNS.names))
         table.replace(table.clustered(content, months), months)
-    return months
+    return set(months)
 
 
 def refresh_daily_summary(warehouse: Warehouse) -> DataFrame:
@@ -181,13 +181,15 @@ def daily_summary_refresh(
     An empty summary is first filled from the earlier sales. Shows the refreshed summary, and
     whether each row is new, changed or the same.
     """
-    warehouse = (run or Run.start(spark)).warehouse
+    run = run or Run.start(spark)
+    warehouse = run.warehouse
     raw_sales = read_table(spark, source, "raw_sales")
     if warehouse.table(SALES_BY_MONTH).is_empty():
         reload_months(warehouse, landed_before(raw_sales, since))
     before = refresh_daily_summary(warehouse)
     reload_months(warehouse, landed_since(raw_sales, since))
     after = refresh_daily_summary(warehouse)
+    run.check("daily_summary", passed=after.where(quantity_overflows()).isEmpty())
     key = ["sale_date", "product_id"]
     figures = F.struct(*MEASURES)
     state = (

@@ -36,9 +36,13 @@ BLANK_LINE = "blank_line"
 MALFORMED_LINE = "malformed_line"
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its outcome, and a record's seven fields as text, found by header name."""
-    headers = lines.where("line_no = 1").select("file_id", _header_names("line").alias("names"))
+def split_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Every line with its outcome, and a record's seven fields as text, found by header name.
+
+    ``headers`` has the first line of each file, for when ``lines`` holds only parts of files.
+    """
+    headers = lines.where("line_no = 1") if headers is None else headers
+    headers = headers.select("file_id", _header_names("line").alias("names"))
     layouts = headers.where(F.size(_missing_fields("names")) == 0).select(
         "file_id",
         F.size("names").alias("width"),
@@ -52,7 +56,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
         .otherwise(MALFORMED_LINE)
     )
     return (
-        lookup(lines, {"file_id": measured(layouts)})
+        lookup(lines, {"file_id": measured(layouts)}, row_id="line_no")
         .withColumn("fields", split_fields("line"))
         .select(
             *lines.columns,
@@ -70,7 +74,7 @@ def _missing_fields(names: Column | str) -> Column:
     return F.array_except(F.lit(FIELDS), names)
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
+def clean_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """``split_lines`` with ids, date and amount typed. A record lacking one is set aside.
 
     ``amount`` is as delivered. ``rounded_amount`` has whole cents, or is null if it is too large.
@@ -79,7 +83,7 @@ def clean_lines(lines: DataFrame) -> DataFrame:
         "amount": parse_loose_amount("amount", DoubleType()),
         "rounded_amount": parse_loose_amount("amount"),
     }
-    typed = parsed(split_lines(lines).withColumns(amounts), schemas.PAYMENTS)
+    typed = parsed(split_lines(lines, headers).withColumns(amounts), schemas.PAYMENTS)
     return _requiring(typed, ["payment_id", "sale_id", "client_id", "payment_date", "amount"])
 
 

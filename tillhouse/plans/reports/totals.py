@@ -21,16 +21,22 @@ def totals_by(sales: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return totals.withColumn("mean_basket", ratio("revenue", "sales_count"))
 
 
-def rolled_up(totals: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """The result of ``totals_by`` added up to coarser keys."""
+def rolled_up(totals: DataFrame, *keys: ColumnOrName, **figures: Column) -> DataFrame:
+    """The result of ``totals_by`` added up to coarser keys, with any further aggregates."""
     totals = totals.groupBy(*keys).agg(
         F.sum("sales_count").alias("sales_count"),
         _wide_sum("total_quantity").alias("total_quantity"),
         total("revenue").alias("revenue"),
+        *[figure.alias(name) for name, figure in figures.items()],
     )
     return totals.withColumn("mean_basket", ratio("revenue", "sales_count"))
 
 
+def quantity_overflows() -> Column:
+    """Whether a total is blank because it exceeds 64 bits. A job then marks its run as failed."""
+    return F.isnull("total_quantity")
+
+
 def _wide_sum(quantity: str) -> Column:
     """Null if the sum or a part of it exceeds 64 bits, so that one absurd row stops no job."""
     exact = F.sum(F.col(quantity).cast("decimal(20,0)"))

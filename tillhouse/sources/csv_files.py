@@ -37,7 +37,7 @@ def read_lines(spark: SparkSession, location: str | list[str]) -> DataFrame:
 def _blocks(lines: DataFrame) -> DataFrame:
     """For each block, the id of its file and what turns its serial numbers into line numbers."""
     name = F.substring_index("path", "/", -1)
-    number = parse_integer(F.regexp_replace(name, r"%\p{XDigit}{2}|\D", ""))
+    number = parse_integer(F.regexp_replace(name, r"%\p{XDigit}{2}|(?!^-)\D", ""))
     namesakes = Window.partitionBy(number)
     is_own = F.min("path").over(namesakes) == F.max("path").over(namesakes)
     through = F.sum("size").over(Window.partitionBy(number, "path").orderBy("block"))

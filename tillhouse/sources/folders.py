@@ -29,6 +29,10 @@ class Folder:
         found = self._files.globStatus(self._child(pattern))
         return found[-1].getPath().getName() if found else None
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._child(name))
@@ -62,6 +66,11 @@ class Folder:
         self._files.mkdirs(target._path.getParent())
         return self._files.rename(self._child(name), target._path)
 
+    def remove(self) -> None:
+        """Remove the folder now. Only for one that this process has made."""
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)
+
     def remove_at_exit(self) -> None:
         """Have the folder removed when Spark ends. Only for one that this process has just made."""
         self._files.deleteOnExit(self._path)

@@ -6,6 +6,7 @@ import tempfile
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ _QUICK_ENCODING = {"parquet.enable.dictionary": "false", "parquet.writer.version
 
 _ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _PERSISTING = threading.Lock()
+_STAGED_IN_SCOPE: ContextVar[list[Folder]] = ContextVar("staged_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,14 +49,29 @@ def staged(rows: DataFrame) -> DataFrame:
     """``rows`` written to the shared folder and read back.
 
     This cuts the lineage like a checkpoint, and lets each later reader scan only its own columns.
-    The copy lasts until Spark ends.
+    The copy lasts until Spark ends, or the ``staging_scope`` around this call.
     """
     location = fresh_location(rows.sparkSession, "staging")
     rows.write.options(**_QUICK_ENCODING).parquet(location)
-    Folder(rows.sparkSession, location).remove_at_exit()
+    folder = Folder(rows.sparkSession, location)
+    folder.remove_at_exit()
+    _STAGED_IN_SCOPE.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Remove what a block has staged when it ends, so that a long-running job leaves no trail."""
+    folders = []
+    outer = _STAGED_IN_SCOPE.set(folders)
+    try:
+        yield
+    finally:
+        _STAGED_IN_SCOPE.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the actions in a block. Lost parts are recomputed."""

@@ -4,26 +4,32 @@ Spark writes each change into a new folder. A small version file then lists the
 up the table, and appears in one rename. So a stopped job leaves nothing half-written in sight, a
 table can be rewritten from itself, and a DataFrame keeps showing the version it was read from.
 Nothing is ever deleted here: ``Table.unused_folders`` tells what may be expired.
+
+A small update is written beside the stored rows as an amendment, which a read joins in. Only when
+amendments have piled up are their partitions rewritten.
 """
 
 import json
-from collections import Counter
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tillhouse.errors import ConcurrentWriteError, MissingTableError
 from tillhouse.operators.columns import aligned
+from tillhouse.operators.joins import without_keys
 from tillhouse.sources.folders import Folder
 
-IDS_PER_PARTITION = 500_000_000
-MAX_ID_PARTITIONS = 256
+IDS_PER_PARTITION = 10_000_000
+MAX_ID_PARTITIONS = 4096
 MAX_FOLDERS_PER_PARTITION = 64
+# A read broadcasts the keys of all amendments.
+MAX_AMENDED_ROWS = 1_000_000
 
 _PARTITION = "part"
 _FILES_PER_TASK = 8
@@ -56,6 +62,10 @@ class _Version:
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    made_by: str | None = None
+    # Those of the folders that amend the others, with their numbers of rows, and by which columns.
+    amendments: dict[str, int] = field(default_factory=dict)
+    key: list[str] = field(default_factory=list)
 
     def partition(self) -> Column | None:
         if self.partition_by is None:
@@ -84,6 +94,11 @@ class Table:
         """Whether the table was created and has not been retired."""
         return self._latest().schema is not None
 
+    def has_been_written(self) -> bool:
+        """Whether anything has followed the table's creation, be it a load of no rows."""
+        latest = self._latest()
+        return latest.number > 1 or bool(latest.folders)
+
     def is_empty(self) -> bool:
         """Whether the table has no rows, or does not exist."""
         return not self._latest().folders or self.read().isEmpty()
@@ -101,24 +116,31 @@ class Table:
         folders = version.folders
         if partitions is not None:
             folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        return self._scan(version, folders)
+        amended = {_partition_of(folder) for folder in folders if folder in version.amendments}
+        settled = self._scan(version, [f for f in folders if _partition_of(f) not in amended])
+        if not amended:
+            return settled
+        unsettled = [folder for folder in folders if _partition_of(folder) in amended]
+        return settled.union(self._amended(version, unsettled))
 
     def highest_key(self, surrogate: str) -> Column:
         """The highest value that a key column has now, or 0, for use in any query."""
-        if not self._current().folders:
+        version = self._current()
+        if not version.folders:
             return F.lit(0)
-        return self.read().agg(F.coalesce(F.max(surrogate), F.lit(0))).scalar()
+        written = self._scan(version, version.folders)
+        return written.agg(F.coalesce(F.max(surrogate), F.lit(0))).scalar()
 
     def partition(self) -> Column | None:
         """The name of the partition that a row belongs to; None if the table has no partitions."""
         return self._current().partition()
 
-    def partitions_of(self, rows: DataFrame) -> set[str] | None:
-        """The partitions that ``rows`` belong to; None if the table has no partitions."""
+    def partitions_of(self, rows: DataFrame) -> dict[str, int] | None:
+        """How many of ``rows`` belong to each partition; None if the table has no partitions."""
         partition = self.partition()
         if partition is None:
             return None
-        return {name for (name,) in rows.select(partition).distinct().collect()}
+        return dict(rows.groupBy(partition).count().collect())
 
     def clustered(self, rows: DataFrame, partitions: Collection[str] | None) -> DataFrame:
         """``rows`` regrouped by partition if each task would otherwise write many small files."""
@@ -135,8 +157,9 @@ class Table:
         return current.number, {_partition_of(folder) for folder in differing}
 
     def last_batch(self, feed: str) -> int | None:
-        """The number of the last batch of a feed that the table has taken in."""
-        return self._current().batches.get(feed)
+        """The number of the feed's last batch, unless the table has changed otherwise since."""
+        version = self._current()
+        return version.batches.get(feed) if version.made_by == feed else None
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add ``rows``, limited to the table's columns, and return them as stored.
@@ -155,7 +178,8 @@ class Table:
     ) -> None:
         """Make ``rows`` the content of the table, or of the given partitions only.
 
-        A given partition without rows becomes empty. The files of the others are not touched.
+        A given partition without rows becomes empty. The files of the others are not touched, and
+        any rows for them are added.
         """
         version = self._current()
         kept = []
@@ -163,6 +187,35 @@ class Table:
             kept = [folder for folder in version.folders if _partition_of(folder) not in partitions]
         self._publish(version, batch, folders=kept + self._write(version, rows))
 
+    def amend(self, rows: DataFrame, key: Sequence[str], sizes: Mapping[str, int]) -> bool:
+        """Let ``rows`` stand for all stored rows with their keys, and write nothing else.
+
+        ``sizes`` bounds the rows by partition. Does nothing and returns False if the table would
+        have too many amendments, or has some by another key.
+        """
+        version = self._current()
+        folders, amendments = version.folders, version.amendments
+        if sizes.keys().isdisjoint(map(_partition_of, folders)):
+            self.append(self.clustered(rows, sizes))
+            return True
+        is_too_many = sum(amendments.values()) + sum(sizes.values()) > MAX_AMENDED_ROWS
+        if is_too_many or (amendments and version.key != list(key)):
+            return False
+        rows = aligned(rows, StructType.fromJson(version.schema))
+        if len({folder.partition("/")[0] for folder in amendments}) >= MAX_FOLDERS_PER_PARTITION:
+            earlier = self._amended(version, list(amendments))
+            rows = without_keys(earlier, rows, key).union(rows).hint("rebalance")
+            folders = [folder for folder in folders if folder not in amendments]
+            amendments, sizes = {}, self.partitions_of(rows)
+        written = self._write(version, self.clustered(rows, sizes))
+        amendments = amendments | {folder: sizes[_partition_of(folder)] for folder in written}
+        self._publish(version, folders=folders + written, amendments=amendments, key=list(key))
+        return True
+
+    def amended_partitions(self) -> set[str]:
+        """The partitions that have amendments. Replacing one with its own rows settles them."""
+        return set(map(_partition_of, self._current().amendments))
+
     def save(self, rows: DataFrame) -> DataFrame:
         """Create or redefine the table as ``rows``, in one step, and return them as stored."""
         version = replace(self._latest(), schema=rows.schema.jsonValue(), partition_by=None)
@@ -199,18 +252,36 @@ class Table:
                 found.append(write)
         return [(self._data / folder).location for folder in found if folder not in current]
 
+    def _amended(self, version: _Version, folders: list[str]) -> DataFrame:
+        """For each key the rows of its last amendment, or else the stored ones."""
+        stored = self._scan(version, [name for name in folders if name not in version.amendments])
+        changes = self._scan(version, [name for name in folders if name in version.amendments])
+        # The name of a write starts with the number of its version.
+        write = F.element_at(F.split("_metadata.file_path", "/"), -3)
+        age = F.rank().over(Window.partitionBy(*version.key).orderBy(F.desc("_write")))
+        last = changes.withColumn("_write", write).withColumn("_age", age).where("_age = 1")
+        unchanged = without_keys(stored, F.broadcast(changes.select(*version.key)), version.key)
+        return unchanged.union(last.select(*stored.columns))
+
     def _compacted(self, version: _Version) -> list[str]:
-        """The version's folders, after merging those of partitions that many appends have split."""
-        pieces = Counter(map(_partition_of, version.folders))
-        split = {name for name, count in pieces.items() if count >= MAX_FOLDERS_PER_PARTITION}
-        if not split:
+        """The version's folders, with the smaller half merged where appends have left many."""
+        pieces = defaultdict(list)
+        for folder in version.folders:
+            if folder not in version.amendments:
+                pieces[_partition_of(folder)].append(folder)
+        small = set()
+        for folders in pieces.values():
+            if len(folders) >= MAX_FOLDERS_PER_PARTITION:
+                folders.sort(key=lambda folder: (self._data / folder).size())
+                small.update(folders[: len(folders) // 2 + 1])
+        if not small:
             return version.folders
-        kept = [folder for folder in version.folders if _partition_of(folder) not in split]
-        return kept + self._write(version, self.clustered(self.read(split), split))
+        rows = self.clustered(self._scan(version, list(small)), set(map(_partition_of, small)))
+        return [name for name in version.folders if name not in small] + self._write(version, rows)
 
     def _write(self, version: _Version, rows: DataFrame) -> list[str]:
         rows = aligned(rows, StructType.fromJson(version.schema))
-        write = uuid4().hex
+        write = f"{version.number:010d}-{uuid4().hex}"
         target = self._data / write
         if version.partition_by is None:
             rows.write.parquet(target.location)
@@ -242,6 +313,9 @@ class Table:
     def _publish(self, base: _Version, batch: Batch | None = None, **changes) -> None:
         batches = base.batches | ({batch.feed: batch.number} if batch else {})
         version = replace(base, number=base.number + 1, batches=batches, **changes)
+        listed = set(version.folders)
+        amendments = {name: size for name, size in version.amendments.items() if name in listed}
+        version = replace(version, made_by=batch and batch.feed, amendments=amendments)
         if not self._versions.publish_text(_file_name(version.number), json.dumps(asdict(version))):
             raise ConcurrentWriteError(f"{self.location} changed while it was being written")
 

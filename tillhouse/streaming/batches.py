@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse import schemas
+from tillhouse.sources.scratch import staging_scope
 from tillhouse.sources.warehouse import Warehouse
 
 MAX_BATCH_BYTES = 256 * 1024**3
@@ -15,16 +16,19 @@ _ANY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def follow(spark: SparkSession, inbox: str, table: str, *, divisible: bool = True) -> DataFrame:
+def follow(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The Parquet files that appear under ``<inbox>/<table>``, with the table's declared columns.
 
     Move a delivery into the inbox as one file or folder, so that it appears whole. A large backlog
-    is cut into several batches, unless its deliveries are not ``divisible``.
+    is cut into several batches, maybe in the middle of a delivery; no job depends on where.
     """
     reader = spark.readStream.schema(schemas.INPUTS[table]).options(**_ANY_FILE)
-    if divisible:
-        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return reader.parquet(f"{inbox}/{table}")
+    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(f"{inbox}/{table}")
+
+
+def arrived(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+    """All that ``follow`` has seen or is yet to see of what lies in the inbox now."""
+    return spark.read.schema(schemas.INPUTS[table]).options(**_ANY_FILE).parquet(f"{inbox}/{table}")
 
 
 def follow_paths(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -44,11 +48,11 @@ def for_each_batch(
     """Start a stream whose progress is kept in the warehouse, so that a restart goes on from there.
 
     It looks for new rows ``every`` so often, such as ``"5 minutes"``. Without an interval it takes
-    what has arrived and ends.
+    what has arrived and ends. What a batch stages is removed when the batch ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(apply)
+        stream.writeStream.foreachBatch(staging_scope()(apply))
         .outputMode(output_mode)
         .option("checkpointLocation", (warehouse.root / "_streams" / name).location)
         .trigger(**trigger)

@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import date_key, time_key
 from tillhouse.operators.dedup import first_per_key
-from tillhouse.operators.merge import insert_absent
+from tillhouse.operators.merge import reach, upsert
 from tillhouse.plans.loads.dimensions import load_calendar
 from tillhouse.plans.loads.facts import (
-    screen_sales,
     loadable_sales,
     refused_sales,
+    screen_sales,
     with_known_region,
 )
 from tillhouse.plans.loads.models import STAR
@@ -49,7 +49,8 @@ def append_facts(
     """Append each sale to ``live/fact_sales`` exactly once, from its first loadable row.
 
     Its date and time enter their dimensions first. Rows that cannot be read, or whose client or
-    product ``source`` lacks, are quarantined. A repeat is recognized however late it comes.
+    product ``source`` lacks, are quarantined. A repeat is recognized however late it comes. If a
+    backlog is cut so that a sale's later row is seen first, its earlier row takes that one's place.
     """
     spark = warehouse.spark
     facts = warehouse.create(FACTS, _SCHEMA, by_id_range("sale_id"))
@@ -73,6 +74,13 @@ def append_facts(
                 {"date_key": date_key("sale_date_time"), "time_key": time_key("sale_date_time")}
             )
             firsts = first_per_key(keyed.select(*_SCHEMA.names), ["sale_id"], ["row_no"])
-            insert_absent(facts, firsts, ["sale_id"], scope=loadable)
+            sizes, stored = reach(facts, loadable, "sale_id")
+            stored = stored.select("sale_id", F.col("row_no").alias("stored_row"))
+            compared = firsts.join(stored, "sale_id", "left")
+            with cached(compared.where("stored_row IS NULL OR row_no < stored_row")) as due:
+                if due.agg(F.count("stored_row")).first()[0]:
+                    upsert(facts, due.drop("stored_row"), ["sale_id"])
+                else:
+                    facts.append(facts.clustered(due, sizes))
 
     return for_each_batch(raw_sales, append, warehouse, _STREAM, every)

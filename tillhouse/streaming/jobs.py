@@ -16,7 +16,7 @@ def stream_fact_append(
     spark: SparkSession, source: Source, run: Run, *, inbox: str, every: str | None = None
 ) -> DataFrame:
     """Append each new sale to the live facts exactly once as raw rows arrive."""
-    raw_sales = follow(spark, inbox, "raw_sales", divisible=False)
+    raw_sales = follow(spark, inbox, "raw_sales")
     facts.append_facts(raw_sales, source, run.warehouse, every).awaitTermination()
     return run.warehouse.read(facts.FACTS)
 
@@ -49,8 +49,7 @@ def stream_payment_file_upsert(
 ) -> DataFrame:
     """Clean and upsert payment files into the live payments as their numbered lines arrive."""
     payments.seed_payments(run.warehouse, read_table(spark, source, "ops_payments"))
-    lines = follow(spark, inbox, "payment_file_lines", divisible=False)
-    payments.upsert_payment_lines(lines, run.warehouse, every).awaitTermination()
+    payments.upsert_payment_lines(inbox, run.warehouse, every).awaitTermination()
     return run.warehouse.read(payments.PAYMENTS)
 
 

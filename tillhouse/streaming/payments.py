@@ -11,15 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse import schemas
 from tillhouse.functions.money import amounts_differ
 from tillhouse.operators.figures import stacked
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.merge import insert_absent, upsert_newest
+from tillhouse.operators.joins import lookup, within_range_of
+from tillhouse.operators.merge import insert_absent, stored_rows_of, upsert, upsert_newest
 from tillhouse.plans.payments import files
 from tillhouse.schemas import BIGINT, MONEY, TEXT
 from tillhouse.session import concurrently
 from tillhouse.sources.csv_files import read_lines
 from tillhouse.sources.scratch import cached
 from tillhouse.sources.warehouse import Batch, Table, Warehouse, by_id_range
-from tillhouse.streaming.batches import follow_paths, for_each_batch
+from tillhouse.streaming.batches import arrived, follow, follow_paths, for_each_batch
 
 PAYMENTS = "live/payments"
 REFUSED_LINES = "quarantine/live_payment_file_lines"
@@ -49,15 +49,27 @@ def seed_payments(warehouse: Warehouse, payments: DataFrame) -> None:
 
 
 def upsert_payment_lines(
-    lines: DataFrame, warehouse: Warehouse, every: str | None = None
+    inbox: str, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Check, clean and upsert payment files into ``live/payments``. Each file must arrive whole.
 
     A payment remembers the file and line it came from, and only a later one replaces it. So the
-    order in which files arrive, or arrive again, does not matter.
+    order in which files arrive, or arrive again, does not matter. Where a batch has only part of a
+    file, the header is fetched from the inbox.
     """
-    name = "payment_lines"
-    return for_each_batch(lines, partial(_load_lines, warehouse, name), warehouse, name, every)
+    spark, name, table = warehouse.spark, "payment_lines", "payment_file_lines"
+
+    def load(lines: DataFrame, number: int) -> None:
+        is_header = F.col("line_no") == 1
+        headless = lines.groupBy("file_id").agg(F.bool_or(is_header).alias("has")).where("NOT has")
+        headers = lines.where(is_header)
+        if not headless.isEmpty():
+            elsewhere = within_range_of(arrived(spark, inbox, table), headless, "file_id")
+            found = elsewhere.where(is_header).join(headless, "file_id", "semi")
+            headers = headers.unionByName(found)
+        _load_lines(warehouse, name, lines, number, headers.dropDuplicates(["file_id"]))
+
+    return for_each_batch(follow(spark, inbox, table), load, warehouse, name, every)
 
 
 def upsert_csv_files(folder: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -73,8 +85,14 @@ def upsert_csv_files(folder: str, warehouse: Warehouse, every: str | None = None
     return for_each_batch(follow_paths(spark, folder), load, warehouse, name, every)
 
 
-def _load_lines(warehouse: Warehouse, stream: str, lines: DataFrame, number: int) -> None:
-    with cached(files.for_loading(files.clean_lines(lines))) as checked:
+def _load_lines(
+    warehouse: Warehouse,
+    stream: str,
+    lines: DataFrame,
+    number: int,
+    headers: DataFrame | None = None,
+) -> None:
+    with cached(files.for_loading(files.clean_lines(lines, headers))) as checked:
         delivered, refused = files.records(checked), files.refused_lines(checked)
         table = _payment_table(warehouse)
         quarantine = warehouse.create(REFUSED_LINES, refused.schema)
@@ -92,7 +110,7 @@ def payment_outcomes(sales: DataFrame, payments: DataFrame) -> DataFrame:
     sales, payments = sales.select(*_SALE), payments.select(*_PAYMENT)
     sold_at = F.col("sale_date_time")
     in_time = F.col("payment_date").between(sold_at, sold_at + PAYMENT_DEADLINE)
-    pairs = lookup(payments, {"sale_id": sales}, "inner").where(in_time)
+    pairs = lookup(payments, {"sale_id": sales}, "inner", row_id="payment_id").where(in_time)
     unpaid = sales.join(pairs.select("sale_id").distinct(), "sale_id", "anti")
     outcome = (
         F.when(F.isnull("payment_id"), "unpaid")
@@ -115,7 +133,7 @@ def match_payments(
 
     A join of two streams would report an unpaid sale only after a watermark, and lose a payment
     that arrives behind it. Instead both sides are logged by range of sale id, and each batch works
-    out again the outcomes in just the ranges that it mentions.
+    out and writes the outcomes of just the sales that it mentions.
     """
     arrivals = stacked([sales.select(*_SALE), payments.select(*_PAYMENT)])
     log = warehouse.create(ARRIVALS, arrivals.schema, by_id_range("sale_id"))
@@ -127,8 +145,8 @@ def match_payments(
     matches = warehouse.create(MATCHES, _OUTCOMES, by_id_range("sale_id"))
 
     def match(batch: DataFrame, number: int) -> None:
-        ranges = log.partitions_of(batch)
-        log.append(log.clustered(batch, ranges), Batch("payment_matches", number))
-        matches.replace(matches.clustered(outcomes(log.read(ranges)), ranges), ranges)
+        log.append(log.clustered(batch, log.partitions_of(batch)), Batch("payment_matches", number))
+        with cached(stored_rows_of(log, batch, "sale_id")) as mentioned:
+            upsert(matches, outcomes(mentioned), ["sale_id"])
 
     return for_each_batch(arrivals, match, warehouse, "payment_matches", every)
