@@ -68,6 +68,15 @@ def tables(seed=1):
         "raw_products": _landings(random, products, 400),
         "payment_file_lines": _payment_files(random, payments),
         "archive_facts": _archive(random),
+        "promotions": [
+            (id_, pick(NAMES), pick([*DAYS, date(2026, 1, 1)]), pick([*DAYS, None]))
+            for id_ in [*range(-1, 60), LARGEST]
+        ],
+        "product_promotions": [
+            (product, promotion, pick([None, Decimal(0), Decimal("33.33"), Decimal(150)]))
+            for promotion in [*range(-1, 50), 404, LARGEST]
+            for product in {1, *random.sample([*PRODUCT_IDS, 404], 12)}
+        ],
     }
 
 

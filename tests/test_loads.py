@@ -46,6 +46,8 @@ def contents(warehouse, layer):
         ("fact_month_reload", "current"),
         ("daily_summary_refresh", "summary"),
         ("price_history_merge", "history"),
+        ("promotion_bridge_load", "star"),
+        ("warehouse_corrections_upsert", "olap"),
     ],
 )
 def test_a_second_run_changes_nothing(spark, small_sample, run, name, layer):
@@ -133,6 +135,14 @@ def test_absurd_quantities_blank_only_their_own_total(spark, warehouse):
     assert rows_of(summary, "total_quantity", "revenue") == [(2**63 - 1, 5), (None, 10)]
 
 
+@pytest.mark.parametrize("name", ["daily_summary_refresh", "star_region_sales"])
+def test_a_blanked_total_fails_the_run(spark, small_sample, run, name):
+    source = read_folder(spark, small_sample)
+    source["raw_sales"] = source["raw_sales"].withColumn("quantity", F.lit(str(2**63 - 1)))
+    JOBS[name](spark, source, run)
+    assert len(run.failures()) == 1
+
+
 def test_a_price_change_keeps_the_stored_keys(spark, small_sample, run):
     first = JOBS["price_history_merge"](spark, small_sample, run)
     products = read_folder(spark, small_sample)["ops_products"]

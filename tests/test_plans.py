@@ -1,9 +1,12 @@
-"""The physical plans of the reports have the shape that large tables need."""
+"""The physical plans of the reports and loads have the shape that large tables need."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tillhouse import sql
 from tillhouse.jobs import all_jobs, uses_warehouse
 
 JOBS = all_jobs()
@@ -24,6 +27,25 @@ def test_no_cross_join_forced_broadcast_or_python(plan_of, name):
     assert not re.findall(r"Cartesian|NestedLoop|Broadcast|EvalPython|InPandas", plan_of(name))
 
 
+def test_no_write_has_a_cross_join_python_or_an_unchecked_broadcast(
+    spark, small_sample, no_broadcast, monkeypatch
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append((path, writer._df._jdf.queryExecution().executedPlan().toString()))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    monkeypatch.setattr("tillhouse.sources.warehouse.MAX_AMENDED_ROWS", 0)
+    writers = [JOBS[name] for name in sql.statement_names() if name not in REPORTS]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        list(pool.map(lambda job: job(spark, small_sample), writers))
+    unwanted = r"Cartesian|NestedLoop|Broadcast|EvalPython|InPandas"
+    assert len(plans) > len(writers) > 30
+    assert not [path for path, plan in plans if re.search(unwanted, plan)]
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles", "columns"),
     [

@@ -1,4 +1,4 @@
-"""Revenue is shared among promotions without losing a cent."""
+"""Promotions enter the star, and share revenue without losing a cent."""
 
 from collections import Counter
 from datetime import date, datetime, timedelta
@@ -7,13 +7,16 @@ from random import Random
 
 import pytest
 
-from tests.support import rows_of, write_tables
-from tillhouse.plans.reports.promotions import promotion_revenue
+from tests.support import assert_matches_sql, bag, query, rows_of, write_tables
+from tillhouse import sql
+from tillhouse.plans.loads import promotions
+from tillhouse.plans.reports.promotions import promotion_revenue_allocation
+from tillhouse.sources.tables import read_folder
 
 PROMOTIONS = [
-    (1, 11, "First days", date(2025, 1, 1), date(2025, 1, 2)),
-    (2, 12, "Without end", date(2025, 1, 2), None),
-    (3, 13, "One day", date(2025, 1, 2), date(2025, 1, 2)),
+    (11, "First days", date(2025, 1, 1), date(2025, 1, 2)),
+    (12, "Without end", date(2025, 1, 2), None),
+    (13, "One day", date(2025, 1, 2), date(2025, 1, 2)),
 ]
 
 
@@ -22,13 +25,13 @@ def allocated(spark, folder, bridge, sales):
         (id_, 1, product, datetime(2024, 12, 31, 23) + timedelta(days=day), 1, Decimal(amount), 1)
         for id_, (product, day, amount) in enumerate(sales)
     ]
-    tables = {"dim_promotion": PROMOTIONS, "bridge_product_promotion": bridge, "ops_sales": rows}
-    result = promotion_revenue(spark, write_tables(folder, tables))
+    tables = {"promotions": PROMOTIONS, "product_promotions": bridge, "ops_sales": rows}
+    result = promotion_revenue_allocation(spark, write_tables(folder, tables))
     return dict(rows_of(result, "promotion_id", "allocated_revenue"))
 
 
 def test_claims_below_and_above_the_whole(spark, tmp_path):
-    bridge = [(7, 1, Decimal(50)), (7, 2, Decimal(100)), (7, 3, None), (7, 404, Decimal(10))]
+    bridge = [(7, 11, Decimal(50)), (7, 12, Decimal(100)), (7, 13, None), (7, 404, Decimal(10))]
     sales = [(7, 0, "1000"), (7, 1, "100"), (7, 2, "0.10"), (7, 3, "-2"), (8, 2, "7")]
     assert allocated(spark, tmp_path, bridge, sales) == {
         11: Decimal("50.03"),
@@ -40,7 +43,7 @@ def test_claims_below_and_above_the_whole(spark, tmp_path):
 def test_random_claims_against_sharing_each_sale(spark, tmp_path):
     random = Random(6)
     bridge = [
-        (p, key, Decimal(random.randrange(1, 7000)) / 100) for p in range(6) for key in (1, 2, 3)
+        (p, id_, Decimal(random.randrange(1, 7000)) / 100) for p in range(6) for id_ in (11, 12, 13)
     ]
     sales = [
         (random.randrange(8), random.randrange(4), Decimal(random.randrange(-999, 99999)) / 100)
@@ -49,8 +52,8 @@ def test_random_claims_against_sharing_each_sale(spark, tmp_path):
     expected = Counter()
     for product, day, amount in sales:
         on = date(2024, 12, 31) + timedelta(days=day)
-        running = {key: id_ for key, id_, _, start, end in PROMOTIONS if start <= on <= (end or on)}
-        claims = {running[key]: pct for p, key, pct in bridge if p == product and key in running}
+        running = {id_ for id_, _, start, end in PROMOTIONS if start <= on <= (end or on)}
+        claims = {id_: pct for p, id_, pct in bridge if p == product and id_ in running}
         claims[None] = max(100 - sum(claims.values()), 0)
         expected.update({id_: amount * pct / sum(claims.values()) for id_, pct in claims.items()})
 
@@ -58,3 +61,22 @@ def test_random_claims_against_sharing_each_sale(spark, tmp_path):
     assert sum(found.values()) == sum(amount for *_, amount in sales)
     product_days = len({sale[:2] for sale in sales})
     assert found == pytest.approx(dict(expected), abs=Decimal("0.01") * product_days)
+
+
+def test_price_versions_and_links_over_two_loads(spark, sample, run):
+    source = read_folder(spark, sample)
+    early = source["raw_products"].where("load_date < '2025-01-01'")
+    late = source["raw_products"].where("load_date >= '2025-01-01'")
+    promotions.promotion_bridge_load(spark, source | {"raw_products": early}, run)
+    keys = ["product_key", "start_date", "price_key"]
+    before = bag(run.warehouse.read(promotions.PRICES), *keys)
+    links = promotions.promotion_bridge_load(spark, source | {"raw_products": late}, run)
+
+    prices = run.warehouse.read(promotions.PRICES)
+    assert before < bag(prices, *keys)
+    ids = run.warehouse.read(promotions.PRODUCTS).select("product_key", "product_id")
+    history = sql.statement("price_history_rebuild")
+    assert_matches_sql(prices.join(ids, "product_key").drop("product_key"), sample, history)
+    refused = bag(run.warehouse.read(promotions.REFUSED_LINKS), "reason")
+    assert set(refused) == {("unknown_product",), ("unknown_promotion",)}
+    assert links.count() + refused.total() == len(query(sample, "FROM product_promotions"))

@@ -51,8 +51,12 @@ def weekday_name(number: ColumnOrName) -> Column:
 
 def day_part(moment: ColumnOrName) -> Column:
     """The part of the day."""
-    hour = F.hour(moment)
-    parts = [F.when(hour.between(*hours), name) for name, hours in DAY_PARTS.items()]
+    return day_part_of_hour(F.hour(moment))
+
+
+def day_part_of_hour(hour: ColumnOrName) -> Column:
+    """The part of the day that an hour belongs to."""
+    parts = [F.when(column(hour).between(*hours), name) for name, hours in DAY_PARTS.items()]
     return F.coalesce(*parts, F.lit(NIGHT))
 
 

@@ -14,7 +14,7 @@ from tillhouse.plans.quality.stars import stored_star_validation
 from tillhouse.run import Run
 from tillhouse.session import concurrently
 from tillhouse.sources.tables import Source, read_table
-from tillhouse.sources.warehouse import by_id_range
+from tillhouse.sources.warehouse import Batch, by_id_range
 
 # The analytical copy of archived facts is older than regions and has no column for them.
 ARCHIVE = schemas.with_columns(
@@ -37,7 +37,10 @@ def distinct_facts(facts: DataFrame) -> DataFrame:
 
 
 def star_to_olap_copy(run: Run) -> DataFrame:
-    """Make the analytical star a copy of the stored star, without a shuffle, and validate it."""
+    """Make the analytical star a copy of the stored star, and validate it.
+
+    Of the facts, only the ranges that have changed since the last copy are written again.
+    """
     warehouse = run.warehouse
 
     def copy(name: str) -> None:
@@ -46,7 +49,11 @@ def star_to_olap_copy(run: Run) -> DataFrame:
 
     *dimensions, facts = OLAP.schemas
     concurrently(warehouse.spark, [partial(copy, name) for name in dimensions])
-    copy(facts)
+    source, target = warehouse.table(f"{STAR.layer}/{facts}"), OLAP.table(warehouse, facts)
+    copied = target.last_batch(STAR.layer)
+    version, changed = source.changes_since(copied)
+    ranges = None if copied is None else changed
+    target.replace(with_native_keys(source.read(ranges)), ranges, Batch(STAR.layer, version))
     return stored_star_validation(run, layer=OLAP.layer)
 
 

@@ -11,7 +11,7 @@ from tillhouse.functions.text import normalized_or_null
 from tillhouse.operators.columns import parsed, readable, where_parsed
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.joins import lookup, within_range_of
-from tillhouse.operators.merge import insert_absent
+from tillhouse.operators.merge import insert_absent, reach
 from tillhouse.plans.loads.dimensions import region_keys
 from tillhouse.plans.loads.models import Model
 from tillhouse.plans.raw_rows import SALE_ESSENTIALS
@@ -19,28 +19,30 @@ from tillhouse.run import Run
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import staged
 from tillhouse.sources.tables import Source, read_table
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Table, Warehouse
+
+# Whether a refused sale may yet load, once its client or product arrives.
+_IS_WAITING = "startswith(reason, 'unknown_')"
 
 
 def screen_sales(raw_sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Raw sales, typed, with their customer and product keys and a ``reason`` if they cannot load.
 
     ``customers`` and ``products`` have one row per id. Where they have no surrogate key, the id
-    serves as one. Only unreadable rows take their text along, which keeps the joins narrow.
+    serves as one. A row with a reason also has the ``text`` that it landed with.
     """
     keys = {
         "client_id": _keys(customers, "client_id", "customer_key"),
         "product_id": _keys(products, "product_id", "product_key"),
     }
-    unreadable = first_unreadable(SALE_ESSENTIALS)
     sales = parsed(raw_sales.withColumn("text", F.struct(*schemas.SALES.names)), schemas.SALES)
-    sales = sales.withColumn("text", F.when(unreadable.isNotNull(), F.col("text")))
     reason = F.coalesce(
-        unreadable,
+        first_unreadable(SALE_ESSENTIALS),
         F.when(F.isnull("customer_key"), "unknown_client"),
         F.when(F.isnull("product_key"), "unknown_product"),
     )
-    return lookup(sales, keys).withColumn("reason", reason)
+    screened = lookup(sales, keys).withColumn("reason", reason)
+    return screened.withColumn("text", F.when(F.isnotnull("reason"), F.col("text")))
 
 
 def _keys(members: DataFrame, natural: str, surrogate: str) -> DataFrame:
@@ -54,12 +56,8 @@ def loadable_sales(screened: DataFrame) -> DataFrame:
 
 
 def refused_sales(screened: DataFrame) -> DataFrame:
-    """The screened rows that cannot load, as text, with their row number and the reason."""
-    fields = [
-        F.coalesce(f"text.{name}", F.col(name).cast("string")).alias(name)
-        for name in schemas.SALES.names
-    ]
-    return screened.where(F.isnotnull("reason")).select("row_no", "load_date", *fields, "reason")
+    """The screened rows that cannot load, as they landed, with the reason."""
+    return screened.where(F.isnotnull("reason")).select("row_no", "load_date", "text.*", "reason")
 
 
 def first_payment_methods(payments: DataFrame, methods: DataFrame | None = None) -> DataFrame:
@@ -90,22 +88,38 @@ def load_facts(
 ) -> None:
     """Append a fact for each sale that is not stored yet, from its first loadable row.
 
-    The dimensions must be loaded. The quarantine is replaced by the rows that this load refused. A
-    sale whose client or product has not arrived waits there, until a later load finds them.
+    The dimensions must be loaded. Refused rows are added to the quarantine. A sale whose client or
+    product has not arrived waits there, and every later load tries it again.
     """
-
-    def dimension(name: str) -> DataFrame:
-        return model.table(warehouse, name).read()
-
-    table = model.table(warehouse, "fact_sales")
-    is_top_up = not table.is_empty()
+    table, quarantine = model.table(warehouse, "fact_sales"), SalesQuarantine(warehouse, model)
+    is_top_up = not (table.is_empty() and quarantine.is_empty())
     if is_top_up:
-        raw_sales = staged(_without_stored_sales(raw_sales, table.read()))
-    screened = staged(screen_sales(raw_sales, dimension("dim_customer"), dimension("dim_product")))
+        raw_sales = staged(_without_stored_sales(quarantine.with_waiting(raw_sales), table))
+    screened = screened_for(warehouse, model, raw_sales)
     loadable = loadable_sales(screened)
     if is_top_up:
         payments = within_range_of(payments, loadable, "sale_id")
-    keyed = lookup(loadable, {"region_id": region_keys(warehouse, model)}).select(
+    methods = first_payment_methods(payments, model.table(warehouse, "dim_payment_method").read())
+    firsts = first_per_key(as_facts(warehouse, model, loadable), ["sale_id"], ["row_no"])
+    facts = firsts.join(methods, "sale_id", "left")
+
+    append = partial(insert_absent, table, facts, ["sale_id"], surrogate="sale_key", scope=loadable)
+    if is_top_up:
+        append()  # First, so that a stop cannot lose a sale between the two tables.
+        quarantine.update(screened)
+    else:
+        concurrently(warehouse.spark, [append, partial(quarantine.update, screened)])
+
+
+def screened_for(warehouse: Warehouse, model: Model, raw_sales: DataFrame) -> DataFrame:
+    """``screen_sales`` against the model's stored dimensions, computed once."""
+    members = [model.table(warehouse, name).read() for name in ("dim_customer", "dim_product")]
+    return staged(screen_sales(raw_sales, *members))
+
+
+def as_facts(warehouse: Warehouse, model: Model, loadable: DataFrame) -> DataFrame:
+    """Loadable sales with all columns of a fact but its own key and its payment method."""
+    return lookup(loadable, {"region_id": region_keys(warehouse, model)}).select(
         "sale_id",
         "row_no",
         model.date_key("sale_date_time").alias("date_key"),
@@ -116,17 +130,44 @@ def load_facts(
         "quantity",
         "total_amount",
     )
-    methods = first_payment_methods(payments, dimension("dim_payment_method"))
-    facts = first_per_key(keyed, ["sale_id"], ["row_no"]).join(methods, "sale_id", "left")
-    append = partial(insert_absent, table, facts, ["sale_id"], surrogate="sale_key", scope=loadable)
-    quarantine = warehouse.table(f"quarantine/{model.layer}_fact_sales")
-    concurrently(warehouse.spark, [append, partial(quarantine.save, refused_sales(screened))])
 
 
-def _without_stored_sales(raw_sales: DataFrame, facts: DataFrame) -> DataFrame:
+class SalesQuarantine:
+    """A model's refused sales. Those that wait lie apart, so a load rewrites only them."""
+
+    def __init__(self, warehouse: Warehouse, model: Model):
+        schema = schemas.with_columns(schemas.INPUTS["raw_sales"], reason=schemas.TEXT)
+        self._table = warehouse.create(f"quarantine/{model.layer}_fact_sales", schema, _IS_WAITING)
+
+    def is_empty(self) -> bool:
+        """Whether it holds no row."""
+        return self._table.is_empty()
+
+    def clear(self) -> None:
+        """Forget all rows, for a model that is built anew."""
+        self._table.truncate()
+
+    def with_waiting(self, raw_sales: DataFrame) -> DataFrame:
+        """``raw_sales`` and the waiting rows that it does not bring again itself."""
+        waiting = self._table.read({"true"}).drop("reason")
+        if waiting.isEmpty():
+            return raw_sales
+        again = within_range_of(raw_sales, waiting, "row_no").select("row_no").distinct()
+        return raw_sales.unionByName(lookup(waiting, {"row_no": again}, "anti"))
+
+    def update(self, screened: DataFrame) -> None:
+        """Store what still waits after screening ``with_waiting``, and add the newly unreadable."""
+        refused, unreadable = refused_sales(screened), self._table.read({"false"})
+        if not unreadable.isEmpty():
+            refused = refused.exceptAll(within_range_of(unreadable, refused, "row_no"))
+        self._table.replace(refused, {"true"})
+
+
+def _without_stored_sales(raw_sales: DataFrame, facts: Table) -> DataFrame:
     """Most rows that a top-up sees are stored already. Dropping them first spares the rest."""
     identified = raw_sales.withColumn("id", parse_integer("sale_id"))
-    return lookup(identified, {"id": facts.select(F.col("sale_id").alias("id"))}, "anti").drop("id")
+    stored = reach(facts, identified.select(F.col("id").alias("sale_id")), "sale_id").stored
+    return lookup(identified, {"id": stored.selectExpr("sale_id AS id")}, "anti").drop("id")
 
 
 def fact_sales_rejects(spark: SparkSession, source: Source, run: Run | None = None) -> DataFrame:

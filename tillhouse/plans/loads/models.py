@@ -28,9 +28,15 @@ class Model:
     complete_members: bool
 
     def table(self, warehouse: Warehouse, name: str) -> Table:
-        """One of the model's tables, created if it is missing."""
-        partition_by = by_id_range("sale_id") if name == "fact_sales" else None
-        return warehouse.create(f"{self.layer}/{name}", self.schemas[name], partition_by)
+        """One of the model's tables, created if it is missing.
+
+        A fact also keeps the number of the row that it came from, so that only a later row can
+        correct it.
+        """
+        if name != "fact_sales":
+            return warehouse.create(f"{self.layer}/{name}", self.schemas[name])
+        schema = schemas.with_columns(self.schemas[name], row_no=schemas.BIGINT)
+        return warehouse.create(f"{self.layer}/{name}", schema, by_id_range("sale_id"))
 
     def empty(self, warehouse: Warehouse) -> None:
         """Empty the facts and then the dimensions, which restarts the surrogate keys."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.errors import MissingTableError, QualityError
 from tillhouse.plans.loads.conform import star_to_olap_copy
 from tillhouse.plans.loads.dimensions import load_dimensions
-from tillhouse.plans.loads.facts import load_facts
+from tillhouse.plans.loads.fact_merge import merge_facts, record_first_payments
 from tillhouse.plans.loads.landing import land_source, landing_as_source
 from tillhouse.plans.loads.models import STAR
 from tillhouse.plans.quality.layers import warehouse_table_sizes
@@ -26,6 +26,8 @@ def nightly_run(
 ) -> DataFrame:
     """Land the source, load the star and copy it to the analytical star; show the table sizes.
 
+    Sales that were corrected or paid since the last night change in both stars and keep their keys.
+
     A run that is started again under the same id skips the stages it has finished. Every stage is
     safe to repeat, and one that fails is tried twice more.
     """
@@ -70,5 +72,6 @@ def _run_stage(run: Run, name: str, stage: Callable[[], object]) -> None:
 
 def _load_star_facts(run: Run) -> None:
     landed = landing_as_source(run)
-    load_facts(run.warehouse, STAR, landed["raw_sales"], landed["ops_payments"])
+    paid = record_first_payments(run.warehouse, landed["ops_payments"])
+    merge_facts(run.warehouse, STAR, landed["raw_sales"], paid)
     stored_star_validation(run, layer=STAR.layer)

@@ -67,7 +67,7 @@ def roll_out_regions(
     assigned = filled.select(
         "sale_id", "total_amount", "region_id", F.isnull("mapped").alias("defaulted")
     )
-    return lookup(assigned, {"region_id": region_members(regions)}).select(
+    return lookup(assigned, {"region_id": region_members(regions)}, row_id="sale_id").select(
         *assigned.columns, "region_name", "region_code"
     )
 
@@ -75,7 +75,7 @@ def roll_out_regions(
 def _link_facts(warehouse: Warehouse, model: Model, sales: DataFrame, regions: DataFrame) -> None:
     load_regions(warehouse, model, regions)
     members = region_keys(warehouse, model)
-    keys = lookup(sales.select("sale_id", "region_id"), {"region_id": members})
+    keys = lookup(sales.select("sale_id", "region_id"), {"region_id": members}, row_id="sale_id")
     facts = model.table(warehouse, "fact_sales")
     facts.add_column("region_key", schemas.BIGINT)
     stored = facts.read()
@@ -145,6 +145,6 @@ def _rebuild_dimension(warehouse: Warehouse, model: Model, regions: DataFrame) -
     new = dimension.append(with_keys(region_members(regions), "region_key", ["region_id"], above))
     new_keys = new.select("region_id", F.col("region_key").alias("new_key"))
     successors = old.join(new_keys, "region_id").select("region_key", "new_key")
-    moved = lookup(facts.read(), {"region_key": measured(successors)})
+    moved = lookup(facts.read(), {"region_key": measured(successors)}, row_id="sale_id")
     facts.replace(moved.withColumn("region_key", F.col("new_key")))
     dimension.replace(new)

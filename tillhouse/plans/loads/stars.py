@@ -2,20 +2,24 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import defaults, schemas
-from tillhouse.functions.dates import key_parts
+from tillhouse.functions.dates import clock_text, key_parts
+from tillhouse.operators.figures import stacked
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.loads.dimensions import load_dimensions
-from tillhouse.plans.loads.facts import load_facts
-from tillhouse.plans.loads.models import OLAP, STAR, Model
+from tillhouse.plans.loads.fact_merge import merge_facts, record_first_payments
+from tillhouse.plans.loads.facts import SalesQuarantine, load_facts
+from tillhouse.plans.loads.models import MODELS, OLAP, STAR, Model
 from tillhouse.plans.quality.stars import stored_star_validation
-from tillhouse.plans.raw_rows import landed_before
+from tillhouse.plans.raw_rows import landed_before, landed_since
 from tillhouse.plans.reports.regions import region_sales_report
 from tillhouse.run import Run
+from tillhouse.session import concurrently
 from tillhouse.sources.tables import Source, read_tables
 from tillhouse.sources.warehouse import Warehouse
 
@@ -29,6 +33,20 @@ def load_star(warehouse: Warehouse, model: Model, tables: Mapping[str, DataFrame
     load_facts(warehouse, model, tables["raw_sales"], tables["ops_payments"])
 
 
+def merge_into_stars(run: Run, tables: Mapping[str, DataFrame]) -> None:
+    """Bring what has newly arrived into both models, corrections included, and validate them."""
+    warehouse, models = run.warehouse, MODELS.values()
+    loads = [partial(load_dimensions, warehouse, model, tables) for model in models]
+    record = partial(record_first_payments, warehouse, tables["ops_payments"])
+    paid, *_ = concurrently(run.spark, [record, *loads])
+
+    def merge(model: Model) -> None:
+        merge_facts(warehouse, model, tables["raw_sales"], paid)
+        stored_star_validation(run, layer=model.layer)
+
+    concurrently(run.spark, [partial(merge, model) for model in models])
+
+
 def facts_with(
     warehouse: Warehouse, model: Model, *, optional: bool = False, **attributes: list[str]
 ) -> DataFrame:
@@ -37,7 +55,8 @@ def facts_with(
     for name, columns in attributes.items():
         key = model.schemas[name].names[0]
         dimensions[key] = warehouse.read(f"{model.layer}/{name}").select(key, *columns)
-    return lookup(warehouse.read(f"{model.layer}/fact_sales"), dimensions, optional=optional)
+    facts = warehouse.read(f"{model.layer}/fact_sales")
+    return lookup(facts, dimensions, row_id="sale_id", optional=optional)
 
 
 def star_as_source(warehouse: Warehouse, model: Model) -> dict[str, DataFrame]:
@@ -54,10 +73,6 @@ def star_as_source(warehouse: Warehouse, model: Model) -> dict[str, DataFrame]:
         dim_product=["product_id"],
         dim_region=["region_id"],
     )
-    if model is STAR:
-        sold_at = F.make_timestamp_ntz(*key_parts("date_key"), *key_parts("time_key"))
-    else:
-        sold_at = F.concat_ws(" ", "date_key", "time_key").try_cast(schemas.MOMENT)
     # Names were joined by a single space, and any single space parts them so that they join again.
     names = F.split("full_name", "(?<! ) (?! )", 2)
     clients = tables["dim_customer"].withColumns(
@@ -67,12 +82,18 @@ def star_as_source(warehouse: Warehouse, model: Model) -> dict[str, DataFrame]:
             "created_at": F.col("signup_date").cast(schemas.MOMENT),
         }
     )
-    categories = tables["dim_product"].select("category_id", F.col("category_name").alias("name"))
+    # A product keeps the name that its category had when it arrived, so the newest product has it.
+    categories = (
+        tables["dim_product"]
+        .dropna(subset=["category_id", "category_name"])
+        .groupBy("category_id")
+        .agg(F.max_by("category_name", "product_key").alias("name"))
+    )
     return {
-        "ops_sales": facts.withColumn("sale_date_time", sold_at),
+        "ops_sales": facts.withColumn("sale_date_time", _sold_at(model)),
         "ops_clients": clients,
         "ops_products": tables["dim_product"].withColumnRenamed("product_name", "name"),
-        "ops_categories": categories.dropna().distinct(),
+        "ops_categories": categories,
         "ops_regions": tables["dim_region"].withColumn("created_at", F.lit(None)),
     }
 
@@ -115,6 +136,7 @@ def olap_warehouse_load(spark: SparkSession, source: Source, run: Run | None = N
     run = run or Run.start(spark)
     tables = read_tables(spark, source, INPUTS)
     OLAP.empty(run.warehouse)
+    SalesQuarantine(run.warehouse, OLAP).clear()
     load_star(run.warehouse, OLAP, tables)
     stored_star_validation(run, layer=OLAP.layer)
     facts = facts_with(
@@ -175,6 +197,72 @@ def star_incremental_load(
     )
 
 
+def warehouse_corrections_upsert(
+    spark: SparkSession,
+    source: Source,
+    run: Run | None = None,
+    *,
+    since: date = defaults.YEAR_START,
+) -> DataFrame:
+    """Merge the sales, corrections and payments that came ``since`` a day into both stars.
+
+    Empty stars are first filled with what came earlier. Shows each fact of each model, with the
+    key, amount and payment method that it had before.
+    """
+    run = run or Run.start(spark)
+    tables = read_tables(spark, source, INPUTS)
+    payments, paid_before = tables["ops_payments"], F.to_date("payment_date") < since
+    if any(run.warehouse.table(f"{layer}/fact_sales").is_empty() for layer in MODELS):
+        early = {name: landed_before(tables[name], since) for name in LANDINGS}
+        merge_into_stars(run, tables | early | {"ops_payments": payments.where(paid_before)})
+    earlier = _facts_of_both(run.warehouse, dim_payment_method=["method"]).selectExpr(
+        "model",
+        "sale_id",
+        "sale_key AS earlier_key",
+        "total_amount AS earlier_amount",
+        "method AS earlier_method",
+    )
+    late = {name: landed_since(tables[name], since) for name in LANDINGS}
+    merge_into_stars(run, tables | late | {"ops_payments": payments.where(~paid_before)})
+    facts = _facts_of_both(
+        run.warehouse,
+        dim_customer=["client_id"],
+        dim_product=["product_id"],
+        dim_payment_method=["method"],
+        dim_region=["region_id"],
+    )
+    return facts.selectExpr(
+        "model",
+        "sale_id",
+        "sale_date",
+        "sale_time",
+        "client_id",
+        "product_id",
+        "quantity",
+        "total_amount",
+        "method AS payment_method",
+        "region_id",
+        "sale_key",
+    ).join(earlier, ["model", "sale_id"], "left")
+
+
+def _facts_of_both(warehouse: Warehouse, **attributes: list[str]) -> DataFrame:
+    return stacked(
+        facts_with(warehouse, model, **attributes)
+        .withColumn("model", F.lit(layer))
+        .withColumn("sale_date", F.to_date(_sold_at(model)))
+        .withColumn("sale_time", clock_text(_sold_at(model)))
+        .drop("date_key", "time_key")
+        for layer, model in MODELS.items()
+    )
+
+
+def _sold_at(model: Model) -> Column:
+    if model is STAR:
+        return F.make_timestamp_ntz(*key_parts("date_key"), *key_parts("time_key"))
+    return F.concat_ws(" ", "date_key", "time_key").try_cast(schemas.MOMENT)
+
+
 def star_region_sales(spark: SparkSession, source: Source, run: Run | None = None) -> DataFrame:
     """Top the star up from the landings, then report sales by region from the star itself."""
     run = run or Run.start(spark)

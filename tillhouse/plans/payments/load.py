@@ -10,6 +10,7 @@ from tillhouse.errors import QualityError
 from tillhouse.functions.money import total
 from tillhouse.operators.dedup import last_per_key
 from tillhouse.operators.figures import stacked
+from tillhouse.operators.joins import within_range_of
 from tillhouse.operators.merge import insert_absent, upsert
 from tillhouse.plans.loads.source import source_table
 from tillhouse.plans.payments import files
@@ -28,26 +29,26 @@ PAYMENTS = "ops_payments"
 def payment_file_load(spark: SparkSession, source: Source, run: Run | None = None) -> DataFrame:
     """Check, clean and upsert delivered files into the payment table; the last record wins.
 
-    The table is backed up before and checked for unknown sales and clients after. Raises
-    ``QualityError`` if no record can load. Returns the table with each payment's ``origin``.
+    A warehouse without a payment table starts from the source's. The table is backed up before
+    and checked for unknown sales and clients after. If no record can load, nothing changes and
+    ``QualityError`` is raised. Returns the table with each payment's ``origin``.
     """
     run = run or Run.start(spark)
     names = ["payment_file_lines", PAYMENTS, "ops_sales", "ops_clients"]
     inputs = read_tables(spark, source, names)
-    table = source_table(run.warehouse, PAYMENTS)
+    delivered = _accept_delivery(run, inputs)
 
-    def back_up() -> DataFrame:
+    table = source_table(run.warehouse, PAYMENTS)
+    if not table.has_been_written():
         insert_absent(table, inputs[PAYMENTS], ["payment_id"])
-        stored = table.read()
-        Backups(run.warehouse, PAYMENTS).take(stored, run.time)
-        return stored
-
-    before, delivered = concurrently(spark, [back_up, partial(_accept_delivery, run, inputs)])
+    before = table.read()
+    Backups(run.warehouse, PAYMENTS).take(before, run.time)
     upsert(table, last_per_key(delivered, ["payment_id"], files.POSITION), ["payment_id"])
     after = table.read()
     run.report("payment_integrity", payment_integrity_check(spark, inputs | {PAYMENTS: after}))
 
-    stored_ids = before.select("payment_id", F.lit("updated").alias("origin"))
+    nearby = within_range_of(before, delivered, "payment_id")
+    stored_ids = nearby.select("payment_id", F.lit("updated").alias("origin"))
     origins = (
         delivered.select("payment_id")
         .distinct()

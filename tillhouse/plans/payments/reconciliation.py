@@ -32,7 +32,7 @@ def payment_amount_mismatches(spark: SparkSession, source: Source) -> DataFrame:
         "payment_id", "sale_id", F.col("amount").alias("payment_amount")
     )
     return (
-        lookup(payments, {"sale_id": sales}, "inner")
+        lookup(payments, {"sale_id": sales}, "inner", row_id="payment_id")
         .where(amounts_differ("sale_amount", "payment_amount"))
         .select("payment_id", "sale_id", "sale_amount", "payment_amount")
         .withColumn("difference", F.abs(F.col("sale_amount") - F.col("payment_amount")))

@@ -7,7 +7,7 @@ from tillhouse import schemas
 from tillhouse.errors import MissingTableError
 from tillhouse.functions.money import TOTAL, total, totals_agree
 from tillhouse.operators.columns import parsed
-from tillhouse.operators.figures import side_by_side, stacked
+from tillhouse.operators.figures import stacked
 from tillhouse.plans.raw_rows import current_sales
 from tillhouse.plans.reports.regions import with_region_labels
 from tillhouse.plans.reports.totals import totals_by
@@ -59,15 +59,28 @@ def region_totals_by_layer(run: Run) -> DataFrame:
 
 
 def layer_revenue_check(run: Run) -> DataFrame:
-    """Report whether both stars hold the stored source's revenue to the cent."""
-    tables = {"source": "ops_sales"} | dict.fromkeys(STAR_LAYERS, "fact_sales")
-    revenues = [
-        run.warehouse.read(f"{layer}/{name}").agg(total("total_amount").alias(f"{layer}_revenue"))
-        for layer, name in tables.items()
-    ]
+    """Check that both stars credit each known region with the stored source's revenue.
+
+    A fact counts only for the region that its key resolves to, so a lost or swapped key fails.
+    """
+    warehouse = run.warehouse
+
+    def by_region(layer: str, sales: str, regions: str, key: str) -> DataFrame:
+        totals = totals_by(warehouse.read(f"{layer}/{sales}"), key)
+        resolved = totals.join(warehouse.read(f"{layer}/{regions}"), key)
+        return resolved.select("region_id", F.col("revenue").alias(f"{layer}_revenue"))
+
+    revenues = stacked(
+        [
+            by_region("source", "ops_sales", "ops_regions", "region_id"),
+            *[by_region(layer, "fact_sales", "dim_region", "region_key") for layer in STAR_LAYERS],
+        ]
+    )
+    sums = [total(name).alias(name) for name in revenues.columns[1:]]
     agree = [totals_agree("source_revenue", f"{layer}_revenue") for layer in STAR_LAYERS]
-    report = side_by_side(*revenues).withColumn("consistent", F.least(*agree))
-    return run.report("layer_revenue", report)
+    regions = revenues.groupBy("region_id").agg(*sums).withColumn("agrees", F.least(*agree))
+    report = regions.agg(*sums, (F.count_if(~F.col("agrees")) == 0).alias("consistent"))
+    return run.report("layer_revenue", report, failed=~F.col("consistent"))
 
 
 def cross_layer_reconciliation(

@@ -27,7 +27,7 @@ def sales_cube(spark: SparkSession, source: Source, run: Run | None = None) -> D
     categories = read_table(spark, source, "ops_products").select("product_id", "category_id")
     methods = first_payment_methods(read_table(spark, source, "ops_payments"))
     sales = (
-        lookup(read_table(spark, source, "ops_sales"), {"product_id": categories})
+        lookup(read_table(spark, source, "ops_sales"), {"product_id": categories}, row_id="sale_id")
         .join(methods, "sale_id", "left")
         .withColumn("month", month_start("sale_date_time"))
     )

@@ -145,7 +145,7 @@ def region_signup_cohorts(spark: SparkSession, source: Source) -> DataFrame:
     """Buying customers and their revenue by region of the sale and month of sign-up."""
     regions = region_names(read_table(spark, source, "ops_regions"))
     sales = read_table(spark, source, "ops_sales").drop("sale_id", "product_id", "sale_date_time")
-    sales = lookup(sales, {"region_id": regions.select("region_id")}, "semi")
+    sales = lookup(sales, {"region_id": regions.select("region_id")}, "semi", row_id="sale_id")
     totals = totals_by(sales, "client_id", "region_id").join(_cohorts(spark, source), "client_id")
     return (
         _active(totals, "region_id", "cohort_month")

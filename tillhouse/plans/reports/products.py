@@ -74,7 +74,7 @@ def region_product_sales(spark: SparkSession, source: Source) -> DataFrame:
     regions = region_names(read_table(spark, source, "ops_regions"))
     totals = totals_by(read_table(spark, source, "ops_sales"), "region_id", "product_id")
     return (
-        lookup(totals, {"region_id": regions}, "inner")
+        lookup(totals, {"region_id": regions}, "inner", row_id="product_id")
         .join(_products(spark, source), "product_id")
         .select("region_id", "product_id", "region_name", "product_name", *MEASURES)
     )
@@ -88,7 +88,7 @@ def region_top_products(spark: SparkSession, source: Source, *, count: int = 3)
         "client_id": read_table(spark, source, "ops_clients").select("client_id"),
     }
     sales = read_table(spark, source, "ops_sales").drop("sale_id", "sale_date_time")
-    totals = totals_by(lookup(sales, known, "semi"), "region_id", "product_id")
+    totals = totals_by(lookup(sales, known, "semi", row_id="sale_id"), "region_id", "product_id")
     totals = staged(totals.join(_products(spark, source), "product_id"))
     per_region = totals.groupBy("region_id").agg(F.sum("revenue").alias("region_revenue"))
     return (

@@ -1,57 +1,130 @@
-"""Crediting revenue to promotions through the weighted product-promotion bridge."""
+"""What promotions earn: their share of their products' revenue, and the lift in those sales."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import from_cents, to_cents
+from tillhouse.functions.money import from_cents, ratio, to_cents
+from tillhouse.operators.figures import stacked
+from tillhouse.operators.joins import lookup
+from tillhouse.sources.scratch import staged
 from tillhouse.sources.tables import Source, read_table
 
 # Claims are counted in hundredths of a percent.
 WHOLE = 10_000
 
 
-def promotion_revenue(spark: SparkSession, source: Source) -> DataFrame:
+def promotion_revenue_allocation(spark: SparkSession, source: Source) -> DataFrame:
     """Share each product's revenue among the promotions that ran on the day of sale.
 
     A promotion takes its ``allocation_pct`` of the day's revenue; if the running promotions claim
     more than all of it, they share it in proportion. What is left goes to the row with a null
     promotion, so the rows add up to the shop's revenue to the cent.
     """
-    promotions = read_table(spark, source, "dim_promotion")
+    promotions = read_table(spark, source, "promotions")
+    links = read_table(spark, source, "product_promotions").where("allocation_pct > 0")
     claims = (
-        read_table(spark, source, "bridge_product_promotion")
-        .where("allocation_pct > 0")
-        .join(promotions.select("promotion_key", "start_date", "end_date"), "promotion_key")
+        lookup(links, {"promotion_id": promotions.drop("promotion_name")}, "inner")
         .withColumnRenamed("product_id", "promoted_id")
         .withColumn("claim", (F.col("allocation_pct") * 100).cast("int"))
     )
-    daily = (
-        read_table(spark, source, "ops_sales")
-        .groupBy("product_id", F.to_date("sale_date_time").alias("day"))
-        .agg(F.sum(to_cents("total_amount")).alias("cents"))
-    )
+    daily = _daily_sales(spark, source)
     running = F.expr("product_id = promoted_id AND day BETWEEN start_date AND nvl(end_date, day)")
     credited = _credits(daily.join(claims, running, "left"))
     return (
-        credited.groupBy("product_id", "promotion_key")
+        credited.groupBy("product_id", "promotion_id")
         .agg(F.sum("credit").alias("credit"))
-        .groupBy("promotion_key")
+        .groupBy("promotion_id")
         .agg(
             F.count("*").alias("products_sold"),
             from_cents(F.sum("credit")).alias("allocated_revenue"),
         )
-        .join(promotions, "promotion_key", "left")
+        .join(promotions, "promotion_id", "left")
         .select("promotion_id", "promotion_name", "products_sold", "allocated_revenue")
     )
 
 
+def promotion_sales_lift(spark: SparkSession, source: Source) -> DataFrame:
+    """Compare each promotion's sales with those of as many days before it, and the shop's others.
+
+    A promotion is left out if it has not started, or if the days before it predate the first sale.
+    """
+    daily = staged(_daily_sales(spark, source))
+    first, last = (F.lit(day).cast("date") for day in daily.agg(F.min("day"), F.max("day")).first())
+    start, days = F.col("start_date"), F.col("days")
+    periods = (
+        read_table(spark, source, "promotions")
+        .withColumn("days", F.date_diff(F.least("end_date", last), start) + 1)
+        .where((days > 0) & (start - days >= first))
+        .select("promotion_id", "days", F.array(start - days, start, start + days).alias("edges"))
+    )
+    products = read_table(spark, source, "ops_products").select("product_id")
+    links = read_table(spark, source, "product_promotions")
+    links = lookup(links, {"product_id": products, "promotion_id": periods}, "inner")
+    own = _between_edges(links, daily, "product_id")
+    shop = _between_edges(periods, daily).selectExpr(
+        "promotion_id", "cents_before AS shop_before", "cents_during AS shop_during"
+    )
+    before, during = F.col("cents_before"), F.col("cents_during")
+    rest_before, rest_during = F.col("shop_before") - before, F.col("shop_during") - during
+    return (
+        periods.join(shop, "promotion_id")
+        .join(own, "promotion_id", "left")
+        .fillna(0)
+        .select(
+            "promotion_id",
+            "days",
+            "sales_before",
+            from_cents(before).alias("revenue_before"),
+            "sales_during",
+            from_cents(during).alias("revenue_during"),
+            F.when(before > 0, ratio(during, before)).alias("lift"),
+            F.when(rest_before > 0, ratio(rest_during, rest_before)).alias("control_lift"),
+        )
+    )
+
+
+def _daily_sales(spark: SparkSession, source: Source) -> DataFrame:
+    return (
+        read_table(spark, source, "ops_sales")
+        .groupBy("product_id", F.to_date("sale_date_time").alias("day"))
+        .agg(F.count("*").alias("sales"), F.sum(to_cents("total_amount")).alias("cents"))
+    )
+
+
+def _between_edges(periods: DataFrame, daily: DataFrame, *keys: str) -> DataFrame:
+    """Each promotion's sales and cents between its three edges, as differences of running totals.
+
+    A period thus costs three rows however long it is, and the calendar bounds each window.
+    """
+    edges = periods.select("promotion_id", *keys, F.posexplode("edges").alias("edge", "day"))
+    measures, dated = ["sales", "cents"], [*keys, "day"]
+    earlier = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    running = (
+        stacked([daily, edges.select(*dated, "edge")])
+        .groupBy(*dated)
+        .agg(F.count("edge").alias("asked"), *[F.sum(name).alias(name) for name in measures])
+        .withColumns({name: F.zeroifnull(F.sum(name).over(earlier)) for name in measures})
+        .where("asked > 0")
+    )
+
+    def up_to(edge: int, measure: str) -> Column:
+        return F.sum(F.when(F.col("edge") == edge, F.col(measure)))
+
+    spans = [
+        (up_to(edge + 1, name) - up_to(edge, name)).alias(f"{name}_{span}")
+        for edge, span in enumerate(["before", "during"])
+        for name in measures
+    ]
+    return edges.join(running, dated).groupBy("promotion_id").agg(*spans)
+
+
 def _credits(claimed: DataFrame) -> DataFrame:
     """Cut each day's cents at the running total of the claims, so that rounding loses none."""
     same_day = Window.partitionBy("product_id", "day")
     claim = F.coalesce("claim", F.lit(0))
     placed = claimed.withColumns(
         {
-            "through": F.sum(claim).over(same_day.orderBy("promotion_key")),
+            "through": F.sum(claim).over(same_day.orderBy("promotion_id")),
             "claimed": F.sum(claim).over(same_day),
         }
     )
@@ -59,9 +132,9 @@ def _credits(claimed: DataFrame) -> DataFrame:
     def cut_at(share: str) -> Column:
         return F.expr(f"cents * ({share}) div greatest(claimed, {WHOLE})")
 
-    own = F.struct("promotion_key", (cut_at("through") - cut_at("through - claim")).alias("credit"))
+    own = F.struct("promotion_id", (cut_at("through") - cut_at("through - claim")).alias("credit"))
     rest = F.struct(
-        F.lit(None).alias("promotion_key"), (F.col("cents") - cut_at("through")).alias("credit")
+        F.lit(None).alias("promotion_id"), (F.col("cents") - cut_at("through")).alias("credit")
     )
     leaves_rest = F.expr(f"through = claimed AND claimed < {WHOLE}")
     credits = F.array(own, F.when(leaves_rest, rest))

@@ -10,7 +10,7 @@ from tillhouse.functions.money import percent, ratio, rounded_ratio
 from tillhouse.functions.text import fixed_width, normalized
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import count_below
-from tillhouse.plans.reports.totals import rolled_up, totals_by
+from tillhouse.plans.reports.totals import quantity_overflows, rolled_up, totals_by
 from tillhouse.run import Run
 from tillhouse.schemas import MONEY
 from tillhouse.sources.tables import Source, read_table
@@ -75,7 +75,8 @@ def region_sales_report(spark: SparkSession, source: Source, run: Run | None = N
     report = _all_region_totals(spark, source).select(
         *LABELS, "sales_count", "revenue", "mean_basket", "total_quantity", *_shares()
     )
-    return (run or Run.start(spark)).report("region_sales", _best_first(report))
+    run = run or Run.start(spark)
+    return run.report("region_sales", _best_first(report), failed=quantity_overflows())
 
 
 def region_sales_by_id(spark: SparkSession, source: Source) -> DataFrame:
@@ -192,7 +193,7 @@ def sale_region_listing(spark: SparkSession, source: Source, run: Run | None = N
     warehouse = (run or Run.start(spark)).warehouse
     sales = read_table(spark, source, "ops_sales").select("sale_id", "region_id", "total_amount")
     regions = read_table(spark, source, "ops_regions").select("region_id", "region_name")
-    named = lookup(sales, {"region_id": regions})
+    named = lookup(sales, {"region_id": regions}, row_id="sale_id")
     listing = count_below(named, "sale_id", {"earlier": F.col("sale_id")}).select(
         "sale_id",
         (F.col("earlier") + 1).alias("position"),

@@ -7,6 +7,7 @@ INT = T.IntegerType()
 SMALLINT = T.ShortType()
 TEXT = T.StringType()
 MONEY = T.DecimalType(10, 2)
+PERCENT = T.DecimalType(5, 2)
 DATE = T.DateType()
 MOMENT = T.TimestampNTZType()
 FLAG = T.BooleanType()
@@ -126,6 +127,21 @@ PRICE_HISTORY = columns(
     price_key=BIGINT,
 )
 
+PROMOTIONS = columns(promotion_id=BIGINT, promotion_name=TEXT, start_date=DATE, end_date=DATE)
+
+# What promotions and dated prices add to the star.
+DIM_PROMOTION = with_columns(PROMOTIONS, promotion_key=BIGINT)
+BRIDGE = columns(product_key=BIGINT, promotion_key=BIGINT, allocation_pct=PERCENT)
+DIM_PRICE = columns(
+    price_key=BIGINT,
+    product_key=BIGINT,
+    price=MONEY,
+    price_tier=TEXT,
+    start_date=DATE,
+    end_date=DATE,
+    current_flag=FLAG,
+)
+
 # Every table that a job may read from its source.
 INPUTS = SOURCE | {
     "raw_sales": _landing(SALES),
@@ -133,14 +149,6 @@ INPUTS = SOURCE | {
     "raw_products": _landing(PRODUCTS),
     "payment_file_lines": columns(file_id=BIGINT, line_no=BIGINT, line=TEXT),
     "archive_facts": with_columns(STAR["fact_sales"], quantity=INT),
-    "dim_promotion": columns(
-        promotion_key=BIGINT,
-        promotion_id=BIGINT,
-        promotion_name=TEXT,
-        start_date=DATE,
-        end_date=DATE,
-    ),
-    "bridge_product_promotion": columns(
-        product_id=BIGINT, promotion_key=BIGINT, allocation_pct=T.DecimalType(5, 2)
-    ),
+    "promotions": PROMOTIONS,
+    "product_promotions": columns(product_id=BIGINT, promotion_id=BIGINT, allocation_pct=PERCENT),
 }
