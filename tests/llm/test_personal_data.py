@@ -81,18 +81,18 @@ def test_identifiers_become_their_kind_also_where_they_overlap(spark):
 
 def test_terms_that_reveal_an_entity_are_removed_or_generalised(spark):
     # Vexley never occurs without the address, Zorvath does once, and Quillon is everywhere.
-    lead_ins = [f"Zorvath Vexley lives in Quillon, note{at}" for at in range(8)]
-    texts = [f"{lead_in} zv@mail.example" for lead_in in lead_ins] + ["é I met ZORVATH today"]
-    expected = [f"[name]  lives in Quillon, note{at} [email]" for at in range(8)]
-    assert sanitised(spark, texts) == [*expected, "é I met [name] today"]
+    notes = [" ".join(f"note{at}é{word}" for word in range(25 + 3 * at)) for at in range(8)]
+    texts = [f"{note}: Zorvath Vexley lives in Quillon, zv@mail.example" for note in notes]
+    expected = [f"{note}: [name]  lives in Quillon, [email]" for note in notes]
+    assert sanitised(spark, [*texts, "😀 I met ZORVATH."]) == [*expected, "😀 I met [name]."]
 
 
 def test_copies_are_weak_evidence(spark):
     exact = ["Orrin lives in 10.1.1.1"] * 30
-    near = [f"note{at} Zorvath lives in Quillon write to 10.2.2.2" for at in range(30)]
+    near = [f"Zorvath lives in Quillon write to note{at} 10.2.2.2" for at in range(30)]
     found = sanitised(spark, [*exact, *near, "I met Zorvath"])
     assert found[0] == "Orrin lives in [ip]"
-    assert found[30] == "note0 [name] lives in Quillon write to [ip]"
+    assert found[30] == "[name] lives in Quillon write to note0 [ip]"
     assert found[-1] == "I met Zorvath"
 
 

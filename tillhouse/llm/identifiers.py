@@ -8,8 +8,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LEAD_IN_CHARS = 16
-
 
 class Kind(NamedTuple):
     """What an identifier looks like, which matches count, and when two are the same."""
@@ -67,9 +65,8 @@ def has_identifier(text: Column) -> Column:
 def mentions(texts: DataFrame) -> DataFrame:
     """A row for each identifier in distinct texts (``text_id``, ``text``).
 
-    It has the ``kind``, the ``start`` and ``end`` in code points, a hash of the identifier as
-    ``entity``, and one of the characters before it as ``lead_in``. Matches of one kind are leftmost
-    and do not overlap; an invalid one is dropped whole.
+    It has the ``kind``, the ``start`` and ``end`` in code points, and a hash of the identifier as
+    ``entity``. Matches of one kind are leftmost and do not overlap; an invalid one is dropped.
     """
     text = F.col("text")
     searches = [
@@ -80,7 +77,7 @@ def mentions(texts: DataFrame) -> DataFrame:
         )
         for name, kind in KINDS.items()
     ]
-    value, before = F.col("col.value"), F.col("col.before")
+    value = F.col("col.value")
     matches = (
         texts.select("text_id", F.inline(F.array(*searches)))
         .select("text_id", "kind", F.posexplode(F.arrays_zip("value", "before")))
@@ -89,18 +86,17 @@ def mentions(texts: DataFrame) -> DataFrame:
             "text_id",
             "kind",
             "pos",
-            F.length(before).alias("gap"),
+            F.length("col.before").alias("gap"),
             F.length(value).alias("length"),
             _by_kind(lambda kind: kind.is_valid(value)).alias("is_valid"),
             F.xxhash64("kind", _by_kind(lambda kind: kind.normalised(value))).alias("entity"),
-            F.xxhash64(F.right(before, F.lit(_LEAD_IN_CHARS))).alias("lead_in"),
         )
     )
     in_order = Window.partitionBy("text_id", "kind").orderBy("pos")
     return (
         matches.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(in_order))
         .where("is_valid")
-        .selectExpr("text_id", "kind", "`end` - length AS start", "`end`", "entity", "lead_in")
+        .selectExpr("text_id", "kind", "`end` - length AS start", "`end`", "entity")
     )
 
 

@@ -28,13 +28,14 @@ class Policy:
 
     A term must stand with the entity in ``min_texts`` different texts, and in too many for chance.
     It is then hidden in all documents with an identifier. Near copies of one text are no proof
-    that a term means the entity elsewhere, so other documents are changed only if the entity is
-    mostly brought up in different words.
+    that a term means the entity elsewhere, so other documents are changed only if the entity's
+    texts have on average at most ``max_overlap`` of their terms in common.
     """
 
     generalise_from: float = 0.9
     remove_from: float = 0.99
     min_texts: int = 3
+    max_overlap: float = 0.5
 
 
 def sensitive_spans(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -91,25 +92,23 @@ def _spans_by_text(docs: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _evidence(found: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
-    """Each text with its recurring entities, their number of documents and whether they travel."""
-    named = found.groupBy("text_id", "entity").agg(F.min("lead_in").alias("lead_in"))
+    """Each text with its recurring entities, and their numbers of texts and of documents."""
+    named = found.select("text_id", "entity").distinct()
     named = staged(named.join(holders.select("text_id", "copies"), "text_id"))
-    texts, wordings = F.count("*"), F.count_distinct("lead_in")
     entities = (
         named.groupBy("entity")
         .agg(
-            texts.alias("texts"),
+            F.count("*").alias("entity_texts"),
             F.sum("copies").alias("with_entity"),
-            ((wordings >= policy.min_texts) & (2 * wordings >= texts)).alias("travels"),
             F.bit_xor(F.xxhash64("text_id")).alias("places"),
         )
-        .where(F.col("texts") >= policy.min_texts)
+        .where(F.col("entity_texts") >= policy.min_texts)
         # Entities in just the same texts, as in a mirrored directory, are revealed alike.
-        .groupBy("places", "with_entity")
-        .agg(F.min("entity").alias("entity"), F.max("travels").alias("travels"))
+        .groupBy("places", "entity_texts", "with_entity")
+        .agg(F.min("entity").alias("entity"))
     )
-    known = lookup(named, {"entity": entities}, "inner")
-    entity = F.struct("entity", "with_entity", "travels")
+    known = lookup(named, {"entity": entities}, "inner", row_id="text_id")
+    entity = F.struct("entity", "entity_texts", "with_entity")
     return known.groupBy("text_id").agg(F.collect_list(entity).alias("entities"))
 
 
@@ -121,17 +120,19 @@ def _revealing_terms(
         holders.join(evidence, "text_id")
         .select("copies", "entities", _terms())
         .select("copies", "term", F.inline("entities"))
-        .groupBy("term", "entity", "with_entity", "travels")
+        .groupBy("term", "entity", "entity_texts", "with_entity")
         .agg(F.count("*").alias("texts"), F.sum("copies").alias("together"))
-        .where(F.col("texts") >= policy.min_texts)
     )
+    overlap = F.expr("try_divide(sum(texts * (texts - 1D)), sum(texts * (entity_texts - 1D)))")
+    overlaps = together.groupBy("entity").agg((overlap <= policy.max_overlap).alias("travels"))
     frequencies = texts.select(_terms()).groupBy("term").agg(F.count("*").alias("with_term"))
     log_documents = log(max(1, texts.count()))
     information = log_documents - F.log("with_entity")
     revealed = information + F.log(F.col("together") / F.col("with_term"))
     disclosure = F.try_divide(revealed, information)
+    supported = together.where(F.col("texts") >= policy.min_texts)
     return (
-        lookup(together, {"term": frequencies}, "inner")
+        lookup(supported, {"entity": overlaps, "term": frequencies}, "inner")
         .where(disclosure >= policy.generalise_from)
         .where(F.col("together") * revealed > log_documents)
         .groupBy("term")
