@@ -1,3 +1,5 @@
+import random
+import string
 from collections import Counter
 
 import pyarrow as pa
@@ -35,6 +37,15 @@ def test_characters_of_all_planes_split_words_as_in_the_library(vocabulary):
     assert vocabulary.encode(pa.array([text])).to_pylist() == [library_ids(byte_tokenizer(), text)]
 
 
+@pytest.mark.parametrize(
+    "parts", [string.ascii_letters, ["o" * 301, "z", "fo", "l"], ["-" * 700, "=", "+-", "."]]
+)
+def test_very_long_words(vocabulary, parts):
+    texts = ["".join(random.Random(n).choices(parts, k=n))[:100_000] for n in (90, 999, 100_000)]
+    expected = [library_ids(byte_tokenizer(), text) for text in texts]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == expected
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.integers(0, 300) | st.integers(0, 60_000)))
 def test_any_ids_decode_as_in_the_library(vocabulary, ids):

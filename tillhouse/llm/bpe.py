@@ -49,6 +49,7 @@ class Vocabulary:
     pair_ranks: np.ndarray
     merged_ids: np.ndarray
     spellings: pa.Array
+    longest_token: int
     special_ids: dict[bytes, int]
     character_kinds: np.ndarray
 
@@ -75,6 +76,7 @@ class Vocabulary:
             pair_ranks=np.append(order, _NO_MERGE).astype(np.int32),
             merged_ids=np.array([ids[left + right] for left, right in pairs], np.int32),
             spellings=pa.array([spellings.get(at, b"") for at in range(max(spellings) + 1)]),
+            longest_token=max(map(len, spellings.values())),
             special_ids=special,
             character_kinds=_character_kinds(),
         )
@@ -130,16 +132,15 @@ class Vocabulary:
             at = np.flatnonzero(stale)
             ranks[at] = self._ranks(symbols[at], symbols[at + 1])
 
-            lowest = np.minimum.reduceat(ranks, bounds[:-1])
-            wanted = np.repeat(lowest, lengths)
-            stays = wanted != _NO_MERGE
+            unfinished = np.minimum.reduceat(ranks, bounds[:-1]) != _NO_MERGE
+            stays = np.repeat(unfinished, lengths)
             finished[places[~stays]] = symbols[~stays]
 
-            at = _without_overlaps(np.flatnonzero(stays & (ranks == wanted)))
+            at = _due_pairs(ranks, bounds, self.longest_token)
             symbols[at], stays[at + 1] = self.merged_ids[ranks[at]], False
             stale = np.zeros(len(symbols), bool)
             stale[at] = stale[at - 1] = True
-            lengths = (lengths - np.diff(np.searchsorted(at, bounds)))[lowest != _NO_MERGE]
+            lengths = (lengths - np.diff(np.searchsorted(at, bounds)))[unfinished]
             symbols, places, ranks, stale = (a[stays] for a in (symbols, places, ranks, stale))
         starts = np.flatnonzero(finished >= 0)
         return to_lists(finished[starts], np.searchsorted(starts, offsets))
@@ -185,11 +186,24 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
-def _without_overlaps(pairs: np.ndarray) -> np.ndarray:
-    """Of neighbouring pairs, as in ``aaaa``, every other one from the left."""
+def _due_pairs(ranks: np.ndarray, bounds: np.ndarray, reach: int) -> np.ndarray:
+    """The pairs to merge now: in each word those of the lowest rank.
+
+    No token is longer than ``reach``, so a merge further away cannot take a symbol from a pair. A
+    long word is therefore cut into cells, and a pair need only be lowest in the cells around it.
+    """
+    first_cells = offsets_of(-(-np.diff(bounds) // reach))
+    word = owners(first_cells)
+    cells = bounds[word] + (np.arange(len(word)) - first_cells[word]) * reach
+    own = np.minimum.reduceat(ranks, cells)
+    around, inner = own.clip(max=_NO_MERGE - 1), np.flatnonzero(~run_starts(word))
+    np.minimum.at(around, np.append(inner, inner - 1), own[np.append(inner - 1, inner)])
+    pairs = np.flatnonzero(ranks == np.repeat(around, np.diff(cells, append=len(ranks))))
+
+    # Of overlapping pairs, as in "aaaa", every other one merges, counted from the very first.
     numbers = np.arange(len(pairs))
-    first_of_run = np.maximum.accumulate(np.where(run_starts(pairs - numbers), numbers, 0))
-    return pairs[(numbers - first_of_run) % 2 == 0]
+    first = pairs[np.maximum.accumulate(np.where(run_starts(pairs - numbers), numbers, 0))]
+    return pairs[((pairs - first) % 2 == 0) & (ranks[first - 1] != ranks[first])]
 
 
 def _word_cuts(data: np.ndarray, kinds: np.ndarray, edges: np.ndarray) -> np.ndarray:
