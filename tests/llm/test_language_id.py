@@ -42,6 +42,14 @@ def test_held_out_texts_get_their_language_at_the_out_of_place_distance(spark, p
         assert score == pytest.approx(1 - sum(min(move, 200) for move in moves) / 200 / len(own))
 
 
+def test_a_long_text_is_counted_whole_in_parts(profiles, monkeypatch):
+    texts = [prose(0, 40)[:length] for length in range(1, 30)] + [prose(1, 900, "east")]
+    languages, scores = profiles.identify(texts)
+    monkeypatch.setattr(language_id, "_CHARACTERS_AT_ONCE", 7)
+    in_parts = profiles.identify(texts)
+    assert (languages, scores.tolist()) == (in_parts[0], in_parts[1].tolist())
+
+
 def test_odd_rows(spark, profiles):
     rows = [*odd_rows(), (1, "́́ ²Ⅷ")]
     found = rows_of(language_id.identify(documents(spark, rows, ["score", "lang"]), profiles))
@@ -56,7 +64,8 @@ def test_the_filter_keeps_rows_of_wanted_languages_unchanged(spark, profiles):
     docs = documents(spark, [*enumerate(texts)], ["score"])
     kept = sorted(rows_of(language_id.keep_identified(docs, profiles)))
     assert kept == [(0, texts[0], "extra"), (1, texts[1], "extra")]
-    assert rows_of(language_id.keep_identified(docs, profiles, wanted=["south"]), "doc_id") == [(1,)]
+    southern = language_id.keep_identified(docs, profiles, wanted=["south"])
+    assert rows_of(southern, "doc_id") == [(1,)]
 
 
 def test_of_equal_languages_the_first_by_name_wins(spark):

@@ -8,21 +8,20 @@ import sys
 import unicodedata
 from dataclasses import dataclass
 from functools import cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import counted, offsets_of
+from tillhouse.llm.arrays import counted
 from tillhouse.llm.tasks import map_blocks, where_text, whole_text, whole_texts
 
 UNDETERMINED = "und"
 
 _EDGE = ord(" ")
-_CODE_POINT_BITS = np.uint64(21)
-_BLOCK_BYTES = 1 << 19
+_CODE_POINT_BITS = 21
+_CHARACTERS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -37,10 +36,9 @@ class Profiles:
     def identify(self, texts: list[str], text_size: int = 400) -> tuple[list[str], np.ndarray]:
         """The nearest language of each text, and 1 minus its share of the greatest distance."""
         found, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        grams, offsets = _grams(texts)
-        for row, (first, end) in enumerate(pairwise(offsets.tolist())):
-            if self.languages and any(map(str.isalpha, texts[row])):
-                distinct, counts = _tally(grams[first:end])
+        for row, text in enumerate(texts):
+            if self.languages and any(map(str.isalpha, text)):
+                distinct, counts = _tally(text)
                 profile = distinct[np.argsort(-counts, kind="stable")[:text_size]]
                 distances = self._out_of_place(profile)
                 found[row] = self.languages[distances.argmin()]
@@ -63,7 +61,7 @@ def learn_profiles(docs: DataFrame, size: int = 1000, max_languages: int = 256)
     than ``max_languages`` are refused.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
-    counts = map_blocks(labelled, _count, "lang string, gram long, count long", size=_BLOCK_BYTES)
+    counts = map_blocks(labelled, _count, "lang string, gram long, count long")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
     listed = (
         counts.groupBy("lang", "gram")
@@ -96,7 +94,7 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
         return {"doc_id": block["doc_id"], "lang_pred": found, "score": scores}
 
     schema = "doc_id long, lang_pred string, score double"
-    return map_blocks(whole_texts(docs), identified, schema, size=_BLOCK_BYTES)
+    return map_blocks(whole_texts(docs), identified, schema)
 
 
 def keep_identified(
@@ -117,7 +115,7 @@ def _count(block: pa.RecordBatch) -> dict:
     texts_of: dict[str, list[str]] = {}
     for language, text in zip(block["lang"].to_pylist(), block["text"].to_pylist()):
         texts_of.setdefault(language, []).append(text)
-    grams, counts = zip(*(_tally(_grams(texts)[0]) for texts in texts_of.values()))
+    grams, counts = zip(*(_tally(" ".join(texts)) for texts in texts_of.values()))
     of_language = np.repeat(np.arange(len(grams)), list(map(len, grams)))
     return {
         "lang": pa.array(list(texts_of)).take(of_language),
@@ -126,27 +124,27 @@ def _count(block: pa.RecordBatch) -> dict:
     }
 
 
-def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The three n-grams around each character as packed code points, and the texts' offsets.
+def _tally(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of a text in ascending order, and their counts."""
+    padded = f" {text} "
+    starts = range(0, len(text) + 1, _CHARACTERS_AT_ONCE)
+    parts = [_tally_part(padded, at) for at in starts]
+    if len(parts) == 1:
+        return parts[0]
+    grams, counts = map(np.concatenate, zip(*parts))
+    distinct, places = np.unique(grams, return_inverse=True)
+    return distinct, np.bincount(places, counts).astype(np.int64)
 
-    An n-gram that has no letter or spans two words is 0.
-    """
-    padded = "".join([" ", *(f"{text} " for text in texts), " "])
-    points = _letters()[np.frombuffer(padded.encode("utf-32-le"), "<u4")].astype(np.uint64)
+
+def _tally_part(padded: str, start: int) -> tuple[np.ndarray, np.ndarray]:
+    """Count the three n-grams around each character of a part, as packed code points."""
+    part = (padded[start : start + _CHARACTERS_AT_ONCE + 2] + " ")[: _CHARACTERS_AT_ONCE + 2]
+    points = _letters()[np.frombuffer(part.encode("utf-32-le"), "<u4")].astype(np.int64)
     before, own, after = points[:-2], points[1:-1], points[2:]
-    is_letter = own != _EDGE
-    pair = before << _CODE_POINT_BITS | own
-    grams = np.empty((len(own), 3), np.uint64)
-    np.multiply(own, is_letter, out=grams[:, 0])
-    np.multiply(pair, is_letter | (before != _EDGE), out=grams[:, 1])
-    np.multiply(pair << _CODE_POINT_BITS | after, is_letter, out=grams[:, 2])
-    return grams.view(np.int64), offsets_of([len(text) + 1 for text in texts])
-
-
-def _tally(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, counts = counted(grams)
-    # The edge after a text always gives a 0, which sorts first.
-    return distinct[1:], counts[1:]
+    is_letter, pairs = own != _EDGE, before << _CODE_POINT_BITS | own
+    triples = pairs << _CODE_POINT_BITS | after
+    grams = [own[is_letter], pairs[is_letter | (before != _EDGE)], triples[is_letter]]
+    return counted(np.concatenate(grams))
 
 
 @cache
