@@ -87,5 +87,6 @@ def test_the_partitioning_does_not_change_the_model(spark):
 def test_empty_tables(spark):
     model = language_model.train(documents(spark, []), steps=1)
     assert language_model.score(documents(spark, []), model).count() == 0
-    ((*counts, base_score, score),) = rows_of(language_model.score(documents(spark, [(1, "a")]), model))
+    scored = language_model.score(documents(spark, [(1, "a")]), model)
+    ((*counts, base_score, score),) = rows_of(scored)
     assert counts == [1, 2, 0] and base_score == pytest.approx(0) and score < 0

@@ -89,7 +89,8 @@ def test_a_large_group_costs_few_links(spark, monkeypatch):
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 100), prose(2, 100)
     rows = [(5, text), (3, text + " more"), (9, text), (7, other), (7, other), (1, None), (2, None)]
-    docs = documents(spark, [*rows, (None, text)], ["component_id"]).select("text", "doc_id", "component_id")
+    docs = documents(spark, [*rows, (None, text)], ["component_id"])
+    docs = docs.select("text", "doc_id", "component_id")
     kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert Counter(rows_of(kept, "doc_id")) == Counter([(1,), (2,), (3,), (7,), (None,)])

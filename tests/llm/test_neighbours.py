@@ -11,8 +11,8 @@ VECTORS = "vec_id long, embedding array<double>, score string, shard string"
 
 def search(spark, rows, queries="vec_id % 10 = 0", **options):
     vectors = spark.createDataFrame([(*row, "extra", "extra") for row in rows], VECTORS)
-    found = defaultdict(list)
-    for query, rank, *hit in sorted(rows_of(nearest(vectors.where(queries), vectors, 5, **options))):
+    result, found = nearest(vectors.where(queries), vectors, 5, **options), defaultdict(list)
+    for query, rank, *hit in sorted(rows_of(result)):
         found[query].append(tuple(hit))
         assert rank == len(found[query])
     return found

@@ -8,12 +8,13 @@ from tests.support import rows_of
 from tillhouse.sources.scratch import staged
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, score string"
+LABELS = "doc_id long, quality int"
 
 
 def write_corpus(spark, folder, rows, labels):
     docs = [(at, text, lang, None, text and len(text) or 0, "extra") for at, text, lang in rows]
     spark.createDataFrame(docs, DOCUMENTS).coalesce(2).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame(labels, LABELS).write.parquet(f"{folder}/labels.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
@@ -48,7 +49,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     plan = corpus_pipeline.run(spark, str(tmp_path))
     assert {at for (at,) in rows_of(plan, "doc_id")} == {at for at, _, _ in [*clean, private]}
     ids = np.array([*library_ids(word_tokenizer(), hidden), 0], "<u4")
-    assert rows_of(plan.where("doc_id = 400"), "ids_crc32") == [(zlib.crc32(ids),)]
+    pieces = rows_of(plan.where("doc_id = 400"), "ids", "ids_crc32")
+    assert pieces == [(ids.tobytes(), zlib.crc32(ids))]
 
 
 def test_an_empty_corpus(spark, tmp_path):

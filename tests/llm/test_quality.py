@@ -86,7 +86,8 @@ def test_good_labels_alone_suffice(spark, corpus):
 
 def test_a_feature_that_is_constant_in_the_sample_still_isolates():
     points = np.column_stack([np.random.default_rng(0).uniform(0.4, 0.5, 500), np.zeros(500)])
-    usual, near, far = IsolationForest.grow(points).scores(np.array([[0.45, 0], [0.45, 0.01], [0.45, 0.5]]))
+    probes = np.array([[0.45, 0], [0.45, 0.01], [0.45, 0.5]])
+    usual, near, far = IsolationForest.grow(points).scores(probes)
     assert usual == pytest.approx(0.5, abs=0.03) and usual < near < far
 
 

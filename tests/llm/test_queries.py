@@ -4,6 +4,7 @@ import hashlib
 import zlib
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -91,11 +92,14 @@ def test_byte_pair_digests(spark, sample, texts):
     ]
 
 
-def test_web_archive_index(spark, sample):
-    assert sorted(rows_of(queries.web_archive_index(spark, sample))) == [
-        (at, len(html.encode()), sha256(html), "response", None)
-        for at, html in table(sample, "pages", "page_id", "html")
-    ]
+def test_web_archive_index(spark, sample, tmp_path):
+    pages = spark.read.parquet(f"{sample}/pages.parquet")
+    mirrored = pages.selectExpr("page_id + 1000000", "url", "if(page_id % 9 > 0, html, NULL)")
+    pages.union(mirrored).write.parquet(f"{tmp_path}/pages.parquet")
+    with duckdb.connect() as database:
+        database.execute(f"CREATE VIEW pages AS FROM '{tmp_path}/pages.parquet/*.parquet'")
+        expected = database.sql(queries.WEB_ARCHIVE_INDEX_SQL).fetchall()
+    assert sorted(rows_of(queries.web_archive_index(spark, str(tmp_path)))) == sorted(expected)
 
 
 def test_nearest_embeddings(spark, large_sample):

@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.common import constant_array
 from tillhouse.llm.arrays import offsets_of, owners, to_binary
 from tillhouse.llm.tasks import Batches, map_batches, task_count, whole_texts
 from tillhouse.llm.tokenizing import document_encoder
@@ -164,7 +165,7 @@ def _match(live: DataFrame, ranges: int) -> DataFrame:
 
     nets = dict(swept.where(F.col("net").isNotNull()).select("range", "net").collect())
     starts = accumulate((nets.get(at, 0) for at in range(max(nets, default=0))), initial=0)
-    start = F.get(F.split(F.lit(",".join(map(str, starts))), ",").cast("array<long>"), "range")
+    start = F.get(constant_array(starts, "bigint"), "range")
     # At one depth gaps and pieces take turns, and each range has at most one of either left.
     same_depth = Window.partitionBy(F.col("depth") + start).orderBy("range", "is_gap")
     is_open = F.col("sequence_id").isNull()

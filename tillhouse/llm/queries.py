@@ -28,6 +28,18 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 
+# What ``web_archive_index`` must return, in DuckDB's dialect.
+WEB_ARCHIVE_INDEX_SQL = """
+SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+       if(first < page_id, 'revisit', 'response') AS record_type,
+       if(first < page_id, first, NULL) AS refers_to
+FROM (
+    SELECT page_id, coalesce(html, '') AS payload,
+           if(strlen(html) >= 100, min(page_id) OVER (PARTITION BY html), NULL) AS first
+    FROM pages
+)
+"""
+
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of every document, under a model trained on four fifths of them."""
@@ -74,14 +86,15 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 2048 tokens."""
-    return packing_plan(read_table(spark, folder, "documents"))
+    pieces = training_pieces(read_table(spark, folder, "documents"))
+    return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The pieces of the documents, each with a checksum of its ids and its place."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The documents in pieces that fit a sequence, each with its ids and their checksum."""
     tokenizer = tokenizer_path(WORD_TOKENIZER)
     pieces = packing.cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, end_id=0)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
