@@ -1,4 +1,4 @@
-"""From raw documents to a plan of training sequences.
+"""From raw documents to packed training sequences.
 
 Each stage takes what the one before it kept. Its result is written as Parquet to the session's
 shared folder and read back, so a lost executor never costs more than one stage.
@@ -7,8 +7,8 @@ shared folder and read back, so a lost executor never costs more than one stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import language_id, near_duplicates, personal_data, quality
-from tillhouse.llm.queries import packing_plan
+from tillhouse.llm import language_id, near_duplicates, packing, personal_data, quality
+from tillhouse.llm.queries import SEQUENCE_TOKENS, training_pieces
 from tillhouse.llm.tables import read_table
 from tillhouse.sources.scratch import staged
 
@@ -35,8 +35,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a training sequence."""
-    return packing_plan(docs)
+    """The token ids of every piece, with its place. ``packing.sequences`` joins them up."""
+    return packing.pack(training_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
