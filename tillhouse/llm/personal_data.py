@@ -20,6 +20,7 @@ from tillhouse.sources.scratch import staged
 TERM = "term"
 
 _IN_TERM = r"\p{L}\p{M}\p{N}"
+_PASSAGE_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,8 @@ def sensitive_spans(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     keyed = docs.select("doc_id", _text_id())
     spans = F.coalesce("spans", F.array()).alias("spans")
-    return lookup(keyed, {"text_id": _spans_by_text(docs, policy)}).select("doc_id", spans)
+    spanned = lookup(keyed, {"text_id": _spans_by_text(docs, policy)}, row_id="doc_id")
+    return spanned.select("doc_id", spans)
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -60,7 +62,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     keyed = docs.select(F.struct("*").alias("row"), _text_id())
     text = F.when(F.isnull("spans"), F.col("row.text")).otherwise(_rewritten("row.text", "spans"))
-    spanned = lookup(keyed, {"text_id": _spans_by_text(docs, policy)})
+    spanned = lookup(keyed, {"text_id": _spans_by_text(docs, policy)}, row_id="row.doc_id")
     return spanned.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
@@ -144,30 +146,39 @@ def _revealing_terms(
 
 
 def _exposed(texts: DataFrame, holders: DataFrame, revealing: DataFrame) -> DataFrame:
-    """The distinct texts that have a term to hide, and whether each has an identifier."""
-    exposed = _having(holders, revealing).select("text_id", "text", F.lit(True).alias("is_holder"))
-    travelling = revealing.where(F.col("everywhere").isNotNull())
+    """The distinct texts in which terms are hidden, and whether each has an identifier."""
+    exposed = holders.select("text_id", "text", F.lit(True).alias("is_holder"))
+    travelling = revealing.where(F.col("everywhere").isNotNull()).select("term")
     if travelling.isEmpty():
         return exposed
-    others = _having(texts, travelling).distinct().join(holders.select("text_id"), "text_id", "anti")
-    return exposed.union(others.withColumn("is_holder", F.lit(False)))
-
-
-def _having(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    hits = lookup(texts.select("text_id", _terms()), {"term": terms.select("term")}, "semi")
-    return join_keys(texts, staged(hits.select("text_id").distinct()), "semi")
+    hits = join_keys(texts.select("text_id", _terms()), travelling, "semi").select("text_id")
+    others = staged(hits.distinct().join(holders.select("text_id"), "text_id", "anti"))
+    return exposed.union(join_keys(texts, others, "semi").distinct().select("*", F.lit(False)))
+
+
+def _placed_words(texts: DataFrame) -> DataFrame:
+    """A row for each ``word`` with its ``end``. Only whole passages are shuffled to find those."""
+    # A step is a word with all that lies between it and the one before.
+    step = f"[^{_IN_TERM}]*+[{_IN_TERM}]++"
+    passages = F.regexp_extract_all("text", F.lit(rf"\G(?:{step}){{1,{_PASSAGE_WORDS}}}+"), 0)
+    through = F.sum(F.length("passage")).over(Window.partitionBy("text_id").orderBy("number"))
+    bounds = F.aggregate(
+        F.regexp_extract_all("passage", F.lit(step), 0),
+        F.array(F.col("through") - F.length("passage")),
+        lambda ends, next_step: F.array_append(ends, F.element_at(ends, -1) + F.length(next_step)),
+    )
+    words = F.regexp_extract_all("passage", F.lit(f"[{_IN_TERM}]++"), 0)
+    placed = F.inline(F.arrays_zip(words, F.slice(bounds, 2, _PASSAGE_WORDS))).alias("word", "end")
+    return (
+        texts.select("text_id", "is_holder", F.posexplode(passages).alias("number", "passage"))
+        .withColumn("through", through)
+        .select("text_id", "is_holder", placed)
+    )
 
 
 def _term_spans(exposed: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
-    # A step is a term with all that lies between it and the one before.
-    steps = F.regexp_extract_all("text", F.lit(rf"\G[^{_IN_TERM}]*+[{_IN_TERM}]++"), 0)
-    so_far = F.sum(F.length("col")).over(Window.partitionBy("text_id").orderBy("pos"))
-    word = F.regexp_extract("col", f"[{_IN_TERM}]++", 0)
-    words = staged(
-        exposed.select("text_id", "is_holder", F.posexplode(steps)).select(
-            "text_id", "is_holder", word.alias("word"), so_far.alias("end")
-        )
-    )
+    words = _placed_words(exposed).withColumn("term", F.lower("word"))
+    hits = staged(join_keys(words, revealing.select("term"), "semi"))
     disclosure = F.when(F.col("is_holder"), F.col("disclosure")).otherwise(F.col("everywhere"))
     replacement = (
         F.when(disclosure >= policy.remove_from, "")
@@ -176,7 +187,7 @@ def _term_spans(exposed: DataFrame, revealing: DataFrame, policy: Policy) -> Dat
         .otherwise("[word]")
     )
     return (
-        lookup(words.withColumn("term", F.lower("word")), {"term": revealing}, "inner")
+        lookup(hits, {"term": revealing}, "inner")
         .where(disclosure.isNotNull())
         .select("text_id", F.lit(TERM), F.col("end") - F.length("word"), "end", replacement)
         .toDF("text_id", "kind", "start", "end", "replacement")

@@ -16,13 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of, run_starts
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.scratch import fresh_location
 
 # Small enough for a block's temporary arrays to stay near the processor's cache.
 BLOCK_BYTES = 1 << 20
-# About 64 MB as a hash table.
-MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
+
+# What a hash table takes for an entry besides its key.
+_ENTRY_BYTES = 56
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -95,12 +98,16 @@ def task_count(spark: SparkSession, work: int, most: int) -> int:
 
 
 def join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """A ``semi`` or ``anti`` join of wide rows with a stored table of short keys.
+    """A ``semi`` or ``anti`` join of many or wide rows with a stored column of keys.
 
-    The keys are broadcast if their number allows, which spares a shuffle of the texts.
+    The keys are broadcast if their measured size allows, which spares a shuffle of the rows.
+    Beyond that size the join is shuffled, with its hot keys split.
     """
-    is_small = keys.count() <= MAX_BROADCAST_KEYS
-    return rows.join(F.broadcast(keys) if is_small else keys, keys.columns, how)
+    (key,) = keys.columns
+    (size,) = keys.agg(F.sum(F.octet_length(F.col(key).cast("string")) + _ENTRY_BYTES)).first()
+    if (size or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(keys), key, how)
+    return lookup(rows, {key: keys}, how)
 
 
 @cache
