@@ -1,4 +1,4 @@
-"""Token ids from the tokenizers library, which sees each distinct word of a batch only once."""
+"""Token ids from the tokenizers library, which is asked only about words it has not just seen."""
 
 import os
 from collections.abc import Callable, Iterator
@@ -14,8 +14,9 @@ from tokenizers import Tokenizer
 from tillhouse.llm.arrays import from_lists, offsets_of, to_lists
 from tillhouse.llm.tasks import Batches, blocks
 
-# The more text shares one list of distinct words, the less is encoded twice.
-_SHARED_BYTES = 32 << 20
+# How much text shares one list of distinct words.
+_SHARED_BYTES = 16 << 20
+_REMEMBERED_WORDS = 1 << 20
 _WORDS_PER_CALL = 1000
 # Put between words to tell their ids apart. Words that hold it are encoded one by one.
 _DIVIDER = "\x01"
@@ -39,9 +40,7 @@ def document_encoder(
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def encode(batches: Batches) -> Iterator[TokenBlock]:
-        tokenizer = _load(definition.value)
-        encoded = _word_by_word if _drops_white_space(tokenizer) else _text_by_text
-        for doc_ids, ids, offsets in encoded(tokenizer, batches):
+        for doc_ids, ids, offsets in _encoder(definition.value).encode(batches):
             yield doc_ids, np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     return encode
@@ -60,52 +59,70 @@ def spelled_out(texts: pa.ListArray, word_ids: pa.ListArray) -> tuple[np.ndarray
     return ids, id_offsets[word_offsets]
 
 
-@lru_cache(maxsize=1)
-def _load(definition: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core.
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether white space only parts words, so that a word has the same ids wherever it stands."""
-    probe = f" One  two,\n\n3\t{_DIVIDER}\r'four'\x0b\x0cfive "
-    whole, divider, *words = _each(tokenizer, [probe, _DIVIDER, *probe.split()]).to_pylist()
-    return len(divider) == 1 and whole == sum(words, [])
-
-
-def _text_by_text(tokenizer: Tokenizer, batches: Batches) -> Iterator[TokenBlock]:
-    for block in blocks(batches):
-        yield block["doc_id"], *from_lists(_each(tokenizer, block["text"].to_pylist()))
-
-
-def _word_by_word(tokenizer: Tokenizer, batches: Batches) -> Iterator[TokenBlock]:
-    for batch in blocks(batches, size=_SHARED_BYTES):
-        distinct, texts = numbered_words(pc.ascii_split_whitespace(batch["text"]))
-        calls = range(0, len(distinct), _WORDS_PER_CALL)
-        word_ids = pa.concat_arrays(
-            [_together(tokenizer, distinct.slice(at, _WORDS_PER_CALL).to_pylist()) for at in calls]
+class _Encoder:
+    """A tokenizer with the ids of the words that it has seen last."""
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core.
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._words, self._word_ids = pa.array([], pa.large_string()), self._each([])
+
+    def encode(self, batches: Batches) -> Iterator[TokenBlock]:
+        if not self._drops_white_space():
+            for block in blocks(batches):
+                yield block["doc_id"], *from_lists(self._each(block["text"].to_pylist()))
+            return
+        for batch in blocks(batches, size=_SHARED_BYTES):
+            distinct, texts = numbered_words(pc.ascii_split_whitespace(batch["text"]))
+            word_ids = self._recalled(distinct.cast(pa.large_string()))
+            numbered = pa.record_batch({"doc_id": batch["doc_id"], "words": texts})
+            for block in blocks([numbered], "words", size=1 << 18):
+                yield block["doc_id"], *spelled_out(block["words"], word_ids)
+
+    def _drops_white_space(self) -> bool:
+        """Whether white space only parts words, so that a word has the same ids anywhere."""
+        probe = f" One  two,\n\n3\t{_DIVIDER}\r'four'\x0b\x0cfive "
+        whole, divider, *words = self._ids([probe, _DIVIDER, *probe.split()])
+        return len(divider) == 1 and whole == sum(words, [])
+
+    def _recalled(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. They are remembered in place of those unused for longest."""
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        is_used = places >= 0
+        new = np.delete(np.arange(len(words)), places[is_used])
+        calls = np.split(new, range(_WORDS_PER_CALL, len(new), _WORDS_PER_CALL))
+        found = [self._together(words.take(call).to_pylist()) for call in calls]
+
+        order = np.empty(len(words), np.int64)
+        order[np.append(places[is_used], new)] = np.arange(len(words))
+        ids = pa.concat_arrays([self._word_ids.filter(is_used), *found]).take(order)
+        kept = np.flatnonzero(~is_used)[: max(0, _REMEMBERED_WORDS - len(words))]
+        self._words, self._word_ids = (
+            pa.concat_arrays([words, self._words.take(kept)]),
+            pa.concat_arrays([ids, self._word_ids.take(kept)]),
         )
-        numbered = pa.record_batch({"doc_id": batch["doc_id"], "words": texts})
-        for block in blocks([numbered], "words", size=1 << 18):
-            yield block["doc_id"], *spelled_out(block["words"], word_ids)
+        return ids
 
+    def _together(self, words: list[str]) -> pa.ListArray:
+        """The ids of each word. One long text costs the library half as much as many short ones."""
+        joined, (divider,) = self._ids([f" {_DIVIDER} ".join([*words, ""]), _DIVIDER])
+        ids = np.array(joined, np.int32)
+        ends = np.flatnonzero(ids == divider)
+        if len(ends) != len(words):
+            return self._each(words)
+        return to_lists(ids[ids != divider], np.append(0, ends - np.arange(len(ends))))
 
-def _together(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
-    """The ids of each word. One long text costs the library half as much as many short ones."""
-    joined, (divider,) = _ids(tokenizer, [f" {_DIVIDER} ".join([*words, ""]), _DIVIDER])
-    ids = np.array(joined, np.int32)
-    ends = np.flatnonzero(ids == divider)
-    if len(ends) != len(words):
-        return _each(tokenizer, words)
-    return to_lists(ids[ids != divider], np.append(0, ends - np.arange(len(ends))))
+    def _each(self, texts: list[str]) -> pa.ListArray:
+        return pa.array(self._ids(texts), pa.list_(pa.int32()))
 
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [text.ids for text in encoded]
 
-def _each(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
-    return pa.array(_ids(tokenizer, texts), pa.list_(pa.int32()))
 
-
-def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    return [text.ids for text in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> _Encoder:
+    """One for all the tasks of a Python worker."""
+    return _Encoder(definition)
