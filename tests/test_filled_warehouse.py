@@ -14,6 +14,7 @@ from tests.awkward_shop import HEADER
 from tests.support import bag, counting_written_rows, rows_of, stopping_before_commit, write_tables
 from tillhouse import QualityError, Run
 from tillhouse.plans.loads import stars
+from tillhouse.plans.loads.dimensions import load_customers
 from tillhouse.plans.loads.models import MODELS, STAR
 from tillhouse.plans.loads.nightly import nightly_run
 from tillhouse.plans.loads.source import source_tables_init
@@ -92,6 +93,13 @@ def test_a_sale_waits_as_it_landed_until_its_client_arrives(run, warehouse, shop
     assert paid_facts(warehouse, STAR) == [(1, 10, None), (2, 10, None), (4, 10, None)]
 
 
+def test_refused_members_of_earlier_loads_stay_in_quarantine(warehouse, shop):
+    for row_no in (1, 2, 2):
+        landed = shop(raw_clients=[landed_client(row_no, "x")])
+        load_customers(warehouse, STAR, landed["raw_clients"])
+    assert sorted(rows_of(warehouse.read("quarantine/star_dim_customer"), "row_no")) == [(1,), (2,)]
+
+
 def test_the_last_row_and_the_first_payment_win_in_any_order(run, warehouse, shop):
     first = shop(
         raw_sales=[landed_sale(5, "1", amount="15")],

@@ -186,8 +186,10 @@ def daily_summary_refresh(
     raw_sales = read_table(spark, source, "raw_sales")
     if warehouse.table(SALES_BY_MONTH).is_empty():
         reload_months(warehouse, landed_before(raw_sales, since))
-    before = refresh_daily_summary(warehouse)
-    reload_months(warehouse, landed_since(raw_sales, since))
+    refresh_daily_summary(warehouse)
+    rewritten = reload_months(warehouse, landed_since(raw_sales, since))
+    summary = warehouse.table(SUMMARY)
+    before = summary.read(rewritten)
     after = refresh_daily_summary(warehouse)
     run.check("daily_summary", passed=after.where(quantity_overflows()).isEmpty())
     key = ["sale_date", "product_id"]
@@ -197,5 +199,7 @@ def daily_summary_refresh(
         .when(F.col("earlier") == figures, "same")
         .otherwise("changed")
     )
-    compared = after.join(before.select(*key, figures.alias("earlier")), key, "left")
-    return compared.select(*key, *MEASURES, state.alias("state"))
+    earlier = before.select(*key, figures.alias("earlier"))
+    compared = summary.read(rewritten).join(earlier, key, "left").withColumn("state", state)
+    untouched = after.where(~summary.partition().isin(sorted(rewritten)))
+    return compared.drop("earlier").unionByName(untouched.withColumn("state", F.lit("same")))

@@ -13,7 +13,7 @@ from tillhouse.functions.text import full_name, normalized, normalized_or_null
 from tillhouse.operators.columns import parsed, readable, where_parsed
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.figures import stacked
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, without_keys
 from tillhouse.operators.merge import insert_absent, upsert
 from tillhouse.plans.loads.models import STAR, Model
 from tillhouse.plans.payments import files
@@ -150,11 +150,13 @@ def _load_members(warehouse: Warehouse, model: Model, name: str, candidates: Dat
     )
     members = first_per_key(accepted, [natural], ["row_no"])
     table = model.table(warehouse, name)
+    quarantine = warehouse.create(f"quarantine/{model.layer}_{name}", refused.schema)
+    earlier = without_keys(quarantine.read(), candidates.select("row_no").distinct(), ["row_no"])
     concurrently(
         warehouse.spark,
         [
             partial(insert_absent, table, members, [natural], surrogate=surrogate),
-            partial(warehouse.save, f"quarantine/{model.layer}_{name}", refused),
+            partial(quarantine.replace, refused.unionByName(earlier)),
         ],
     )
 

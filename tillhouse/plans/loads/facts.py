@@ -143,10 +143,6 @@ class SalesQuarantine:
         """Whether it holds no row."""
         return self._table.is_empty()
 
-    def clear(self) -> None:
-        """Forget all rows, for a model that is built anew."""
-        self._table.truncate()
-
     def with_waiting(self, raw_sales: DataFrame) -> DataFrame:
         """``raw_sales`` and the waiting rows that it does not bring again itself."""
         waiting = self._table.read({"true"}).drop("reason")

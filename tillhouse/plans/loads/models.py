@@ -39,9 +39,10 @@ class Model:
         return warehouse.create(f"{self.layer}/{name}", schema, by_id_range("sale_id"))
 
     def empty(self, warehouse: Warehouse) -> None:
-        """Empty the facts and then the dimensions, which restarts the surrogate keys."""
+        """Empty the facts and then the dimensions, each with its quarantine. Keys start anew."""
         for name in reversed(self.schemas):
-            self.table(warehouse, name).truncate()
+            for table in (f"quarantine/{self.layer}_{name}", f"{self.layer}/{name}"):
+                warehouse.table(table).truncate()
 
 
 STAR = Model("star", schemas.STAR, date_key, time_key, complete_members=False)

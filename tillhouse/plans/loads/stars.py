@@ -1,6 +1,6 @@
 """Building a whole star from the raw layer: dimensions, then facts, then validation."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 from functools import partial
 
@@ -13,7 +13,7 @@ from tillhouse.operators.figures import stacked
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.loads.dimensions import load_dimensions
 from tillhouse.plans.loads.fact_merge import merge_facts, record_first_payments
-from tillhouse.plans.loads.facts import SalesQuarantine, load_facts
+from tillhouse.plans.loads.facts import load_facts
 from tillhouse.plans.loads.models import MODELS, OLAP, STAR, Model
 from tillhouse.plans.quality.stars import stored_star_validation
 from tillhouse.plans.raw_rows import landed_before, landed_since
@@ -25,6 +25,7 @@ from tillhouse.sources.warehouse import Warehouse
 
 LANDINGS = ["raw_sales", "raw_clients", "raw_products"]
 INPUTS = [*LANDINGS, "ops_categories", "ops_regions", "ops_payments", "ops_inventory"]
+DIMENSION_OF = {"client_id": "dim_customer", "product_id": "dim_product", "region_id": "dim_region"}
 
 
 def load_star(warehouse: Warehouse, model: Model, tables: Mapping[str, DataFrame]) -> None:
@@ -59,20 +60,18 @@ def facts_with(
     return lookup(facts, dimensions, row_id="sale_id", optional=optional)
 
 
-def star_as_source(warehouse: Warehouse, model: Model) -> dict[str, DataFrame]:
+def star_as_source(
+    warehouse: Warehouse, model: Model, ids: Collection[str] = tuple(DIMENSION_OF)
+) -> dict[str, DataFrame]:
     """A stored star in the shape of the shop's tables, so that the sales reports can run on it.
 
-    A report joins the facts only to those dimensions whose ids it uses.
+    A report joins the facts only to those dimensions whose ids it uses. Naming these ``ids`` also
+    spares the search for hot keys of the others, which then read as null.
     """
     tables = warehouse.read_layer(model.layer)
-    facts = facts_with(
-        warehouse,
-        model,
-        optional=True,
-        dim_customer=["client_id"],
-        dim_product=["product_id"],
-        dim_region=["region_id"],
-    )
+    facts = facts_with(warehouse, model, optional=True, **{DIMENSION_OF[id_]: [id_] for id_ in ids})
+    for unused in DIMENSION_OF.keys() - set(ids):
+        facts = facts.withColumn(unused, F.lit(None).cast(schemas.BIGINT))
     # Names were joined by a single space, and any single space parts them so that they join again.
     names = F.split("full_name", "(?<! ) (?! )", 2)
     clients = tables["dim_customer"].withColumns(
@@ -136,7 +135,6 @@ def olap_warehouse_load(spark: SparkSession, source: Source, run: Run | None = N
     run = run or Run.start(spark)
     tables = read_tables(spark, source, INPUTS)
     OLAP.empty(run.warehouse)
-    SalesQuarantine(run.warehouse, OLAP).clear()
     load_star(run.warehouse, OLAP, tables)
     stored_star_validation(run, layer=OLAP.layer)
     facts = facts_with(
@@ -267,4 +265,4 @@ def star_region_sales(spark: SparkSession, source: Source, run: Run | None = Non
     """Top the star up from the landings, then report sales by region from the star itself."""
     run = run or Run.start(spark)
     load_star(run.warehouse, STAR, read_tables(spark, source, INPUTS))
-    return region_sales_report(spark, star_as_source(run.warehouse, STAR), run)
+    return region_sales_report(spark, star_as_source(run.warehouse, STAR, ["region_id"]), run)

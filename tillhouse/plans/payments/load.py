@@ -11,7 +11,7 @@ from tillhouse.functions.money import total
 from tillhouse.operators.dedup import last_per_key
 from tillhouse.operators.figures import stacked
 from tillhouse.operators.joins import within_range_of
-from tillhouse.operators.merge import insert_absent, upsert
+from tillhouse.operators.merge import upsert
 from tillhouse.plans.loads.source import source_table
 from tillhouse.plans.payments import files
 from tillhouse.plans.payments.reconciliation import payment_integrity_check
@@ -36,12 +36,14 @@ def payment_file_load(spark: SparkSession, source: Source, run: Run | None = Non
     run = run or Run.start(spark)
     names = ["payment_file_lines", PAYMENTS, "ops_sales", "ops_clients"]
     inputs = read_tables(spark, source, names)
-    delivered = _accept_delivery(run, inputs)
-
     table = source_table(run.warehouse, PAYMENTS)
-    if not table.has_been_written():
-        insert_absent(table, inputs[PAYMENTS], ["payment_id"])
-    before = table.read()
+
+    def stored() -> DataFrame:
+        if not table.has_been_written():
+            table.append(table.clustered(inputs[PAYMENTS], table.partitions_of(inputs[PAYMENTS])))
+        return table.read()
+
+    before, delivered = concurrently(spark, [stored, partial(_accept_delivery, run, inputs)])
     Backups(run.warehouse, PAYMENTS).take(before, run.time)
     upsert(table, last_per_key(delivered, ["payment_id"], files.POSITION), ["payment_id"])
     after = table.read()

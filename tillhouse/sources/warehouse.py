@@ -231,8 +231,8 @@ class Table:
             self._publish(version, schema=schema.add(name, kind).jsonValue())
 
     def truncate(self) -> None:
-        """Empty the table."""
-        version = self._current()
+        """Empty the table, if there is one."""
+        version = self._latest()
         if version.folders:
             self._publish(version, folders=[])
 
