@@ -70,15 +70,13 @@ class CollisionIndex:
             lower, higher = (self._positions(centres + way * _WINDOW * radius) for way in (-1, 1))
             added = zip(np.append(lower, high).tolist(), np.append(low, higher).tolist())
             entered = np.concatenate([self._rows[first:end] for first, end in added])
-            np.add.at(collisions, entered, 1)
+            collisions += np.bincount(entered, minlength=len(collisions))
             low, high = lower, higher
 
             due = np.flatnonzero(unverified & (collisions >= self._threshold))
             unverified[due] = False
-            cosines = (self._vectors[due] * query).sum(axis=1) / (self._norms[due] * norm)
-            ids, scores = np.append(ids, self._ids[due]), np.append(scores, cosines)
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
+            cosines = np.einsum("ij,j->i", self._vectors[due], query) / (self._norms[due] * norm)
+            ids, scores = _best(np.append(ids, self._ids[due]), np.append(scores, cosines), k)
 
             needed = sqrt(max(0, 2 - 2 * scores[-1])) if len(ids) == k else np.inf
             if needed <= radius:
@@ -133,6 +131,15 @@ def nearest(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` highest scores in order, with ties going to the smaller id."""
+    if len(ids) > k:
+        contends = scores >= np.partition(scores, -k)[-k]
+        ids, scores = ids[contends], scores[contends]
+    order = np.lexsort((ids, -scores))[:k]
+    return ids[order], scores[order]
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     embedding = F.col("embedding")
     is_finite = F.forall(embedding, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
