@@ -1,4 +1,4 @@
-"""Small made-up corpora, and the plain definitions that the operators are compared with."""
+"""Small made-up corpora, and their words and token ids."""
 
 import random
 import re

@@ -6,29 +6,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import documents, lower_words, odd_rows, prose
+from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.plain import groups_by_all_pairs, shingles
 from tests.support import rows_of
 from tillhouse.llm import near_duplicates, parity
 from tillhouse.llm.parity import Similarity
 
 
-def shingles(text, size):
-    found = lower_words(text)
-    return {tuple(found[at : at + size]) for at in range(max(len(found) - size + 1, bool(found)))}
-
-
-def groups_by_all_pairs(rows, similarity):
-    sets = {doc_id: shingles(text, similarity.words) for doc_id, text in rows}
-    group = {doc_id: doc_id for doc_id in sets}
-    for one, other in combinations([at for at in sets if at is not None and sets[at]], 2):
-        shared = len(sets[one] & sets[other])
-        union = len(sets[one]) + len(sets[other]) - shared
-        if 100 * shared >= similarity.percent * union and group[one] != group[other]:
-            low, high = sorted([group[one], group[other]])
-            group = {at: low if own == high else own for at, own in group.items()}
-    return Counter((doc_id, len(sets[doc_id]), group[doc_id]) for doc_id, _ in rows)
-
-
 def edited(text, chance, edits):
     found = text.split()
     for _ in range(edits):

@@ -7,37 +7,11 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.plain import plain_spans
 from tests.support import rows_of
 from tillhouse.llm import personal_data
 
 
-def digits(value):
-    return [int(digit) for digit in re.findall("[0-9]", value)]
-
-
-def passes_luhn(value):
-    doubled = [digit * (1 + at % 2) for at, digit in enumerate(reversed(digits(value)))]
-    return sum(number // 10 + number % 10 for number in doubled) % 10 == 0
-
-
-PLAIN_RULES = {
-    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-    "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda v: 12 <= len(digits(v)) <= 19 and passes_luhn(v)),
-    "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
-}
-
-
-def plain_spans(text):
-    found = [
-        (kind, *match.span())
-        for kind, (pattern, is_valid) in PLAIN_RULES.items()
-        for match in re.finditer(pattern, text or "")
-        if is_valid(match[0])
-    ]
-    return tuple(sorted(found, key=lambda span: span[1]))
-
-
 def identifier_spans(docs):
     return Counter(
         (doc_id, tuple((s["kind"], s["start"], s["end"]) for s in spans if s["kind"] != "term"))
@@ -79,6 +53,11 @@ def test_identifiers_become_their_kind_also_where_they_overlap(spark):
     assert sanitised(spark, texts) == expected
 
 
+def test_a_long_text_full_of_identifiers_is_rewritten_whole(spark):
+    gaps = [f" {'é😀' * (at % 7 if at % 5000 else 1500)}\n" for at in range(60_000)]
+    assert sanitised(spark, ["kim@mail.example".join(gaps)]) == ["[email]".join(gaps)]
+
+
 def test_terms_that_reveal_an_entity_are_removed_or_generalised(spark):
     # Vexley never occurs without the address, Zorvath does once, and Quillon is everywhere.
     notes = [" ".join(f"note{at}é{word}" for word in range(25 + 3 * at)) for at in range(8)]

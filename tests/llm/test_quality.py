@@ -3,14 +3,14 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.corpus import documents, odd_rows, prose, words
+from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.plain import BASE, base_statistics
 from tests.support import rows_of
 from tillhouse.llm import quality
 from tillhouse.llm.isolation_forest import IsolationForest
 from tillhouse.sources.scratch import staged
 
 LABELS = "doc_id long, quality int"
-BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
 # Ways to spoil a text, made up for the test.
 SPOILERS = [
@@ -20,22 +20,6 @@ SPOILERS = [
 ]
 
 
-def base_statistics(text):
-    found = words(text)
-    lines = [line for line in (text or "").split("\n") if words(line)]
-    runs = list(zip(found, found[1:], found[2:]))
-    counts = Counter(runs)
-    covered = {at + step for at, run in enumerate(runs) if counts[run] > 1 for step in range(3)}
-    return (
-        len(found),
-        sum(map(len, found)),
-        sum(character in "#*$%&|<>" for character in text or ""),
-        len(lines) - len(set(lines)),
-        len(covered),
-        len(found) < 50 or 100 * len(covered) > 50 * len(found),
-    )
-
-
 @pytest.fixture(scope="module")
 def corpus(spark):
     """Every third document is junk."""

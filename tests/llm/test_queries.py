@@ -10,9 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import byte_tokenizer, library_ids, lower_words, word_tokenizer
-from tests.llm.test_near_duplicates import groups_by_all_pairs
-from tests.llm.test_personal_data import PLAIN_RULES, plain_spans
-from tests.llm.test_quality import BASE, base_statistics
+from tests.llm.plain import BASE, PLAIN_RULES, base_statistics, groups_by_all_pairs, plain_spans
 from tests.support import rows_of, tuples
 from tillhouse.llm import queries
 from tillhouse.llm.parity import Similarity

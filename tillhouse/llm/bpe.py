@@ -158,7 +158,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, with_decoded: bool = Fals
     adds the column ``decoded``, the text of those ids, in the same pass.
 
     A null or empty text has no ids, and a text of any length is encoded whole. Every row gives one
-    row, also if it is repeated or has no ``doc_id``. Other columns are ignored.
+    row, also if it is repeated or has no ``doc_id``; an empty table gives none. Other columns are
+    ignored. Of overlapping pairs of equal rank, the left one merges.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 

@@ -85,7 +85,8 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if no language
     was learned. Of equally near languages the first by name wins. Every row gives one row, also if
-    it is repeated or has no ``doc_id``. Other columns are ignored.
+    it is repeated or has no ``doc_id``; an empty table gives none. No text is too long, and other
+    columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 

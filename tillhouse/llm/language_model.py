@@ -77,8 +77,8 @@ def train(
 
     Each update sums the gradient of its share of the documents over the cluster. A feature has
     ``2 ** hash_bits`` rows of weights. Up to ``max_frequent`` counts are broadcast; scoring joins
-    the others. Null texts are empty, and repeated rows count each time. From an empty table comes
-    a model to which all words are unseen.
+    the others. Null texts are empty, repeated rows count each time, and equally frequent tokens
+    rank by their hashes. From an empty table comes a model to which all words are unseen.
     """
     texts = whole_texts(docs)
     counts = staged(
@@ -107,8 +107,9 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``base_score`` and ``score``.
 
     ``score`` is the log10 probability of the whole text, and ``base_score`` that by the smoothed
-    counts alone. A null or empty text is just its end. Every row gives one row, also if it is
-    repeated or has no ``doc_id``. Other columns are ignored.
+    counts alone. A null or empty text is just its end, and no text is too long. Every row gives
+    one row, also if it is repeated or has no ``doc_id``; an empty table gives none. Other columns
+    are ignored.
     """
     tables = (model.frequent, model.class_mass, model.softmax)
     shared = docs.sparkSession.sparkContext.broadcast(tables)

@@ -33,8 +33,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``
     and ``ids`` as little-endian unsigned 32-bit integers. A null or empty text is one piece with
-    just the end id. Every row is a document, also if it is repeated or has no ``doc_id``. Other
-    columns are ignored.
+    just the end id. Every row is a document, also if it is repeated or has no ``doc_id``; an
+    empty table gives no piece. Other columns are ignored.
     """
     encode = document_encoder(docs.sparkSession, tokenizer_file, end_id)
 

@@ -21,6 +21,7 @@ TERM = "term"
 
 _IN_TERM = r"\p{L}\p{M}\p{N}"
 _PASSAGE_WORDS = 32
+_PAGE_CHARS = 1024
 
 
 @dataclass(frozen=True)
@@ -45,8 +46,9 @@ def sensitive_spans(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     A span has a ``kind`` (an identifier's, or ``term``), a ``start`` and an exclusive ``end`` in
     code points, and its ``replacement``. Spans of different kinds may overlap.
 
-    A null or empty text has no spans. Every row gives one row, also if it is repeated or has no
-    ``doc_id``. Other columns are ignored.
+    A null or empty text has no spans, and a text of any length is searched whole. Every row gives
+    one row, also if it is repeated or has no ``doc_id``; an empty table gives none. Other columns
+    are ignored.
     """
     keyed = docs.select("doc_id", _text_id())
     spans = F.coalesce("spans", F.array()).alias("spans")
@@ -58,7 +60,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The rows with every sensitive span of ``text`` replaced. All else stays as it is.
 
     An identifier becomes its kind, such as ``[email]``. A revealing term is removed, or made
-    ``[name]``, ``[number]`` or ``[word]``. A null text stays null.
+    ``[name]``, ``[number]`` or ``[word]``. Null and empty texts, repeated rows and other columns
+    of any name stay as they are, and an empty table stays empty.
     """
     keyed = docs.select(F.struct("*").alias("row"), _text_id())
     text = F.when(F.isnull("spans"), F.col("row.text")).otherwise(_rewritten("row.text", "spans"))
@@ -194,16 +197,25 @@ def _term_spans(exposed: DataFrame, revealing: DataFrame, policy: Policy) -> Dat
     )
 
 
-def _rewritten(column: str, spans: str) -> Column:
+def _rewritten(text: str, spans: str) -> Column:
     """``covered`` is where the earlier spans end, so overlapping ones hide their whole union."""
-    text = F.col(column)
 
-    def up_to_end(span: Column) -> Column:
-        kept = F.substring(text, span.covered + 1, span.start - span.covered)
-        return F.when(span.end > span.covered, F.concat(kept, span.replacement))
+    def from_pages(pages: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first, last = (F.floor(place / _PAGE_CHARS).cast("int") for place in (start, end))
+            near = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+            return F.substring(near, start % _PAGE_CHARS + 1, end - start)
 
-    rest = F.substr(text, F.array_max(F.col(spans).end) + 1)
-    return F.concat(F.array_join(F.transform(spans, up_to_end), ""), rest)
+        def up_to_end(span: Column) -> Column:
+            kept = between(span.covered, F.greatest(span.covered, span.start))
+            return F.when(span.end > span.covered, F.concat(kept, span.replacement))
+
+        rest = between(F.array_max(F.col(spans).end), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, up_to_end), ""), rest)
+
+    # Finding a character takes a walk from the start of its string, so the text is cut up once.
+    pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0)
+    return F.transform(F.array(pages), from_pages)[0]
 
 
 def _text_id() -> Column:

@@ -63,8 +63,9 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
     if they have a word, and are duplicates if they equal an earlier one. ``n_repeat_words`` counts
     the words in any run of three that occurs more than once.
 
-    All are 0 for a null or empty text. Every row gives one row, also if it is repeated or has no
-    ``doc_id``. Other columns are ignored.
+    All are 0 for a null or empty text, and a text of any length counts whole. Every row gives one
+    row, also if it is repeated or has no ``doc_id``; an empty table gives none. Other columns are
+    ignored.
     """
     return map_blocks(
         whole_texts(docs),
@@ -82,7 +83,7 @@ def fails_rules(statistics: DataFrame | Mapping[str, np.ndarray]):
 def fit(statistics: DataFrame, labels: DataFrame, sample_rows: int = 8192) -> QualityModel:
     """Learn from stored statistics and from ``labels`` (``doc_id``, ``quality`` 1 or 0).
 
-    The forest is grown on at most ``sample_rows`` good documents, chosen by a hash of their ids.
+    The forest is grown on at most ``sample_rows`` good documents, chosen by a hash.
     The threshold makes the fewest mistakes on all labelled documents that pass the fixed rules; of
     several such it is the middle one.
 
@@ -107,7 +108,7 @@ def judge(statistics: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """The rows, unchanged, whose text the rules and the forest both let pass."""
+    """The rows, unchanged, that pass the rules and the forest. Null and empty texts go."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return where_text(docs, lambda texts: shared.value.verdicts(_statistics(texts))["kept"])
 
@@ -125,7 +126,9 @@ def _judged(rows: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def _sample(rows: DataFrame, size: int) -> np.ndarray:
-    chosen = rows.orderBy(F.xxhash64("doc_id"), *STATISTICS).limit(size)
+    """The features of up to ``size`` rows. Thinning them out first keeps each task's part small."""
+    lot = F.pmod(F.xxhash64("doc_id", *STATISTICS), F.lit(max(1, rows.count())))
+    chosen = rows.where(lot < 2 * size).orderBy(lot, *STATISTICS).limit(size)
     return _features(_as_numpy(chosen.toArrow()))
 
 

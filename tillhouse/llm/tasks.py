@@ -7,6 +7,7 @@ from functools import cache
 from itertools import pairwise
 from math import ceil
 from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -121,7 +122,7 @@ def _send_library(context: SparkContext) -> None:
         for path in package.rglob("*.py"):
             files.writestr(str(path.relative_to(package.parent)), path.read_bytes())
     spark = SparkSession.active()
-    folder = Folder(spark, fresh_location(spark, "code"))
-    folder.write_bytes("tillhouse-tasks.zip", archive.getvalue())
+    folder, name = Folder(spark, fresh_location(spark, "code")), f"tillhouse-{uuid4().hex}.zip"
+    folder.write_bytes(name, archive.getvalue())
     folder.remove_at_exit()
-    context.addPyFile(f"{folder.location}/tillhouse-tasks.zip")
+    context.addPyFile(f"{folder.location}/{name}")

@@ -58,9 +58,9 @@ def write_pages(
     Of pages with the same payload of at least ``min_revisit_bytes``, the one with the smallest id
     is a response and the others revisit it. ``captured`` is the date of all records, in UTC.
 
-    A null html is an empty payload and a null url is ``about:blank``. Pages without an id are
-    responses. Repeated rows are all written, under one record id. Other columns are ignored, and
-    an empty table gives a manifest without archives.
+    A null html is an empty payload, one of any length is kept whole, and a null url is
+    ``about:blank``. Pages without an id are responses. Repeated rows are all written, under one
+    record id. Other columns are ignored, and an empty table gives a manifest without archives.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
     may_revisit = (F.length("payload") >= min_revisit_bytes) & F.col("page_id").isNotNull()
@@ -74,7 +74,7 @@ def write_pages(
         .drop("last")
     )
     original = F.when(F.col("first") < F.col("page_id"), F.col("first")).alias("original")
-    rows = lookup(rows, {"digest": firsts}).select(*rows.columns, original)
+    rows = lookup(rows, {"digest": firsts}, row_id="page_id").select(*rows.columns, original)
 
     def write(batches: Batches) -> Batches:
         groups = (
