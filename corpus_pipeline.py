@@ -2,6 +2,9 @@
 
 Each stage takes what the one before it kept. Its result is written as Parquet to the session's
 shared folder and read back, so a lost executor never costs more than one stage.
+
+Every stage takes texts of any length whole, and gives no rows for none. All but the last pass on
+the columns that they get, whatever their names. No stage looks at ``source`` or ``n_chars``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,28 +17,43 @@ from tillhouse.sources.scratch import staged
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble none of the labelled languages."""
+    """Drop texts that are null, have no letter, or resemble none of the labelled languages.
+
+    A row with a null ``lang`` teaches nothing but is judged like any other, as is a repeated one.
+    """
     return language_id.keep_identified(docs, language_id.learn_profiles(docs))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are short, repeat themselves, or are unlike those labelled good."""
+    """Drop texts that are null or short, repeat themselves, or are unlike those labelled good.
+
+    Only the text is judged, so repeated rows stay or go together. One right at the threshold stays.
+    """
     statistics = staged(quality.rule_statistics(docs))
     return quality.keep_good(docs, quality.fit(statistics, read_table(spark, sf_dir, "labels")))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of texts that share 80% of their five-word shingles."""
+    """Keep the smallest ``doc_id`` of each group of texts that share 80% of their 5-word shingles.
+
+    A repeated row stays once. Rows without an id or without words are in no group, and stay.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers and the terms that give them away. Every row stays."""
+    """Replace identifiers and the terms that give them away, and count ``n_chars`` anew.
+
+    Every row stays, repeated or not, and a null text stays null.
+    """
     return personal_data.sanitise(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every piece, with its place. ``packing.sequences`` joins them up."""
+    """The token ids of every piece, with its place. ``packing.sequences`` joins them up.
+
+    Every row is packed, repeated or not. A null or empty text is just the end id.
+    """
     return packing.pack(training_pieces(docs), SEQUENCE_TOKENS)
 
 
@@ -49,7 +67,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the table ``documents`` of a folder through all stages. No rows in, no rows out."""
+    """Take the table ``documents`` of a folder through all stages."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
