@@ -11,6 +11,8 @@ The work is linear in the size of a group of near copies. It is quadratic only a
 come close to the same hub without joining its group, and even then it is spread over many tiles.
 """
 
+from math import sqrt
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -22,11 +24,14 @@ from tillhouse.llm.parity import Sets, Similarity, merge_linked, segment_keys
 from tillhouse.llm.tasks import join_keys, map_blocks, map_groups, whole_texts
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import staged
 
 TILE_TEXTS = 1024
 TILE_SHINGLES = 1 << 20
 
+_FEWEST_TEXTS = 96
+
 
 def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that its links lead to.
@@ -54,10 +59,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Of each group the row with the smallest ``doc_id``, unchanged. A repeated row stays once."""
     groups = staged(similarity_groups(docs, similarity))
     kept = join_keys(docs, groups.where("component_id < doc_id").select("doc_id"), "anti")
-    ids_are_unique = groups.groupBy("doc_id").count().where("count > 1").isEmpty()
-    return kept.select(*map(_quoted, docs.columns)).transform(
-        lambda rows: rows if ids_are_unique else rows.dropDuplicates(["doc_id", "text"])
-    )
+    if not groups.groupBy("doc_id").count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["doc_id", "text"])
+    return kept.to(docs.schema)
 
 
 def _summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -109,7 +113,8 @@ def _suspects(texts: DataFrame, summaries: DataFrame, similarity: Similarity) ->
         .agg(F.count_if(~_in_odd_band()).alias("even"), F.count_if(_in_odd_band()).alias("odd"))
     )
     originals = summaries.where("original = doc_id").join(own, "doc_id", "left")
-    return originals.where("nvl(even, 0) <= even_slack OR nvl(odd, 0) <= odd_slack").select("doc_id")
+    shares_enough = "nvl(even, 0) <= even_slack OR nvl(odd, 0) <= odd_slack"
+    return originals.where(shares_enough).select("doc_id")
 
 
 def _shingled(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -173,29 +178,30 @@ def _neighbourhoods(probes: DataFrame) -> DataFrame:
 def _links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of documents in the same group, enough of them to connect each group."""
     members = staged(members.join(sets.select("doc_id", "size"), "doc_id"))
-    need = F.greatest(F.count("*") / TILE_TEXTS, F.sum("size") / TILE_SHINGLES)
-    hubs = staged(members.groupBy("hub").agg(F.ceil(need).alias("blocks")))
+    tasks, blocks = shuffle_partitions(sets.sparkSession), F.col("blocks")
+    hubs = staged(members.groupBy("hub").agg(_blocks_needed(tasks).alias("blocks")))
 
     # Each block is first verified together with its hub, whose group most members join.
-    dealt = lookup(members, {"hub": hubs}).select("hub", _dealt("blocks").alias("tile"), "doc_id")
-    tiles = dealt.union(hubs.select("hub", F.explode(_below("blocks")), "hub"))
+    dealt = lookup(members, {"hub": hubs}).select("hub", _dealt(blocks).alias("tile"), "doc_id")
+    tiles = dealt.union(hubs.select("hub", _each_of(blocks), "hub"))
     in_blocks = staged(_verified(tiles.withColumn("root", F.col("doc_id")), sets, similarity))
-    across = _verified(_crossing_tiles(in_blocks, hubs, need), sets, similarity)
+    across = _verified(_crossing_tiles(in_blocks, hubs, tasks), sets, similarity)
     return in_blocks.union(across).select("doc_id", "root")
 
 
-def _crossing_tiles(in_blocks: DataFrame, hubs: DataFrame, need: Column) -> DataFrame:
+def _crossing_tiles(in_blocks: DataFrame, hubs: DataFrame, tasks: int) -> DataFrame:
     """Tiles in which those outside their hub's group meet each other and all those inside it."""
-    outsiders = in_blocks.where("root <> hub").groupBy("hub").agg(F.ceil(need).alias("outer"))
+    outer_blocks = _blocks_needed(sqrt(tasks)).alias("outer")
+    outsiders = in_blocks.where("root <> hub").groupBy("hub").agg(outer_blocks)
     divided = staged(outsiders.join(hubs.where("blocks > 1"), "hub"))
     is_outside, outer = F.col("root") != F.col("hub"), F.col("outer")
     all_blocks = outer + F.col("blocks")
     own = F.when(is_outside, _dealt(outer)).otherwise(outer + F.col("tile"))
-    partners = _below(F.when(is_outside, all_blocks).otherwise(outer))
+    partners = _each_of(F.when(is_outside, all_blocks).otherwise(outer))
     tile = F.least(own, "partner") * all_blocks + F.greatest(own, "partner")
     return (
         lookup(in_blocks, {"hub": divided}, "inner")
-        .withColumn("partner", F.explode(partners))
+        .withColumn("partner", partners)
         .select("hub", tile.alias("tile"), "doc_id", "root")
     )
 
@@ -222,13 +228,15 @@ def _in_odd_band() -> Column:
     return F.col("key").bitwiseAND(1) == 1
 
 
-def _dealt(parts: Column | str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), parts)
+def _blocks_needed(tasks: float) -> Column:
+    """Blocks for a group: enough to bound each, and as many as ``tasks`` if it has the texts."""
+    spread = F.least(F.count("*") / _FEWEST_TEXTS, F.lit(tasks))
+    return F.ceil(F.greatest(F.count("*") / TILE_TEXTS, F.sum("size") / TILE_SHINGLES, spread))
 
 
-def _below(count: Column | str) -> Column:
-    return F.sequence(F.lit(0), F.try_subtract(count, F.lit(1)))
+def _dealt(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), blocks)
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def _each_of(blocks: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), blocks - 1))
