@@ -137,6 +137,17 @@ def test_a_merge_scans_only_the_ids_near_its_batch(spark, warehouse, rows):
     assert sorted(rows_of(stored, "id")) == [(3,), (990,), (991,), (992,)]
 
 
+def test_new_keys_need_no_second_look_at_old_rows(warehouse, rows):
+    table = warehouse.create("test/t", KEYED, by_id_range("id", width=10))
+    for id_ in (1, 11):
+        insert_absent(table, rows((id_, "a")), ["id"], surrogate="key")
+    highest = max(rows_of(table.read(), "key"))
+    for file in table.read({"0"}).inputFiles():
+        Path(file.removeprefix("file:")).write_text("made unreadable for the test")
+    insert_absent(table, rows((21, "a")), ["id"], surrogate="key")
+    assert rows_of(table.read({"2"}), "key") > [highest]
+
+
 def test_an_upsert_matches_null_keys(warehouse, rows):
     table = warehouse.create("test/t", COLUMNS, by_id_range("id"))
     for value in "ab":

@@ -66,6 +66,12 @@ class _Version:
     # Those of the folders that amend the others, with their numbers of rows, and by which columns.
     amendments: dict[str, int] = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
+    highest_keys: dict[str, tuple[int, str]] = field(default_factory=dict)
+
+    @property
+    def stamp(self) -> str:
+        """The start of the name of a write on top of this version. Writes sort by their age."""
+        return f"{self.number:010d}"
 
     def partition(self) -> Column | None:
         if self.partition_by is None:
@@ -123,13 +129,19 @@ class Table:
         unsettled = [folder for folder in folders if _partition_of(folder) in amended]
         return settled.union(self._amended(version, unsettled))
 
-    def highest_key(self, surrogate: str) -> Column:
-        """The highest value that a key column has now, or 0, for use in any query."""
+    def highest_key(self, surrogate: str) -> int:
+        """The highest value that a key column has had since the table was last empty, or 0.
+
+        Only the table's writer may ask. The answer is noted, so the next reads just the new rows.
+        """
         version = self._current()
         if not version.folders:
-            return F.lit(0)
-        written = self._scan(version, version.folders)
-        return written.agg(F.coalesce(F.max(surrogate), F.lit(0))).scalar()
+            return 0
+        highest, noted_at = version.highest_keys.get(surrogate, (0, ""))
+        if newer := [folder for folder in version.folders if folder >= noted_at]:
+            highest = max(highest, self._scan(version, newer).agg(F.max(surrogate)).first()[0] or 0)
+            self._publish(version, highest_keys={surrogate: (highest, version.stamp)})
+        return highest
 
     def partition(self) -> Column | None:
         """The name of the partition that a row belongs to; None if the table has no partitions."""
@@ -234,7 +246,7 @@ class Table:
         """Empty the table, if there is one."""
         version = self._latest()
         if version.folders:
-            self._publish(version, folders=[])
+            self._publish(version, folders=[], highest_keys={})
 
     def retire(self) -> None:
         """Take the table out of the warehouse. All its folders become unused."""
@@ -254,14 +266,15 @@ class Table:
 
     def _amended(self, version: _Version, folders: list[str]) -> DataFrame:
         """For each key the rows of its last amendment, or else the stored ones."""
+        amending = [folder for folder in folders if folder in version.amendments]
         stored = self._scan(version, [name for name in folders if name not in version.amendments])
-        changes = self._scan(version, [name for name in folders if name in version.amendments])
-        # The name of a write starts with the number of its version.
-        write = F.element_at(F.split("_metadata.file_path", "/"), -3)
-        age = F.rank().over(Window.partitionBy(*version.key).orderBy(F.desc("_write")))
-        last = changes.withColumn("_write", write).withColumn("_age", age).where("_age = 1")
+        changes = self._scan(version, amending)
         unchanged = without_keys(stored, F.broadcast(changes.select(*version.key)), version.key)
-        return unchanged.union(last.select(*stored.columns))
+        if len(amending) > len(set(map(_partition_of, amending))):
+            write = F.element_at(F.split("_metadata.file_path", "/"), -3)
+            age = F.rank().over(Window.partitionBy(*version.key).orderBy(F.desc("_write")))
+            changes = changes.withColumn("_write", write).withColumn("_age", age).where("_age = 1")
+        return unchanged.union(changes.select(*stored.columns))
 
     def _compacted(self, version: _Version) -> list[str]:
         """The version's folders, with the smaller half merged where appends have left many."""
@@ -281,7 +294,7 @@ class Table:
 
     def _write(self, version: _Version, rows: DataFrame) -> list[str]:
         rows = aligned(rows, StructType.fromJson(version.schema))
-        write = f"{version.number:010d}-{uuid4().hex}"
+        write = f"{version.stamp}-{uuid4().hex}"
         target = self._data / write
         if version.partition_by is None:
             rows.write.parquet(target.location)
