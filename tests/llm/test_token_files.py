@@ -1,12 +1,14 @@
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import byte_tokenizer, documents, library_ids, odd_rows, word_tokenizer
+from tests.llm.corpus import byte_tokenizer, documents, library_ids, odd_rows, prose, word_tokenizer
 from tests.support import rows_of
-from tillhouse.llm import simple8b, token_files
+from tillhouse.llm import simple8b, token_files, tokenizing
 from tillhouse.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tillhouse.llm.tokenizing import document_encoder, tokenizer_path
 from tillhouse.session import session_setting
@@ -65,6 +67,16 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(word_encoder, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_the_memory_of_words_is_bounded(word_encoder, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 50)
+    for seed in range(10):
+        text = prose(seed, 40)
+        ((_, ids, _),) = word_encoder([pa.record_batch({"doc_id": [seed], "text": [text]})])
+        assert ids.tolist() == [*library_ids(word_tokenizer(), text), 7]
+    definition = Path(tokenizer_path(WORD_TOKENIZER)).read_text(encoding="utf-8")
+    assert len(tokenizing._encoder(definition)._words) == 50
+
+
 @pytest.mark.parametrize(
     "name, tokenizer", [(WORD_TOKENIZER, word_tokenizer), (BYTE_TOKENIZER, byte_tokenizer)]
 )

@@ -7,11 +7,13 @@ from datetime import datetime
 
 import pytest
 import zstandard
+from pyspark import TaskContext
 
 from tests.llm.corpus import ODD_TEXTS, prose
 from tests.support import rows_of
 from tillhouse.llm import warc
 from tillhouse.llm.zstd_frames import DICTIONARY_MAGIC, read_frames
+from tillhouse.session import session_setting
 
 CAPTURED = datetime(2025, 7, 1, 12)
 PAGES = "page_id long, url string, html string, digest string, first string"
@@ -67,6 +69,22 @@ def test_pages_make_the_round_trip(spark, tmp_path, no_broadcast):
     assert struct.pack("<I", DICTIONARY_MAGIC) in starts
 
 
+def test_the_archive_of_a_lost_task_is_not_read(spark, tmp_path):
+    def lost_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost by the test")
+
+    pages = spark.range(3000, numPartitions=1).selectExpr(
+        "id AS page_id", "'' AS url", "repeat(string(id), 2000) AS html"
+    )
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "100"):
+        warc.write_pages(pages.mapInArrow(lost_once, pages.schema), str(tmp_path), CAPTURED)
+    records = warc.read_records(warc.written_archives(spark, str(tmp_path)))
+    assert len(list(tmp_path.glob("*.warc.zst"))) == 2
+    assert sorted(rows_of(records, "page_id")) == [(at,) for at in range(3000)]
+
+
 @pytest.mark.parametrize("count", [0, 1])
 def test_too_few_pages_for_a_dictionary(spark, tmp_path, count):
     pages = spark.createDataFrame([(1, None, None, None, None)] * count, PAGES)
