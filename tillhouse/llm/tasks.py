@@ -23,8 +23,10 @@ from tillhouse.sources.scratch import fresh_location
 
 # Small enough for a block's temporary arrays to stay near the processor's cache.
 BLOCK_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
 MAX_BROADCAST_BYTES = 64 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # What a hash table takes for an entry besides its key.
 _ENTRY_BYTES = 56
 
@@ -43,8 +45,14 @@ def whole_texts(docs: DataFrame) -> DataFrame:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Apply ``function`` to the Arrow batches of each partition."""
-    _send_library(rows.sparkSession.sparkContext)
-    return rows.mapInArrow(function, schema)
+    _prepare(rows.sparkSession)
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        # The worker lives on, beside tasks that may need the memory.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_blocks(
@@ -67,13 +75,13 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], dict], schema: str
 ) -> DataFrame:
     """Apply ``function`` to each group. The keys must bound the size of a group."""
-    _send_library(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(function(group)), schema)
 
 
 def where_text(docs: DataFrame, accepts: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """The rows whose text is accepted. Only the texts go to Python, and nothing is shuffled."""
-    _send_library(docs.sparkSession.sparkContext)
+    _prepare(docs.sparkSession)
 
     def verdicts(texts: pa.Array) -> pa.Array:
         parts = blocks([pa.record_batch({"text": texts})])
@@ -111,6 +119,13 @@ def join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return lookup(rows, {key: keys}, how)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Unless the user has chosen a size, keep Arrow batches small: both sides buffer them whole."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _send_library(spark.sparkContext)
+
+
 @cache
 def _send_library(context: SparkContext) -> None:
     """Make the library importable on executors that do not have it installed."""

@@ -12,11 +12,9 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import from_lists, offsets_of, to_lists
-from tillhouse.llm.tasks import Batches, blocks
+from tillhouse.llm.tasks import BATCH_BYTES, Batches, blocks
 
-# How much text shares one list of distinct words.
-_SHARED_BYTES = 16 << 20
-_REMEMBERED_WORDS = 1 << 20
+_REMEMBERED_WORDS = 1 << 19
 _WORDS_PER_CALL = 1000
 # Put between words to tell their ids apart. Words that hold it are encoded one by one.
 _DIVIDER = "\x01"
@@ -74,7 +72,7 @@ class _Encoder:
             for block in blocks(batches):
                 yield block["doc_id"], *from_lists(self._each(block["text"].to_pylist()))
             return
-        for batch in blocks(batches, size=_SHARED_BYTES):
+        for batch in blocks(batches, size=BATCH_BYTES):
             distinct, texts = numbered_words(pc.ascii_split_whitespace(batch["text"]))
             word_ids = self._recalled(distinct.cast(pa.large_string()))
             numbered = pa.record_batch({"doc_id": batch["doc_id"], "words": texts})
