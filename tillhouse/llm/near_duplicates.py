@@ -27,7 +27,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import staged
 
-TILE_TEXTS = 1024
+TILE_TEXTS = 8192
 TILE_SHINGLES = 1 << 20
 
 _FEWEST_TEXTS = 96
@@ -191,17 +191,24 @@ def _links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
 
 def _crossing_tiles(in_blocks: DataFrame, hubs: DataFrame, tasks: int) -> DataFrame:
     """Tiles in which those outside their hub's group meet each other and all those inside it."""
-    outer_blocks = _blocks_needed(sqrt(tasks)).alias("outer")
-    outsiders = in_blocks.where("root <> hub").groupBy("hub").agg(outer_blocks)
-    divided = staged(outsiders.join(hubs.where("blocks > 1"), "hub"))
-    is_outside, outer = F.col("root") != F.col("hub"), F.col("outer")
-    all_blocks = outer + F.col("blocks")
-    own = F.when(is_outside, _dealt(outer)).otherwise(outer + F.col("tile"))
-    partners = _each_of(F.when(is_outside, all_blocks).otherwise(outer))
-    tile = F.least(own, "partner") * all_blocks + F.greatest(own, "partner")
+    is_outside, outer, inner = F.col("root") != F.col("hub"), F.col("outer"), F.col("inner")
+    sides = in_blocks.groupBy("hub", is_outside.alias("outside")).agg(
+        _blocks_needed(sqrt(tasks)).alias("needed")
+    )
+    divided = staged(
+        sides.groupBy("hub")
+        .pivot("outside", [True, False])
+        .sum("needed")
+        .toDF("hub", "outer", "inner")
+        .dropna()
+        .join(hubs.where("blocks > 1"), "hub", "semi")
+    )
+    own = F.when(is_outside, _dealt(outer)).otherwise(outer + _dealt(inner))
+    tile = F.least(own, "partner") * (outer + inner) + F.greatest(own, "partner")
     return (
         lookup(in_blocks, {"hub": divided}, "inner")
-        .withColumn("partner", partners)
+        .where("doc_id <> hub")  # The hub has met every member already.
+        .withColumn("partner", _each_of(F.when(is_outside, outer + inner).otherwise(outer)))
         .select("hub", tile.alias("tile"), "doc_id", "root")
     )
 
