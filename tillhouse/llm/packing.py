@@ -118,7 +118,7 @@ def _place(pieces: DataFrame, capacity: int) -> DataFrame:
         parts, offers = _division(gaps, longest, int(waiting.sum()))
         ranges = task_count(spark, offers + int(waiting.sum()), _ROWS_PER_RANGE)
         matched = _match(_divided(live, longest, parts), ranges)
-        states.append(staged(matched.union(_shrunk(live, matched).select("*", unplaced))))
+        states.append(staged(_with_gaps_shrunk(matched.union(live.where("is_gap")))))
 
 
 def _counts_by_size(live: DataFrame, capacity: int) -> np.ndarray:
@@ -204,8 +204,8 @@ def _sweep(batches: Batches) -> Batches:
     )
 
 
-def _shrunk(live: DataFrame, matched: DataFrame) -> DataFrame:
-    """The gaps, less the pieces that have taken them."""
-    taken = matched.where(F.col("sequence_id").isNotNull()).select("sequence_id", -F.col("size"))
-    changes = live.where("is_gap").select("id", "size").union(taken)
-    return changes.groupBy("id").agg(F.sum("size").alias("size")).select(F.lit(True), "id", "size")
+def _with_gaps_shrunk(rows: DataFrame) -> DataFrame:
+    """Take from each gap the pieces that have just been placed in its sequence."""
+    taken = F.when(F.col("sequence_id").isNotNull(), F.col("size")).otherwise(0)
+    in_sequence = F.sum(taken).over(Window.partitionBy(F.coalesce("sequence_id", "id")))
+    return rows.withColumn("size", F.col("size") - F.col("is_gap").cast("int") * in_sequence)
