@@ -11,8 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_shop import HEADER
-from tests.support import bag, counting_written_rows, rows_of, stopping_before_commit, write_tables
-from tillhouse import QualityError, Run
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    counting_written_rows,
+    rows_of,
+    stopping_before_commit,
+    write_tables,
+)
+from tillhouse import QualityError, Run, sql
 from tillhouse.plans.loads import stars
 from tillhouse.plans.loads.dimensions import load_customers
 from tillhouse.plans.loads.models import MODELS, STAR
@@ -139,6 +146,25 @@ def test_the_next_night_brings_a_correction_and_a_late_payment(spark, run, wareh
         assert written[f"{layer}/fact_sales"] == 1
 
 
+def test_a_star_takes_corrections_however_it_was_filled(spark, run, warehouse, shop):
+    paid = [payment(1, 1, "card")]
+    first = shop(raw_sales=[landed_sale(50, "1")], ops_payments=paid, **MEMBERS)
+    stars.load_star(warehouse, STAR, first)
+    stars.merge_into_stars(run, shop(raw_sales=[landed_sale(51, "1", amount="11")]))
+    assert paid_facts(warehouse, STAR) == [(1, 11, "CARD")]
+    nightly_run(spark, shop(ops_payments=paid), run)
+    assert paid_facts(warehouse, STAR) == [(1, 10, "CARD"), (FAR, 20, None)]
+    stars.merge_into_stars(run, shop(raw_sales=[landed_sale(52, str(FAR), amount="21")]))
+    assert paid_facts(warehouse, STAR) == [(1, 10, "CARD"), (FAR, 21, None)]
+
+
+def test_a_stop_before_the_quarantine_loses_no_waiting_sale(spark, small_sample, run):
+    with stopping_before_commit("quarantine/olap_fact_sales"):
+        stars.warehouse_corrections_upsert(spark, small_sample, run)
+    facts = stars.warehouse_corrections_upsert(spark, small_sample, run)
+    assert_matches_sql(facts, small_sample, sql.statement("warehouse_corrections_upsert"))
+
+
 def test_the_nightly_copy_replaces_an_analytical_star_built_otherwise(spark, run, warehouse, shop):
     nightly_run(spark, shop(), run)
     stars.olap_warehouse_load(spark, shop(raw_sales=[landed_sale(1, "5")], **MEMBERS), run)

@@ -36,18 +36,37 @@ def record_first_payments(warehouse: Warehouse, payments: DataFrame) -> DataFram
     return received.select("sale_id")
 
 
-def merge_facts(warehouse: Warehouse, model: Model, raw_sales: DataFrame, paid: DataFrame) -> None:
+def has_been_merged(warehouse: Warehouse, model: Model) -> bool:
+    """Whether a merge has filled the model and come to its end, so that the next can go on."""
+    first_and_last = (FIRST_PAYMENTS, f"quarantine/{model.layer}_fact_sales")
+    is_filled = not warehouse.table(f"{model.layer}/fact_sales").is_empty()
+    return is_filled and all(warehouse.table(name).has_been_written() for name in first_and_last)
+
+
+def merge_facts(
+    warehouse: Warehouse,
+    model: Model,
+    raw_sales: DataFrame,
+    paid: DataFrame,
+    *,
+    is_full_copy: bool = False,
+) -> None:
     """Make the last loadable row of each sale its fact. A stored sale keeps its key.
 
     The dimensions must be loaded, and ``paid`` is the result of ``record_first_payments``. Only
     the facts of the batch's sales and payments are read, and only those that change are written,
     all in one step. Sales that cannot load yet wait in the quarantine.
+
+    The rows of a full copy of the shop have no place among the landings. They replace any stored
+    fact, and any row that comes later replaces them.
     """
     table, quarantine = model.table(warehouse, "fact_sales"), SalesQuarantine(warehouse, model)
     table.add_column("row_no", BIGINT)
     screened = screened_for(warehouse, model, quarantine.with_waiting(raw_sales))
     loadable = loadable_sales(screened)
     landed = last_per_key(as_facts(warehouse, model, loadable), ["sale_id"], ["row_no"])
+    if is_full_copy:
+        landed = landed.withColumn("row_no", F.lit(None).cast(BIGINT))
 
     mentioned = loadable.select("sale_id").union(paid)
     stored = stored_rows_of(table, mentioned, "sale_id")
@@ -60,6 +79,7 @@ def merge_facts(warehouse: Warehouse, model: Model, raw_sales: DataFrame, paid:
         old.join(landed.select("sale_id", sale.alias("new")), "sale_id", "full")
         .withColumn("new", F.when(is_kept, F.col("old")).otherwise(F.col("new")))
         .join(_method_keys(warehouse, model, mentioned), "sale_id", "left")
+        .withColumn("payment_method_key", F.nvl2("payment_id", "payment_method_key", "old_method"))
         .where("new IS DISTINCT FROM old OR payment_method_key IS DISTINCT FROM old_method")
         .select("sale_id", "sale_key", "new.*", "payment_method_key")
     )
@@ -75,4 +95,4 @@ def _first_payments(warehouse: Warehouse) -> Table:
 def _method_keys(warehouse: Warehouse, model: Model, sales: DataFrame) -> DataFrame:
     payments = reach(_first_payments(warehouse), sales, "sale_id").stored
     methods = {"method": model.table(warehouse, "dim_payment_method").read()}
-    return lookup(payments, methods, row_id="sale_id").select("sale_id", "payment_method_key")
+    return lookup(payments, methods, row_id="sale_id").drop("method")

@@ -73,5 +73,5 @@ def _run_stage(run: Run, name: str, stage: Callable[[], object]) -> None:
 def _load_star_facts(run: Run) -> None:
     landed = landing_as_source(run)
     paid = record_first_payments(run.warehouse, landed["ops_payments"])
-    merge_facts(run.warehouse, STAR, landed["raw_sales"], paid)
+    merge_facts(run.warehouse, STAR, landed["raw_sales"], paid, is_full_copy=True)
     stored_star_validation(run, layer=STAR.layer)

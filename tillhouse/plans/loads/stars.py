@@ -12,7 +12,7 @@ from tillhouse.functions.dates import clock_text, key_parts
 from tillhouse.operators.figures import stacked
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.loads.dimensions import load_dimensions
-from tillhouse.plans.loads.fact_merge import merge_facts, record_first_payments
+from tillhouse.plans.loads.fact_merge import has_been_merged, merge_facts, record_first_payments
 from tillhouse.plans.loads.facts import load_facts
 from tillhouse.plans.loads.models import MODELS, OLAP, STAR, Model
 from tillhouse.plans.quality.stars import stored_star_validation
@@ -204,13 +204,13 @@ def warehouse_corrections_upsert(
 ) -> DataFrame:
     """Merge the sales, corrections and payments that came ``since`` a day into both stars.
 
-    Empty stars are first filled with what came earlier. Shows each fact of each model, with the
+    The first time, what came earlier is merged before. Shows each fact of each model, with the
     key, amount and payment method that it had before.
     """
     run = run or Run.start(spark)
     tables = read_tables(spark, source, INPUTS)
     payments, paid_before = tables["ops_payments"], F.to_date("payment_date") < since
-    if any(run.warehouse.table(f"{layer}/fact_sales").is_empty() for layer in MODELS):
+    if not all(has_been_merged(run.warehouse, model) for model in MODELS.values()):
         early = {name: landed_before(tables[name], since) for name in LANDINGS}
         merge_into_stars(run, tables | early | {"ops_payments": payments.where(paid_before)})
     earlier = _facts_of_both(run.warehouse, dim_payment_method=["method"]).selectExpr(
