@@ -4,6 +4,7 @@ A split is drawn within the cell that a node covers, not within the range of its
 that is constant in the sample can therefore still isolate a point that departs from it.
 """
 
+from collections import deque
 from dataclasses import dataclass, replace
 from math import log
 
@@ -37,16 +38,16 @@ class IsolationForest:
         random = np.random.default_rng(seed)
         count, dimensions = points.shape
         whole = np.array([np.zeros(dimensions), np.ones(dimensions)])
-        cells = [(points[random.permutation(count)[:tree_sample]], whole, 0) for _ in range(trees)]
-        nodes = []
-        while len(nodes) < len(cells):
-            sample, bounds, depth = cells[len(nodes)]
+        samples = (points[random.permutation(count)[:tree_sample]] for _ in range(trees))
+        cells, nodes = deque((sample, whole, 0) for sample in samples), []
+        while cells:
+            sample, bounds, depth = cells.popleft()
             if len(sample) == 0 or depth == max_depth:
                 nodes.append((0, np.inf, len(nodes), depth + _further_splits(len(sample))))
                 continue
             feature = random.integers(dimensions)
             split = random.uniform(*bounds[:, feature])
-            nodes.append((feature, split, len(cells), 0.0))
+            nodes.append((feature, split, len(nodes) + 1 + len(cells), 0.0))
             below, above, is_above = bounds.copy(), bounds.copy(), sample[:, feature] > split
             below[1, feature] = above[0, feature] = split
             cells += [(sample[~is_above], below, depth + 1), (sample[is_above], above, depth + 1)]
