@@ -88,9 +88,11 @@ def test_the_analytical_star(loaded):
 def test_the_same_star_loads_from_a_landing_of_the_payment_file(spark, shop, loaded, run):
     raw_landing_with_payment_files(spark, shop, run)
     olap_warehouse_load(spark, landing_as_source(run), run)
+    # This landing has no regions, and facts from a nightly run have no arrival number.
+    differing = ["region_key", "row_no"]
     for name, rows in loaded.warehouse.read_layer("olap").items():
-        expected = {} if name == "dim_region" else bag(rows.drop("region_key"))
-        assert bag(run.warehouse.read(f"olap/{name}").drop("region_key")) == expected
+        expected = {} if name == "dim_region" else bag(rows.drop(*differing))
+        assert bag(run.warehouse.read(f"olap/{name}").drop(*differing)) == expected
 
 
 def test_the_star_answers_sql(spark, loaded):
