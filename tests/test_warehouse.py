@@ -222,6 +222,14 @@ def test_staging_goes_to_the_folder_that_the_session_names(spark, tmp_path, rows
             assert Run.start(spark).warehouse.root.location.startswith(str(tmp_path))
 
 
+def test_a_small_table_is_staged_in_few_files(spark):
+    scattered = spark.range(1000, numPartitions=20)
+    with session_setting(spark, "spark.sql.shuffle.partitions", "200"):
+        small, large = staged(scattered, about=1000), staged(scattered, about=10**9)
+    assert (len(small.inputFiles()), len(large.inputFiles())) == (1, 20)
+    assert bag(small) == bag(large)
+
+
 def test_a_scope_removes_only_what_was_staged_in_it(spark, rows):
     def is_stored(frame):
         return Path(frame.inputFiles()[0].removeprefix("file:")).exists()

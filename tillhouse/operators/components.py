@@ -7,26 +7,27 @@ from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import staged
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, about: int | None = None) -> DataFrame:
     """``vertex`` and ``component`` for each vertex that ``edges`` (two columns) links to another.
 
     Each step merges every vertex into a leader among itself and its neighbours, until no edge is
     left. The graph shrinks by a constant share per step, so even a long chain takes only a
-    logarithmic number of them. A component is named after one of its vertices.
+    logarithmic number of them. A component is named after one of its vertices. ``about`` is the
+    rough number of edges, if it is known.
     """
-    edges = staged(_simple(edges))
+    edges = staged(_simple(edges), about)
     steps = []
     while not edges.isEmpty():
-        leaders = staged(_leaders(edges, seed=len(steps)))
+        leaders = staged(_leaders(edges, seed=len(steps)), about)
         steps.append(leaders)
         moved = lookup(edges, {end: leaders.toDF(end, f"new_{end}") for end in ("a", "b")})
-        edges = staged(_simple(moved.select("new_a", "new_b")))
+        edges = staged(_simple(moved.select("new_a", "new_b")), about)
 
     components = (steps.pop() if steps else edges).toDF("vertex", "component")
     for leaders in reversed(steps):
         followed = lookup(leaders, {"leader": components.toDF("leader", "component")})
         components = staged(
-            followed.select("vertex", F.coalesce("component", "leader").alias("component"))
+            followed.select("vertex", F.coalesce("component", "leader").alias("component")), about
         )
     return components
 

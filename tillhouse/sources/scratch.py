@@ -11,12 +11,15 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import session_setting
+from tillhouse.session import session_setting, shuffle_partitions
 from tillhouse.sources.folders import Folder
 
 # Staged columns are mostly ids, for which building dictionaries costs time and saves no space.
 _QUICK_ENCODING = {"parquet.enable.dictionary": "false", "parquet.writer.version": "v2"}
 
+_ROWS_PER_FILE = 250_000
+_WORTH_GATHERING = 32
+
 _ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _PERSISTING = threading.Lock()
 _STAGED_IN_SCOPE: ContextVar[list[Folder]] = ContextVar("staged_in_scope")
@@ -45,12 +48,19 @@ def fresh_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tillhouse/{purpose}/{uuid4().hex}"
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, about: int | None = None) -> DataFrame:
     """``rows`` written to the shared folder and read back.
 
     This cuts the lineage like a checkpoint, and lets each later reader scan only its own columns.
     The copy lasts until Spark ends, or the ``staging_scope`` around this call.
+
+    ``about`` is the rough number of rows of a narrow table. One that is small for the number of
+    shuffle partitions is gathered first, since every file has a fixed cost to commit and to open.
     """
+    if about is not None:
+        files = about // _ROWS_PER_FILE + 1
+        if files * _WORTH_GATHERING <= shuffle_partitions(rows.sparkSession):
+            rows = rows.repartition(files)
     location = fresh_location(rows.sparkSession, "staging")
     rows.write.options(**_QUICK_ENCODING).parquet(location)
     folder = Folder(rows.sparkSession, location)
