@@ -59,9 +59,9 @@ def test_a_large_group_costs_few_links(spark, monkeypatch):
     base, counts = prose("base", 200), []
     components = near_duplicates.connected_components
 
-    def counting(links):
+    def counting(links, about):
         counts.append(links.count())
-        return components(links)
+        return components(links, about)
 
     monkeypatch.setattr(near_duplicates, "connected_components", counting)
     rows = [(at, f"{base} {at}" if at % 3 else base) for at in range(6000)]

@@ -85,9 +85,9 @@ def test_an_entity_in_every_document_carries_no_information(spark):
 def test_an_empty_table_and_plans_without_python(spark, monkeypatch, operator):
     plans, staged = [], personal_data.staged
 
-    def recording(rows):
+    def recording(rows, about=None):
         plans.append(rows._jdf.queryExecution().analyzed().toString())
-        return staged(rows)
+        return staged(rows, about)
 
     monkeypatch.setattr(personal_data, "staged", recording)
     assert recording(operator(documents(spark, []))).count() == 0

@@ -43,12 +43,13 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """
     texts = whole_texts(docs)
     summaries = _with_originals(staged(_summaries(texts, similarity)))
-    suspects = join_keys(texts, staged(_suspects(texts, summaries, similarity)), "semi")
-    sets = staged(_shingled(suspects.dropDuplicates(["doc_id"]), similarity))
+    suspects = staged(_suspects(texts, summaries, similarity), about=summaries.count())
+    suspect_texts = join_keys(texts, suspects, "semi").dropDuplicates(["doc_id"])
+    sets, count = staged(_shingled(suspect_texts, similarity)), suspects.count()
     links = _links(_neighbourhoods(_probes(sets, similarity)), sets, similarity)
 
-    members = connected_components(links)
-    smallest = staged(members.groupBy("component").agg(F.min("vertex").alias("smallest")))
+    members = connected_components(links, about=count)
+    smallest = staged(members.groupBy("component").agg(F.min("vertex").alias("smallest")), count)
     groups = lookup(members, {"component": smallest}).selectExpr("vertex AS original", "smallest")
     return lookup(summaries, {"original": groups}).select(
         "doc_id", "n_shingles", F.coalesce("smallest", "original").alias("component_id")
@@ -86,15 +87,17 @@ def _summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _with_originals(summaries: DataFrame) -> DataFrame:
     """Add ``original``, the first document with the same set."""
+    count = summaries.count()
     firsts = staged(
         summaries.where("n_shingles > 0")
         .groupBy("fingerprint")
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .where("first < last")
+        .where("first < last"),
+        about=count,
     )
     original = F.when(F.col("first") < F.col("doc_id"), F.col("first")).otherwise(F.col("doc_id"))
     named = lookup(summaries, {"fingerprint": firsts}).withColumn("original", original)
-    return staged(named.drop("fingerprint", "first", "last"))
+    return staged(named.drop("fingerprint", "first", "last"), about=count)
 
 
 def _suspects(texts: DataFrame, summaries: DataFrame, similarity: Similarity) -> DataFrame:
@@ -145,14 +148,16 @@ def _probes(sets: DataFrame, similarity: Similarity) -> DataFrame:
         return _segments(block["doc_id"], _sets(block["shingles"]), similarity)
 
     segments = staged(map_blocks(sets, keyed, "doc_id long, key long, spare long", "shingles"))
-    shared = staged(segments.groupBy("key").count().where("count > 1"))
+    count = segments.count()
+    shared = staged(segments.groupBy("key").count().where("count > 1"), about=count // 2)
     entry = Window.partitionBy("doc_id", "odd")
     return staged(
         lookup(segments, {"key": shared}, "inner")
         .withColumn("odd", _in_odd_band())
         .withColumn("place", F.row_number().over(entry.orderBy(F.desc("count"), "key")))
         .where("place > spare")
-        .select("doc_id", "key", F.count("*").over(entry).alias("weight"))
+        .select("doc_id", "key", F.count("*").over(entry).alias("weight")),
+        about=count,
     )
 
 
@@ -162,14 +167,16 @@ def _neighbourhoods(probes: DataFrame) -> DataFrame:
     A key's leader is its holder with the most shared probes, which is likely the original of the
     others. It hands its followers on to its own best leader, so that a set has few hubs.
     """
+    count = probes.count()
     leaders = staged(
         probes.groupBy("key")
         .agg(F.max(F.struct("weight", "doc_id")).alias("best"), F.count("*").alias("holders"))
         .where("holders > 1")
-        .selectExpr("key", "best.weight", "best.doc_id AS leader")
+        .selectExpr("key", "best.weight", "best.doc_id AS leader"),
+        about=count // 2,
     )
     followers = lookup(probes.drop("weight"), {"key": leaders}, "inner")
-    followers = staged(followers.drop("key").distinct())
+    followers = staged(followers.drop("key").distinct(), about=count)
     hubs = followers.groupBy("doc_id").agg(F.max_by("leader", F.struct("weight", "leader")))
     members = lookup(followers, {"leader": hubs.toDF("leader", "hub")}, "inner")
     return members.where("doc_id <> hub").select("hub", "doc_id").distinct()
@@ -177,14 +184,16 @@ def _neighbourhoods(probes: DataFrame) -> DataFrame:
 
 def _links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of documents in the same group, enough of them to connect each group."""
-    members = staged(members.join(sets.select("doc_id", "size"), "doc_id"))
+    count = sets.count()
+    members = staged(members.join(sets.select("doc_id", "size"), "doc_id"), about=count)
     tasks, blocks = shuffle_partitions(sets.sparkSession), F.col("blocks")
-    hubs = staged(members.groupBy("hub").agg(_blocks_needed(tasks).alias("blocks")))
+    hubs = staged(members.groupBy("hub").agg(_blocks_needed(tasks).alias("blocks")), about=count)
 
     # Each block is first verified together with its hub, whose group most members join.
     dealt = lookup(members, {"hub": hubs}).select("hub", _dealt(blocks).alias("tile"), "doc_id")
     tiles = dealt.union(hubs.select("hub", _each_of(blocks), "hub"))
-    in_blocks = staged(_verified(tiles.withColumn("root", F.col("doc_id")), sets, similarity))
+    tiles = tiles.withColumn("root", F.col("doc_id"))
+    in_blocks = staged(_verified(tiles, sets, similarity), about=count)
     across = _verified(_crossing_tiles(in_blocks, hubs, tasks), sets, similarity)
     return in_blocks.union(across).select("doc_id", "root")
 
@@ -201,7 +210,8 @@ def _crossing_tiles(in_blocks: DataFrame, hubs: DataFrame, tasks: int) -> DataFr
         .sum("needed")
         .toDF("hub", "outer", "inner")
         .dropna()
-        .join(hubs.where("blocks > 1"), "hub", "semi")
+        .join(hubs.where("blocks > 1"), "hub", "semi"),
+        about=hubs.count(),
     )
     own = F.when(is_outside, _dealt(outer)).otherwise(outer + _dealt(inner))
     tile = F.least(own, "partner") * (outer + inner) + F.greatest(own, "partner")

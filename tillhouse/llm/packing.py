@@ -116,9 +116,9 @@ def _place(pieces: DataFrame, capacity: int) -> DataFrame:
         shortest, longest = np.flatnonzero(waiting)[[0, -1]].tolist()
         live = live.where(F.col("size") >= shortest)
         parts, offers = _division(gaps, longest, int(waiting.sum()))
-        ranges = task_count(spark, offers + int(waiting.sum()), _ROWS_PER_RANGE)
-        matched = _match(_divided(live, longest, parts), ranges)
-        states.append(staged(_with_gaps_shrunk(matched.union(live.where("is_gap")))))
+        rows = offers + int(waiting.sum())
+        matched = _match(_divided(live, longest, parts), rows)
+        states.append(staged(_with_gaps_shrunk(matched.union(live.where("is_gap"))), rows))
 
 
 def _counts_by_size(live: DataFrame, capacity: int) -> np.ndarray:
@@ -157,11 +157,12 @@ def _divided(live: DataFrame, longest: int, most: int) -> DataFrame:
     return live.select("is_gap", "id", F.explode(sizes).alias("size"))
 
 
-def _match(live: DataFrame, ranges: int) -> DataFrame:
+def _match(live: DataFrame, rows: int) -> DataFrame:
     """The pieces, each with the sequence of the gap that it takes, or null."""
+    ranges = task_count(live.sparkSession, rows, _ROWS_PER_RANGE)
     order = [F.desc("size"), F.desc("is_gap"), F.asc("id")]
     in_order = live.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
-    swept = staged(map_batches(in_order, _sweep, _SWEPT))
+    swept = staged(map_batches(in_order, _sweep, _SWEPT), rows)
 
     nets = dict(swept.where(F.col("net").isNotNull()).select("range", "net").collect())
     starts = accumulate((nets.get(at, 0) for at in range(max(nets, default=0))), initial=0)

@@ -77,9 +77,13 @@ def _spans_by_text(docs: DataFrame, policy: Policy) -> DataFrame:
         .groupBy("text_id", "text")
         .agg(F.count("*").alias("copies"))
     )
-    found = staged(mentions(holders))
-    revealing = staged(_revealing_terms(texts, holders, _evidence(found, holders, policy), policy))
-    terms = _term_spans(_exposed(texts, holders, revealing), revealing, policy)
+    count = holders.count()
+    found = staged(mentions(holders), about=count)
+    evidence = _evidence(found, holders, policy)
+    revealing = staged(_revealing_terms(texts, holders, evidence, policy), about=count)
+    words = _placed_words(_exposed(texts, holders, revealing)).withColumn("term", F.lower("word"))
+    hits = staged(join_keys(words, revealing.select("term"), "semi"), about=count)
+    terms = _term_spans(hits, revealing, policy)
 
     identifiers = found.withColumn("replacement", F.format_string("[%s]", "kind"))
     spans = terms.union(identifiers.select(*terms.columns)).withColumn(
@@ -92,14 +96,15 @@ def _spans_by_text(docs: DataFrame, policy: Policy) -> DataFrame:
         spans.withColumn("covered", F.zeroifnull(covered))
         .where((F.col("kind") != TERM) | (F.col("end") > F.col("covered")))
         .groupBy("text_id")
-        .agg(F.sort_array(F.collect_list(span)).alias("spans"))
+        .agg(F.sort_array(F.collect_list(span)).alias("spans")),
+        about=count,
     )
 
 
 def _evidence(found: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
     """Each text with its recurring entities, and their numbers of texts and of documents."""
     named = found.select("text_id", "entity").distinct()
-    named = staged(named.join(holders.select("text_id", "copies"), "text_id"))
+    named = staged(named.join(holders.select("text_id", "copies"), "text_id"), about=found.count())
     entities = (
         named.groupBy("entity")
         .agg(
@@ -179,9 +184,7 @@ def _placed_words(texts: DataFrame) -> DataFrame:
     )
 
 
-def _term_spans(exposed: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
-    words = _placed_words(exposed).withColumn("term", F.lower("word"))
-    hits = staged(join_keys(words, revealing.select("term"), "semi"))
+def _term_spans(hits: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
     disclosure = F.when(F.col("is_holder"), F.col("disclosure")).otherwise(F.col("everywhere"))
     replacement = (
         F.when(disclosure >= policy.remove_from, "")
