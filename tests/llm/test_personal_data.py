@@ -7,16 +7,17 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.llm.plain import plain_spans
+from tests.llm.plain import PLAIN_RULES, plain_spans
 from tests.support import rows_of
 from tillhouse.llm import personal_data
 
 
 def identifier_spans(docs):
-    return Counter(
-        (doc_id, tuple((s["kind"], s["start"], s["end"]) for s in spans if s["kind"] != "term"))
-        for doc_id, spans in rows_of(personal_data.sensitive_spans(docs))
-    )
+    def identifiers(spans):
+        return tuple((s["kind"], s["start"], s["end"]) for s in spans if s["kind"] in PLAIN_RULES)
+
+    found = rows_of(personal_data.sensitive_spans(docs))
+    return Counter((doc_id, identifiers(spans)) for doc_id, spans in found)
 
 
 def sanitised(spark, texts):
@@ -53,6 +54,22 @@ def test_identifiers_become_their_kind_also_where_they_overlap(spark):
     assert sanitised(spark, texts) == expected
 
 
+def test_an_identifier_that_runs_into_other_numbers_is_hidden_with_them(spark):
+    hidden = {
+        "a +1 (202) 555-0143 4111111111111111 b": "a [numbers] b",
+        "a +1 (202) 555-0143 10.20.30.40 b": "a [numbers] b",
+        "Call +44 20 7946 0000. 2025 is near": "Call [numbers] is near",
+        "a 10.0.0.17 4111 1111 1111 1111 11.0.0.1 b": "a [ip][numbers][ip] b",
+        "a 4111111111111111 3782-822463-10005 b": "a [numbers] b",
+    }
+    harmless = [
+        " ".join(map(str, range(1990, 2030))),
+        "order 4111111111111112 12345",
+        "about +1234567890123456789012 atoms, or +3 14 15",
+    ]
+    assert sanitised(spark, [*hidden, *harmless]) == [*hidden.values(), *harmless]
+
+
 def test_a_long_text_full_of_identifiers_is_rewritten_whole(spark):
     gaps = [f" {'é😀' * (at % 7 if at % 5000 else 1500)}\n" for at in range(60_000)]
     assert sanitised(spark, ["kim@mail.example".join(gaps)]) == ["[email]".join(gaps)]

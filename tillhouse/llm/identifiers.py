@@ -8,13 +8,30 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The kind of a match that is invalid only because an identifier runs into the numbers beside it.
+NUMBERS = "numbers"
+
+# A payment card as it is printed: an issuer's first digits, in one piece or in the usual groups.
+_PRINTED_CARD = (
+    r"(?<![0-9])(?=[3-6]|2[2-7])"
+    r"(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9])"
+)
+
 
 class Kind(NamedTuple):
-    """What an identifier looks like, which matches count, and when two are the same."""
+    """What an identifier looks like, which matches count, and when two are the same.
+
+    ``holds_one`` tells whether an invalid match has an identifier within it.
+    """
 
     pattern: str
     is_valid: Callable[[Column], Column]
     normalised: Callable[[Column], Column]
+    holds_one: Callable[[Column], Column] = lambda _: F.lit(False)
+
+    def is_sensitive(self, value: Column) -> Column:
+        """Whether a match is an identifier or holds one."""
+        return self.is_valid(value) | self.holds_one(value)
 
 
 def _digits(value: Column) -> Column:
@@ -42,6 +59,14 @@ def _is_phone(value: Column) -> Column:
     return F.length(_digits(value)).between(9, 15)
 
 
+def _holds_card(value: Column) -> Column:
+    return F.exists(F.regexp_extract_all(value, F.lit(_PRINTED_CARD), 0), _is_card)
+
+
+def _holds_phone(value: Column) -> Column:
+    return value.rlike(r"^\+(?:[ ().-]*+[0-9]){9,15}[().-]*+ ") & ~_is_card(value)
+
+
 # A match starts only where a run of its characters does, and never gives back what it has taken.
 # That finds the same matches as the plain patterns, in linear time and without recursion.
 KINDS = {
@@ -51,14 +76,14 @@ KINDS = {
         F.lower,
     ),
     "ip": Kind(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_address, F.lower),
-    "card": Kind(r"[0-9](?:[ -]?[0-9])++", _is_card, _digits),
-    "phone": Kind(r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, _digits),
+    "card": Kind(r"[0-9](?:[ -]?[0-9])++", _is_card, _digits, _holds_card),
+    "phone": Kind(r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, _digits, _holds_phone),
 }
 
 
 def has_identifier(text: Column) -> Column:
     """Whether a text has any. The first test spares most prose the four searches."""
-    found = (F.exists(_matches(text, kind), kind.is_valid) for kind in KINDS.values())
+    found = (F.exists(_matches(text, kind), kind.is_sensitive) for kind in KINDS.values())
     return text.rlike("[0-9@]") & reduce(or_, found)
 
 
@@ -66,7 +91,8 @@ def mentions(texts: DataFrame) -> DataFrame:
     """A row for each identifier in distinct texts (``text_id``, ``text``).
 
     It has the ``kind``, the ``start`` and ``end`` in code points, and a hash of the identifier as
-    ``entity``. Matches of one kind are leftmost and do not overlap; an invalid one is dropped.
+    ``entity``. Matches of one kind are leftmost and do not overlap. An invalid one is dropped,
+    unless it holds an identifier: then it is kept whole, as ``NUMBERS``.
     """
     text = F.col("text")
     searches = [
@@ -89,13 +115,15 @@ def mentions(texts: DataFrame) -> DataFrame:
             F.length("col.before").alias("gap"),
             F.length(value).alias("length"),
             _by_kind(lambda kind: kind.is_valid(value)).alias("is_valid"),
+            _by_kind(lambda kind: kind.holds_one(value)).alias("holds_one"),
             F.xxhash64("kind", _by_kind(lambda kind: kind.normalised(value))).alias("entity"),
         )
     )
     in_order = Window.partitionBy("text_id", "kind").orderBy("pos")
     return (
         matches.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(in_order))
-        .where("is_valid")
+        .where("is_valid OR holds_one")
+        .withColumn("kind", F.when(F.col("is_valid"), F.col("kind")).otherwise(NUMBERS))
         .selectExpr("text_id", "kind", "`end` - length AS start", "`end`", "entity")
     )
 

@@ -12,7 +12,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.identifiers import KINDS, has_identifier, mentions
+from tillhouse.llm.identifiers import KINDS, NUMBERS, has_identifier, mentions
 from tillhouse.llm.tasks import join_keys, whole_text
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import staged
@@ -43,8 +43,9 @@ class Policy:
 def sensitive_spans(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """``doc_id`` and its ``spans``, ordered by start and then by kind.
 
-    A span has a ``kind`` (an identifier's, or ``term``), a ``start`` and an exclusive ``end`` in
-    code points, and its ``replacement``. Spans of different kinds may overlap.
+    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and its
+    ``replacement``. The kind is an identifier's, ``numbers`` where a card or phone number runs
+    into its neighbours, or ``term``. Spans may overlap.
 
     A null or empty text has no spans, and a text of any length is searched whole. Every row gives
     one row, also if it is repeated or has no ``doc_id``; an empty table gives none. Other columns
@@ -87,14 +88,14 @@ def _spans_by_text(docs: DataFrame, policy: Policy) -> DataFrame:
 
     identifiers = found.withColumn("replacement", F.format_string("[%s]", "kind"))
     spans = terms.union(identifiers.select(*terms.columns)).withColumn(
-        "order", F.array_position(F.lit([*KINDS, TERM]), F.col("kind"))
+        "order", F.array_position(F.lit([*KINDS, NUMBERS, TERM]), F.col("kind"))
     )
     in_order = Window.partitionBy("text_id").orderBy("start", "order")
     covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     span = F.struct("start", "order", "kind", "end", "replacement", "covered")
     return staged(
         spans.withColumn("covered", F.zeroifnull(covered))
-        .where((F.col("kind") != TERM) | (F.col("end") > F.col("covered")))
+        .where(F.col("kind").isin(*KINDS) | (F.col("end") > F.col("covered")))
         .groupBy("text_id")
         .agg(F.sort_array(F.collect_list(span)).alias("spans")),
         about=count,
