@@ -30,18 +30,30 @@ def shingles(text, size):
     return {tuple(found[at : at + size]) for at in range(max(len(found) - size + 1, bool(found)))}
 
 
+def linked_pairs(sets, similarity):
+    for one, other in combinations([at for at in sets if at is not None and sets[at]], 2):
+        shared = len(sets[one] & sets[other])
+        if 100 * shared >= similarity.percent * (len(sets[one]) + len(sets[other]) - shared):
+            yield one, other
+
+
 def groups_by_all_pairs(rows, similarity):
     sets = {doc_id: shingles(text, similarity.words) for doc_id, text in rows}
     group = {doc_id: doc_id for doc_id in sets}
-    for one, other in combinations([at for at in sets if at is not None and sets[at]], 2):
-        shared = len(sets[one] & sets[other])
-        union = len(sets[one]) + len(sets[other]) - shared
-        if 100 * shared >= similarity.percent * union and group[one] != group[other]:
+    for one, other in linked_pairs(sets, similarity):
+        if group[one] != group[other]:
             low, high = sorted([group[one], group[other]])
             group = {at: low if own == high else own for at, own in group.items()}
     return Counter((doc_id, len(sets[doc_id]), group[doc_id]) for doc_id, _ in rows)
 
 
+def join_by_all_pairs(rows, similarity):
+    sets = {doc_id: shingles(text, similarity.words) for doc_id, text in rows}
+    links = Counter(end for pair in linked_pairs(sets, similarity) for end in pair)
+    groups = groups_by_all_pairs(rows, similarity)
+    return Counter((*row, links[row[0]]) for row in groups.elements())
+
+
 def digits(value):
     return [int(digit) for digit in re.findall("[0-9]", value)]
 

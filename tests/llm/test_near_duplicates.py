@@ -7,9 +7,9 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.llm.plain import groups_by_all_pairs, shingles
+from tests.llm.plain import groups_by_all_pairs, join_by_all_pairs, shingles
 from tests.support import rows_of
-from tillhouse.llm import near_duplicates, parity
+from tillhouse.llm import near_duplicates, parity, tiles
 from tillhouse.llm.parity import Similarity
 
 
@@ -38,12 +38,43 @@ def families():
 
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(4, 85), Similarity(2, 50)])
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, similarity):
-    monkeypatch.setattr(near_duplicates, "TILE_TEXTS", 25)
+    monkeypatch.setattr(tiles, "TILE_TEXTS", 25)
     rows = families()
     found = near_duplicates.similarity_groups(documents(spark, rows), similarity)
     assert Counter(rows_of(found)) == groups_by_all_pairs(rows, similarity)
 
 
+@pytest.mark.parametrize("similarity", [Similarity(4, 85), Similarity(2, 50)])
+def test_link_counts_equal_those_of_all_pairs(spark, monkeypatch, similarity):
+    monkeypatch.setattr(tiles, "TILE_TEXTS", 25)
+    rows = families()
+    rows += enumerate((text for _, text in random.Random(1).choices(rows, k=200)), len(rows))
+    found = near_duplicates.similarity_join(documents(spark, rows), similarity)
+    assert Counter(rows_of(found)) == join_by_all_pairs(rows, similarity)
+
+
+def test_link_counts_of_odd_rows(spark, no_broadcast):
+    rows = odd_rows(long_words=60_000)
+    rows += [(2000 + at, text and text.upper() + " more") for at, (_, text) in enumerate(rows)]
+    rows += [(count, " ".join(map(str, range(count)))) for count in (24, 20, 19)]
+    found = near_duplicates.similarity_join(documents(spark, rows, ["copies", "n_links", "hub"]))
+    assert Counter(rows_of(found)) == join_by_all_pairs(rows, Similarity())
+
+
+def test_close_variants_are_counted_without_comparing_their_pairs(spark, monkeypatch):
+    base, tiled, crossing = prose("base", 200), [], tiles.crossing
+
+    def recording(*arguments):
+        tiled.append(crossing(*arguments))
+        return tiled[-1]
+
+    monkeypatch.setattr(tiles, "crossing", recording)
+    rows = [(at, f"{base} {at}" if at % 3 else base) for at in range(6000)]
+    found = near_duplicates.similarity_join(documents(spark, rows))
+    assert Counter(rows_of(found, "n_links")) == {(5999,): 6000}
+    assert [rows.count() for rows in tiled] == [0, 0]
+
+
 def test_odd_rows_and_pairs_at_the_threshold(spark, no_broadcast):
     rows = odd_rows(long_words=60_000)
     rows += [(2000 + at, text and text.upper() + " more") for at, (_, text) in enumerate(rows)]
@@ -82,6 +113,7 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table(spark):
     assert near_duplicates.drop_near_duplicates(documents(spark, [])).count() == 0
+    assert near_duplicates.similarity_join(documents(spark, [])).count() == 0
 
 
 def test_sketches_never_overstate_a_difference():

@@ -9,29 +9,24 @@
 
 The work is linear in the size of a group of near copies. It is quadratic only among texts that
 come close to the same hub without joining its group, and even then it is spread over many tiles.
+``link_counts`` takes the number of links of each text from the same neighbourhoods.
 """
 
-from math import sqrt
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tillhouse.llm.arrays import from_binary, to_binary
+from tillhouse.llm import tiles
+from tillhouse.llm.arrays import to_binary
+from tillhouse.llm.link_counts import linked_documents
 from tillhouse.llm.parity import Sets, Similarity, merge_linked, segment_keys
 from tillhouse.llm.tasks import join_keys, map_blocks, map_groups, whole_texts
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
-from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import staged
 
-TILE_TEXTS = 8192
-TILE_SHINGLES = 1 << 20
-
-_FEWEST_TEXTS = 96
-
 
 def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that its links lead to.
@@ -41,18 +36,30 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     ``doc_id``, whose component is null. Every row gives one row, and rows with the same id are one
     document. Other columns are ignored.
     """
-    texts = whole_texts(docs)
-    summaries = _with_originals(staged(_summaries(texts, similarity)))
-    suspects = staged(_suspects(texts, summaries, similarity), about=summaries.count())
-    suspect_texts = join_keys(texts, suspects, "semi").dropDuplicates(["doc_id"])
-    sets, count = staged(_shingled(suspect_texts, similarity)), suspects.count()
-    links = _links(_neighbourhoods(_probes(sets, similarity)), sets, similarity)
-
-    members = connected_components(links, about=count)
-    smallest = staged(members.groupBy("component").agg(F.min("vertex").alias("smallest")), count)
-    groups = lookup(members, {"component": smallest}).selectExpr("vertex AS original", "smallest")
-    return lookup(summaries, {"original": groups}).select(
-        "doc_id", "n_shingles", F.coalesce("smallest", "original").alias("component_id")
+    summaries, sets, members = _candidates(docs, similarity)
+    grouped = _with_components(summaries, sets, members, similarity)
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
+def similarity_join(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows of ``similarity_groups`` with ``n_links``, the other documents that each links with.
+
+    The number is exact, and includes the exact copies. It is 0 for a null or wordless text and for
+    a row without a ``doc_id``, and a repeated row counts once. Copies and close variants are
+    counted by sums. Looser variants of one text are all compared, in tiles, so use
+    ``similarity_groups`` where the groups are enough.
+    """
+    summaries, sets, members = _candidates(docs, similarity)
+    count = summaries.count()
+    worded = summaries.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("original")
+    copies = staged(worded.agg(F.count_distinct("doc_id")).toDF("doc_id", "copies"), about=count)
+    linked = linked_documents(members, staged(sets.join(copies, "doc_id")), similarity)
+    counts = copies.join(linked, "doc_id", "left").selectExpr(
+        "doc_id AS original", "copies - 1 + nvl(linked, 0) AS n_links"
+    )
+    grouped = _with_components(summaries, sets, members, similarity)
+    return lookup(grouped, {"original": staged(counts.where("n_links > 0"), about=count)}).select(
+        "doc_id", "n_shingles", "component_id", F.zeroifnull("n_links").alias("n_links")
     )
 
 
@@ -65,6 +72,28 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.to(docs.schema)
 
 
+def _candidates(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A summary of every row, the sets that may have a partner, and their neighbourhoods."""
+    texts = whole_texts(docs)
+    summaries = _with_originals(staged(_summaries(texts, similarity)))
+    suspects = staged(_suspects(texts, summaries, similarity), about=summaries.count())
+    suspect_texts = join_keys(texts, suspects, "semi").dropDuplicates(["doc_id"])
+    sets = staged(_shingled(suspect_texts, similarity))
+    members = _neighbourhoods(_probes(sets, similarity)).join(sets.drop("shingles"), "doc_id")
+    return summaries, sets, staged(members, about=sets.count())
+
+
+def _with_components(
+    summaries: DataFrame, sets: DataFrame, members: DataFrame, similarity: Similarity
+) -> DataFrame:
+    count = sets.count()
+    joined = connected_components(_links(members, sets, similarity, count), about=count)
+    smallest = staged(joined.groupBy("component").agg(F.min("vertex").alias("smallest")), count)
+    groups = lookup(joined, {"component": smallest}).selectExpr("vertex AS original", "smallest")
+    component = F.coalesce("smallest", "original")
+    return lookup(summaries, {"original": groups}).withColumn("component_id", component)
+
+
 def _summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The size and fingerprint of each set, and its slack in an even and an odd band, or -1."""
 
@@ -145,7 +174,7 @@ def _probes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """
 
     def keyed(block: pa.RecordBatch) -> dict:
-        return _segments(block["doc_id"], _sets(block["shingles"]), similarity)
+        return _segments(block["doc_id"], Sets.stored_in(block["shingles"]), similarity)
 
     segments = staged(map_blocks(sets, keyed, "doc_id long, key long, spare long", "shingles"))
     count = segments.count()
@@ -182,78 +211,34 @@ def _neighbourhoods(probes: DataFrame) -> DataFrame:
     return members.where("doc_id <> hub").select("hub", "doc_id").distinct()
 
 
-def _links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of documents in the same group, enough of them to connect each group."""
-    count = sets.count()
-    members = staged(members.join(sets.select("doc_id", "size"), "doc_id"), about=count)
-    tasks, blocks = shuffle_partitions(sets.sparkSession), F.col("blocks")
-    hubs = staged(members.groupBy("hub").agg(_blocks_needed(tasks).alias("blocks")), about=count)
+def _links(members: DataFrame, sets: DataFrame, similarity: Similarity, count: int) -> DataFrame:
+    """Pairs among the ``count`` sets that lie in one group, enough to connect each group."""
+    hubs = staged(tiles.block_counts(members), about=count)
 
     # Each block is first verified together with its hub, whose group most members join.
-    dealt = lookup(members, {"hub": hubs}).select("hub", _dealt(blocks).alias("tile"), "doc_id")
-    tiles = dealt.union(hubs.select("hub", _each_of(blocks), "hub"))
-    tiles = tiles.withColumn("root", F.col("doc_id"))
-    in_blocks = staged(_verified(tiles, sets, similarity), about=count)
-    across = _verified(_crossing_tiles(in_blocks, hubs, tasks), sets, similarity)
-    return in_blocks.union(across).select("doc_id", "root")
-
-
-def _crossing_tiles(in_blocks: DataFrame, hubs: DataFrame, tasks: int) -> DataFrame:
-    """Tiles in which those outside their hub's group meet each other and all those inside it."""
-    is_outside, outer, inner = F.col("root") != F.col("hub"), F.col("outer"), F.col("inner")
-    sides = in_blocks.groupBy("hub", is_outside.alias("outside")).agg(
-        _blocks_needed(sqrt(tasks)).alias("needed")
-    )
-    divided = staged(
-        sides.groupBy("hub")
-        .pivot("outside", [True, False])
-        .sum("needed")
-        .toDF("hub", "outer", "inner")
-        .dropna()
-        .join(hubs.where("blocks > 1"), "hub", "semi"),
-        about=hubs.count(),
-    )
-    own = F.when(is_outside, _dealt(outer)).otherwise(outer + _dealt(inner))
-    tile = F.least(own, "partner") * (outer + inner) + F.greatest(own, "partner")
-    return (
-        lookup(in_blocks, {"hub": divided}, "inner")
+    alone = tiles.around_hubs(members, hubs).withColumn("root", F.col("doc_id"))
+    in_blocks = staged(_verified(alone, sets, similarity), about=count)
+    crossing = (
+        tiles.crossing(in_blocks, F.col("root") != F.col("hub"), hubs.where("blocks > 1"))
         .where("doc_id <> hub")  # The hub has met every member already.
-        .withColumn("partner", _each_of(F.when(is_outside, outer + inner).otherwise(outer)))
-        .select("hub", tile.alias("tile"), "doc_id", "root")
+        .select("hub", "tile", "doc_id", "root")
     )
+    return in_blocks.union(_verified(crossing, sets, similarity)).select("doc_id", "root")
 
 
-def _verified(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified(tiled: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The rows of the tiles, with one ``root`` for all that are connected within a tile."""
 
     def verify(tile: pa.Table) -> dict:
         # The hub's group comes first and so keeps its name.
         tile = tile.take(np.argsort(tile["root"].to_numpy() != tile["hub"].to_numpy()))
-        shingles = _sets(tile["shingles"].combine_chunks())
+        shingles = Sets.stored_in(tile["shingles"])
         roots = merge_linked(shingles, tile["root"].to_numpy(), similarity)
         return {name: tile[name] for name in ("hub", "tile", "doc_id", "size")} | {"root": roots}
 
     schema = "hub long, tile long, doc_id long, size long, root long"
-    return map_groups(tiles.join(sets, "doc_id"), ["hub", "tile"], verify, schema)
-
-
-def _sets(shingles: pa.Array) -> Sets:
-    return Sets(*from_binary(shingles, np.uint64))
+    return map_groups(tiled.join(sets, "doc_id"), ["hub", "tile"], verify, schema)
 
 
 def _in_odd_band() -> Column:
     return F.col("key").bitwiseAND(1) == 1
-
-
-def _blocks_needed(tasks: float) -> Column:
-    """Blocks for a group: enough to bound each, and as many as ``tasks`` if it has the texts."""
-    spread = F.least(F.count("*") / _FEWEST_TEXTS, F.lit(tasks))
-    return F.ceil(F.greatest(F.count("*") / TILE_TEXTS, F.sum("size") / TILE_SHINGLES, spread))
-
-
-def _dealt(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), blocks)
-
-
-def _each_of(blocks: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), blocks - 1))

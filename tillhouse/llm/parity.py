@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tillhouse.llm.arrays import mix, offsets_of, owners, ranges, run_starts, totals
+from tillhouse.llm.arrays import from_binary, mix, offsets_of, owners, ranges, run_starts, totals
 from tillhouse.llm.words import chained, lower_case_words
 
 _BAND_GROWTH = 1.5
@@ -28,6 +28,12 @@ class Sets(NamedTuple):
     shingles: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def stored_in(cls, column: pa.Array | pa.ChunkedArray) -> "Sets":
+        """The sets whose bytes a binary column holds."""
+        whole = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+        return cls(*from_binary(whole, np.uint64))
+
     @property
     def sizes(self) -> np.ndarray:
         """The number of shingles of each text."""
@@ -90,7 +96,7 @@ class Similarity:
         return Entries(texts, bands, self._slack(np.minimum(sizes[texts], limits)), segments)
 
     def may_link(self, distances: np.ndarray, size: int, other_sizes: np.ndarray) -> np.ndarray:
-        """Whether sets can link whose sketches are so far apart."""
+        """Whether sets can link whose sketches are so far apart. Exact for true differences."""
         differences = np.maximum(distances, np.abs(other_sizes - size))
         return differences * (100 + self.percent) <= (size + other_sizes) * (100 - self.percent)
 
