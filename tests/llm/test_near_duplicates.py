@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.llm.plain import groups_by_all_pairs, join_by_all_pairs, shingles
@@ -44,6 +45,35 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, similarity):
     assert Counter(rows_of(found)) == groups_by_all_pairs(rows, similarity)
 
 
+def test_chains_from_a_hub_are_followed_across_its_blocks(spark, monkeypatch):
+    def variant(chain, steps):
+        """Each step replaces 4 of 40 words, so within a chain only neighbours link."""
+        return " ".join(f"c{chain}w{at}" if at < 4 * steps else f"w{at}" for at in range(40))
+
+    dealt = rows_of(spark.range(1, 300).selectExpr("id", "pmod(xxhash64(id), 2)"))
+    ids = [[doc_id for doc_id, block in dealt if block == own] for own in (0, 1)]
+    rows, similarity = [(0, variant(0, 0))], Similarity(1, 80)
+    for chain in range(40):
+        own, other = ids[chain % 2], ids[1 - chain % 2]
+        for steps, block in enumerate([own, own, other], 1):
+            rows.append((block.pop(), variant(chain, steps)))
+    docs = documents(spark, sorted(rows))
+    members = docs.where("doc_id > 0").selectExpr("0L AS hub", "doc_id")
+    assert rows_of(tiles.block_counts(members.selectExpr("*", "40 AS size"))) == [(0, 2)]
+    monkeypatch.setattr(near_duplicates, "_neighbourhoods", lambda probes: members)
+    found = near_duplicates.similarity_groups(docs, similarity)
+    assert Counter(rows_of(found)) == groups_by_all_pairs(rows, similarity)
+
+
+def test_all_outsiders_meet_also_where_no_member_is_inside(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_TEXTS", 4)
+    members = spark.range(12).selectExpr("99L AS hub", "id AS doc_id", "1L AS size")
+    tiled = tiles.crossing(members, F.col("doc_id") >= 0, members.select("hub").distinct())
+    together = rows_of(tiled.groupBy("tile").agg(F.collect_list("doc_id")))
+    met = {pair for _, ids in together for pair in combinations(sorted(ids), 2)}
+    assert met == set(combinations(range(12), 2))
+
+
 @pytest.mark.parametrize("similarity", [Similarity(4, 85), Similarity(2, 50)])
 def test_link_counts_equal_those_of_all_pairs(spark, monkeypatch, similarity):
     monkeypatch.setattr(tiles, "TILE_TEXTS", 25)

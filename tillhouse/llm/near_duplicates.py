@@ -230,10 +230,14 @@ def _verified(tiled: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     """The rows of the tiles, with one ``root`` for all that are connected within a tile."""
 
     def verify(tile: pa.Table) -> dict:
-        # The hub's group comes first and so keeps its name.
-        tile = tile.take(np.argsort(tile["root"].to_numpy() != tile["hub"].to_numpy()))
+        # The hub's group comes first, so that most members join it after one test.
+        hub = tile["hub"][0].as_py()
+        tile = tile.take(np.argsort(tile["root"].to_numpy() != hub))
         shingles = Sets.stored_in(tile["shingles"])
         roots = merge_linked(shingles, tile["root"].to_numpy(), similarity)
+        # A merge can rename that group, but only the hub's id marks its members as inside.
+        if tile["root"][0].as_py() == hub:
+            roots[roots == roots[0]] = hub
         return {name: tile[name] for name in ("hub", "tile", "doc_id", "size")} | {"root": roots}
 
     schema = "hub long, tile long, doc_id long, size long, root long"

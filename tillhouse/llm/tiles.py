@@ -35,7 +35,7 @@ def crossing(members: DataFrame, is_outside: Column, hubs: DataFrame) -> DataFra
     """Tiles of the listed hubs, in which those outside meet each other and all those inside.
 
     A row is repeated for each ``partner``, a block that its own ``block`` shares a ``tile`` with.
-    Every neighbourhood must have a member inside.
+    A neighbourhood needs no member inside, and has no tiles if none is outside.
     """
     outer, inner, block = F.col("outer"), F.col("inner"), F.col("block")
     sides = members.groupBy("hub", is_outside.alias("outside")).agg(
@@ -46,7 +46,8 @@ def crossing(members: DataFrame, is_outside: Column, hubs: DataFrame) -> DataFra
         .pivot("outside", [True, False])
         .sum("needed")
         .toDF("hub", "outer", "inner")
-        .dropna()
+        .where(outer.isNotNull())
+        .fillna(0, "inner")
         .join(hubs, "hub", "semi"),
         about=hubs.count(),
     )
