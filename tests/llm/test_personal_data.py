@@ -83,6 +83,13 @@ def test_terms_that_reveal_an_entity_are_removed_or_generalised(spark):
     assert sanitised(spark, [*texts, "😀 I met ZORVATH."]) == [*expected, "😀 I met [name]."]
 
 
+def test_two_unrelated_texts_are_evidence_unless_chance_explains_them(spark):
+    texts = ["Vexley lives in Quillon, zv@mail.example", "Ask zv@mail.example for Vexley today"]
+    assert sanitised(spark, texts) == [" lives in Quillon, [email]", "Ask [email] for  today"]
+    few = personal_data.sanitise(documents(spark, [*enumerate([*texts, "Nothing here"])]))
+    assert sum("Vexley" in text for _, text in rows_of(few)) == 2
+
+
 def test_copies_are_weak_evidence(spark):
     exact = ["Orrin lives in 10.1.1.1"] * 30
     near = [f"Zorvath lives in Quillon write to note{at} 10.2.2.2" for at in range(30)]

@@ -32,11 +32,14 @@ class Policy:
     It is then hidden in all documents with an identifier. Near copies of one text are no proof
     that a term means the entity elsewhere, so other documents are changed only if the entity's
     texts have on average at most ``max_overlap`` of their terms in common.
+
+    By default the test for chance decides on every entity that recurs. A single text, however
+    often it is copied, cannot tell the terms that belong to its entity from its other words.
     """
 
     generalise_from: float = 0.9
     remove_from: float = 0.99
-    min_texts: int = 3
+    min_texts: int = 2
     max_overlap: float = 0.5
 
 
