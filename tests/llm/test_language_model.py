@@ -32,13 +32,15 @@ def random_softmax():
 
 def test_the_classes_after_a_context_add_up_to_one():
     texts = np.column_stack([np.tile([5, 900, 77], (CLASSES, 1)), np.arange(CLASSES)])
-    logs = random_softmax().log_probabilities(texts.ravel(), np.arange(0, texts.size + 1, 4))
+    classes, offsets = texts.ravel(), np.arange(0, texts.size + 1, 4)
+    logs = random_softmax().log_probabilities(classes, classes, offsets)
     assert np.exp(logs[3::4]).sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_the_gradient_is_that_of_the_log_likelihood():
     softmax, random = random_softmax(), np.random.default_rng(1)
-    text = random.integers(CLASSES, size=50), np.array([0, 20, 50])
+    classes = random.integers(CLASSES, size=50)
+    text = classes, classes, np.array([0, 20, 50])
     counts = np.zeros((2, *softmax.weights.shape), np.float32)
     softmax.add_counts(counts, *text)
     nudge = 0.01 * random.normal(size=softmax.weights.shape).astype(np.float32)
@@ -77,6 +79,17 @@ def test_held_out_text_is_predicted_from_its_skip_context(spark):
     assert shouted == pytest.approx(fluent) and backwards[0] == pytest.approx(fluent[0])
 
 
+def test_words_of_one_shared_class_are_different_contexts(spark):
+    # Only the end, "left" and "right" are frequent, and the other two words end alike.
+    texts = ["walking left", "talking right", "left", "right"] * 100
+    model = language_model.train(documents(spark, [*enumerate(texts)]), max_frequent=3)
+    assert len(model.frequent.tokens) == 3
+    asked = ["walking left", "talking left", "talking right", "walking right"]
+    scored = language_model.score(documents(spark, [*enumerate(asked)]), model)
+    scores = dict(rows_of(scored, "doc_id", "score"))
+    assert scores[0] > scores[1] + 0.3 and scores[2] > scores[3] + 0.3
+
+
 def test_the_partitioning_does_not_change_the_model(spark):
     rows = [(at, patterned(at)) for at in range(40)]
     one, many = (language_model.train(documents(spark, rows, partitions=n), 2) for n in (1, 8))

@@ -199,7 +199,7 @@ def _updated(softmax: Softmax, texts: DataFrame, frequent: Broadcast, damping: f
         for block in blocks(batches):
             tokens, offsets = _tokens(block["text"])
             classes = _classes(tokens, frequent.value.ranks(tokens))
-            current.value.add_counts(counts, classes, offsets)
+            current.value.add_counts(counts, tokens, classes, offsets)
         for number, values in enumerate(counts.reshape(2, -1, width).swapaxes(0, 1)):
             yield _slice_row(number, values)
 
@@ -234,7 +234,7 @@ def _partial_scores(
     classes, rare = _classes(tokens, ranks), np.flatnonzero(ranks < 0)
     counts = np.zeros(len(tokens))
     counts[ranks >= 0] = frequent.counts[ranks[ranks >= 0]]
-    by_context = softmax.log_probabilities(classes, offsets) - np.log(class_mass[classes])
+    by_context = softmax.log_probabilities(tokens, classes, offsets) - np.log(class_mass[classes])
     return {
         "doc_id": block["doc_id"],
         "n_tokens": np.diff(offsets),

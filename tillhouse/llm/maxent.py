@@ -3,6 +3,9 @@
 A word class is named by three digits, and its probability is the product of three softmaxes over
 ``FAN`` choices each. The logit of a choice is its log frequency plus one weight per feature of the
 context. A feature and the digits chosen so far hash to a row with the weights of all choices.
+
+Each context gives two features. One hashes its tokens, so that rare words have n-grams of their
+own. The other hashes their classes, which carries what is learned over to words that end alike.
 """
 
 from collections.abc import Iterator
@@ -16,8 +19,9 @@ from tillhouse.llm.words import chained
 FAN = 16
 LEVELS = 3
 CLASSES = FAN**LEVELS
-# How far back each feature looks: a bigram, a trigram and two skip bigrams.
-FEATURES = ((1,), (1, 2), (2,), (3,))
+# How far back each context looks: a bigram, a trigram and two skip bigrams.
+CONTEXTS = ((1,), (1, 2), (2,), (3,))
+FEATURES = 2 * len(CONTEXTS)
 
 # Bounded weights keep every exponential finite.
 _MAX_WEIGHT = 8.0
@@ -39,23 +43,27 @@ class Softmax:
             mass = class_mass.reshape(FAN**level, FAN, -1).sum(axis=2) / class_mass.sum()
             logs = np.log(mass, where=mass > 0, out=np.full(mass.shape, -np.inf))
             priors.append(logs.astype(np.float32))
-        return cls(priors, np.zeros((len(FEATURES), 1 << hash_bits, FAN), np.float32))
+        return cls(priors, np.zeros((FEATURES, 1 << hash_bits, FAN), np.float32))
 
-    def log_probabilities(self, classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of the probability of each class of some texts in its context."""
+    def log_probabilities(
+        self, tokens: np.ndarray, classes: np.ndarray, offsets: np.ndarray
+    ) -> np.ndarray:
+        """The natural logarithm of the probability of each token's class after those before it."""
         logs = np.zeros(len(classes))
-        for part, _, choices, chances in self._decisions(classes, offsets):
+        for part, _, choices, chances in self._decisions(tokens, classes, offsets):
             logs[part] += np.log(chances.ravel()[np.arange(len(choices)) * FAN + choices])
         return logs
 
-    def add_counts(self, counts: np.ndarray, classes: np.ndarray, offsets: np.ndarray) -> None:
+    def add_counts(
+        self, counts: np.ndarray, tokens: np.ndarray, classes: np.ndarray, offsets: np.ndarray
+    ) -> None:
         """Add how often each weight's choice is seen (``counts[0]``) and expected (``counts[1]``).
 
         Their difference is the gradient of the log likelihood.
         """
         # Adding two floats at a time as one complex number halves the cost of scattering them.
         pairs = np.arange(FAN // 2)
-        for _, rows, choices, chances in self._decisions(classes, offsets):
+        for _, rows, choices, chances in self._decisions(tokens, classes, offsets):
             paired = chances.view(np.complex64).ravel()
             for seen, expected, row in zip(*counts, rows):
                 np.add.at(seen.ravel(), row * FAN + choices, np.float32(1))
@@ -67,9 +75,11 @@ class Softmax:
         weights = self.weights + step.reshape(self.weights.shape)
         return replace(self, weights=weights.clip(-_MAX_WEIGHT, _MAX_WEIGHT))
 
-    def _decisions(self, classes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+    def _decisions(
+        self, tokens: np.ndarray, classes: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[tuple]:
         """By part and level: the rows of the features, the true choices, and all probabilities."""
-        contexts = _contexts(classes, offsets)
+        contexts = np.concatenate([_contexts(tokens, offsets), _contexts(classes, offsets)])
         unused_bits = np.uint64(65 - self.weights.shape[1].bit_length())
         for first in range(0, len(classes), _TOKENS_AT_ONCE):
             part = slice(first, first + _TOKENS_AT_ONCE)
@@ -90,17 +100,17 @@ def gradient_step(seen: np.ndarray, expected: np.ndarray, damping: float) -> np.
 
     ``damping`` holds back the weights that only a few tokens speak for.
     """
-    return (seen - expected) / (((seen + expected) / 2 + damping) * len(FEATURES))
+    return (seen - expected) / (((seen + expected) / 2 + damping) * FEATURES)
 
 
-def _contexts(classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A hash per feature and token. Before the start of a text lies a class of its own."""
-    reach = max(map(max, FEATURES))
-    places = np.arange(len(classes)) + reach * (owners(offsets) + 1)
-    padded = np.zeros(len(classes) + reach * len(offsets), np.uint64)
-    padded[places] = classes + 1
-    contexts = np.ones((len(FEATURES), len(classes)), np.uint64)
-    for context, distances in zip(contexts, FEATURES):
+def _contexts(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A hash per context and token. Before the start of a text lies a token of its own."""
+    reach = max(map(max, CONTEXTS))
+    places = np.arange(len(tokens)) + reach * (owners(offsets) + 1)
+    padded = np.zeros(len(tokens) + reach * len(offsets), np.uint64)
+    padded[places] = tokens.view(np.uint64) + np.uint64(1)
+    contexts = np.ones((len(CONTEXTS), len(tokens)), np.uint64)
+    for context, distances in zip(contexts, CONTEXTS):
         for distance in distances:
             context[:] = chained(context, padded[places - distance])
     return contexts
