@@ -97,6 +97,23 @@ def test_the_partitioning_does_not_change_the_model(spark):
     assert np.allclose(one.softmax.weights, many.softmax.weights, atol=1e-4)
 
 
+def test_the_number_of_gradients_follows_the_text_and_not_its_splits(spark, monkeypatch):
+    updated, senders = language_model._updated, []
+
+    def recording(softmax, texts, *others):
+        senders.append(texts.rdd.getNumPartitions())
+        return updated(softmax, texts, *others)
+
+    def weights(size, partitions):
+        docs = documents(spark, [(at, patterned(at)) for at in range(size)], partitions=partitions)
+        return language_model.train(docs, steps=1, hash_bits=5).softmax.weights
+
+    monkeypatch.setattr(language_model, "_updated", recording)
+    weights(40, partitions=8)
+    assert np.allclose(weights(120, partitions=8), weights(120, partitions=1), atol=1e-4)
+    assert senders == [1, 3, 1]
+
+
 def test_empty_tables(spark):
     model = language_model.train(documents(spark, []), steps=1)
     assert language_model.score(documents(spark, []), model).count() == 0

@@ -92,14 +92,15 @@ def train(
 
     context = docs.sparkSession.sparkContext
     softmax, shared = Softmax.untrained(class_mass, hash_bits), context.broadcast(frequent)
-    # A task sends a gradient of the model's size, so it should have read a whole split for it.
-    splits = texts.rdd.getNumPartitions()
-    tasks = max(1, min(ceil(splits / steps), _GRADIENTS_PER_CORE * context.defaultParallelism))
+    # A task sends a gradient of the model's size, so it should have read a whole split for it,
+    # and about a token per weight however small the splits are.
+    n_tokens, n_distinct = int(occurrences.sum()), int(distinct.sum())
+    gradients = min(texts.rdd.getNumPartitions(), n_tokens / softmax.weights.size)
+    tasks = max(1, min(ceil(gradients / steps), _GRADIENTS_PER_CORE * context.defaultParallelism))
     for step in range(steps):
         share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step)
         softmax = _updated(softmax, share.select("text").coalesce(tasks), shared, damping)
     shared.destroy()
-    n_tokens, n_distinct = int(occurrences.sum()), int(distinct.sum())
     return LanguageModel(counts, n_tokens, n_distinct, frequent, class_mass, softmax)
 
 
