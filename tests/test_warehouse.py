@@ -186,6 +186,21 @@ def test_the_newest_row_wins_in_any_order(warehouse, rows):
     assert rows_of(table.read()) == [(1, "c")]
 
 
+def test_newer_rows_rewrite_a_table_only_once_half_has_changed(spark, warehouse, rows, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.warehouse.MAX_AMENDED_ROWS", 5)
+    table = warehouse.create("test/t", COLUMNS, by_id_range("id"))
+    table.append(spark.range(100).withColumn("value", F.lit(None)))
+    expected, written = dict.fromkeys(range(100)), []
+    for first, value in [(0, "b"), (10, "a"), (15, "c")]:
+        batch = dict.fromkeys(range(first, first + 20), value)
+        with counting_written_rows() as counts:
+            upsert_newest(table, rows(*batch.items()), ["id"], ["value"])
+        written.append(counts["test/t"])
+        expected |= {id_: max(value, expected[id_] or "") for id_ in batch}
+        assert sorted(rows_of(table.read())) == sorted(expected.items())
+    assert written == [20, 10, 100]
+
+
 def test_backups_keep_the_newest_and_never_change(warehouse, rows):
     backups, start = Backups(warehouse, "t", keep=2), datetime(2025, 6, 30)
     with stopping_before_commit("20250702_000000"):

@@ -17,6 +17,9 @@ from tillhouse.schemas import BIGINT
 from tillhouse.sources.scratch import cached
 from tillhouse.sources.warehouse import Table
 
+# Rewriting only after this share has changed costs a few rows per delivered row at any size.
+_SHARE_WORTH_REWRITING = 0.5
+
 
 class Reach(NamedTuple):
     """The rows of a batch by partition, and the stored rows that can have one of its keys."""
@@ -94,17 +97,26 @@ def upsert(
 def upsert_newest(table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
     """Keep for each key the row, stored or new, that is last in ``order``. No key is null.
 
-    The outcome does not depend on the order in which batches arrive.
+    The outcome does not depend on the order in which batches arrive. Only the winning new rows are
+    written, and of the stored rows only the key and the order are read.
     """
     sizes, stored = reach(table, rows, key[0])
-    keys = rows.select(*key).distinct()
-    contested = stored.join(keys, list(key), "semi").unionByName(aligned(rows, stored.schema))
-    _put(table, last_per_key(contested, key, order), keys, sizes)
-
-
-def _put(table: Table, rows: DataFrame, keys: DataFrame, sizes: dict[str, int] | None) -> None:
+    newest = last_per_key(aligned(rows, stored.schema), key, order)
+    # A stored row without a place in the order beats no other, so the scan can skip it.
+    ranked = stored.where(" OR ".join(f"{name} IS NOT NULL" for name in order))
+    rivals = ranked.select(
+        *[F.col(name).alias(f"_{name}") for name in key], F.struct(*order).alias("_place")
+    )
+    same_key = [F.col(name) == F.col(f"_{name}") for name in key]
+    winners = newest.join(rivals, [*same_key, F.col("_place") > F.struct(*order)], "anti")
+    _put(table, winners, winners.select(*key), sizes, _SHARE_WORTH_REWRITING)
+
+
+def _put(
+    table: Table, rows: DataFrame, keys: DataFrame, sizes: dict[str, int] | None, share: float = 0
+) -> None:
     """Amend the table if it allows. Else rewrite the partitions, those amended before included."""
-    if sizes is not None and (not sizes or table.amend(rows, keys.columns, sizes)):
+    if sizes is not None and (not sizes or table.amend(rows, keys.columns, sizes, share)):
         return
     partitions = sizes and sizes.keys() | table.amended_partitions()
     stored = table.read(partitions)

@@ -28,7 +28,7 @@ from tillhouse.sources.folders import Folder
 IDS_PER_PARTITION = 10_000_000
 MAX_ID_PARTITIONS = 4096
 MAX_FOLDERS_PER_PARTITION = 64
-# A read broadcasts the keys of all amendments.
+# A read broadcasts the keys of up to so many amended rows. With more, it is a shuffled join.
 MAX_AMENDED_ROWS = 1_000_000
 
 _PARTITION = "part"
@@ -199,19 +199,34 @@ class Table:
             kept = [folder for folder in version.folders if _partition_of(folder) not in partitions]
         self._publish(version, batch, folders=kept + self._write(version, rows))
 
-    def amend(self, rows: DataFrame, key: Sequence[str], sizes: Mapping[str, int]) -> bool:
+    def has_room_for(self, sizes: Mapping[str, int], share: float = 0) -> bool:
+        """Whether so many more rows by partition may be written as amendments.
+
+        Beyond a fixed number, they may reach a ``share`` of the rows that settling would rewrite.
+        """
+        version = self._current()
+        amended = sum(version.amendments.values()) + sum(sizes.values())
+        if amended <= MAX_AMENDED_ROWS:
+            return True
+        partitions = sizes.keys() | self.amended_partitions()
+        folders = [name for name in version.folders if _partition_of(name) in partitions]
+        settled = [name for name in folders if name not in version.amendments]
+        return share > 0 and amended <= share * self._scan(version, settled).count()
+
+    def amend(
+        self, rows: DataFrame, key: Sequence[str], sizes: Mapping[str, int], share: float = 0
+    ) -> bool:
         """Let ``rows`` stand for all stored rows with their keys, and write nothing else.
 
-        ``sizes`` bounds the rows by partition. Does nothing and returns False if the table would
-        have too many amendments, or has some by another key.
+        ``sizes`` bounds the rows by partition. Does nothing and returns False if the table has no
+        room for them, given ``share``, or has amendments by another key.
         """
         version = self._current()
         folders, amendments = version.folders, version.amendments
         if sizes.keys().isdisjoint(map(_partition_of, folders)):
             self.append(self.clustered(rows, sizes))
             return True
-        is_too_many = sum(amendments.values()) + sum(sizes.values()) > MAX_AMENDED_ROWS
-        if is_too_many or (amendments and version.key != list(key)):
+        if (amendments and version.key != list(key)) or not self.has_room_for(sizes, share):
             return False
         rows = aligned(rows, StructType.fromJson(version.schema))
         if len({folder.partition("/")[0] for folder in amendments}) >= MAX_FOLDERS_PER_PARTITION:
@@ -269,7 +284,10 @@ class Table:
         amending = [folder for folder in folders if folder in version.amendments]
         stored = self._scan(version, [name for name in folders if name not in version.amendments])
         changes = self._scan(version, amending)
-        unchanged = without_keys(stored, F.broadcast(changes.select(*version.key)), version.key)
+        keys = changes.select(*version.key)
+        if sum(version.amendments[folder] for folder in amending) <= MAX_AMENDED_ROWS:
+            keys = F.broadcast(keys)
+        unchanged = without_keys(stored, keys, version.key)
         if len(amending) > len(set(map(_partition_of, amending))):
             write = F.element_at(F.split("_metadata.file_path", "/"), -3)
             age = F.rank().over(Window.partitionBy(*version.key).orderBy(F.desc("_write")))
