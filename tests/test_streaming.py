@@ -183,6 +183,20 @@ def test_an_older_file_never_replaces_a_newer_one(warehouse, inbox, deliver, dra
     assert sorted(refused) == [("cut,short", "malformed_line"), ("wrong header", "invalid_file")]
 
 
+def test_large_csv_deliveries_write_only_their_own_rows(spark, sample, run, inbox, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.warehouse.MAX_AMENDED_ROWS", 10)
+    payments.seed_payments(run.warehouse, read_table(spark, sample, "ops_payments"))
+    with counting_written_rows() as written:
+        for file_id, first in [(2, 1), (1, 31)]:
+            lines = [f"{id_},1,1,2025-06-01,8,card,paid" for id_ in range(first, first + 50)]
+            (inbox / "payment_files" / f"{file_id}.csv").write_text("\n".join([HEADER, *lines]))
+            stored = jobs.stream_payment_csv_upsert(spark, sample, run, inbox=str(inbox))
+    delivered = rows_of(stored.where("file_id IS NOT NULL"), "payment_id", "file_id")
+    assert sorted(delivered) == [(id_, 2 if id_ <= 50 else 1) for id_ in range(1, 81)]
+    assert stored.count() == read_table(spark, sample, "ops_payments").count()
+    assert written[payments.PAYMENTS] == 80
+
+
 @pytest.fixture
 def one_file_per_batch(monkeypatch):
     monkeypatch.setattr("tillhouse.streaming.batches.MAX_BATCH_BYTES", 1)
