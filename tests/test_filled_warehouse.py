@@ -22,6 +22,7 @@ from tests.support import (
 from tillhouse import QualityError, Run, sql
 from tillhouse.plans.loads import stars
 from tillhouse.plans.loads.dimensions import load_customers
+from tillhouse.plans.loads.facts import refused_sales, screen_sales
 from tillhouse.plans.loads.models import MODELS, STAR
 from tillhouse.plans.loads.nightly import nightly_run
 from tillhouse.plans.loads.source import source_tables_init
@@ -165,6 +166,24 @@ def test_a_stop_before_the_quarantine_loses_no_waiting_sale(spark, small_sample,
     assert_matches_sql(facts, small_sample, sql.statement("warehouse_corrections_upsert"))
 
 
+def test_many_new_sales_do_not_rewrite_the_stored_facts(spark, small_sample, run, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.warehouse.MAX_AMENDED_ROWS", 200)
+    # As in a large shop, the ids without a member can be broadcast and the dimensions cannot.
+    monkeypatch.setattr(
+        "tillhouse.plans.loads.facts.fits_broadcast", lambda table: len(table.columns) == 1, False
+    )
+    with counting_written_rows() as written:
+        facts = stars.warehouse_corrections_upsert(spark, small_sample, run).toArrow()
+    assert_matches_sql(facts, small_sample, sql.statement("warehouse_corrections_upsert"))
+    landed = read_folder(spark, small_sample)["raw_sales"]
+    for layer, model in MODELS.items():
+        members = [model.table(run.warehouse, f"dim_{n}").read() for n in ("customer", "product")]
+        refused = bag(refused_sales(screen_sales(landed, *members)))
+        assert refused and bag(run.warehouse.read(f"quarantine/{layer}_fact_sales")) == refused
+        size = facts["model"].to_pylist().count(layer)
+        assert 1000 < size <= written[f"{layer}/fact_sales"] < 1.1 * size
+
+
 def test_the_nightly_copy_replaces_an_analytical_star_built_otherwise(spark, run, warehouse, shop):
     nightly_run(spark, shop(), run)
     stars.olap_warehouse_load(spark, shop(raw_sales=[landed_sale(1, "5")], **MEMBERS), run)

@@ -120,6 +120,27 @@ def test_small_upserts_write_only_themselves_up_to_a_limit(spark, warehouse, row
     assert keys < bag(table.read(), "id", "key") and len(bag(table.read(), "key")) == len(expected)
 
 
+@pytest.mark.parametrize(("changes", "expected"), [(0, 30), (3, 33), (10, 130)])
+def test_new_rows_of_a_large_upsert_are_appended(spark, warehouse, monkeypatch, changes, expected):
+    monkeypatch.setattr("tillhouse.sources.warehouse.MAX_AMENDED_ROWS", 5)
+    table = warehouse.create("test/t", KEYED, by_id_range("id", width=110))
+
+    def merge(first, end, value):
+        batch = spark.range(first, end).withColumn("value", F.lit(value))
+        batch = batch.join(table.read().drop("value"), "id", "left")
+        upsert(table, batch, ["id"], surrogate="key", is_new=F.isnull("key"))
+
+    merge(0, 100, "old")
+    keys, (version, _) = bag(table.read(), "id", "key"), table.changes_since(None)
+    with counting_written_rows() as written:
+        merge(100 - changes, 130, "new")
+    assert written["test/t"] == expected
+    assert bag(table.read(), "value") == {("old",): 100 - changes, ("new",): 30 + changes}
+    assert keys < bag(table.read(), "id", "key") and len(bag(table.read(), "key")) == 130
+    untouched, others = map(bag, table.read_since(version))
+    assert untouched + others == bag(table.read()) and others.total() == expected
+
+
 def test_merging_appends_leaves_the_large_folders_alone(spark, warehouse, rows, monkeypatch):
     monkeypatch.setattr("tillhouse.sources.warehouse.MAX_FOLDERS_PER_PARTITION", 4)
     table = warehouse.create("test/t", COLUMNS, by_id_range("id"))

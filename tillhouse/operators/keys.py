@@ -10,6 +10,8 @@ from tillhouse.functions.common import constant_array
 from tillhouse.session import shuffle_partitions
 
 _LANES_PER_TASK = 16
+# ``monotonically_increasing_id`` counts the rows of a task in its lower 33 bits.
+_IDS_PER_TASK = 1 << 33
 
 
 def with_keys(
@@ -43,3 +45,14 @@ def with_keys(
     turn = F.count_if(present.isNull()).over(before.rowsBetween(Window.unboundedPreceding, -1))
     key = F.coalesce(present, turn * lanes + F.col("_lane") + 1 + above)
     return rows.withColumn("_lane", lane).withColumn(surrogate, key).drop("_lane")
+
+
+def with_keys_in_place(
+    rows: DataFrame, surrogate: str, natural: Sequence[str], above: int = 0
+) -> DataFrame:
+    """``with_keys`` without a shuffle, for cached rows that all need a key. Each task is a lane."""
+    lanes, lane = rows.rdd.getNumPartitions(), F.spark_partition_id()
+    turn = F.monotonically_increasing_id() % _IDS_PER_TASK
+    return rows.sortWithinPartitions(*natural).withColumn(
+        surrogate, turn * lanes + lane + 1 + above
+    )

@@ -6,13 +6,13 @@ Each reads only the stored rows near its keys, so the table's partitioning must
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import aligned
 from tillhouse.operators.dedup import last_per_key
 from tillhouse.operators.joins import in_ranges, without_keys
-from tillhouse.operators.keys import with_keys
+from tillhouse.operators.keys import with_keys, with_keys_in_place
 from tillhouse.schemas import BIGINT
 from tillhouse.sources.scratch import cached
 from tillhouse.sources.warehouse import Table
@@ -77,15 +77,33 @@ def append_missing(table: Table, rows: DataFrame, *, scope: DataFrame | None = N
 
 
 def upsert(
-    table: Table, rows: DataFrame, key: Sequence[str], *, surrogate: str | None = None
+    table: Table,
+    rows: DataFrame,
+    key: Sequence[str],
+    *,
+    surrogate: str | None = None,
+    is_new: Column | None = None,
 ) -> None:
     """Put ``rows`` in the place of all stored rows with the same key, and add the others.
 
     Replaced rows keep their value in the column ``surrogate``; added rows get a new one. If
     ``rows`` has that column already, it is taken to hold the stored values.
+
+    A caller that has joined the stored rows, and their surrogates, can tell by ``is_new`` which
+    keys are absent. A large batch then appends those rows, so that they cause no rewriting.
     """
     with cached(rows):
         sizes, stored = reach(table, rows, key[0])
+        if is_new is not None and sizes and not table.has_room_for(sizes):
+            added, changed = rows.where(is_new), rows.where(~is_new)
+            if surrogate:
+                added = with_keys_in_place(added, surrogate, key, table.highest_key(surrogate))
+            added = table.clustered(added, sizes)
+            if touched := table.partitions_of(changed):
+                _put(table, changed, changed.select(*key), touched, added=added)
+            else:
+                table.append(added)
+            return
         incoming = rows
         if surrogate and surrogate not in rows.columns:
             incoming = rows.join(stored.select(*key, surrogate), list(key), "left")
@@ -113,15 +131,23 @@ def upsert_newest(table: Table, rows: DataFrame, key: Sequence[str], order: Sequ
 
 
 def _put(
-    table: Table, rows: DataFrame, keys: DataFrame, sizes: dict[str, int] | None, share: float = 0
+    table: Table,
+    rows: DataFrame,
+    keys: DataFrame,
+    sizes: dict[str, int] | None,
+    share: float = 0,
+    added: DataFrame | None = None,
 ) -> None:
     """Amend the table if it allows. Else rewrite the partitions, those amended before included."""
-    if sizes is not None and (not sizes or table.amend(rows, keys.columns, sizes, share)):
+    if sizes is not None and (not sizes or table.amend(rows, keys.columns, sizes, share, added)):
         return
     partitions = sizes and sizes.keys() | table.amended_partitions()
     stored = table.read(partitions)
     merged = without_keys(stored, keys, keys.columns).union(aligned(rows, stored.schema))
-    table.replace(table.clustered(merged, partitions), partitions)
+    merged = table.clustered(merged, partitions)
+    if added is not None:
+        merged = merged.union(aligned(added, stored.schema))
+    table.replace(merged, partitions)
 
 
 def _numbered(

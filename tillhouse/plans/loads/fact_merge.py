@@ -9,7 +9,7 @@ from tillhouse.operators.columns import readable
 from tillhouse.operators.dedup import first_per_key, last_per_key
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import reach, stored_rows_of, upsert
-from tillhouse.plans.loads.facts import SalesQuarantine, as_facts, loadable_sales, screened_for
+from tillhouse.plans.loads.facts import SalesQuarantine, as_facts, loadable_sales
 from tillhouse.plans.loads.models import Model
 from tillhouse.schemas import BIGINT, TEXT
 from tillhouse.sources.warehouse import Table, Warehouse, by_id_range
@@ -32,7 +32,8 @@ def record_first_payments(warehouse: Warehouse, payments: DataFrame) -> DataFram
         " OR payment_id = known_id AND method IS DISTINCT FROM known_method"
     )
     firsts = first_per_key(received, ["sale_id"], ["payment_id"]).join(known, "sale_id", "left")
-    upsert(table, firsts.where(is_news).select(*received.columns), ["sale_id"])
+    news = firsts.where(is_news).select(*received.columns, "known_id")
+    upsert(table, news, ["sale_id"], is_new=F.isnull("known_id"))
     return received.select("sale_id")
 
 
@@ -46,14 +47,14 @@ def has_been_merged(warehouse: Warehouse, model: Model) -> bool:
 def merge_facts(
     warehouse: Warehouse,
     model: Model,
-    raw_sales: DataFrame,
+    screened: DataFrame,
     paid: DataFrame,
     *,
     is_full_copy: bool = False,
 ) -> None:
     """Make the last loadable row of each sale its fact. A stored sale keeps its key.
 
-    The dimensions must be loaded, and ``paid`` is the result of ``record_first_payments``. Only
+    ``screened`` comes from ``screened_by_sale``, and ``paid`` from ``record_first_payments``. Only
     the facts of the batch's sales and payments are read, and only those that change are written,
     all in one step. Sales that cannot load yet wait in the quarantine.
 
@@ -62,7 +63,6 @@ def merge_facts(
     """
     table, quarantine = model.table(warehouse, "fact_sales"), SalesQuarantine(warehouse, model)
     table.add_column("row_no", BIGINT)
-    screened = screened_for(warehouse, model, quarantine.with_waiting(raw_sales))
     loadable = loadable_sales(screened)
     landed = last_per_key(as_facts(warehouse, model, loadable), ["sale_id"], ["row_no"])
     if is_full_copy:
@@ -74,16 +74,20 @@ def merge_facts(
     old = stored.select(
         "sale_id", "sale_key", sale.alias("old"), F.col("payment_method_key").alias("old_method")
     )
+    # Each side meets the payments first: after a full join, the rows would be shuffled again.
+    payments = _method_keys(warehouse, model, mentioned)
+    old = old.join(payments.toDF("sale_id", "old_payment"), "sale_id", "left")
+    new = landed.select("sale_id", sale.alias("new")).join(payments, "sale_id", "left")
+    payment = F.coalesce("payment", "old_payment")
     is_kept = F.isnull("new") | (F.col("old.row_no") > F.col("new.row_no"))
     changed = (
-        old.join(landed.select("sale_id", sale.alias("new")), "sale_id", "full")
+        old.join(new, "sale_id", "full")
         .withColumn("new", F.when(is_kept, F.col("old")).otherwise(F.col("new")))
-        .join(_method_keys(warehouse, model, mentioned), "sale_id", "left")
-        .withColumn("payment_method_key", F.nvl2("payment_id", "payment_method_key", "old_method"))
+        .withColumn("payment_method_key", F.nvl2(payment, payment.payment_method_key, "old_method"))
         .where("new IS DISTINCT FROM old OR payment_method_key IS DISTINCT FROM old_method")
         .select("sale_id", "sale_key", "new.*", "payment_method_key")
     )
-    upsert(table, changed, ["sale_id"], surrogate="sale_key")
+    upsert(table, changed, ["sale_id"], surrogate="sale_key", is_new=F.isnull("sale_key"))
     quarantine.update(screened)
 
 
@@ -95,4 +99,5 @@ def _first_payments(warehouse: Warehouse) -> Table:
 def _method_keys(warehouse: Warehouse, model: Model, sales: DataFrame) -> DataFrame:
     payments = reach(_first_payments(warehouse), sales, "sale_id").stored
     methods = {"method": model.table(warehouse, "dim_payment_method").read()}
-    return lookup(payments, methods, row_id="sale_id").drop("method")
+    keyed = lookup(payments, methods, row_id="sale_id")
+    return keyed.select("sale_id", F.struct("payment_method_key").alias("payment"))

@@ -1,5 +1,7 @@
 """Turning raw sales into facts. A row that cannot load is set aside with the reason."""
 
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +12,21 @@ from tillhouse.functions.parsing import first_unreadable, parse_integer
 from tillhouse.functions.text import normalized_or_null
 from tillhouse.operators.columns import parsed, readable, where_parsed
 from tillhouse.operators.dedup import first_per_key
-from tillhouse.operators.joins import lookup, within_range_of
+from tillhouse.operators.figures import stacked
+from tillhouse.operators.joins import fits_broadcast, hot_keys, lookup, within_range_of
 from tillhouse.operators.merge import insert_absent, reach
 from tillhouse.plans.loads.dimensions import region_keys
 from tillhouse.plans.loads.models import Model
 from tillhouse.plans.raw_rows import SALE_ESSENTIALS
 from tillhouse.run import Run
-from tillhouse.session import concurrently
-from tillhouse.sources.scratch import staged
+from tillhouse.session import concurrently, shuffle_partitions
+from tillhouse.sources.scratch import cached, staged
 from tillhouse.sources.tables import Source, read_table
 from tillhouse.sources.warehouse import Table, Warehouse
 
 # Whether a refused sale may yet load, once its client or product arrives.
 _IS_WAITING = "startswith(reason, 'unknown_')"
+_KEY_OF = {"client_id": "customer_key", "product_id": "product_key"}
 
 
 def screen_sales(raw_sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -31,20 +35,56 @@ def screen_sales(raw_sales: DataFrame, customers: DataFrame, products: DataFrame
     ``customers`` and ``products`` have one row per id. Where they have no surrogate key, the id
     serves as one. A row with a reason also has the ``text`` that it landed with.
     """
-    keys = {
-        "client_id": _keys(customers, "client_id", "customer_key"),
-        "product_id": _keys(products, "product_id", "product_key"),
-    }
-    sales = parsed(raw_sales.withColumn("text", F.struct(*schemas.SALES.names)), schemas.SALES)
+    return _with_reason(lookup(_typed(raw_sales), _member_keys(customers, products)))
+
+
+def _typed(raw_sales: DataFrame) -> DataFrame:
+    return parsed(raw_sales.withColumn("text", F.struct(*schemas.SALES.names)), schemas.SALES)
+
+
+def _with_reason(keyed: DataFrame) -> DataFrame:
     reason = F.coalesce(
         first_unreadable(SALE_ESSENTIALS),
         F.when(F.isnull("customer_key"), "unknown_client"),
         F.when(F.isnull("product_key"), "unknown_product"),
     )
-    screened = lookup(sales, keys).withColumn("reason", reason)
+    screened = keyed.withColumn("reason", reason)
     return screened.withColumn("text", F.when(F.isnotnull("reason"), F.col("text")))
 
 
+def _keyed(raw_sales: DataFrame, keys: Mapping[str, DataFrame]) -> DataFrame:
+    """Typed sales with the keys of their ids. Those that lack a value or a key keep their text.
+
+    The text is most of a row. Where the lookup is shuffled, the ids without keys are found first.
+    If they are few enough to broadcast, all other rows leave their text behind before the shuffle.
+    """
+    sales, is_unreadable = _typed(raw_sales), first_unreadable(SALE_ESSENTIALS).isNotNull()
+    if not all(map(fits_broadcast, keys.values())):
+        marked = sales.withColumn("_refused", is_unreadable)
+        for id_, members in keys.items():
+            absent = staged(sales.select(id_).distinct().join(members.dropna(), id_, "anti"))
+            if not fits_broadcast(absent):
+                break
+            marked = marked.join(F.broadcast(absent.selectExpr("*", "true _absent")), id_, "left")
+            marked = marked.withColumn("_refused", F.expr("_refused OR _absent")).drop("_absent")
+        else:
+            text = F.when(F.col("_refused"), F.col("text"))
+            sales = marked.withColumn("text", text).select(*sales.columns)
+    found = [name for id_, members in keys.items() for name in members.drop(id_).columns]
+    is_refused = first_unreadable([*SALE_ESSENTIALS, *found]).isNotNull()
+    return lookup(sales, keys).withColumn("text", F.when(is_refused, F.col("text")))
+
+
+def _stored_keys(warehouse: Warehouse, model: Model) -> dict[str, DataFrame]:
+    members = [model.table(warehouse, name).read() for name in ("dim_customer", "dim_product")]
+    return _member_keys(*members)
+
+
+def _member_keys(customers: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
+    members = {"client_id": customers, "product_id": products}
+    return {id_: _keys(members[id_], id_, key) for id_, key in _KEY_OF.items()}
+
+
 def _keys(members: DataFrame, natural: str, surrogate: str) -> DataFrame:
     key = surrogate if surrogate in members.columns else natural
     return members.select(natural, F.col(key).alias(surrogate))
@@ -113,8 +153,48 @@ def load_facts(
 
 def screened_for(warehouse: Warehouse, model: Model, raw_sales: DataFrame) -> DataFrame:
     """``screen_sales`` against the model's stored dimensions, computed once."""
-    members = [model.table(warehouse, name).read() for name in ("dim_customer", "dim_product")]
-    return staged(screen_sales(raw_sales, *members))
+    return staged(_with_reason(_keyed(raw_sales, _stored_keys(warehouse, model))))
+
+
+@contextmanager
+def screened_by_sale(
+    warehouse: Warehouse, models: Collection[Model], raw_sales: DataFrame
+) -> Iterator[dict[str, DataFrame]]:
+    """For each model's layer, ``screen_sales`` of ``raw_sales`` and of the model's waiting rows.
+
+    The rows are parsed, looked up and partitioned by ``sale_id`` once for all models. Within the
+    block, grouping or joining them by that id needs no further shuffle. If one sale alone would
+    crowd a task, the rows stay where they are, so that each task can reduce its own first.
+    """
+    offered = [raw_sales.withColumn("waits_for", F.lit(None).cast(schemas.TEXT))]
+    for model in models:
+        waiting = SalesQuarantine(warehouse, model).waiting_beside(raw_sales)
+        offered.append(waiting.withColumn("waits_for", F.lit(model.layer)))
+    stored = {model.layer: _stored_keys(warehouse, model) for model in models}
+    keys = {
+        id_: stacked(own[id_].toDF(id_, f"{layer}_{key}") for layer, own in stored.items())
+        .groupBy(id_)
+        .agg(*[F.max(f"{layer}_{key}").alias(f"{layer}_{key}") for layer in stored])
+        for id_, key in _KEY_OF.items()
+    }
+    # Rows without an id borrow their row number, or they would all meet in one task.
+    sales, place = stacked(offered), F.coalesce("sale_id", "row_no").alias("place")
+    keyed = _keyed(sales, keys).withColumn("has_id", F.isnotnull("sale_id"))
+    placed = keyed.withColumn("place", place).drop("sale_id")
+    if not hot_keys(_typed(sales).select(place), ["place"])["place"]:
+        placed = placed.repartition(shuffle_partitions(warehouse.spark), "place")
+    with cached(placed) as rows:
+        # Spark knows how cached rows are partitioned only once they are computed.
+        rows.count()
+        yield {layer: _screened_in(layer, rows) for layer in stored}
+
+
+def _screened_in(layer: str, rows: DataFrame) -> DataFrame:
+    own = rows.where(F.isnull("waits_for") | (F.col("waits_for") == layer))
+    keyed = own.withColumnsRenamed({f"{layer}_{key}": key for key in _KEY_OF.values()})
+    screened = _with_reason(keyed.withColumn("sale_id", F.when(F.col("has_id"), F.col("place"))))
+    # Only loadable rows are read by their id, which has to be the partitioning column itself.
+    return screened.withColumn("sale_id", F.col("place"))
 
 
 def as_facts(warehouse: Warehouse, model: Model, loadable: DataFrame) -> DataFrame:
@@ -145,11 +225,15 @@ class SalesQuarantine:
 
     def with_waiting(self, raw_sales: DataFrame) -> DataFrame:
         """``raw_sales`` and the waiting rows that it does not bring again itself."""
+        return raw_sales.unionByName(self.waiting_beside(raw_sales))
+
+    def waiting_beside(self, raw_sales: DataFrame) -> DataFrame:
+        """The waiting rows that ``raw_sales`` does not bring again."""
         waiting = self._table.read({"true"}).drop("reason")
         if waiting.isEmpty():
-            return raw_sales
+            return raw_sales.limit(0)
         again = within_range_of(raw_sales, waiting, "row_no").select("row_no").distinct()
-        return raw_sales.unionByName(lookup(waiting, {"row_no": again}, "anti"))
+        return lookup(waiting, {"row_no": again}, "anti")
 
     def update(self, screened: DataFrame) -> None:
         """Store what still waits after screening ``with_waiting``, and add the newly unreadable."""

@@ -9,6 +9,7 @@ from tillhouse.errors import MissingTableError, QualityError
 from tillhouse.plans.loads.conform import star_to_olap_copy
 from tillhouse.plans.loads.dimensions import load_dimensions
 from tillhouse.plans.loads.fact_merge import merge_facts, record_first_payments
+from tillhouse.plans.loads.facts import screened_by_sale
 from tillhouse.plans.loads.landing import land_source, landing_as_source
 from tillhouse.plans.loads.models import STAR
 from tillhouse.plans.quality.layers import warehouse_table_sizes
@@ -73,5 +74,6 @@ def _run_stage(run: Run, name: str, stage: Callable[[], object]) -> None:
 def _load_star_facts(run: Run) -> None:
     landed = landing_as_source(run)
     paid = record_first_payments(run.warehouse, landed["ops_payments"])
-    merge_facts(run.warehouse, STAR, landed["raw_sales"], paid, is_full_copy=True)
+    with screened_by_sale(run.warehouse, [STAR], landed["raw_sales"]) as screened:
+        merge_facts(run.warehouse, STAR, screened[STAR.layer], paid, is_full_copy=True)
     stored_star_validation(run, layer=STAR.layer)

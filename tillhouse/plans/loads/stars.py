@@ -13,7 +13,7 @@ from tillhouse.operators.figures import stacked
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.loads.dimensions import load_dimensions
 from tillhouse.plans.loads.fact_merge import has_been_merged, merge_facts, record_first_payments
-from tillhouse.plans.loads.facts import load_facts
+from tillhouse.plans.loads.facts import load_facts, screened_by_sale
 from tillhouse.plans.loads.models import MODELS, OLAP, STAR, Model
 from tillhouse.plans.quality.stars import stored_star_validation
 from tillhouse.plans.raw_rows import landed_before, landed_since
@@ -27,6 +27,8 @@ LANDINGS = ["raw_sales", "raw_clients", "raw_products"]
 INPUTS = [*LANDINGS, "ops_categories", "ops_regions", "ops_payments", "ops_inventory"]
 DIMENSION_OF = {"client_id": "dim_customer", "product_id": "dim_product", "region_id": "dim_region"}
 
+_EARLIER = {"earlier_key": "sale_key", "earlier_amount": "total_amount", "earlier_method": "method"}
+
 
 def load_star(warehouse: Warehouse, model: Model, tables: Mapping[str, DataFrame]) -> None:
     """Add absent dimension members and then absent facts. Safe to repeat, also after a stop."""
@@ -41,22 +43,32 @@ def merge_into_stars(run: Run, tables: Mapping[str, DataFrame]) -> None:
     record = partial(record_first_payments, warehouse, tables["ops_payments"])
     paid, *_ = concurrently(run.spark, [record, *loads])
 
-    def merge(model: Model) -> None:
-        merge_facts(warehouse, model, tables["raw_sales"], paid)
+    def merge(model: Model, screened: DataFrame) -> None:
+        merge_facts(warehouse, model, screened, paid)
         stored_star_validation(run, layer=model.layer)
 
-    concurrently(run.spark, [partial(merge, model) for model in models])
+    with screened_by_sale(warehouse, models, tables["raw_sales"]) as sales:
+        concurrently(run.spark, [partial(merge, model, sales[model.layer]) for model in models])
 
 
 def facts_with(
-    warehouse: Warehouse, model: Model, *, optional: bool = False, **attributes: list[str]
+    warehouse: Warehouse,
+    model: Model,
+    facts: DataFrame | None = None,
+    *,
+    optional: bool = False,
+    **attributes: list[str],
 ) -> DataFrame:
-    """The stored facts with attributes of their dimensions, as in ``dim_product=["price"]``."""
+    """The stored facts with attributes of their dimensions, as in ``dim_product=["price"]``.
+
+    ``facts`` is for a caller that has read them already.
+    """
     dimensions = {}
     for name, columns in attributes.items():
         key = model.schemas[name].names[0]
         dimensions[key] = warehouse.read(f"{model.layer}/{name}").select(key, *columns)
-    facts = warehouse.read(f"{model.layer}/fact_sales")
+    if facts is None:
+        facts = warehouse.read(f"{model.layer}/fact_sales")
     return lookup(facts, dimensions, row_id="sale_id", optional=optional)
 
 
@@ -213,45 +225,58 @@ def warehouse_corrections_upsert(
     if not all(has_been_merged(run.warehouse, model) for model in MODELS.values()):
         early = {name: landed_before(tables[name], since) for name in LANDINGS}
         merge_into_stars(run, tables | early | {"ops_payments": payments.where(paid_before)})
-    earlier = _facts_of_both(run.warehouse, dim_payment_method=["method"]).selectExpr(
-        "model",
-        "sale_id",
-        "sale_key AS earlier_key",
-        "total_amount AS earlier_amount",
-        "method AS earlier_method",
-    )
+    before = {layer: _snapshot(run.warehouse, model) for layer, model in MODELS.items()}
     late = {name: landed_since(tables[name], since) for name in LANDINGS}
     merge_into_stars(run, tables | late | {"ops_payments": payments.where(~paid_before)})
-    facts = _facts_of_both(
-        run.warehouse,
+    return stacked(
+        _beside_earlier(run.warehouse, model, *before[layer]) for layer, model in MODELS.items()
+    )
+
+
+def _snapshot(warehouse: Warehouse, model: Model) -> tuple[int, DataFrame]:
+    version, _ = model.table(warehouse, "fact_sales").changes_since(None)
+    facts = facts_with(warehouse, model, dim_payment_method=["method"])
+    return version, facts.select("sale_id", *_EARLIER.values()).toDF("sale_id", *_EARLIER)
+
+
+def _beside_earlier(
+    warehouse: Warehouse, model: Model, version: int, earlier: DataFrame
+) -> DataFrame:
+    """The stored facts beside their values in a snapshot.
+
+    A fact that has not been written since is its own earlier row, and one beyond the snapshot's
+    highest id has none. Only the others are joined with it.
+    """
+    untouched, written = model.table(warehouse, "fact_sales").read_since(version)
+    (highest,) = earlier.agg(F.max("sale_id")).first()
+    is_within = F.coalesce(F.col("sale_id") <= highest, F.lit(False))
+    parts = [
+        untouched.withColumn("is_untouched", F.lit(True)),
+        written.where(is_within).join(earlier, "sale_id", "left"),
+        written.where(~is_within),
+    ]
+    facts = facts_with(
+        warehouse,
+        model,
+        stacked(parts),
         dim_customer=["client_id"],
         dim_product=["product_id"],
         dim_payment_method=["method"],
         dim_region=["region_id"],
     )
-    return facts.selectExpr(
-        "model",
+    return facts.select(
+        F.lit(model.layer).alias("model"),
         "sale_id",
-        "sale_date",
-        "sale_time",
+        F.to_date(_sold_at(model)).alias("sale_date"),
+        clock_text(_sold_at(model)).alias("sale_time"),
         "client_id",
         "product_id",
         "quantity",
         "total_amount",
-        "method AS payment_method",
+        F.col("method").alias("payment_method"),
         "region_id",
         "sale_key",
-    ).join(earlier, ["model", "sale_id"], "left")
-
-
-def _facts_of_both(warehouse: Warehouse, **attributes: list[str]) -> DataFrame:
-    return stacked(
-        facts_with(warehouse, model, **attributes)
-        .withColumn("model", F.lit(layer))
-        .withColumn("sale_date", F.to_date(_sold_at(model)))
-        .withColumn("sale_time", clock_text(_sold_at(model)))
-        .drop("date_key", "time_key")
-        for layer, model in MODELS.items()
+        *[F.expr(f"if(is_untouched, {now}, {then}) AS {then}") for then, now in _EARLIER.items()],
     )
 
 

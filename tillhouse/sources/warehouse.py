@@ -122,12 +122,16 @@ class Table:
         folders = version.folders
         if partitions is not None:
             folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        amended = {_partition_of(folder) for folder in folders if folder in version.amendments}
-        settled = self._scan(version, [f for f in folders if _partition_of(f) not in amended])
-        if not amended:
-            return settled
-        unsettled = [folder for folder in folders if _partition_of(folder) in amended]
-        return settled.union(self._amended(version, unsettled))
+        return self._rows(version, folders)
+
+    def read_since(self, number: int) -> tuple[DataFrame, DataFrame]:
+        """The current rows in two parts: those that lie as in an earlier version, and the rest."""
+        version, earlier = self._current(), self._version(_file_name(number))
+        shared = set(earlier.folders) - version.amendments.keys()
+        untouched = self._scan(version, [name for name in version.folders if name in shared])
+        if version.amendments:
+            untouched = self._unamended(version, untouched, list(version.amendments))
+        return untouched, self._rows(version, [f for f in version.folders if f not in shared])
 
     def highest_key(self, surrogate: str) -> int:
         """The highest value that a key column has had since the table was last empty, or 0.
@@ -214,16 +218,22 @@ class Table:
         return share > 0 and amended <= share * self._scan(version, settled).count()
 
     def amend(
-        self, rows: DataFrame, key: Sequence[str], sizes: Mapping[str, int], share: float = 0
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        sizes: Mapping[str, int],
+        share: float = 0,
+        added: DataFrame | None = None,
     ) -> bool:
-        """Let ``rows`` stand for all stored rows with their keys, and write nothing else.
+        """Let ``rows`` stand for all stored rows with their keys, and rewrite none of those.
 
         ``sizes`` bounds the rows by partition. Does nothing and returns False if the table has no
-        room for them, given ``share``, or has amendments by another key.
+        room for them, given ``share``, or has amendments by another key. ``added`` has rows with
+        new keys, which are appended in the same step and need no room.
         """
         version = self._current()
         folders, amendments = version.folders, version.amendments
-        if sizes.keys().isdisjoint(map(_partition_of, folders)):
+        if added is None and sizes.keys().isdisjoint(map(_partition_of, folders)):
             self.append(self.clustered(rows, sizes))
             return True
         if (amendments and version.key != list(key)) or not self.has_room_for(sizes, share):
@@ -236,6 +246,8 @@ class Table:
             amendments, sizes = {}, self.partitions_of(rows)
         written = self._write(version, self.clustered(rows, sizes))
         amendments = amendments | {folder: sizes[_partition_of(folder)] for folder in written}
+        if added is not None:
+            written += self._write(version, added)
         self._publish(version, folders=folders + written, amendments=amendments, key=list(key))
         return True
 
@@ -279,15 +291,26 @@ class Table:
                 found.append(write)
         return [(self._data / folder).location for folder in found if folder not in current]
 
+    def _rows(self, version: _Version, folders: list[str]) -> DataFrame:
+        amended = {_partition_of(folder) for folder in folders if folder in version.amendments}
+        settled = self._scan(version, [f for f in folders if _partition_of(f) not in amended])
+        if not amended:
+            return settled
+        unsettled = [folder for folder in folders if _partition_of(folder) in amended]
+        return settled.union(self._amended(version, unsettled))
+
+    def _unamended(self, version: _Version, stored: DataFrame, amending: list[str]) -> DataFrame:
+        keys = self._scan(version, amending).select(*version.key)
+        if sum(version.amendments[folder] for folder in amending) <= MAX_AMENDED_ROWS:
+            keys = F.broadcast(keys)
+        return without_keys(stored, keys, version.key)
+
     def _amended(self, version: _Version, folders: list[str]) -> DataFrame:
         """For each key the rows of its last amendment, or else the stored ones."""
         amending = [folder for folder in folders if folder in version.amendments]
         stored = self._scan(version, [name for name in folders if name not in version.amendments])
         changes = self._scan(version, amending)
-        keys = changes.select(*version.key)
-        if sum(version.amendments[folder] for folder in amending) <= MAX_AMENDED_ROWS:
-            keys = F.broadcast(keys)
-        unchanged = without_keys(stored, keys, version.key)
+        unchanged = self._unamended(version, stored, amending)
         if len(amending) > len(set(map(_partition_of, amending))):
             write = F.element_at(F.split("_metadata.file_path", "/"), -3)
             age = F.rank().over(Window.partitionBy(*version.key).orderBy(F.desc("_write")))
