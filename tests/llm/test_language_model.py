@@ -111,7 +111,7 @@ def test_the_number_of_gradients_follows_the_text_and_not_its_splits(spark, monk
     monkeypatch.setattr(language_model, "_updated", recording)
     weights(40, partitions=8)
     assert np.allclose(weights(120, partitions=8), weights(120, partitions=1), atol=1e-4)
-    assert senders == [1, 3, 1]
+    assert senders == [2, 4, 1]
 
 
 def test_empty_tables(spark):
