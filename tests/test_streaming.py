@@ -194,7 +194,7 @@ def test_large_csv_deliveries_write_only_their_own_rows(spark, sample, run, inbo
     delivered = rows_of(stored.where("file_id IS NOT NULL"), "payment_id", "file_id")
     assert sorted(delivered) == [(id_, 2 if id_ <= 50 else 1) for id_ in range(1, 81)]
     assert stored.count() == read_table(spark, sample, "ops_payments").count()
-    assert written[payments.PAYMENTS] == 80
+    assert written[payments.PAYMENTS] == 100
 
 
 @pytest.fixture

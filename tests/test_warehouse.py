@@ -219,7 +219,7 @@ def test_newer_rows_rewrite_a_table_only_once_half_has_changed(spark, warehouse,
         written.append(counts["test/t"])
         expected |= {id_: max(value, expected[id_] or "") for id_ in batch}
         assert sorted(rows_of(table.read())) == sorted(expected.items())
-    assert written == [20, 10, 100]
+    assert written == [20, 20, 100]
 
 
 def test_backups_keep_the_newest_and_never_change(warehouse, rows):

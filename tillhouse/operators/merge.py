@@ -115,19 +115,14 @@ def upsert(
 def upsert_newest(table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
     """Keep for each key the row, stored or new, that is last in ``order``. No key is null.
 
-    The outcome does not depend on the order in which batches arrive. Only the winning new rows are
-    written, and of the stored rows only the key and the order are read.
+    The outcome does not depend on the order in which batches arrive.
     """
     sizes, stored = reach(table, rows, key[0])
-    newest = last_per_key(aligned(rows, stored.schema), key, order)
     # A stored row without a place in the order beats no other, so the scan can skip it.
     ranked = stored.where(" OR ".join(f"{name} IS NOT NULL" for name in order))
-    rivals = ranked.select(
-        *[F.col(name).alias(f"_{name}") for name in key], F.struct(*order).alias("_place")
-    )
-    same_key = [F.col(name) == F.col(f"_{name}") for name in key]
-    winners = newest.join(rivals, [*same_key, F.col("_place") > F.struct(*order)], "anti")
-    _put(table, winners, winners.select(*key), sizes, _SHARE_WORTH_REWRITING)
+    keys = rows.select(*key).distinct()
+    contested = ranked.join(keys, list(key), "semi").unionByName(aligned(rows, stored.schema))
+    _put(table, last_per_key(contested, key, order), keys, sizes, _SHARE_WORTH_REWRITING)
 
 
 def _put(
