@@ -1,4 +1,6 @@
+import pickle
 import random
+import tracemalloc
 from collections import Counter
 from math import log10
 
@@ -7,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import documents, lower_words, odd_rows, prose
 from tests.support import rows_of
-from tillhouse.llm import language_model
+from tillhouse.llm import language_model, maxent
 from tillhouse.llm.maxent import CLASSES, Softmax
 
 
@@ -48,6 +50,28 @@ def test_the_gradient_is_that_of_the_log_likelihood():
     assert (up - down) / 2 == pytest.approx(((counts[0] - counts[1]) * nudge).sum(), rel=0.01)
 
 
+def test_counts_by_column_equal_those_added_row_by_row(monkeypatch):
+    for name, size in [("_ROWS_AT_ONCE", 3), ("_TOKENS_AT_ONCE", 8), ("_DECISIONS_AT_ONCE", 32)]:
+        monkeypatch.setattr(maxent, name, size)
+    softmax, classes = random_softmax(), np.random.default_rng(2).integers(CLASSES, size=50)
+    text = classes * 7, classes, np.array([0, 20, 50])
+    counts, plain = np.ones((2, 2, *softmax.weights.shape), np.float32)
+    softmax.add_counts(counts, *text)
+    for _, rows, choices, odds, totals in softmax._decisions(*text):
+        for (feature, at), row in np.ndenumerate(rows):
+            plain[0, feature, row, choices[at]] += 1
+            plain[1, feature, row] += odds[at] / totals[at]
+    assert np.array_equal(counts, plain)
+    assert (counts[0] - 1).sum() == 50 * maxent.LEVELS * maxent.FEATURES
+
+
+def test_a_task_receives_each_row_of_weights_in_one_cache_line():
+    softmax = random_softmax()
+    for received in [pickle.loads(pickle.dumps(softmax)) for _ in range(8)]:
+        assert received.weights.ctypes.data % 64 == 0
+        assert np.array_equal(received.weights, softmax.weights)
+
+
 def test_counts_and_base_scores_of_odd_rows(spark, no_broadcast):
     training = [*odd_rows(), *((at, prose(at, 90)) for at in range(20))]
     rows = training + [(at, prose(at, 50) + prose(at, 9, "south")) for at in range(20, 30)]
@@ -114,6 +138,17 @@ def test_the_number_of_gradients_follows_the_text_and_not_its_splits(spark, monk
     assert senders == [2, 4, 1]
 
 
+def test_training_holds_the_weights_only_once(spark):
+    docs = documents(spark, [(at, patterned(at)) for at in range(10)])
+    tracemalloc.start()
+    try:
+        weights = language_model.train(docs, steps=1).softmax.weights
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert weights.any() and peak < 2 * weights.nbytes
+
+
 def test_empty_tables(spark):
     model = language_model.train(documents(spark, []), steps=1)
     assert language_model.score(documents(spark, []), model).count() == 0

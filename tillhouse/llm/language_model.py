@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import counted, from_binary, to_binary, to_lists
-from tillhouse.llm.maxent import CLASSES, Softmax, gradient_step
+from tillhouse.llm.maxent import CLASSES, Softmax, gradient_step, moved_weights
 from tillhouse.llm.tasks import Batches, blocks, map_batches, map_blocks, whole_texts
 from tillhouse.llm.words import lower_case_words
 from tillhouse.operators.joins import lookup
@@ -35,6 +35,7 @@ _END = 0
 _ENDING_BYTES = 3
 _TOKENS_PER_COUNT = 1 << 21
 _WEIGHT_SLICES = 64
+_BYTES_PER_FETCH = 2 << 20
 _GRADIENTS_PER_CORE = 8
 
 
@@ -121,6 +122,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
             "doc_id long, n_tokens long, by_count double, by_context double, rare array<long>",
         ).withColumn("row", F.monotonically_increasing_id())
     )
+    shared.destroy()
     # The tasks took the rare tokens for unseen. Those that were seen gain by their counts.
     rare = partial.select("row", F.explode("rare").alias("token"))
     gain = F.log10(F.col("count") / SMOOTHING + 1)
@@ -191,7 +193,7 @@ def _class_mass(frequent: FrequentTokens, ending_mass: np.ndarray) -> np.ndarray
 
 
 def _updated(softmax: Softmax, texts: DataFrame, frequent: Broadcast, damping: float) -> Softmax:
-    """One synchronous update. Each slice of the weights is summed by another task."""
+    """One synchronous update, in place. Each slice of the weights is summed by another task."""
     current = texts.sparkSession.sparkContext.broadcast(softmax)
     width = softmax.weights.size // _WEIGHT_SLICES
 
@@ -215,11 +217,13 @@ def _updated(softmax: Softmax, texts: DataFrame, frequent: Broadcast, damping: f
 
     schema = "slice long, values binary"
     found = map_batches(map_batches(texts, gradients, schema).repartition("slice"), steps, schema)
-    step = np.zeros((_WEIGHT_SLICES, width), np.float32)
-    for number, values in found.collect():
-        step[number] = np.frombuffer(values, np.float32)
+    # A result is copied several times on its way here, so the step comes in small portions.
+    portions = found.repartition(ceil(softmax.weights.nbytes / _BYTES_PER_FETCH))
+    slices = softmax.weights.reshape(_WEIGHT_SLICES, width)
+    for number, values in portions.toLocalIterator():
+        slices[number] = moved_weights(slices[number], np.frombuffer(values, np.float32))
     current.destroy()
-    return softmax.moved(step)
+    return softmax
 
 
 def _slice_row(number: int, values: np.ndarray) -> pa.RecordBatch:

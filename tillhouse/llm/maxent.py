@@ -26,6 +26,10 @@ FEATURES = 2 * len(CONTEXTS)
 # Bounded weights keep every exponential finite.
 _MAX_WEIGHT = 8.0
 _TOKENS_AT_ONCE = 8192
+# So many decisions share one pass over a column of counts, which pays for loading that column.
+_DECISIONS_AT_ONCE = 32 * _TOKENS_AT_ONCE
+_ROWS_AT_ONCE = 2048
+_CACHE_LINE_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -50,8 +54,8 @@ class Softmax:
     ) -> np.ndarray:
         """The natural logarithm of the probability of each token's class after those before it."""
         logs = np.zeros(len(classes))
-        for part, _, choices, chances in self._decisions(tokens, classes, offsets):
-            logs[part] += np.log(chances.ravel()[np.arange(len(choices)) * FAN + choices])
+        for part, _, choices, odds, totals in self._decisions(tokens, classes, offsets):
+            logs[part] += np.log(odds.take(np.arange(0, odds.size, FAN) + choices) / totals)
         return logs
 
     def add_counts(
@@ -62,37 +66,43 @@ class Softmax:
         Their difference is the gradient of the log likelihood.
         """
         # Adding two floats at a time as one complex number halves the cost of scattering them.
-        pairs = np.arange(FAN // 2)
-        for _, rows, choices, chances in self._decisions(tokens, classes, offsets):
-            paired = chances.view(np.complex64).ravel()
-            for seen, expected, row in zip(*counts, rows):
+        # One column of such pairs fits the processor's cache, while a table of whole rows does not.
+        by_row = counts[1].view(np.complex64).swapaxes(1, 2)
+        by_column = by_row.copy()
+        for rows, choices, chances in _in_columns(self._decisions(tokens, classes, offsets)):
+            for seen, expected, row in zip(counts[0], by_column, rows):
                 np.add.at(seen.ravel(), row * FAN + choices, np.float32(1))
-                cells = (row * len(pairs))[:, None] + pairs
-                np.add.at(expected.view(np.complex64).ravel(), cells.ravel(), paired)
+                for column, pairs in zip(expected, chances):
+                    np.add.at(column, row, pairs)
+        by_row[:] = by_column
 
     def moved(self, step: np.ndarray) -> "Softmax":
         """The model after a step."""
-        weights = self.weights + step.reshape(self.weights.shape)
-        return replace(self, weights=weights.clip(-_MAX_WEIGHT, _MAX_WEIGHT))
+        return replace(self, weights=moved_weights(self.weights, step))
+
+    def __reduce__(self) -> tuple:
+        return _aligned, (self.priors, self.weights)
 
     def _decisions(
         self, tokens: np.ndarray, classes: np.ndarray, offsets: np.ndarray
     ) -> Iterator[tuple]:
-        """By part and level: the rows of the features, the true choices, and all probabilities."""
-        contexts = np.concatenate([_contexts(tokens, offsets), _contexts(classes, offsets)])
+        """By part and level: the rows of the features, the true choices, all odds, their sums."""
+        contexts = np.array([*_contexts(tokens, offsets), *_contexts(classes, offsets)])
         unused_bits = np.uint64(65 - self.weights.shape[1].bit_length())
-        for first in range(0, len(classes), _TOKENS_AT_ONCE):
-            part = slice(first, first + _TOKENS_AT_ONCE)
+        odd = mix(np.arange(2 * len(self.priors[-1]), dtype=np.uint64)) | np.uint64(1)
+        for part in _slices(len(classes), _TOKENS_AT_ONCE):
             for level, prior in enumerate(self.priors):
-                nodes, choices = np.divmod(classes[part] // FAN ** (LEVELS - 1 - level), FAN)
-                odd = mix((nodes + len(prior)).astype(np.uint64)) | np.uint64(1)
-                rows = (contexts[:, part] * odd >> unused_bits).view(np.int64)
-                chances = prior.take(nodes, axis=0)
-                for table, row in zip(self.weights, rows):
-                    chances += table.take(row, axis=0)
-                np.exp(chances, out=chances)
-                chances /= np.einsum("ij->i", chances)[:, None]
-                yield part, rows, choices, chances
+                digits = classes[part] // FAN ** (LEVELS - 1 - level)
+                nodes = digits // FAN
+                hashes = contexts[:, part] * odd.take(nodes + len(prior))
+                rows = np.right_shift(hashes, unused_bits, out=hashes).view(np.int64)
+                odds = prior.take(nodes, axis=0)
+                for few in _slices(len(odds), _ROWS_AT_ONCE):
+                    logits = odds[few]
+                    for table, row in zip(self.weights, rows[:, few]):
+                        logits += table.take(row, axis=0)
+                    np.exp(logits, out=logits)
+                yield part, rows, digits - nodes * FAN, odds, np.einsum("ij->i", odds)
 
 
 def gradient_step(seen: np.ndarray, expected: np.ndarray, damping: float) -> np.ndarray:
@@ -103,14 +113,55 @@ def gradient_step(seen: np.ndarray, expected: np.ndarray, damping: float) -> np.
     return (seen - expected) / (((seen + expected) / 2 + damping) * FEATURES)
 
 
-def _contexts(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A hash per context and token. Before the start of a text lies a token of its own."""
+def moved_weights(weights: np.ndarray, step: np.ndarray) -> np.ndarray:
+    """All weights, or a slice of them, after their step."""
+    return (weights + step.reshape(weights.shape)).clip(-_MAX_WEIGHT, _MAX_WEIGHT)
+
+
+def _slices(length: int, size: int) -> Iterator[slice]:
+    return (slice(first, first + size) for first in range(0, length, size))
+
+
+def _aligned(priors: list[np.ndarray], weights: np.ndarray) -> Softmax:
+    """The model as a task receives it: a row of weights lies in one cache line instead of two."""
+    memory = np.empty(weights.nbytes + _CACHE_LINE_BYTES, np.uint8)
+    start = -memory.ctypes.data % _CACHE_LINE_BYTES
+    aligned = np.ndarray(weights.shape, weights.dtype, memory, start)
+    aligned[:] = weights
+    return Softmax(priors, aligned)
+
+
+def _in_columns(decisions: Iterator[tuple]) -> Iterator[tuple]:
+    """Long runs of decisions: rows, true choices, and a column of probabilities per two choices.
+
+    Each run overwrites the one before.
+    """
+    run = (
+        np.empty((FEATURES, _DECISIONS_AT_ONCE), np.int64),
+        np.empty(_DECISIONS_AT_ONCE, np.int64),
+        np.empty((FAN // 2, _DECISIONS_AT_ONCE), np.complex64),
+    )
+    filled = 0
+    for _, rows, choices, odds, totals in decisions:
+        if filled + len(choices) > _DECISIONS_AT_ONCE:
+            yield tuple(values[..., :filled] for values in run)
+            filled = 0
+        odds /= totals[:, None]
+        for values, more in zip(run, (rows, choices, odds.view(np.complex64).T)):
+            values[..., filled : filled + len(choices)] = more
+        filled += len(choices)
+    yield tuple(values[..., :filled] for values in run)
+
+
+def _contexts(tokens: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+    """For each context, a hash per token. Before the start of a text lies a token of its own."""
     reach = max(map(max, CONTEXTS))
     places = np.arange(len(tokens)) + reach * (owners(offsets) + 1)
     padded = np.zeros(len(tokens) + reach * len(offsets), np.uint64)
     padded[places] = tokens.view(np.uint64) + np.uint64(1)
-    contexts = np.ones((len(CONTEXTS), len(tokens)), np.uint64)
-    for context, distances in zip(contexts, CONTEXTS):
-        for distance in distances:
-            context[:] = chained(context, padded[places - distance])
-    return contexts
+    alone = chained(np.ones(1, np.uint64), padded)
+    for nearest, *others in CONTEXTS:
+        context = alone.take(places - nearest)
+        for distance in others:
+            context = chained(context, padded.take(places - distance))
+        yield context
