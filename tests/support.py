@@ -109,6 +109,22 @@ def counting_written_rows():
         yield counts
 
 
+def shuffled_rows(rows):
+    """How many rows Spark shuffles to compute ``rows``."""
+
+    def below(plan):
+        name, children = plan.nodeName(), plan.children()
+        if name == "AdaptiveSparkPlan":
+            return below(plan.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(plan.plan())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(below(children.apply(at)) for at in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def shuffled_joins(spark):
     """Every join is shuffled, as it is when the dimensions are large."""

@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import bag, counting_written_rows, rows_of, stopping_before_commit
+from tests.support import bag, counting_written_rows, rows_of, shuffled_rows, stopping_before_commit
 from tillhouse import MissingTableError, QualityError, Run, Warehouse, schemas
 from tillhouse.errors import ConcurrentWriteError
+from tillhouse.operators.key_sets import MAX_BITMAPS, KeySet
 from tillhouse.operators.merge import append_missing, insert_absent, reach, upsert, upsert_newest
 from tillhouse.session import concurrently, session_setting
 from tillhouse.sources.backups import Backups
@@ -222,6 +223,33 @@ def test_newer_rows_rewrite_a_table_only_once_half_has_changed(spark, warehouse,
     assert written == [20, 20, 100]
 
 
+def test_many_amendments_shuffle_no_untouched_rows(spark, warehouse, monkeypatch, no_broadcast):
+    monkeypatch.setattr("tillhouse.sources.warehouse.MAX_AMENDED_ROWS", 5)
+    table = warehouse.create("test/t", COLUMNS, by_id_range("id"))
+    table.append(spark.range(5000).withColumn("value", F.lit(None)))
+    for first, value in [(0, "a"), (100, "b")]:
+        batch = spark.range(first, first + 200).withColumn("value", F.lit(value))
+        upsert_newest(table, batch, ["id"], ["value"])
+    assert bag(table.read(), "value") == {("a",): 100, ("b",): 200, (None,): 4700}
+    assert 400 <= shuffled_rows(table.read()) < 450
+    asked = table.read(keys=spark.range(50, 400, 100))
+    assert shuffled_rows(asked) < 50
+    assert sorted(rows_of(asked)) == [(50, "a"), (150, "b"), (250, "b"), (350, None)]
+    by_value = table.read(keys=spark.createDataFrame([("a",)], "value string"))
+    assert sorted(rows_of(by_value)) == [(id_, "a") for id_ in range(100)]
+
+
+@pytest.mark.parametrize("max_bitmaps", [MAX_BITMAPS, 1])
+def test_a_key_set_is_exact_for_any_id(rows, monkeypatch, max_bitmaps):
+    monkeypatch.setattr("tillhouse.operators.key_sets.MAX_BITMAPS", max_bitmaps)
+    ids = [None, 0, -1, 1, 31, 32, 63, 64, 511, 512, -512, -513, 2**62, 2**63 - 1, -(2**63)]
+    stored = rows(*[(id_, "x") for id_ in ids * 2])
+    for chosen, others in [(ids[::2], ids[1::2]), (ids[1::2], ids[::2])]:
+        keys = KeySet(rows(*[(id_, None) for id_ in chosen * 2]).select("id"))
+        assert bag(keys.inside(stored)) == {(id_, "x"): 2 for id_ in chosen}
+        assert bag(keys.outside(stored)) == {(id_, "x"): 2 for id_ in others}
+
+
 def test_backups_keep_the_newest_and_never_change(warehouse, rows):
     backups, start = Backups(warehouse, "t", keep=2), datetime(2025, 6, 30)
     with stopping_before_commit("20250702_000000"):

@@ -28,14 +28,17 @@ class Reach(NamedTuple):
     stored: DataFrame
 
 
-def reach(table: Table, rows: DataFrame, key: str) -> Reach:
-    """What ``rows`` touch. In each partition, the scan skips the files outside their ids."""
+def reach(table: Table, rows: DataFrame, key: str, keys: DataFrame | None = None) -> Reach:
+    """What ``rows`` touch. In each partition, the scan skips the files outside their ids.
+
+    Given ``keys``, the stored rows are just those that have one of them.
+    """
     partition = table.partition()
     if partition is None:
-        return Reach(None, table.read())
+        return Reach(None, table.read(keys=keys))
     spans = rows.groupBy(partition).agg(F.count("*"), F.min(key), F.max(key)).collect()
     sizes = {name: size for name, size, _, _ in spans}
-    stored = table.read(sizes)
+    stored = table.read(sizes, keys)
     if stored.schema[key].dataType == BIGINT:
         stored = stored.where(in_ranges(key, [span[2:] for span in spans]))
     return Reach(sizes, stored)
@@ -117,12 +120,12 @@ def upsert_newest(table: Table, rows: DataFrame, key: Sequence[str], order: Sequ
 
     The outcome does not depend on the order in which batches arrive.
     """
-    sizes, stored = reach(table, rows, key[0])
+    keys = rows.select(*key)
+    sizes, stored = reach(table, rows, key[0], keys)
     # A stored row without a place in the order beats no other, so the scan can skip it.
     ranked = stored.where(" OR ".join(f"{name} IS NOT NULL" for name in order))
-    keys = rows.select(*key).distinct()
-    contested = ranked.join(keys, list(key), "semi").unionByName(aligned(rows, stored.schema))
-    _put(table, last_per_key(contested, key, order), keys, sizes, _SHARE_WORTH_REWRITING)
+    contested = ranked.unionByName(aligned(rows, stored.schema))
+    _put(table, last_per_key(contested, key, order), keys.distinct(), sizes, _SHARE_WORTH_REWRITING)
 
 
 def _put(

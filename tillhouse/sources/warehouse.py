@@ -23,12 +23,13 @@ from pyspark.sql.types import DataType, StructType
 from tillhouse.errors import ConcurrentWriteError, MissingTableError
 from tillhouse.operators.columns import aligned
 from tillhouse.operators.joins import without_keys
+from tillhouse.operators.key_sets import KeySet
 from tillhouse.sources.folders import Folder
 
 IDS_PER_PARTITION = 10_000_000
 MAX_ID_PARTITIONS = 4096
 MAX_FOLDERS_PER_PARTITION = 64
-# A read broadcasts the keys of up to so many amended rows. With more, it is a shuffled join.
+# A read broadcasts the keys of up to so many amended rows. More are packed in a ``KeySet``.
 MAX_AMENDED_ROWS = 1_000_000
 
 _PARTITION = "part"
@@ -87,6 +88,10 @@ def _partition_of(folder: str) -> str:
     return folder.partition(f"/{_PARTITION}=")[2]
 
 
+def _only(rows: DataFrame, wanted: KeySet | None) -> DataFrame:
+    return rows if wanted is None else wanted.inside(rows)
+
+
 class Table:
     """A stored table. It takes one writer at a time, and any number of readers."""
 
@@ -116,13 +121,22 @@ class Table:
             self._publish(latest, schema=schema.jsonValue(), partition_by=partition_by)
         return self
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or only those of the given partitions."""
+    def read(
+        self, partitions: Collection[str] | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows, or only those of the given partitions and with one of ``keys``."""
         version = self._current()
         folders = version.folders
         if partitions is not None:
             folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        return self._rows(version, folders)
+        if keys is None:
+            return self._rows(version, folders)
+        schema = StructType.fromJson(version.schema)
+        wanted = KeySet(aligned(keys, StructType([schema[name] for name in keys.columns])))
+        # A row is amended only by rows of its own key, so the others can go before any shuffle.
+        if version.amendments and set(keys.columns) <= set(version.key):
+            return self._rows(version, folders, wanted)
+        return wanted.inside(self._rows(version, folders))
 
     def read_since(self, number: int) -> tuple[DataFrame, DataFrame]:
         """The current rows in two parts: those that lie as in an earlier version, and the rest."""
@@ -291,30 +305,44 @@ class Table:
                 found.append(write)
         return [(self._data / folder).location for folder in found if folder not in current]
 
-    def _rows(self, version: _Version, folders: list[str]) -> DataFrame:
+    def _rows(
+        self, version: _Version, folders: list[str], wanted: KeySet | None = None
+    ) -> DataFrame:
         amended = {_partition_of(folder) for folder in folders if folder in version.amendments}
         settled = self._scan(version, [f for f in folders if _partition_of(f) not in amended])
+        settled = _only(settled, wanted)
         if not amended:
             return settled
         unsettled = [folder for folder in folders if _partition_of(folder) in amended]
-        return settled.union(self._amended(version, unsettled))
+        return settled.union(self._amended(version, unsettled, wanted))
 
-    def _unamended(self, version: _Version, stored: DataFrame, amending: list[str]) -> DataFrame:
-        keys = self._scan(version, amending).select(*version.key)
+    def _unamended(
+        self,
+        version: _Version,
+        stored: DataFrame,
+        amending: list[str],
+        wanted: KeySet | None = None,
+    ) -> DataFrame:
+        keys = _only(self._scan(version, amending), wanted).select(*version.key)
         if sum(version.amendments[folder] for folder in amending) <= MAX_AMENDED_ROWS:
-            keys = F.broadcast(keys)
-        return without_keys(stored, keys, version.key)
+            return without_keys(stored, F.broadcast(keys), version.key)
+        return KeySet(keys).outside(stored)
 
-    def _amended(self, version: _Version, folders: list[str]) -> DataFrame:
+    def _amended(
+        self, version: _Version, folders: list[str], wanted: KeySet | None = None
+    ) -> DataFrame:
         """For each key the rows of its last amendment, or else the stored ones."""
         amending = [folder for folder in folders if folder in version.amendments]
         stored = self._scan(version, [name for name in folders if name not in version.amendments])
         changes = self._scan(version, amending)
-        unchanged = self._unamended(version, stored, amending)
+        unchanged = self._unamended(version, _only(stored, wanted), amending, wanted)
         if len(amending) > len(set(map(_partition_of, amending))):
             write = F.element_at(F.split("_metadata.file_path", "/"), -3)
             age = F.rank().over(Window.partitionBy(*version.key).orderBy(F.desc("_write")))
-            changes = changes.withColumn("_write", write).withColumn("_age", age).where("_age = 1")
+            changes = _only(changes.withColumn("_write", write), wanted)
+            changes = changes.withColumn("_age", age).where("_age = 1")
+        else:
+            changes = _only(changes, wanted)
         return unchanged.union(changes.select(*stored.columns))
 
     def _compacted(self, version: _Version) -> list[str]:
