@@ -170,7 +170,9 @@ def test_many_new_sales_do_not_rewrite_the_stored_facts(spark, small_sample, run
     monkeypatch.setattr("tillhouse.sources.warehouse.MAX_AMENDED_ROWS", 200)
     # As in a large shop, the ids without a member can be broadcast and the dimensions cannot.
     monkeypatch.setattr(
-        "tillhouse.plans.loads.facts.fits_broadcast", lambda table: len(table.columns) == 1, False
+        "tillhouse.plans.loads.facts.fits_broadcast",
+        lambda table: len(table.columns) == 1,
+        raising=False,
     )
     with counting_written_rows() as written:
         facts = stars.warehouse_corrections_upsert(spark, small_sample, run).toArrow()
